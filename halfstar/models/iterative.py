@@ -1,0 +1,173 @@
+"""Effects that are refitted in turn until they agree with each other, instead of being fitted once."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from halfstar.functions.dates import utc_year
+from halfstar.functions.numeric import double
+from halfstar.models.bias import PENALTY, ItemTotals
+from halfstar.operators.joins import keep_known_keys, lookup, pinned
+from halfstar.operators.stacking import stack
+from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import small_table
+
+SWEEPS = 10
+
+
+def joint_least_squares(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 8e-4) -> DataFrame:
+    """The item and user effects that jointly minimize the penalized squared error: `side`, `id`, `n`, `effect`.
+
+    Items and users take turns at their best effects given the other side, until no item would move by
+    `tolerance`. Raising all items while lowering all users changes no prediction, so turns alone creep
+    along that direction; each sweep therefore jumps to the point on it with the least penalty.
+    """
+    totals = ItemTotals.of(ratings)
+    rows = ratings.select("user_id", "item_id", (F.col("rating") - double(totals.mean)).alias("centered"))
+
+    def best_effects(joined: DataFrame, key: str) -> DataFrame:
+        return joined.groupBy(key).agg(
+            F.expr("count(*) AS n"), F.expr(f"sum(centered - effect) / (count(*) + {penalty}D) AS effect")
+        )
+
+    items = totals.effects(penalty).selectExpr("item_id", "item_n AS n", "item_effect AS effect")
+    with pinned(rows, "item_id") as by_item, pinned(rows, "user_id") as by_user:
+        while True:
+            users = materialize(best_effects(by_item.join(items.drop("n")), "user_id"))
+            proposed = best_effects(by_user.join(users.drop("n")), "item_id")
+            proposed = materialize(proposed.join(items.selectExpr("item_id", "effect AS previous"), "item_id"))
+            moves = proposed.selectExpr("abs(effect - previous) AS move", "-effect AS imbalance")
+            moves = moves.unionByName(users.selectExpr("0D AS move", "effect AS imbalance"))
+            largest_move, shift = moves.selectExpr("coalesce(max(move), 0)", "avg(imbalance)").first()
+            if largest_move < tolerance:
+                break
+            items = proposed.selectExpr("item_id", "n", f"effect + {shift}D AS effect")
+    sides = {"item": items, "user": users}
+    return stack("side", {side: table.withColumnRenamed(f"{side}_id", "id") for side, table in sides.items()})
+
+
+@dataclass(frozen=True)
+class Backfit:
+    """The errors after each sweep (`round`, `train_rmse`, `test_rmse`) and the last sweep's tables by name."""
+
+    progress: DataFrame
+    effects: dict[str, DataFrame]
+
+
+def backfit(
+    train: DataFrame, test: DataFrame, catalog: DataFrame, penalty: float = PENALTY, sweeps: int = SWEEPS
+) -> Backfit:
+    """Refit the item, user, genre and year effects in that order, `sweeps` times, each given the other three.
+
+    A sweep reads the ratings twice. One pass fits the users. The other takes the user effects out and sums
+    what is left per movie and year; within such a cell the other three effects are constant, so they and
+    both errors follow from the cells alone.
+    """
+    if sweeps < 1:
+        raise ValueError("backfitting needs at least one sweep")
+    spark = train.sparkSession
+    mean = train.agg(F.avg("rating")).first()[0]
+    rows = materialize(
+        stack("held", {False: train, True: keep_known_keys(test, train)}).select(
+            "held", "user_id", "item_id", utc_year().alias("year"), (F.col("rating") - double(mean)).alias("centered")
+        )
+    )
+    cells = _movie_year_cells(rows.withColumn("user_effect", F.lit(0.0)), catalog)
+    genres = small_table(spark, [], "genres STRING, genre_effect DOUBLE")
+    years: dict[int | None, float] = {}
+    progress = []
+
+    with pinned(rows.where("NOT held"), "item_id") as by_item, pinned(rows, "user_id") as by_user:
+        for sweep in range(1, sweeps + 1):
+            year_effect = _year_effect(years)
+            items = _refit_items(cells.withColumn("year_effect", year_effect), genres, penalty)
+            users = materialize(
+                by_item.join(items.select("item_id", "item_effect", "genre_effect"))
+                .withColumn("year_effect", year_effect)
+                .groupBy("user_id")
+                .agg(
+                    F.expr("count(*) AS user_n"),
+                    F.expr(
+                        f"sum(centered - item_effect - genre_effect - year_effect) / (count(*) + {penalty}D)"
+                        " AS user_effect"
+                    ),
+                )
+            )
+            cells = _movie_year_cells(by_user.join(users.drop("user_n")), catalog)
+            genre_years = _refit_genres(cells, items, year_effect, penalty)
+            genres = genre_years.groupBy("genres").agg(
+                F.expr("sum(if(held, 0, n)) AS genre_n"), F.expr("max(genre_effect) AS genre_effect")
+            )
+            # Two rows per calendar year.
+            year_sums = _take_out(genre_years, "genre_effect", "held", "year").collect()
+            years = {row.year: row.rest / (row.n + penalty) for row in year_sums if not row.held}
+            progress.append((sweep, *(_error(year_sums, years, held) for held in (False, True))))
+
+    year_rows = [(row.year, row.n, years[row.year]) for row in year_sums if not row.held]
+    effects = {
+        "item_effects": items.select("item_id", "item_n", "item_effect"),
+        "user_effects": users,
+        "genre_effects": genres,
+        "year_effects": small_table(spark, year_rows, "year INT, year_n BIGINT, year_effect DOUBLE"),
+    }
+    return Backfit(small_table(spark, progress, "round INT, train_rmse DOUBLE, test_rmse DOUBLE"), effects)
+
+
+def _movie_year_cells(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per set, movie and year: `n`, and the sum (`rest`) and `squares` of what the user effects leave."""
+    cells = (
+        rows.withColumn("e", F.expr("centered - user_effect"))
+        .groupBy("held", "item_id", "year")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(e) AS rest"), F.expr("sum(e * e) AS squares"))
+    )
+    return materialize(cells.join(catalog.select("item_id", "genres"), "item_id", "left"))
+
+
+def _take_out(cells: DataFrame, effect: str, *keys: str) -> DataFrame:
+    """Subtract an effect that is constant in each cell, and merge the cells by `keys`."""
+    return cells.groupBy(*keys).agg(
+        F.expr("sum(n) AS n"),
+        F.expr(f"sum(rest - n * {effect}) AS rest"),
+        F.expr(f"sum(squares - 2 * {effect} * rest + n * {effect} * {effect}) AS squares"),
+    )
+
+
+def _refit_items(cells: DataFrame, genres: DataFrame, penalty: float) -> DataFrame:
+    """New item effects, each beside the genre effect it was fitted against."""
+    items = (
+        cells.where("NOT held")
+        .groupBy("item_id", "genres")
+        .agg(F.expr("sum(n) AS item_n"), F.expr("sum(rest - n * year_effect) AS rest"))
+    )
+    items = lookup(items, genres, "genres", null_safe=True, costly=True).fillna(0, "genre_effect")
+    effect = f"(rest - item_n * genre_effect) / (item_n + {penalty}D) AS item_effect"
+    return materialize(items.selectExpr("item_id", "item_n", effect, "genre_effect"))
+
+
+def _refit_genres(cells: DataFrame, items: DataFrame, year_effect: Column, penalty: float) -> DataFrame:
+    """Cells per set, genre string and year with the item effects taken out, each with its new `genre_effect`."""
+    with_items = cells.join(items.select("item_id", "item_effect"), "item_id")
+    genre_years = _take_out(with_items, "item_effect", "held", "genres", "year").withColumn("year_effect", year_effect)
+    genre = Window.partitionBy("genres")
+    rest = F.expr("sum(if(held, 0, rest - n * year_effect))").over(genre)
+    n = F.expr("sum(if(held, 0, n))").over(genre)
+    return materialize(genre_years.withColumn("genre_effect", rest / (n + penalty)))
+
+
+def _year_effect(years: dict[int | None, float]) -> Column:
+    arms = [f"WHEN year <=> {'NULL' if year is None else year} THEN {effect}D" for year, effect in years.items()]
+    return F.expr(f"CASE {' '.join(arms)} ELSE 0D END" if arms else "0D")
+
+
+def _error(year_sums: list[Row], years: dict[int | None, float], held: bool) -> float | None:
+    """One set's root mean squared error once the year effects are taken out too."""
+    n, squares = 0, 0.0
+    for row in year_sums:
+        if row.held == held:
+            effect = years.get(row.year, 0.0)
+            n, squares = n + row.n, squares + row.squares - 2 * effect * row.rest + row.n * effect**2
+    return math.sqrt(max(squares, 0.0) / n) if n else None
