@@ -11,7 +11,7 @@ STARS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 
 def is_star(column: str = "rating") -> Column:
     """Whether a rating is on the scale; null for a null rating and false for NaN."""
-    return F.col(column).isin(*STARS)
+    return F.expr(f"{column} IN {STARS}")
 
 
 def clip_to_scale(column: str) -> Column:

@@ -7,7 +7,7 @@ task. That, and ids beyond 32 bits, is why MLlib's ALS is not used.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -21,13 +21,17 @@ from halfstar.models.bias import ItemTotals
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.holdout import SEED
 from halfstar.operators.inner_products import top_inner_products
-from halfstar.operators.joins import lookup, pinned
+from halfstar.operators.joins import lookup, pinned_both_ways
+from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
 
 RANK = 4
-FACTOR_PENALTY = 4.0
-SWEEPS = 5
+FACTOR_PENALTY = 3.0
+SWEEPS = 4
+
+# Movie factors start out evenly spread between minus and plus this.
+_START_RANGE = 0.08
 
 
 @dataclass(frozen=True)
@@ -53,12 +57,15 @@ class FactorModel:
             raise ValueError("rank, sweeps and penalty must all be positive")
         totals = totals or ItemTotals.of(ratings)
         pairs = materialize(ratings.groupBy(*PAIR).agg((F.avg("rating") - double(totals.mean)).alias("centered")))
-        noise = [f"hash(item_id, {seed}, {index}) / pow(2, 32) AS w{index}" for index in range(1, rank + 1)]
+        factors = [f"w{index}" for index in range(1, rank + 1)]
+        noise = [f"hash(item_id, {seed}, '{factor}') / pow(2, 31) * {_START_RANGE}D AS {factor}" for factor in factors]
         items = totals.effects(penalty).selectExpr("item_id", "item_effect AS w0", *noise)
-        with pinned(pairs, "item_id") as by_item, pinned(pairs, "user_id") as by_user:
-            for _ in range(sweeps):
+        with pinned_both_ways(pairs) as (by_item, by_user):
+            for sweep in range(1, sweeps + 1):
                 users = _solve_side(by_item.join(items, how="inner"), "user_id", rank, penalty)
                 items = _solve_side(by_user.join(users, how="inner"), "item_id", rank, penalty)
+                if sweep < sweeps:
+                    items = _balanced(items, users, factors)
         return cls(totals.mean, users, items)
 
     @property
@@ -89,12 +96,25 @@ class FactorModel:
 
     def recommend(self, ratings: DataFrame, k: int = 10) -> DataFrame:
         """Each user's k unrated movies with the highest predictions: `user_id`, `rank`, `item_id`, `prediction`."""
-        users = self.users.select("user_id", F.array(F.lit(1.0), *self._weights[1:]).alias("vector"))
-        items = self.items.select("item_id", F.array(*self._weights).alias("vector"))
+        vector = f"array({', '.join(self._weights[1:])}) AS vector"
+        users, items = self.users.selectExpr("user_id", vector), self.items.selectExpr("item_id", "w0 AS bias", vector)
         best = top_inner_products(users, items, ratings.select(*PAIR), k).join(self.users, "user_id")
         return best.select("user_id", "rank", "item_id", (double(self.mean) + F.expr("w0 + score")).alias("prediction"))
 
 
+def _balanced(items: DataFrame, users: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Scale each movie factor as if both sides shared its size equally.
+
+    Trading size between the sides changes no prediction, and an equal share has the least penalty.
+    Alternation alone would take many sweeps to get there.
+    """
+    sides = stack("is_user", {True: users.select(*factors), False: items.select(*factors)})
+    ratios = sides.selectExpr(
+        *(f"try_divide(sum(if(is_user, {w} * {w}, 0)), sum(if(is_user, 0, {w} * {w})))" for w in factors)
+    ).first()
+    return items.withColumns({w: F.col(w) * (ratio or 1.0) ** 0.25 for w, ratio in zip(factors, ratios)})
+
+
 def _solve_side(pairs: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
     """The best weights per `key`, given pairs that carry the other side's weights."""
     size = rank + 1

@@ -9,13 +9,11 @@ from halfstar.functions.dates import utc_year
 from halfstar.functions.numeric import double, rmse, support_band
 from halfstar.models.bias import PENALTY, ItemTotals
 from halfstar.operators.joins import lookup
-from halfstar.operators.ordering import running_totals
+from halfstar.operators.ordering import running_totals, totals_before
 from halfstar.operators.summaries import roll_up, summarize
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
-_SO_FAR = {"n_so_far": "n", "total_so_far": "total"}
-
 
 def mean_convergence(ratings: DataFrame) -> DataFrame:
     """How far the mean of a movie's first `k` ratings lies from its final mean and from the overall mean.
@@ -26,7 +24,7 @@ def mean_convergence(ratings: DataFrame) -> DataFrame:
     timed = ratings.where("ts IS NOT NULL")
     totals = ItemTotals.of(timed)
     copies = summarize(timed, "item_id", "ts", "user_id", "rating").drop("mean_rating")
-    steps = running_totals(copies, ["ts", "user_id", "rating"], _SO_FAR, by=["item_id"])
+    steps = running_totals(copies, ["ts", "user_id", "rating"], {"n_so_far": "n", "total_so_far": "total"}, by=["item_id"])
     # A run of identical rows can pass several powers of two at once.
     early_means = (
         steps.withColumn("power", F.explode(F.sequence(support_band("n_so_far - n + 1"), support_band("n_so_far"))))
@@ -47,21 +45,11 @@ def mean_convergence(ratings: DataFrame) -> DataFrame:
 
 
 def replay_item_model(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
-    """Predict every rating from strictly earlier ones, adding `past_mean`, the item's `past_n` and `prediction`.
-
-    The running totals are taken over one row per second, so a second that holds many ratings costs nothing.
-    """
-    timed = ratings.where("ts IS NOT NULL")
-
-    def before_each_second(*by: str) -> DataFrame:
-        seconds = running_totals(summarize(timed, *by, "ts").drop("mean_rating"), ["ts"], _SO_FAR, by)
-        return seconds.selectExpr(*by, "ts", "n_so_far - n AS past_n", "total_so_far - total AS past_total")
-
-    overall = before_each_second().selectExpr("ts", "try_divide(past_total, past_n) AS past_mean")
-    rows = lookup(timed, before_each_second("item_id"), ["item_id", "ts"])
-    return lookup(rows, overall, "ts", like=timed.select("ts")).selectExpr(
-        *ratings.columns,
-        "past_mean",
+    """Predict every rating from strictly earlier ones, adding `past_mean`, the item's `past_n` and `prediction`."""
+    overall = totals_before(ratings.where("ts IS NOT NULL"), "ts", {"all_n": "1", "all_total": "rating"})
+    overall = materialize(overall.selectExpr(*ratings.columns, "try_divide(all_total, all_n) AS past_mean"))
+    return totals_before(overall, "ts", {"past_n": "1", "past_total": "rating"}, by=["item_id"]).selectExpr(
+        *overall.columns,
         "past_n",
         f"past_mean + (past_total - past_n * past_mean) / (past_n + {penalty}D) AS prediction",
     )

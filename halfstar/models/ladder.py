@@ -46,7 +46,7 @@ def score_methods(scored: DataFrame, methods: Sequence[str]) -> DataFrame:
 def in_step_order(scores: DataFrame) -> DataFrame:
     """Number the rows of `method` and `rmse` by their `step` on the ladder, and sort them."""
     step = F.array_position(F.lit(list(METHODS)), F.col("method")).cast("int")
-    return scores.select(step.alias("step"), "method", "rmse").repartition(1).sortWithinPartitions("step")
+    return scores.select(step.alias("step"), "method", "rmse").orderBy("step")
 
 
 def leaderboard(tested: DataFrame, genre_curve: DataFrame, final: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.enrich import genre_vocabulary
 from halfstar.operators.holdout import SEED
 from halfstar.sources.scratch import materialize
 
@@ -16,17 +15,20 @@ SEGMENTS = 6
 
 def taste_segments(users: DataFrame, affinities: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
     """Give each user a `segment` by k-means on their `affinity` to every `genre`, taken as 0 where they have none."""
-    tastes = affinities.groupBy("user_id").agg(F.expr("map_from_entries(collect_list(struct(genre, affinity))) AS taste"))
-    tastes = materialize(users.select("user_id").join(tastes, "user_id", "left"))
-    vocabulary = genre_vocabulary(tastes.selectExpr("map_keys(taste) AS genre_list")).first().vocabulary
+    affinities = materialize(affinities)
+    vocabulary = sorted(genre for (genre,) in affinities.select("genre").distinct().collect())
     if not vocabulary:
-        return tastes.selectExpr("user_id", "0 AS segment")
+        return users.selectExpr("user_id", "0 AS segment")
 
-    vectors = materialize(
-        tastes.withColumn("vocabulary", F.lit(vocabulary)).selectExpr(
-            "user_id", "transform(vocabulary, genre -> coalesce(taste[genre], 0)) AS vector"
-        )
-    )
+    axes = [f"axis{index}" for index in range(len(vocabulary))]
+    tastes = affinities.groupBy("user_id").pivot("genre", vocabulary).sum("affinity").toDF("user_id", *axes)
+    vector = F.expr(f"array({', '.join(f'coalesce({axis}, 0)' for axis in axes)}) AS vector")
+    vectors = materialize(users.select("user_id").join(tastes, "user_id", "left").select("user_id", vector))
     features = vectors.select("user_id", array_to_vector("vector").alias("features"))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3).fit(features)
+
+    k_means = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3)
+    model = k_means.fit(features)
+    if len(model.clusterCenters()) < segments:
+        # Nearly all users are alike. Each further seeding step reaches at least one that is not.
+        model = k_means.setInitSteps(2 * segments).fit(features)
     return model.transform(features).select("user_id", "segment")

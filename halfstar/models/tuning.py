@@ -43,17 +43,20 @@ def _error_sums(rows: DataFrame, grid: Sequence[float], by: Sequence[str] = ())
     """
 
     def one_pass(penalties: Sequence[float]) -> DataFrame:
-        sums = []
-        for penalty in penalties:
-            e = f"(centered - item_excess / (item_n + {penalty}D))"
-            sums.append(
-                f"struct({penalty}D AS item_lam, sum(if(held, 0, {e})) AS s,"
-                f" sum(if(held, {e}, 0)) AS t, sum(if(held, {e} * {e}, 0)) AS q)"
+        errors = [f"centered - item_excess / (item_n + {penalty}D) AS e{step}" for step, penalty in enumerate(penalties)]
+        sums = [
+            f"struct({penalty}D AS item_lam, sum((1 - h) * e{step}) AS s, sum(h * e{step}) AS t,"
+            f" sum(h * e{step} * e{step}) AS q)"
+            for step, penalty in enumerate(penalties)
+        ]
+        users = (
+            rows.selectExpr(*by, "user_id", "held", "double(held) AS h", *errors)
+            .groupBy(*by, "user_id")
+            .agg(
+                F.expr("count_if(NOT held) AS user_n"),
+                F.expr("count_if(held) AS m"),
+                F.expr(f"array({', '.join(sums)}) AS sums"),
             )
-        users = rows.groupBy(*by, "user_id").agg(
-            F.expr("count_if(NOT held) AS user_n"),
-            F.expr("count_if(held) AS m"),
-            F.expr(f"array({', '.join(sums)}) AS sums"),
         )
         return users.where("user_n > 0 AND m > 0").selectExpr(*by, "user_n", "m", "inline(sums)")
 

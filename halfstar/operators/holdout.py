@@ -135,7 +135,7 @@ def _relabel_cold(rows: DataFrame, fitted: str, cold: str) -> DataFrame:
         cold_keys = rows.groupBy(key).agg(F.bool_and(~is_fitted).alias(f"cold_{key}")).where(f"cold_{key}")
         marked = lookup(marked, cold_keys, key, like=held.select(key))
     split = F.when(F.expr("cold_user_id OR cold_item_id"), cold).otherwise(F.col("split"))
-    return rows.where(is_fitted).unionByName(marked.withColumn("split", split).select(*rows.columns))
+    return rows.where(is_fitted).unionByName(materialize(marked.withColumn("split", split).select(*rows.columns)))
 
 
 def warm_holdout(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE) -> DataFrame:
@@ -150,7 +150,7 @@ def three_way_split(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT
     The test set is drawn from the development side of a warm holdout. Its tickets have their own salt;
     otherwise the rows that the first draw gave back would be the first to be drawn again.
     """
-    outer = materialize(warm_holdout(ratings, seed, share).drop("drawn"))
+    outer = warm_holdout(ratings, seed, share).drop("drawn")
     inner = stratified_draw(outer.where("split = 'dev'"), seed, share, draw="inner")
     dev = inner.withColumn("split", F.expr("if(drawn, 'test', 'train')")).select(*outer.columns)
     return _relabel_cold(dev.unionByName(outer.where("split = 'validation'")), fitted="train", cold="dropped")

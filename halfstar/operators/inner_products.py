@@ -1,9 +1,9 @@
-"""Each user's exact top k items by inner product, without scoring every user against every item.
+"""Each user's exact top k items by bias plus inner product, without scoring every user against every item.
 
-An item cannot score more than the length of its vector times that of the user's (the bound behind LEMP;
-Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). So items are put on shelves by falling length, and users
-go through ever larger tiers of shelves, dropping out once their k-th best score is beyond the reach of
-all remaining items. For low-rank factors that happens early, however long the catalog.
+An item cannot score more than its bias plus the product of the two vectors' lengths (the bound behind
+LEMP; Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). So items are put on shelves by falling promise, and
+users go through ever larger tiers of shelves, dropping out once their k-th best score is beyond the
+reach of all remaining items. For low-rank factors that happens early, however long the catalog.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from halfstar.operators.ordering import rank_all, top_per_group
 from halfstar.operators.stacking import append_all
 from halfstar.sources.scratch import materialize
 
-SHELF_SIZE = 1024
+SHELF_SIZE = 512
 
-_USERS_PER_GROUP = 4096
+_USERS_PER_LANE = 2048
 _TIER_GROWTH = 8
+_LENGTH_LEVELS = 32
+_ROUNDING_SLACK = 1e-9
 _SCORES = "user_id BIGINT, item_id BIGINT, score DOUBLE"
 
 
@@ -32,25 +34,37 @@ def top_inner_products(
 ) -> DataFrame:
     """`user_id`, `item_id`, `score` and `rank` of each user's k best items, leaving out the pairs in `seen`.
 
-    `users` and `items` each have their id and a `vector` of the same length. Smaller item ids win ties.
+    `users` and `items` each have their id and a `vector`, and items a `bias`. Smaller item ids win ties.
     """
-    ranked = rank_all(items.withColumn("length", _length()), [F.desc("length"), "item_id"])
-    shelved = materialize(ranked.selectExpr("item_id", "vector", "length", f"(rank - 1) div {shelf_size} AS shelf"))
     searching = materialize(users.select("user_id", "vector", _length().alias("length")))
+    n_searching, typical, longest = searching.selectExpr("count(*)", "avg(length)", "max(length)").first()
+    promise = F.expr(f"bias + length * {typical or 0.0}D")
+    ranked = rank_all(items.withColumn("length", _length()), [promise.desc(), "item_id"])
+    shelved = materialize(ranked.withColumn("shelf", F.expr(f"(rank - 1) div {shelf_size}")))
+
+    # The reach of the remaining items is taken at a few user lengths, and each user's length is rounded up to one.
+    step = (longest or 1.0) / _LENGTH_LEVELS
+    reaches = [f"max(bias + length * {level * step}D) + {_ROUNDING_SLACK}D" for level in range(_LENGTH_LEVELS + 1)]
+
     finished, carried = [], []
     start, stop = 0, 1
     while True:
         tier = shelved.where(f"shelf >= {start} AND shelf < {stop}")
-        scores = append_all([_score_tier(searching, tier, seen, k), *carried])
+        scores = append_all([_score_tier(searching, n_searching, tier, seen, k), *carried])
         best = materialize(top_per_group(scores, ["user_id"], [F.desc("score"), "item_id"], k))
-        reach = shelved.where(f"shelf >= {stop}").agg(F.max("length")).first()[0]
-        if reach is not None:
-            with_floor = searching.join(best.where(f"rank = {k}").select("user_id", "score"), "user_id", "left")
-            searching = materialize(with_floor.where(f"score IS NULL OR score <= length * {reach}D").drop("score"))
-        if reach is None or searching.isEmpty():
+
+        reach = list(shelved.where(f"shelf >= {stop}").selectExpr(*reaches).first())
+        if reach[0] is None:
             return append_all([*finished, best])
+        within_reach = F.col("score").isNull() | (F.col("score") <= F.lit(reach)[F.ceil(F.col("length") / step)])
+        with_floor = searching.join(best.where(f"rank = {k}").select("user_id", "score"), "user_id", "left")
+        searching = materialize(with_floor.where(within_reach).drop("score"))
+        if not (n_searching := searching.count()):
+            return append_all([*finished, best])
+
         finished.append(best.join(searching, "user_id", "anti"))
         carried = [best.join(searching, "user_id", "semi").drop("rank")]
+        seen = materialize(lookup(seen, searching.select("user_id"), "user_id", "semi"))
         start, stop = stop, stop * _TIER_GROWTH
 
 
@@ -58,12 +72,12 @@ def _length() -> Column:
     return F.expr("sqrt(aggregate(vector, 0D, (squares, x) -> squares + x * x))")
 
 
-def _score_tier(users: DataFrame, tier: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def _score_tier(users: DataFrame, n_users: int, tier: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Each user's k best unseen items (and any tied with the last) on every shelf of the tier.
 
     A task multiplies one shelf with one hashed lane of users, so both matrices have a fixed size.
     """
-    lanes = max(1, math.ceil(users.count() / _USERS_PER_GROUP))
+    lanes = max(1, math.ceil(n_users / _USERS_PER_LANE))
     rated = (
         lookup(seen, tier.select("item_id", "shelf"), "item_id", "inner")
         .groupBy("user_id", "shelf")
@@ -75,7 +89,7 @@ def _score_tier(users: DataFrame, tier: DataFrame, seen: DataFrame, k: int) -> D
         .selectExpr("user_id", "vector", "explode(shelves) AS shelf", f"pmod(xxhash64(user_id), {lanes}) AS lane")
         .join(rated, ["user_id", "shelf"], "left")
     )
-    stock = tier.selectExpr("item_id", "vector", "shelf", f"explode(sequence(0L, {lanes - 1})) AS lane")
+    stock = tier.selectExpr("item_id", "bias", "vector", "shelf", f"explode(sequence(0L, {lanes - 1})) AS lane")
 
     def best_on_shelf(visitors: pa.Table, shelf: pa.Table) -> pa.Table:
         shelf = shelf.sort_by("item_id")
@@ -83,6 +97,7 @@ def _score_tier(users: DataFrame, tier: DataFrame, seen: DataFrame, k: int) -> D
         item_vectors = shelf["vector"].combine_chunks().flatten().to_numpy().reshape(len(item_ids), -1)
         user_vectors = visitors["vector"].combine_chunks().flatten().to_numpy().reshape(-1, item_vectors.shape[1])
         scores = np.einsum("uf,fi->ui", user_vectors, np.ascontiguousarray(item_vectors.T))
+        scores += shelf["bias"].to_numpy()
 
         seen_lists = visitors["seen"].combine_chunks()
         seen_rows = np.repeat(np.arange(len(scores)), seen_lists.value_lengths().fill_null(0).to_numpy())

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import side_by_side
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
 
@@ -80,13 +81,18 @@ class KeyedRows:
         source = self._rereadable_rows if self._like is None else self._like
         weight = "n" if self._like is not None and "n" in source.columns else "1"
         slices = SLICES_PER_PARTITION * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = source.groupBy(F.xxhash64(*self._keys).alias("_hash")).agg(F.expr(f"sum({weight}) AS n"))
+        counts = source.groupBy(self._key_hash.alias("_hash")).agg(F.expr(f"sum({weight}) AS n"))
         slice_rows = max(1.0, (source.selectExpr(f"sum({weight})").first()[0] or 0) / slices)
         salts = F.ceil(F.col("n") / slice_rows).cast("int")
         return materialize(counts.where(F.col("n") > slice_rows).select("_hash", salts.alias("_salts")))
 
+    @cached_property
+    def _key_hash(self) -> Column:
+        """A hash that is the same on both sides of the join, even if their keys differ in width."""
+        return F.xxhash64(*(F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys))
+
     def _with_salts(self, table: DataFrame) -> DataFrame:
-        marked = table.withColumn("_hash", F.xxhash64(*self._keys)).join(F.broadcast(self._hot_keys), "_hash", "left")
+        marked = table.withColumn("_hash", self._key_hash).join(F.broadcast(self._hot_keys), "_hash", "left")
         return marked.drop("_hash").fillna(1, "_salts")
 
     def _equi_join(self, left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -107,7 +113,8 @@ class _PinnedRows(KeyedRows):
             layout = [*self._keys, "_salt"]
             partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             self._cached = super()._salted_rows().repartition(partitions, *layout).sortWithinPartitions(*layout)
-            self._cached.persist()
+            # Spark knows a cached table's layout only once the cache is filled.
+            self._cached.persist().count()
         return self._cached
 
     def release(self) -> None:
@@ -128,6 +135,19 @@ def pinned(rows: DataFrame, on: str) -> Iterator[KeyedRows]:
         keyed.release()
 
 
+@contextmanager
+def pinned_both_ways(rows: DataFrame) -> Iterator[tuple[KeyedRows, KeyedRows]]:
+    """Rows pinned by `item_id` and by `user_id`, for a job that joins on one and groups by the other in turn.
+
+    Each copy is stored in runs of the other key. While its join is a broadcast, the grouping then
+    completes inside the tasks and only one row per key is shuffled.
+    """
+    copies = (partial(materialize, rows.hint("rebalance", key)) for key in ("user_id", "item_id"))
+    in_user_runs, in_item_runs = side_by_side(rows.sparkSession, *copies)
+    with pinned(in_user_runs, "item_id") as by_item, pinned(in_item_runs, "user_id") as by_user:
+        yield by_item, by_user
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import side_by_side
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -21,34 +23,57 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str], by:
     ranges of even size, whatever the size of its groups, and a group that spills over from one range
     into the next takes its subtotal along.
     """
-    ranges = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = _sorted_ranges(rows, [*by, *order])
     so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranges.withColumns({name: F.sum(F.expr(term)).over(so_far) for name, term in totals.items()})
-    carried = _carried_totals(ranges, totals, by)
-    matches = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in ("_range", *by)]
-    return (
-        local.join(F.broadcast(carried), matches, "left")
-        .withColumns({name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in totals})
-        .drop("_range", *carried.columns)
+    summed = ranges.withColumns({name: F.sum(F.expr(term)).over(so_far) for name, term in totals.items()})
+    return _carry(summed, _open_groups(ranges, totals, by), totals, "+").drop("_range")
+
+
+def totals_before(rows: DataFrame, time: str, totals: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Like `running_totals`, but over the group's rows with a strictly smaller whole-number `time`.
+
+    Rows that tie in time, exact copies too, may be cut into several ranges. What they would see of each
+    other through the carried subtotal is taken out again.
+    """
+    ranges = _sorted_ranges(rows.withColumn("_origin", F.spark_partition_id()), [*by, time, "_origin"])
+    earlier = Window.partitionBy("_range", *by).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    sums = {name: F.coalesce(F.sum(F.expr(term)).over(earlier), F.lit(0)) for name, term in totals.items()}
+    groups, ties = side_by_side(
+        rows.sparkSession, *(partial(_open_groups, ranges, totals, keys) for keys in (by, [*by, time]))
     )
+    return _carry(_carry(ranges.withColumns(sums), groups, totals, "+"), ties, totals, "-").drop("_range", "_origin")
+
+
+def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows with the number of their `_range`. They are stored because range bounds come from a sample."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
-def _carried_totals(ranges: DataFrame, totals: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+def _open_groups(ranges: DataFrame, totals: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     """One row per range but the first: the group that was open before it, and that group's sums so far."""
+    if by:
+        last_groups = ranges.groupBy("_range").agg(F.max(F.struct(*by)).alias("_last"))
+        ranges = ranges.join(F.broadcast(last_groups), "_range").where(" AND ".join(f"{key} <=> _last.{key}" for key in by))
     sums = [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in totals.items()]
     subtotals = ranges.groupBy("_range", *by).agg(*sums)
-    last_groups = subtotals
-    if by:
-        last_groups = top_per_group(subtotals, ["_range"], [F.desc(key) for key in by], 1).drop("rank")
 
     carried, open_group, open_sums = [], None, {}
-    for closing, following in pairwise(sorted(last_groups.collect(), key=lambda row: row["_range"])):
+    for closing, following in pairwise(sorted(subtotals.collect(), key=lambda row: row["_range"])):
         group = [closing[key] for key in by]
         open_sums = {name: closing[name] + (open_sums[name] if group == open_group else 0) for name in totals}
         open_group = group
         carried.append((following["_range"], *group, *open_sums.values()))
-    table = small_table(ranges.sparkSession, carried, subtotals.schema)
-    return table.toDF(*(f"_carried_{name}" for name in table.columns))
+    return small_table(ranges.sparkSession, carried, subtotals.schema)
+
+
+def _carry(rows: DataFrame, open_groups: DataFrame, totals: Mapping[str, str], sign: str) -> DataFrame:
+    carried = open_groups.toDF(*(f"_carried_{name}" for name in open_groups.columns))
+    same_group = " AND ".join(f"{key} <=> _carried_{key}" for key in open_groups.columns if key not in totals)
+    return (
+        rows.join(F.broadcast(carried), F.expr(same_group), "left")
+        .withColumns({name: F.expr(f"{name} {sign} coalesce(_carried_{name}, 0)") for name in totals})
+        .drop(*carried.columns)
+    )
 
 
 def rank_all(rows: DataFrame, order: Order) -> DataFrame:

@@ -40,7 +40,7 @@ class Study:
         """Finish all stages and return the leaderboard: `step`, `method`, `rmse`, `rmse_shown`."""
         split = self.split
         _, scores = side_by_side(split.spark, lambda: self.profile, lambda: self.scores)
-        return scores.read("leaderboard")
+        return scores.read("leaderboard").orderBy("step")
 
     @cached_property
     def archive(self) -> Version:

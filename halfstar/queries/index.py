@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib.resources import files
 from string import Template
 
@@ -53,14 +54,16 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def plain_sql() -> dict[str, str]:
-    """DuckDB statements that say what the queries return, with no regard for scale; the tests compare the two.
+    """DuckDB statements that say what the queries return, with no regard for scale; the tests compare the two."""
+    return {name: expand_sql(statement) for name, statement in _read_sql("sql").items()}
 
-    In a statement, `$name` stands for the common table expressions in `sql/shared/name.sql`.
-    """
-    shared = _read_sql("sql/shared")
-    return {name: Template(text).substitute(shared) for name, text in _read_sql("sql").items()}
 
+def expand_sql(statement: str) -> str:
+    """Replace each `$name` with the common table expressions in `sql/shared/name.sql`."""
+    return Template(statement).substitute(_read_sql("sql/shared"))
 
+
+@cache
 def _read_sql(folder: str) -> dict[str, str]:
     entries = sorted(files(__package__).joinpath(folder).iterdir(), key=lambda entry: entry.name)
     return {

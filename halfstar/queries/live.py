@@ -16,7 +16,7 @@ from halfstar.sources.tables import read_stars, read_table
 from halfstar.sources.versions import Output, output_folder
 from halfstar.streaming.ingest import RatingIngest
 from halfstar.streaming.items import LiveItemEffects, TrendingItems
-from halfstar.streaming.job import timed_events
+from halfstar.streaming.job import await_all, timed_events
 from halfstar.streaming.replay import replayed
 from halfstar.streaming.serving import DailyErrors, RequestOutcomes, RequestScoring, requests_and_ratings
 from halfstar.streaming.sittings import Sittings
@@ -50,8 +50,7 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Take in raw rating files as they arrive, each line exactly once, and summarize what is stored by year."""
     job = RatingIngest(spark, output_folder(spark, out_dir, "ingest"))
     for lines in replayed(spark, data_dir, "rating_lines", job.folder):
-        for sink in job.start(lines):
-            sink.awaitTermination()
+        await_all(*job.start(lines))
     return job.result()
 
 

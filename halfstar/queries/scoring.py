@@ -40,7 +40,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     with Output(spark, output_folder(spark, out_dir, "scores")).publish() as version:
         model, _ = tune_and_fit(train, test, catalog)
         store_scores(version, model, test, read_stars(spark, data_dir, "validation_ratings"), catalog)
-    return version.read("leaderboard").drop("rmse_shown")
+    return version.read("leaderboard").drop("rmse_shown").orderBy("step")
 
 
 def publish_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,6 +29,16 @@ def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> Da
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def timed_events(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     """The feed's events that have a valid rating and a time, each once however often it is delivered.
 

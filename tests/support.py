@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
+from halfstar.queries.index import expand_sql
 from halfstar.sources.tables import RATING_SCHEMA, SCHEMAS, small_table, table_path
 
 TOLERANCE = 1e-9
 
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "DOUBLE": pa.float64(),
+    "STRING": pa.string(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
 
-@contextmanager
-def setting(spark, key, value):
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+
+def write_tables(folder, **tables):
+    """Write a folder of all input tables from lists of tuples; tables that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        fields = [(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(", "))]
+        records = [dict(zip(dict(fields), row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, pa.schema(fields)), table_path(str(folder), name))
+    return str(folder)
 
 
 def ratings_of(spark, rows):
@@ -34,11 +41,11 @@ def catalog_of(spark, rows):
 
 
 def run_sql(statement, data_dir):
-    """The result of a DuckDB statement over a folder of tables."""
+    """The result of a DuckDB statement, which may use the shared SQL fragments, over a folder of tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        return pa.table(connection.sql(statement))
+        return pa.table(connection.sql(expand_sql(statement)))
 
 
 def rows_of(table):
