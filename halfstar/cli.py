@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.defaults import GRID, HOLDOUT_SHARE, SEED
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.bias import BiasModel
-from halfstar.models.tuning import GRID
-from halfstar.operators.holdout import HOLDOUT_SHARE, SEED
 from halfstar.plans.current import CurrentRatings
 from halfstar.plans.refresh import RefreshedModel
 from halfstar.plans.study import Study
@@ -48,7 +48,10 @@ def run_study(spark: SparkSession, args: Namespace) -> None:
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show or export its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    if args.store and "out_dir" not in signature(query).parameters:
+        raise SystemExit(f"{args.name} stores no tables of its own; use --out to export its result")
+    result = query(spark, args.data_dir, args.store) if args.store else query(spark, args.data_dir)
     if args.out:
         export_table(result, args.out, args.format)
     else:
@@ -154,6 +157,7 @@ def build_parser() -> ArgumentParser:
     query = command("query", run_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help=PATHS["data_dir"])
+    query.add_argument("--store", help="folder for the tables that the query stores along the way")
     query.add_argument("--out", help="new folder to export the result to")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="format of the export")
 

@@ -17,6 +17,14 @@ def rmse(error: str) -> Column:
     return F.expr(f"CASE WHEN count({error}) = count(*) THEN sqrt(avg(({error}) * ({error}))) END")
 
 
+def shifted_squares(n: str, total: str, squares: str, shift: str) -> str:
+    """SQL for the sum of (e - shift)² over `n` values e that sum to `total` and whose squares sum to `squares`.
+
+    It lets a group's rows be summed once and then scored under any effect that is the same for all of them.
+    """
+    return f"greatest({squares} - 2 * {shift} * {total} + {n} * {shift} * {shift}, 0)"
+
+
 def support_band(count: str) -> Column:
     """The largest k with 2^k at most `count`, read off its binary digits to avoid rounding in a logarithm."""
     return F.expr(f"length(bin({count})) - 1")

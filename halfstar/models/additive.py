@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.defaults import PENALTY
 from halfstar.functions.dates import utc_year
 from halfstar.functions.numeric import double
-from halfstar.models.bias import PENALTY, BiasModel
+from halfstar.models.bias import BiasModel
 from halfstar.operators.joins import lookup
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
@@ -42,9 +43,8 @@ def residual_cells(ratings: DataFrame, catalog: DataFrame, bias: BiasModel) -> D
     This one pass serves every basis and form. Ratings meet only the user table; item effects and
     genres are attached after the ratings have shrunk to one row per movie and year.
     """
-    user_counts = bias.users.selectExpr("user_id", "user_n AS n")
     item_years = (
-        lookup(ratings, bias.users, "user_id", "inner", like=user_counts)
+        lookup(ratings, bias.users, "user_id", "inner", counts=bias.user_counts())
         .groupBy("item_id", utc_year().alias("year"))
         .agg(
             F.expr("count(*) AS n"),
@@ -102,7 +102,8 @@ class AdditiveModel:
     ) -> AdditiveModel:
         """Extend a model that was fitted on the same ratings, in one more pass over them."""
         cells = materialize(residual_cells(ratings, catalog, bias))
-        return cls(bias, genre_effects(cells, basis, form, bias.penalty), year_effects(cells, basis, form, bias.penalty))
+        variant = (basis, form, bias.penalty)
+        return cls(bias, genre_effects(cells, *variant), year_effects(cells, *variant))
 
     def predict(self, rows: DataFrame, catalog: DataFrame) -> DataFrame:
         """Add the four effects to rows of `user_id`, `item_id` and `ts`, with `n_missing` counting those not found.

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from halfstar.defaults import PENALTY
 from halfstar.functions.dates import utc_year
-from halfstar.functions.numeric import double
-from halfstar.models.bias import PENALTY, ItemTotals
+from halfstar.functions.numeric import double, shifted_squares
+from halfstar.models.bias import ItemTotals
 from halfstar.operators.joins import KeyedRows, lookup, pinned_both_ways
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
@@ -42,8 +43,8 @@ class _YearEffects:
 
     def column(self) -> Column:
         """The effect of a row's `year`, 0 if it has none."""
-        arms = [f"WHEN year <=> {year or 'NULL'} THEN {effect}D" for year, effect in self._effects.items()]
-        return F.expr(f"CASE {' '.join(arms)} ELSE 0D END" if arms else "0D")
+        arms = [f"WHEN year = {year} THEN {effect}D" for year, effect in self._effects.items() if year is not None]
+        return F.expr(f"CASE WHEN year IS NULL THEN {self._effects.get(None, 0.0)}D {' '.join(arms)} ELSE 0D END")
 
     def rows(self) -> list[tuple[int | None, int, float]]:
         """Each year with its number of training rows and its effect."""
@@ -124,7 +125,7 @@ def _take_out(cells: DataFrame, effect: str, *keys: str) -> DataFrame:
     return cells.groupBy(*keys).agg(
         F.expr("sum(n) AS n"),
         F.expr(f"sum(rest - n * {effect}) AS rest"),
-        F.expr(f"sum(squares - 2 * {effect} * rest + n * {effect} * {effect}) AS squares"),
+        F.expr(f"sum({shifted_squares('n', 'rest', 'squares', effect)}) AS squares"),
     )
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import PENALTY
 from halfstar.functions.numeric import double
 from halfstar.operators.joins import KeyedRows, lookup
 from halfstar.operators.summaries import roll_up, summarize
@@ -19,9 +20,6 @@ from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 from halfstar.sources.versions import Version
 
-# The penalty used wherever none is tuned.
-PENALTY = 5.0
-
 
 @dataclass(frozen=True)
 class ItemTotals:
@@ -65,7 +63,7 @@ def as_tallies(ratings: DataFrame) -> DataFrame:
 
 def fit_user_effects(tallies: DataFrame, totals: ItemTotals, penalty: float = PENALTY) -> DataFrame:
     """Per user `user_n`, `user_raw` (on top of raw item effects) and `user_effect` (on top of shrunk ones)."""
-    rows = lookup(tallies, totals.effects(penalty), "item_id", "inner", like=totals.summary)
+    rows = lookup(tallies, totals.effects(penalty), "item_id", "inner", counts=totals.summary)
     return (
         rows.withColumn("mean", double(totals.mean))
         .groupBy("user_id")
@@ -101,7 +99,7 @@ class BiasModel:
         """
         with_items = KeyedRows(rows, "item_id").join(self.items, *item_tables)
         return (
-            lookup(with_items, self.users, "user_id", like=rows.select("user_id"))
+            lookup(with_items, self.users, "user_id", like=rows)
             .withColumn("mean", double(self.mean))
             .selectExpr("*", "mean + coalesce(item_effect, 0) + coalesce(user_effect, 0) AS prediction")
         )
@@ -114,6 +112,10 @@ class BiasModel:
         """Like `predict_warm`, with the `residual`: rating minus prediction."""
         return self.predict_warm(ratings, *item_tables).selectExpr("*", "rating - prediction AS residual")
 
+    def user_counts(self) -> DataFrame:
+        """Each user's number `n` of training rows, from which joins on the training rows learn the hot users."""
+        return self.users.selectExpr("user_id", "user_n AS n")
+
     def overall(self) -> DataFrame:
         """One row with the training `mean`, the number `n` of training rows and the `penalty`."""
         row = (self.mean, self.n, self.penalty)

@@ -41,4 +41,4 @@ def fit_blend(pairs: DataFrame) -> LinearFit:
     Without pairs to learn from, it is the plain average.
     """
     fit = fit_ridge(pairs.selectExpr("mean_rating AS label", "double(n) AS weight", *PARTS), PARTS, penalty=0.0)
-    return fit or LinearFit(0.0, dict.fromkeys(PARTS, 1 / len(PARTS)), {})
+    return fit or LinearFit(0.0, dict.fromkeys(PARTS, 1 / len(PARTS)))

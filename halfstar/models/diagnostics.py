@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import LIST_LENGTH, PENALTY, SEED
 from halfstar.functions.numeric import comparable, double, rmse, support_band
 from halfstar.functions.stars import clip_to_scale
-from halfstar.models.bias import BiasModel
-from halfstar.operators.holdout import SEED
+from halfstar.models.bias import BiasModel, ItemTotals
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_per_group, top_ranked
 from halfstar.sources.scratch import materialize
@@ -91,15 +91,20 @@ def largest_errors(model: BiasModel, ratings: DataFrame, catalog: DataFrame, k:
     )
 
 
-def ranking_quality(item_effects: DataFrame, ratings: DataFrame, depth: int = 10) -> DataFrame:
-    """Per user with two or more rated items that have an effect: how well the effects order them.
+def ranking_quality(train: DataFrame, test: DataFrame, penalty: float = PENALTY, depth: int = LIST_LENGTH) -> DataFrame:
+    """Per known user with two or more known items in the test set: how well the item effects order them.
 
     `dcg` is the discounted cumulative gain of the first `depth` items, a pair's gain being its mean
     rating, and `ndcg` its share of the best possible.
     """
-    gains = ratings.groupBy(*PAIR).agg(F.expr("avg(rating) AS gain"))
-    pairs = materialize(lookup(gains, item_effects.select("item_id", "item_effect"), "item_id", "inner", costly=True))
+    effects = ItemTotals.of(train).effects(penalty).select("item_id", "item_effect")
+    pairs = materialize(
+        lookup(test, effects, "item_id", "inner")
+        .groupBy(*PAIR)
+        .agg(F.expr("avg(rating) AS gain"), F.expr("max(item_effect) AS item_effect"))
+    )
     users = pairs.groupBy("user_id").agg(F.expr("count(*) AS n_items")).where("n_items >= 2")
+    users = users.join(train.select("user_id").distinct(), "user_id", "semi")
     orders = {"dcg": [comparable("item_effect").desc(), "item_id"], "ideal": [F.desc("gain")]}
     for name, order in orders.items():
         shown = top_per_group(pairs, ["user_id"], order, depth)

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.numeric import support_band
+from halfstar.functions.numeric import shifted_squares, support_band
 from halfstar.functions.text import release_year
 from halfstar.models.bias import BiasModel
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.joins import lookup
+from halfstar.operators.skew import gather
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ _SUMS = {
     "tested": "sum(if(held, residual, 0))",
     "tested_squares": "sum(if(held, residual * residual, 0))",
 }
-_SHIFTED_SQUARES = "greatest(tested_squares - 2 * shift * tested + n_scored * shift * shift, 0)"
+_SHIFTED_SQUARES = shifted_squares("n_scored", "tested", "tested_squares", "shift")
 
 
 def _residuals(model: BiasModel, train: DataFrame, test: DataFrame, *item_tables: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def user_genre_affinity(model: BiasModel, ratings: DataFrame, catalog: DataFrame
     """Per user and single `genre`: the `n` ratings and the `affinity`, their shrunk mean residual."""
     rows = model.residuals(ratings, genre_lists(catalog)).select("user_id", "residual", "genre_list")
     return (
-        rows.hint("rebalance", "user_id")
+        gather(rows, "user_id", like=ratings, counts=model.user_counts())
         .withColumn("genre", F.explode("genre_list"))
         .groupBy("user_id", "genre")
         .agg(F.expr("count(*) AS n"), F.expr(f"sum(residual) / (count(*) + {model.penalty}D) AS affinity"))

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import LIST_LENGTH, SEED
 from halfstar.functions.numeric import double
 from halfstar.models.bias import ItemTotals
 from halfstar.operators.enrich import genre_lists
-from halfstar.operators.holdout import SEED
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.joins import lookup, pinned_both_ways
 from halfstar.operators.stacking import stack
@@ -77,7 +77,7 @@ class FactorModel:
         joined = rows
         for side, table in (("item", self.items), ("user", self.users)):
             named = table.withColumnsRenamed({weight: f"{side}_{weight}" for weight in self._weights})
-            joined = lookup(joined, named, f"{side}_id", "inner", like=rows.select(f"{side}_id"))
+            joined = lookup(joined, named, f"{side}_id", "inner", like=rows)
         terms = ["user_w0", "item_w0", *(f"user_{factor} * item_{factor}" for factor in self._weights[1:])]
         return joined.select(*rows.columns, (double(self.mean) + F.expr(" + ".join(terms))).alias(column))
 
@@ -94,7 +94,7 @@ class FactorModel:
         rated = self.items.join(catalog, "item_id", "semi")
         return FactorModel(self.mean, self.users, materialize(rated.unionByName(unrated)))
 
-    def recommend(self, ratings: DataFrame, k: int = 10) -> DataFrame:
+    def recommend(self, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each user's k unrated movies with the highest predictions: `user_id`, `rank`, `item_id`, `prediction`."""
         vector = f"array({', '.join(self._weights[1:])}) AS vector"
         users, items = self.users.selectExpr("user_id", vector), self.items.selectExpr("item_id", "w0 AS bias", vector)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import PENALTY
 from halfstar.functions.dates import utc_year
-from halfstar.functions.numeric import double, rmse, support_band
-from halfstar.models.bias import PENALTY, ItemTotals
+from halfstar.functions.numeric import double, rmse, shifted_squares, support_band
+from halfstar.models.bias import ItemTotals
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_totals, totals_before
+from halfstar.operators.skew import gather
 from halfstar.operators.summaries import roll_up, summarize
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
@@ -23,8 +25,9 @@ def mean_convergence(ratings: DataFrame) -> DataFrame:
     """
     timed = ratings.where("ts IS NOT NULL")
     totals = ItemTotals.of(timed)
-    copies = summarize(timed, "item_id", "ts", "user_id", "rating").drop("mean_rating")
-    steps = running_totals(copies, ["ts", "user_id", "rating"], {"n_so_far": "n", "total_so_far": "total"}, by=["item_id"])
+    order = ["ts", "user_id", "rating"]
+    copies = summarize(timed, "item_id", *order).drop("mean_rating")
+    steps = running_totals(copies, order, {"n_so_far": "n", "total_so_far": "total"}, by=["item_id"])
     # A run of identical rows can pass several powers of two at once.
     early_means = (
         steps.withColumn("power", F.explode(F.sequence(support_band("n_so_far - n + 1"), support_band("n_so_far"))))
@@ -64,59 +67,51 @@ def yearly_backtest(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """
     rows = ratings.where("ts IS NOT NULL").select("user_id", "item_id", "rating", utc_year().alias("own_year"))
     item_years = materialize(summarize(rows, "item_id", "own_year"))
-
-    # One row per calendar year.
-    trials, n, total = [], 0, 0.0
-    for year in sorted(roll_up(item_years, "own_year").collect()):
-        if n:
-            trials.append((year.own_year, n, total / n))
-        n, total = n + year.n, total + year.total
-    years = F.lit([year for year, _, _ in trials]).cast("array<int>")
-    fits = F.broadcast(small_table(ratings.sparkSession, trials, "year INT, n_fitted BIGINT, mean DOUBLE"))
-
-    item_effects = (
-        item_years.withColumn("year", F.explode(years))
+    trials = _yearly_trials(item_years)
+    item_effects = materialize(
+        item_years.join(trials, "own_year")
         .where("year > own_year")
-        .join(fits, "year")
         .groupBy("item_id", "year")
         .agg(F.expr(f"sum(total - n * mean) / (sum(n) + {penalty}D) AS effect"))
         .groupBy("item_id")
         .agg(F.expr("map_from_entries(collect_list(struct(year, effect))) AS effects"))
     )
     errors = (
-        lookup(rows, materialize(item_effects), "item_id", like=item_years)
-        .hint("rebalance", "user_id")
-        .withColumn("year", F.explode(years))
-        .where("year >= own_year")
-        .join(fits, "year")
-        .selectExpr("user_id", "year", "year = own_year AS held", "effects[year] AS effect", "rating - mean AS centered")
-        .selectExpr("*", "held AND effect IS NOT NULL AS known", "centered - coalesce(effect, 0) AS e")
+        gather(lookup(rows, item_effects, "item_id", counts=item_years), "user_id", like=rows)
+        .join(trials, "own_year")
+        .selectExpr("*", "year = own_year AS held", "effects[year] AS effect")
+        .selectExpr("*", "held AND effect IS NOT NULL AS known", "rating - mean - coalesce(effect, 0) AS e")
     )
-    sums = ["count_if(NOT held) AS user_n", f"coalesce(sum(if(held, NULL, e)) / (count_if(NOT held) + {penalty}D), 0) AS u"]
-    for part in ("held", "known"):
-        sums += [
-            f"count_if({part}) AS {part}_n",
-            f"sum(if({part}, e, 0)) AS {part}_sum",
-            f"sum(if({part}, e * e, 0)) AS {part}_squares",
-        ]
-    loss = {part: f"greatest({part}_squares - 2 * u * {part}_sum + {part}_n * u * u, 0)" for part in ("held", "known")}
-    return (
-        errors.groupBy("user_id", "year")
-        .agg(*map(F.expr, sums))
-        .groupBy("year")
-        .agg(
-            F.expr("sum(held_n) AS n_scored"),
-            F.expr("sum(if(user_n > 0, known_n, 0)) AS n_warm"),
-            F.expr(f"sum({loss['held']}) AS loss"),
-            F.expr(f"sum(if(user_n > 0, {loss['known']}, 0)) AS warm_loss"),
-        )
-        .join(fits, "year")
-        .selectExpr(
-            "year",
-            "n_fitted",
-            "n_scored",
-            "n_warm",
-            "sqrt(loss / n_scored) AS rmse",
-            "sqrt(try_divide(warm_loss, n_warm)) AS warm_rmse",
-        )
+
+    user_effect = f"(sum(if(held, 0, e)) / greatest(count_if(NOT held) + {penalty}D, 1))"
+
+    def squared_error(among: str) -> str:
+        n, total, squares = f"count_if({among})", f"sum(if({among}, e, 0))", f"sum(if({among}, e * e, 0))"
+        return shifted_squares(n, total, squares, shift=user_effect)
+
+    users = errors.groupBy("year", "n_fitted", "user_id").agg(
+        F.expr("count_if(held) AS n_scored"),
+        F.expr("if(bool_and(held), 0, count_if(known)) AS n_warm"),
+        F.expr(f"{squared_error('held')} AS loss"),
+        F.expr(f"if(bool_and(held), 0, {squared_error('known')}) AS warm_loss"),
+    )
+    return users.groupBy("year", "n_fitted").agg(
+        F.expr("sum(n_scored) AS n_scored"),
+        F.expr("sum(n_warm) AS n_warm"),
+        F.expr("sqrt(sum(loss) / sum(n_scored)) AS rmse"),
+        F.expr("sqrt(try_divide(sum(warm_loss), sum(n_warm))) AS warm_rmse"),
     )
+
+
+def _yearly_trials(item_years: DataFrame) -> DataFrame:
+    """Per `own_year` of a rating, each trial it takes part in: the `year` scored, and `n_fitted` and `mean` before it.
+
+    The calendar bounds the table, so it is marked for broadcast.
+    """
+    years = sorted(roll_up(item_years, "own_year").collect())
+    trials = []
+    for index, scored in enumerate(years[1:], 1):
+        n, total = sum(year.n for year in years[:index]), sum(year.total for year in years[:index])
+        trials += [(year.own_year, scored.own_year, n, total / n) for year in years[: index + 1]]
+    schema = "own_year INT, year INT, n_fitted BIGINT, mean DOUBLE"
+    return F.broadcast(small_table(item_years.sparkSession, trials, schema))

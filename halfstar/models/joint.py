@@ -5,39 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import PENALTY
 from halfstar.functions.numeric import double
-from halfstar.models.bias import PENALTY, ItemTotals
-from halfstar.operators.joins import pinned_both_ways
+from halfstar.models.bias import ItemTotals
+from halfstar.operators.joins import KeyedRows, pinned_both_ways
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
 
+TOLERANCE = 8e-4
 
-def joint_least_squares(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 8e-4) -> DataFrame:
+
+def joint_least_squares(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
     """The item and user effects that jointly minimize the penalized squared error: `side`, `id`, `n`, `effect`.
 
-    Items and users take turns at their best effects given the other side, until no item would move by
-    `tolerance`. Raising all items while lowering all users changes no prediction, so turns alone creep
-    along that direction; each sweep therefore jumps to the point on it with the least penalty.
+    The best user effects follow directly from the item effects, which leaves a linear system in the items
+    alone. It is solved by preconditioned conjugate gradients, at two passes over the ratings a step, until
+    every item's `gap` to its own best effect is below `tolerance`. Letting the two sides take turns would
+    need hundreds of passes where one user has rated one movie very often.
     """
+    if penalty <= 0 or tolerance <= 0:
+        raise ValueError("penalty and tolerance must be positive")
     totals = ItemTotals.of(ratings)
     rows = ratings.select("user_id", "item_id", (F.col("rating") - double(totals.mean)).alias("centered"))
 
-    def best_effects(joined: DataFrame, key: str) -> DataFrame:
-        return joined.groupBy(key).agg(
-            F.expr("count(*) AS n"), F.expr(f"sum(centered - effect) / (count(*) + {penalty}D) AS effect")
-        )
+    def best_given(keyed: KeyedRows, others: DataFrame, key: str, target: str) -> DataFrame:
+        """Per key, the `best` effect for explaining `target` on top of the other side's `best`."""
+        best = F.expr(f"sum({target} - best) / (count(*) + {penalty}D) AS best")
+        return keyed.join(others.drop("n")).groupBy(key).agg(F.expr("count(*) AS n"), best)
 
-    items = totals.effects(penalty).selectExpr("item_id", "item_n AS n", "item_effect AS effect")
     with pinned_both_ways(rows) as (by_item, by_user):
-        while True:
-            users = materialize(best_effects(by_item.join(items.drop("n")), "user_id"))
-            proposed = best_effects(by_user.join(users.drop("n")), "item_id")
-            proposed = materialize(proposed.join(items.selectExpr("item_id", "effect AS previous"), "item_id"))
-            moves = proposed.selectExpr("abs(effect - previous) AS move", "-effect AS imbalance")
-            moves = moves.unionByName(users.selectExpr("0D AS move", "effect AS imbalance"))
-            largest_move, shift = moves.selectExpr("coalesce(max(move), 0)", "avg(imbalance)").first()
-            if largest_move < tolerance:
-                break
-            items = proposed.selectExpr("item_id", "n", f"effect + {shift}D AS effect")
-    sides = {"item": items, "user": users}
-    return stack("side", {side: table.withColumnRenamed(f"{side}_id", "id") for side, table in sides.items()})
+
+        def respond(items: DataFrame, column: str, target: str) -> DataFrame:
+            """Add each item's `best` effect once the users have adapted to the item effects in `column`."""
+            users = best_given(by_item, items.selectExpr("item_id", f"{column} AS best"), "user_id", target)
+            responses = best_given(by_user, materialize(users), "item_id", target)
+            return materialize(responses.join(items.drop("n"), "item_id"))
+
+        start = totals.effects(penalty).selectExpr("item_id", "item_effect AS effect")
+        items = respond(start, "effect", "centered")
+        items = items.selectExpr("item_id", "n", "effect", "best - effect AS gap", "best - effect AS direction")
+        largest_gap, energy = _gaps(items, penalty)
+        while largest_gap >= tolerance:
+            # A unit step along the direction closes each gap by `direction - best`.
+            probed = respond(items, "direction", "0")
+            step = energy / probed.selectExpr(f"sum((n + {penalty}D) * direction * (direction - best))").first()[0]
+            moved = {"effect": f"effect + {step}D * direction", "gap": f"gap - {step}D * (direction - best)"}
+            items = probed.withColumns({name: F.expr(term) for name, term in moved.items()}).drop("best")
+            previous_energy, (largest_gap, energy) = energy, _gaps(items, penalty)
+            items = items.withColumn("direction", F.expr(f"gap + {energy / previous_energy}D * direction"))
+
+        items = items.selectExpr("item_id", "n", "effect AS best")
+        users = materialize(best_given(by_item, items, "user_id", "centered"))
+    return stack("side", {"item": items.toDF("id", "n", "effect"), "user": users.toDF("id", "n", "effect")})
+
+
+def _gaps(items: DataFrame, penalty: float) -> tuple[float, float]:
+    """The largest gap, and the sum of squared gaps weighted as the preconditioner demands."""
+    return items.selectExpr("coalesce(max(abs(gap)), 0)", f"sum((n + {penalty}D) * gap * gap)").first()

@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import rmse
-from halfstar.models.additive import (
-    BASES,
-    GENRE_FORMS,
-    genre_effects,
-    residual_cells,
-    with_year_table,
-    year_effects,
-)
+from halfstar.models.additive import BASES, GENRE_FORMS, genre_effects, residual_cells, with_year_table, year_effects
 from halfstar.models.bias import BiasModel
 from halfstar.operators.joins import lookup
 from halfstar.operators.stacking import append_all, stack

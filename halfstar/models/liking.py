@@ -31,39 +31,46 @@ class LikingModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, bias: BiasModel, liked_from: float = LIKED_FROM) -> LikingModel:
-        """Fit on the ratings that `bias` was fitted on.
-
-        A pair's own ratings are taken out of its two effects. Otherwise the features would contain the
-        label, and the model would be too sure of itself on new pairs. The effects are then rounded to
-        a fine grid, so the regression iterates over a table whose size the rating scale bounds.
-        """
-        pairs = ratings.groupBy(*PAIR).agg(
-            F.expr("count(*) AS n"), F.expr("sum(rating) AS total"), F.expr(f"avg(int(rating >= {liked_from})) AS liked")
-        )
-
-        def without_pair(side: str, own_share: str) -> str:
-            divisor = f"({side}_n + {bias.penalty}D)"
-            effect = f"coalesce(try_divide({side}_effect * {divisor} - ({own_share}), {divisor} - n), 0)"
-            return f"rint({effect} * {_STEPS_PER_STAR}) / {_STEPS_PER_STAR} AS {side}_effect"
-
-        features = bias.predict_warm(materialize(pairs)).selectExpr(
-            without_pair("item", "total - n * mean"), without_pair("user", "total - n * (mean + item_effect)"), "liked"
-        )
-        cells = materialize(
-            features.groupBy(*_FEATURES)
-            .agg(F.expr("sum(liked) AS likes"), F.expr("sum(1 - liked) AS others"))
-            .selectExpr(*_FEATURES, "stack(2, 1D, likes, 0D, others) AS (label, weight)")
-            .where("weight > 0")
-        )
-        likes, others = (value or 0.0 for value in cells.selectExpr("sum(label * weight)", "sum((1 - label) * weight)").first())
+        """Fit on the ratings that `bias` was fitted on. A pair that was rated several times counts once."""
+        examples = materialize(_examples(ratings, bias, liked_from))
+        weights = dict(examples.groupBy("label").sum("weight").collect())
+        likes, others = weights.get(1, 0.0), weights.get(0, 0.0)
         if not (likes and others):
-            return cls(bias, LinearFit(math.log((likes + 1) / (others + 1)), {}, {}))
+            return cls(bias, LinearFit(math.log((likes + 1) / (others + 1))))
         regression = LogisticRegression(weightCol="weight", regParam=1 / (likes + others))
-        model = regression.fit(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cells))
-        return cls(bias, LinearFit(model.intercept, dict(zip(_FEATURES, model.coefficients.toArray().tolist())), {}))
+        model = regression.fit(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples))
+        return cls(bias, LinearFit(model.intercept, dict(zip(_FEATURES, model.coefficients.toArray().tolist()))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Per distinct warm pair, `p_liked`, strictly between 0 and 1."""
         log_odds = f"least(greatest({self.log_odds.formula()}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})"
         chances = self.bias.predict_warm(rows.select(*PAIR))
         return chances.groupBy(*PAIR).agg(F.expr(f"max(1 / (1 + exp(-{log_odds}))) AS p_liked"))
+
+
+def _examples(ratings: DataFrame, bias: BiasModel, liked_from: float) -> DataFrame:
+    """Training examples with their `label` and `weight`.
+
+    A pair's own ratings are taken out of its two effects. Otherwise the features would contain the label,
+    and the model would be too sure of itself on new pairs. The effects are then rounded to a fine grid,
+    so the regression iterates over a table whose size the rating scale bounds.
+    """
+    pairs = ratings.groupBy(*PAIR).agg(
+        F.expr("count(*) AS n"), F.expr("sum(rating) AS total"), F.expr(f"avg(int(rating >= {liked_from})) AS liked")
+    )
+
+    def without_pair(side: str, own_share: str) -> str:
+        divisor = f"({side}_n + {bias.penalty}D)"
+        effect = f"coalesce(try_divide({side}_effect * {divisor} - ({own_share}), {divisor} - n), 0)"
+        return f"rint({effect} * {_STEPS_PER_STAR}) / {_STEPS_PER_STAR} AS {side}_effect"
+
+    return (
+        bias.predict_warm(materialize(pairs))
+        .selectExpr(
+            without_pair("item", "total - n * mean"), without_pair("user", "total - n * (mean + item_effect)"), "liked"
+        )
+        .groupBy(*_FEATURES)
+        .agg(F.expr("sum(liked) AS likes"), F.expr("sum(1 - liked) AS others"))
+        .selectExpr(*_FEATURES, "stack(2, 1D, likes, 0D, others) AS (label, weight)")
+        .where("weight > 0")
+    )

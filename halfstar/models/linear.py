@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -11,10 +11,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import PENALTY
 from halfstar.functions.numeric import double
 from halfstar.functions.stars import STARS, clip_to_scale
 from halfstar.functions.text import release_year, single_genres
-from halfstar.models.bias import PENALTY, BiasModel, ItemTotals
+from halfstar.models.bias import BiasModel, ItemTotals
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
@@ -28,8 +29,8 @@ class LinearFit:
     """An intercept, a coefficient per numeric column and one per tag."""
 
     intercept: float
-    columns: dict[str, float]
-    tags: dict[str, float]
+    columns: dict[str, float] = field(default_factory=dict)
+    tags: dict[str, float] = field(default_factory=dict)
 
     def formula(self) -> str:
         """The intercept and the numeric terms as a SQL expression."""
@@ -91,7 +92,7 @@ def genre_regression(model: BiasModel, ratings: DataFrame, catalog: DataFrame, p
         "mean_user + side * spread AS user",
         f"{_GENRE_TAGS} AS tags",
     )
-    fit = fit_ridge(points, ["item", "user"], penalty) or LinearFit(0.0, {"item": 0.0, "user": 0.0}, {})
+    fit = fit_ridge(points, ["item", "user"], penalty) or LinearFit(0.0, {"item": 0.0, "user": 0.0})
     terms = {"intercept": fit.intercept, **fit.columns, **fit.tags}
     return small_table(ratings.sparkSession, terms.items(), "term STRING, coefficient DOUBLE")
 
@@ -107,7 +108,7 @@ def expected_ratings(totals: ItemTotals, catalog: DataFrame, penalty: float = PE
     )
     rated = described.join(totals.summary, "item_id")
     fit = fit_ridge(rated.selectExpr("total / n AS label", f"n / (n + {penalty}D) AS weight", "tags"), [], penalty)
-    fit = fit or LinearFit(totals.mean or (STARS[0] + STARS[-1]) / 2, {}, {})
+    fit = fit or LinearFit(totals.mean or (STARS[0] + STARS[-1]) / 2)
 
     # Decimal sums are exact, so movies with the same tags get the very same value.
     coefficients = small_table(catalog.sparkSession, fit.tags.items(), "tag STRING, coefficient DOUBLE")

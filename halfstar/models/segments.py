@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.holdout import SEED
+from halfstar.defaults import SEED
 from halfstar.sources.scratch import materialize
 
 SEGMENTS = 6

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import LIST_LENGTH, PENALTY
 from halfstar.functions.numeric import comparable, double
-from halfstar.models.bias import PENALTY, BiasModel, ItemTotals
+from halfstar.models.bias import BiasModel, ItemTotals
 from halfstar.operators.enrich import genre_lists
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, matching
 from halfstar.operators.ordering import rank_all, top_per_group, top_ranked
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
 
-LIST_LENGTH = 10
 PAGE_SIZE = 256
 
 
@@ -47,7 +47,9 @@ def best_per_genre(totals: ItemTotals, catalog: DataFrame, penalty: float = PENA
     return lists.join(catalog, "item_id").selectExpr("genre", "rank", "item_id", "title", "item_n AS n", "score")
 
 
-def recommend_unseen(model: BiasModel, ratings: DataFrame, k: int = LIST_LENGTH, page_size: int = PAGE_SIZE) -> DataFrame:
+def recommend_unseen(
+    model: BiasModel, ratings: DataFrame, k: int = LIST_LENGTH, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """For every user of the model, the k best movies that `ratings` does not show as rated by that user.
 
     All users share one order of movies, so nobody is scored against the catalog. The first page of that
@@ -67,7 +69,7 @@ def recommend_unseen(model: BiasModel, ratings: DataFrame, k: int = LIST_LENGTH,
         chart = materialize(rank_all(effects, order))
         last_page = f"(least(user_n + {k}, {chart.count()}) - 1) div {page_size}"
         visits = avid.withColumn("page", F.expr(f"explode(sequence(0, {last_page}))"))
-        history = lookup(ratings, avid.select("user_id"), "user_id", "semi")
+        history = matching(ratings, avid, "user_id")
         places = _unseen_places(visits, chart, history, k, page_size).withColumn("place", F.explode("places"))
         lists = lists.unionByName(_name_places(top_per_group(places, ["user_id"], ["place"], k), chart))
     return lists.withColumn("mean", double(model.mean)).selectExpr(

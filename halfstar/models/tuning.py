@@ -14,17 +14,17 @@ from itertools import batched, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import double
+from halfstar.defaults import GRID
+from halfstar.functions.numeric import double, shifted_squares
 from halfstar.models.additive import genre_formula
 from halfstar.models.bias import BiasModel, ItemTotals
 from halfstar.operators.joins import lookup
-from halfstar.operators.stacking import append_all
+from halfstar.operators.skew import gather
+from halfstar.operators.stacking import append_all, stack
 from halfstar.operators.summaries import roll_up, summarize
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
-# The penalties tried: 0, 0.5, ..., 10.
-GRID = tuple(step / 2 for step in range(21))
 FOLDS = 5
 
 # Three sums per penalty must stay under the 100 columns up to which Spark generates code for a stage.
@@ -39,15 +39,16 @@ def _each(values: Sequence[float]) -> Column:
 def _error_sums(rows: DataFrame, grid: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Per `item_lam` and user size `user_n`, the sums over users of m, Q, ST and mS².
 
-    `rows` has `user_id`, `held`, `centered` (rating minus mean), `item_n` and `item_excess`.
+    `rows` has `user_id`, `held`, `centered` (rating minus mean), `item_n` and `item_excess`. They should
+    be gathered by user, so that it is about one wide row of sums per user that is shuffled, not one per rating.
     """
 
     def one_pass(penalties: Sequence[float]) -> DataFrame:
-        errors = [f"centered - item_excess / (item_n + {penalty}D) AS e{step}" for step, penalty in enumerate(penalties)]
+        columns = {f"e{step}": penalty for step, penalty in enumerate(penalties)}
+        errors = [f"centered - item_excess / (item_n + {penalty}D) AS {e}" for e, penalty in columns.items()]
         sums = [
-            f"struct({penalty}D AS item_lam, sum((1 - h) * e{step}) AS s, sum(h * e{step}) AS t,"
-            f" sum(h * e{step} * e{step}) AS q)"
-            for step, penalty in enumerate(penalties)
+            f"struct({penalty}D AS item_lam, sum((1 - h) * {e}) AS s, sum(h * {e}) AS t, sum(h * {e} * {e}) AS q)"
+            for e, penalty in columns.items()
         ]
         users = (
             rows.selectExpr(*by, "user_id", "held", "double(held) AS h", *errors)
@@ -78,12 +79,10 @@ def _scores(sums: DataFrame, points: DataFrame, user_penalty: str) -> DataFrame:
 
 
 def _holdout_sums(train: DataFrame, test: DataFrame, totals: ItemTotals, grid: Sequence[float]) -> DataFrame:
-    rows = append_all(
-        part.selectExpr("user_id", "item_id", "rating", f"{held} AS held") for part, held in ((train, False), (test, True))
+    rows = stack("held", {False: train, True: test}).select(
+        "held", "user_id", "item_id", (F.col("rating") - double(totals.mean)).alias("centered")
     )
-    rows = lookup(rows, totals.excess(), "item_id", "inner").withColumn("centered", F.col("rating") - double(totals.mean))
-    # Shuffling narrow rows first leaves about one wide row of sums per user. A rebalance splits hot users.
-    return _error_sums(rows.drop("item_id", "rating").hint("rebalance", "user_id"), grid)
+    return _error_sums(gather(lookup(rows, totals.excess(), "item_id", "inner"), "user_id", like=rows), grid)
 
 
 def _mark_best(curve: DataFrame, *penalties: str) -> DataFrame:
@@ -138,8 +137,7 @@ def cross_validate(ratings: DataFrame, grid: Sequence[float] = GRID, folds: int
 
     fits = item_folds.groupBy("item_id").agg(F.array(*map(without, range(folds))).alias("fits"))
     trials = (
-        lookup(rows, fits, "item_id", "inner", like=item_folds)
-        .hint("rebalance", "user_id")
+        gather(lookup(rows, fits, "item_id", "inner", counts=item_folds), "user_id", like=rows)
         .selectExpr("user_id", "rating", "own_fold", "inline(fits)")
         .where("item_n > 0")
         .selectExpr("*", "fold = own_fold AS held", "rating - mean AS centered")
@@ -169,7 +167,7 @@ def genre_penalty_curve(
         genres.withColumn("genre_lam", _each(grid))
         .withColumn("shift", F.expr(genre_formula(form, "genre_lam")))
         .groupBy("genre_lam")
-        .agg(F.expr("sqrt(greatest(sum(q - 2 * shift * t + m * shift * shift), 0) / sum(m)) AS rmse"))
+        .agg(F.expr(f"sqrt(sum({shifted_squares('m', 't', 'q', 'shift')}) / sum(m)) AS rmse"))
     )
     points = small_table(scored.sparkSession, product(grid, [lam]), "genre_lam DOUBLE, lam DOUBLE")
     return points.join(F.broadcast(scores), "genre_lam", "left")

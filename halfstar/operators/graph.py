@@ -24,7 +24,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     links = ratings.select(*PAIR)
     items = materialize(links.groupBy("item_id").agg(F.expr("count(*) AS n")))
     anchors = materialize(
-        lookup(links, items, "item_id", like=items).groupBy("user_id").agg(F.expr("max_by(item_id, n) AS node"))
+        lookup(links, items, "item_id", counts=items).groupBy("user_id").agg(F.expr("max_by(item_id, n) AS node"))
     )
     edges = lookup(links, anchors, "user_id").selectExpr("node AS a", "item_id AS b")
     roots = _roots(items.selectExpr("item_id AS node"), edges)
@@ -61,7 +61,7 @@ def _roots(nodes: DataFrame, edges: DataFrame, depth: int = 0) -> DataFrame:
     contracted = edges
     for end in ("a", "b"):
         renamed = leaders.selectExpr(f"node AS {end}", f"leader AS new_{end}")
-        contracted = lookup(contracted, renamed, end, like=edges.select(end))
+        contracted = lookup(contracted, renamed, end, like=edges)
     leader_roots = _roots(
         leaders.selectExpr("leader AS node").distinct(), contracted.selectExpr("new_a AS a", "new_b AS b"), depth + 1
     )

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import BINS, WELL_SUPPORTED
 from halfstar.operators.stacking import stack
-from halfstar.operators.summaries import WELL_SUPPORTED, well_supported
+from halfstar.operators.summaries import well_supported
 
-# The number of bins, their width when all values are equal, and the slack that keeps an edge value
-# in the bin below the edge.
-BINS = 30
+# The width of the bins when all values are equal, and the slack that keeps a value on an edge in the bin below.
 CONSTANT_WIDTH = 0.1
 EDGE_SLACK = 1e-8
 

@@ -18,13 +18,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
 
-# The held-out share, the seed, and the rating quantiles at which strata are cut.
-HOLDOUT_SHARE = 0.1
-SEED = 1
+# The rating quantiles at which strata are cut.
 STRATUM_QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 _TICKET_DIGITS = 32
@@ -94,7 +93,9 @@ def _last_winners(tickets: DataFrame, searches: dict[int, _Search]) -> dict[int,
     return {stratum: search.digits for stratum, search in searches.items()}
 
 
-def stratified_draw(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE, draw: str = "outer") -> DataFrame:
+def stratified_draw(
+    ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE, draw: str = "outer"
+) -> DataFrame:
     """Add `stratum` and `drawn` to valid ratings, drawing `share` of each stratum, rounded up.
 
     Only further copies of the last row drawn can make the count higher. `seed` and the name of the `draw`
@@ -133,7 +134,7 @@ def _relabel_cold(rows: DataFrame, fitted: str, cold: str) -> DataFrame:
     held = marked = rows.where(~is_fitted)
     for key in PAIR:
         cold_keys = rows.groupBy(key).agg(F.bool_and(~is_fitted).alias(f"cold_{key}")).where(f"cold_{key}")
-        marked = lookup(marked, cold_keys, key, like=held.select(key))
+        marked = lookup(marked, cold_keys, key, like=held)
     split = F.when(F.expr("cold_user_id OR cold_item_id"), cold).otherwise(F.col("split"))
     return rows.where(is_fitted).unionByName(materialize(marked.withColumn("split", split).select(*rows.columns)))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, matching
 from halfstar.operators.ordering import rank_all, top_per_group
 from halfstar.operators.stacking import append_all
 from halfstar.sources.scratch import materialize
@@ -64,7 +64,7 @@ def top_inner_products(
 
         finished.append(best.join(searching, "user_id", "anti"))
         carried = [best.join(searching, "user_id", "semi").drop("rank")]
-        seen = materialize(lookup(seen, searching.select("user_id"), "user_id", "semi"))
+        seen = materialize(matching(seen, searching, "user_id"))
         start, stop = stop, stop * _TIER_GROWTH
 
 

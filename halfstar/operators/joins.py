@@ -9,33 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property, partial
+from functools import cached_property
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import side_by_side
+from halfstar.operators.skew import HotKeys, fits_broadcast, gather, shuffle_partitions
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
 
-# A key is hot if it holds more than one such slice of a shuffle partition's fair share of the rows.
-SLICES_PER_PARTITION = 4
 MEMBERS_PER_PAGE = 256
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which for a stored table is its file size, allows a broadcast."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 class KeyedRows:
     """Rows to be joined on one key to tables that have one row, or few rows, per key.
 
-    Hot keys are looked for once, and only if some table is too large to broadcast. That reads the rows
-    an extra time, which either of two options makes cheap: `like` is a table that is quicker to read and
-    whose keys are spread the same way (weighted by its column `n`, if it has one), and `costly` stores
-    the rows first.
+    Hot keys are looked for once, and only if some table is too large to broadcast. That reads the rows an
+    extra time. Where they are the result of earlier work, one of three options avoids repeating it:
+
+    - `counts` is a table of the keys with their number of rows as `n`;
+    - `like` is a table that is quicker to read and whose keys are spread the same way;
+    - `costly` stores the rows first.
     """
 
     def __init__(
@@ -44,56 +40,38 @@ class KeyedRows:
         on: str | Sequence[str],
         *,
         null_safe: bool = False,
+        counts: DataFrame | None = None,
         like: DataFrame | None = None,
         costly: bool = False,
     ) -> None:
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
         self._null_safe = null_safe
+        self._counts = counts
         self._like = like
         self._costly = costly
 
     def join(self, *tables: DataFrame, how: str = "left") -> DataFrame:
         """Join the tables in turn ('left', 'inner', 'semi' or 'anti'), shuffling the rows at most once."""
         small = [fits_broadcast(table) for table in tables]
-        joined = self._rows if all(small) else self._salted_rows()
+        joined, hot = (self._rows, None) if all(small) else self._salted
         for table, is_small in zip(tables, small):
             if is_small:
                 joined = self._equi_join(joined, F.broadcast(table), self._keys, how)
+            elif hot.salts:
+                joined = self._equi_join(joined, hot.replicate(table), [*self._keys, "_salt"], how)
             else:
-                copies = self._with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-                joined = self._equi_join(joined, copies.drop("_salts"), [*self._keys, "_salt"], how)
+                joined = self._equi_join(joined, table, self._keys, how)
         return joined.drop("_salt")
 
-    def _salted_rows(self) -> DataFrame:
-        # Unlike a hash of the row, the partition number parts exact copies; unlike a random number,
-        # it is the same when a lost task runs again.
-        salt = F.expr("spark_partition_id() % _salts")
-        return self._with_salts(self._rereadable_rows).withColumn("_salt", salt).drop("_salts")
-
-    @cached_property
-    def _rereadable_rows(self) -> DataFrame:
-        return materialize(self._rows) if self._costly else self._rows
-
-    @cached_property
-    def _hot_keys(self) -> DataFrame:
-        """Each hot key's hash and number of salts. Fewer keys than slices can exceed a slice."""
-        source = self._rereadable_rows if self._like is None else self._like
-        weight = "n" if self._like is not None and "n" in source.columns else "1"
-        slices = SLICES_PER_PARTITION * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = source.groupBy(self._key_hash.alias("_hash")).agg(F.expr(f"sum({weight}) AS n"))
-        slice_rows = max(1.0, (source.selectExpr(f"sum({weight})").first()[0] or 0) / slices)
-        salts = F.ceil(F.col("n") / slice_rows).cast("int")
-        return materialize(counts.where(F.col("n") > slice_rows).select("_hash", salts.alias("_salts")))
-
     @cached_property
-    def _key_hash(self) -> Column:
-        """A hash that is the same on both sides of the join, even if their keys differ in width."""
-        return F.xxhash64(*(F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys))
+    def _salted(self) -> tuple[DataFrame, HotKeys]:
+        rows = materialize(self._rows) if self._costly else self._rows
+        hot = HotKeys.find(rows if self._like is None else self._like, self._keys, self._counts)
+        return self._laid_out(hot.salt(rows) if hot.salts else rows), hot
 
-    def _with_salts(self, table: DataFrame) -> DataFrame:
-        marked = table.withColumn("_hash", self._key_hash).join(F.broadcast(self._hot_keys), "_hash", "left")
-        return marked.drop("_hash").fillna(1, "_salts")
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _equi_join(self, left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
         if not self._null_safe:
@@ -108,13 +86,11 @@ class _PinnedRows(KeyedRows):
 
     _cached: DataFrame | None = None
 
-    def _salted_rows(self) -> DataFrame:
-        if self._cached is None:
-            layout = [*self._keys, "_salt"]
-            partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            self._cached = super()._salted_rows().repartition(partitions, *layout).sortWithinPartitions(*layout)
-            # Spark knows a cached table's layout only once the cache is filled.
-            self._cached.persist().count()
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        layout = [column for column in (*self._keys, "_salt") if column in rows.columns]
+        self._cached = rows.repartition(shuffle_partitions(rows.sparkSession), *layout).sortWithinPartitions(*layout)
+        # Spark knows a cached table's layout only once the cache is filled.
+        self._cached.persist().count()
         return self._cached
 
     def release(self) -> None:
@@ -142,24 +118,16 @@ def pinned_both_ways(rows: DataFrame) -> Iterator[tuple[KeyedRows, KeyedRows]]:
     Each copy is stored in runs of the other key. While its join is a broadcast, the grouping then
     completes inside the tasks and only one row per key is shuffled.
     """
-    copies = (partial(materialize, rows.hint("rebalance", key)) for key in ("user_id", "item_id"))
-    in_user_runs, in_item_runs = side_by_side(rows.sparkSession, *copies)
+    in_user_runs, in_item_runs = side_by_side(
+        rows.sparkSession, lambda: materialize(gather(rows, "user_id")), lambda: materialize(gather(rows, "item_id"))
+    )
     with pinned(in_user_runs, "item_id") as by_item, pinned(in_item_runs, "user_id") as by_user:
         yield by_item, by_user
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    *,
-    null_safe: bool = False,
-    like: DataFrame | None = None,
-    costly: bool = False,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", **options: Any) -> DataFrame:
     """Join rows to one table with a row per key. The options are those of `KeyedRows`."""
-    return KeyedRows(rows, on, null_safe=null_safe, like=like, costly=costly).join(table, how=how)
+    return KeyedRows(rows, on, **options).join(table, how=how)
 
 
 def join_members(rows: DataFrame, members: DataFrame, on: str, member: str) -> DataFrame:
@@ -179,11 +147,16 @@ def join_members(rows: DataFrame, members: DataFrame, on: str, member: str) -> D
     return lookup(visits, pages, [on, "_page"], "inner", costly=True).drop("_page")
 
 
+def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows that agree with some row of `others` in all the keys."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "semi").select(*rows.columns)
+
+
 def keep_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The rows whose value of every key occurs in `known`, though not necessarily in one row of it."""
     kept = rows
     for key in keys:
-        kept = lookup(kept, known.select(key).distinct(), key, "semi", like=rows.select(key))
+        kept = lookup(kept, known.select(key).distinct(), key, "semi", like=rows)
     return kept.select(*rows.columns)
 
 

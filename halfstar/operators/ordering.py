@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import side_by_side
+from halfstar.operators.skew import scatter
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -35,13 +36,13 @@ def totals_before(rows: DataFrame, time: str, totals: Mapping[str, str], by: Seq
     Rows that tie in time, exact copies too, may be cut into several ranges. What they would see of each
     other through the carried subtotal is taken out again.
     """
-    ranges = _sorted_ranges(rows.withColumn("_origin", F.spark_partition_id()), [*by, time, "_origin"])
+    ranges = _sorted_ranges(rows.withColumn("_lot", scatter(rows)), [*by, time, "_lot"])
     earlier = Window.partitionBy("_range", *by).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
     sums = {name: F.coalesce(F.sum(F.expr(term)).over(earlier), F.lit(0)) for name, term in totals.items()}
     groups, ties = side_by_side(
         rows.sparkSession, *(partial(_open_groups, ranges, totals, keys) for keys in (by, [*by, time]))
     )
-    return _carry(_carry(ranges.withColumns(sums), groups, totals, "+"), ties, totals, "-").drop("_range", "_origin")
+    return _carry(_carry(ranges.withColumns(sums), groups, totals, "+"), ties, totals, "-").drop("_range", "_lot")
 
 
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
@@ -51,9 +52,9 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def _open_groups(ranges: DataFrame, totals: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     """One row per range but the first: the group that was open before it, and that group's sums so far."""
-    if by:
-        last_groups = ranges.groupBy("_range").agg(F.max(F.struct(*by)).alias("_last"))
-        ranges = ranges.join(F.broadcast(last_groups), "_range").where(" AND ".join(f"{key} <=> _last.{key}" for key in by))
+    for key in by:
+        last = F.broadcast(ranges.groupBy("_range").agg(F.max(key).alias("_last")))
+        ranges = ranges.join(last, "_range").where(f"{key} <=> _last").drop("_last")
     sums = [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in totals.items()]
     subtotals = ranges.groupBy("_range", *by).agg(*sums)
 

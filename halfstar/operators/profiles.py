@@ -7,19 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.defaults import LIST_LENGTH, WELL_SUPPORTED
 from halfstar.functions.dates import utc_year
 from halfstar.functions.numeric import support_band
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.histogram import histogram
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import rank_all, running_totals, top_ranked
+from halfstar.operators.skew import gather
 from halfstar.operators.stacking import stack
-from halfstar.operators.summaries import WELL_SUPPORTED, roll_up, summarize
+from halfstar.operators.summaries import roll_up, summarize
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
 
-LIST_LENGTH = 10
-
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Per star value its count `n` and `share`, beside the overall `mean_rating`."""
@@ -152,7 +152,7 @@ def density_by_support(ratings: DataFrame) -> DataFrame:
     banded, band_sizes = pairs, {}
     for side in ("user", "item"):
         bands = materialize(pairs.groupBy(f"{side}_id").agg(support_band("sum(n)").alias(f"{side}_band")))
-        banded = lookup(banded, bands, f"{side}_id", like=pairs.select(f"{side}_id"))
+        banded = lookup(banded, bands, f"{side}_id", like=pairs)
         band_sizes[side] = bands.groupBy(f"{side}_band").agg(F.expr(f"count(*) AS n_{side}s"))
 
     # A 64-bit count has at most 63 bands, which bounds the list of item bands and the table of blocks.
@@ -191,7 +191,7 @@ def single_genre_year_totals(ratings: DataFrame, catalog: DataFrame) -> DataFram
         "user_id", "rating", utc_year().alias("year"), "genre_list"
     )
     # Gathering each user's rows before they fan out lets the partial aggregate undo the fan-out.
-    rows = tagged.hint("rebalance", "user_id").withColumn("genre", F.explode("genre_list"))
+    rows = gather(tagged, "user_id", like=ratings).withColumn("genre", F.explode("genre_list"))
     per_user = rows.groupingSets([["genre", "user_id", "year"], ["genre", "user_id"]], "genre", "user_id", "year").agg(
         F.expr("grouping(year) = 1 AS all_years"), F.expr("count(*) AS n"), F.expr("sum(rating) AS total")
     )

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.holdout import SEED
-from halfstar.operators.joins import lookup
+from halfstar.defaults import SAMPLE_SIZE, SEED
+from halfstar.operators.joins import matching
 from halfstar.operators.ordering import top_ranked
 from halfstar.sources.scratch import materialize
 
-SAMPLE_SIZE = 100
-
 
 def sample_keys(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly `size` distinct values of a column, or all if there are fewer, each as likely as any other."""
@@ -19,14 +17,9 @@ def sample_keys(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int =
     return materialize(rows.select(key).distinct().orderBy(lot, key).limit(size))
 
 
-def rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that belong to one of the given keys."""
-    return lookup(rows, keys, keys.columns, "semi").select(*rows.columns)
-
-
 def _raters(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per item that a sampled user rated, those users as `raters`; no list is longer than the sample."""
-    return rows_of(ratings, users).groupBy("item_id").agg(F.collect_set("user_id").alias("raters"))
+    return matching(ratings, users, "user_id").groupBy("item_id").agg(F.collect_set("user_id").alias("raters"))
 
 
 def _cells(items: DataFrame, users: DataFrame) -> DataFrame:
@@ -51,5 +44,5 @@ def sparsity_grid(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED)
     """The cells of a grid of sampled users by a sample of the items they rated, each `rated` or not."""
     users = sample_keys(ratings, "user_id", size, seed)
     rated = materialize(_raters(ratings, users))
-    items = top_ranked(rows_of(rated, sample_keys(rated, "item_id", size, seed)), ["item_id"], size)
+    items = top_ranked(matching(rated, sample_keys(rated, "item_id", size, seed), "item_id"), ["item_id"], size)
     return _cells(items, users).selectExpr("rank AS item_pos", "user_pos", "item_id", "user_id", "rated")

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import utc_year
-from halfstar.operators.joins import lookup
 from halfstar.operators.stacking import stack
 
 # 2^14 registers give a relative standard error of 0.8%.
@@ -17,10 +15,9 @@ _HLL_LOG_REGISTERS = 14
 _MERGE_GROUPS = 256
 
 
-def rater_sketches(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per genre string and UTC year: `n` ratings and a mergeable HyperLogLog `sketch` of their users."""
-    rows = lookup(ratings, catalog.select("item_id", "genres"), "item_id")
-    return rows.groupBy("genres", utc_year().alias("year")).agg(
+def rater_sketches(facts: DataFrame) -> DataFrame:
+    """Per `genres` and `year` of enriched ratings: their count `n` and a mergeable HyperLogLog `sketch` of users."""
+    return facts.groupBy("genres", "year").agg(
         F.expr("count(*) AS n"), F.hll_sketch_agg("user_id", _HLL_LOG_REGISTERS).alias("sketch")
     )
 
@@ -64,6 +61,6 @@ def heavy_hitters(rows: DataFrame, key: str, one_in: int = 1000) -> DataFrame:
     )
     return (
         merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
-        .where(f"count * {one_in} >= total")
+        .where(f"count >= total / {one_in}")
         .selectExpr(f"item AS {key}", "count AS n", "total")
     )

@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import WELL_SUPPORTED
 from halfstar.functions.dates import utc_year
 
-# The number of ratings from which a user, movie or genre string counts as well supported.
-WELL_SUPPORTED = 100
-
 
 def summarize(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     """Summarize ratings by the keys, or as a whole if there are none."""

@@ -9,8 +9,8 @@ from halfstar.functions.stars import is_star
 from halfstar.plans.ledger import Ledger, Ranked
 from halfstar.sources.tables import PAIR, RATING_SCHEMA
 
-# The newest rating wins. History has no event id, so within a second any event beats it.
-CURRENT = Ranked("current", f"{RATING_SCHEMA}, event_id BIGINT", PAIR, by=("ts", "event_id", "rating"))
+# The newest rating wins. Nulls sort last and history has no event id, so within a second any event beats it.
+CURRENT = Ranked("current", f"{RATING_SCHEMA}, event_id BIGINT", PAIR, order="ts DESC, event_id DESC, rating DESC")
 
 
 class CurrentRatings:

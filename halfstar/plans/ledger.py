@@ -15,12 +15,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import KeyedRows, fits_broadcast, lookup
-from halfstar.operators.ordering import top_per_group
+from halfstar.operators.joins import KeyedRows
+from halfstar.operators.skew import fits_broadcast
 from halfstar.sources.tables import small_table
 from halfstar.sources.versions import Output, Version
 
-BATCHES_PER_COMPACTION = 32
+# The number of batches that a reader may have to combine.
+COMPACT_AFTER = 32
 
 
 @dataclass(frozen=True)
@@ -48,13 +49,13 @@ class Summed(KeyedTable):
 
 @dataclass(frozen=True)
 class Ranked(KeyedTable):
-    """The row with the largest values of the `by` expressions wins, null being the smallest."""
+    """The row that comes first in the SQL `order` wins."""
 
-    by: Sequence[str]
+    order: str
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        order = [F.expr(term).desc() for term in self.by]
-        return top_per_group(rows, self.keys, order, 1, "_rank").drop("_rank")
+        place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {self.order})")
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 Recorder = Callable[[KeyedTable, DataFrame], DataFrame]
@@ -64,7 +65,7 @@ class Ledger:
     """Keyed tables under one folder, which a batch changes together or not at all."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, tables: Sequence[KeyedTable], compact_after: int = BATCHES_PER_COMPACTION
+        self, spark: SparkSession, folder: str, tables: Sequence[KeyedTable], compact_after: int = COMPACT_AFTER
     ) -> None:
         self._spark = spark
         self._output = Output(spark, folder)
@@ -88,7 +89,7 @@ class Ledger:
 
     def read(self, table: KeyedTable) -> DataFrame:
         """A table's current rows. While the changes are small, only the rows they touch are shuffled."""
-        versions = [version for version in self._live_versions() if table.name in version.schemas]
+        versions = self._versions_of(table)
         base = self._scan(table, versions[-1:])
         if len(versions) <= 1:
             return base
@@ -100,13 +101,11 @@ class Ledger:
         combined = table.combine(stored.join(touched, how="semi").unionByName(changes))
         return stored.join(touched, how="anti").unionByName(combined)
 
-    def read_matching(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted`, whose columns are some or all of the key."""
-        versions = [version for version in self._live_versions() if table.name in version.schemas]
-        if not versions:
-            return self._scan(table, [])
-        rows = lookup(self._scan(table, versions), wanted.distinct(), wanted.columns, "semi", null_safe=True)
-        return rows if len(versions) == 1 else table.combine(rows)
+    def read_part(self, table: KeyedTable, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that pass `keep`, a filter on key columns. It runs first, so only they are combined."""
+        versions = self._versions_of(table)
+        rows = keep(self._scan(table, versions))
+        return rows if len(versions) <= 1 else table.combine(rows)
 
     def compact(self) -> None:
         """Store every table's current rows as one version."""
@@ -122,6 +121,9 @@ class Ledger:
                 break
         return versions
 
+    def _versions_of(self, table: KeyedTable) -> list[Version]:
+        return [version for version in self._live_versions() if table.name in version.schemas]
+
     def _scan(self, table: KeyedTable, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             return small_table(self._spark, [], table.schema)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.defaults import PENALTY
 from halfstar.functions.stars import is_star
-from halfstar.models.bias import PENALTY, BiasModel, ItemTotals, as_tallies, fit_user_effects
+from halfstar.models.bias import BiasModel, ItemTotals, as_tallies, fit_user_effects
+from halfstar.operators.joins import matching
 from halfstar.operators.stacking import stack
 from halfstar.plans.ledger import Ledger, Ranked, Recorder, Summed
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import PAIR
+from halfstar.sources.tables import PAIR, RATING_SCHEMA
 from halfstar.sources.versions import Output, Version
 
-_EVENTS = Ranked("events", "event_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE", ["event_id"], by=["rating"])
+_EVENTS = Ranked("events", f"event_id BIGINT, {RATING_SCHEMA}", ["event_id"], order="ts")
 _PAIRS = Summed("pairs", "user_id BIGINT, item_id BIGINT, n BIGINT, total DOUBLE", PAIR)
 _ITEMS = Summed("items", "item_id BIGINT, n BIGINT, total DOUBLE", ["item_id"])
 
@@ -39,10 +41,10 @@ class RefreshedModel:
 
     def apply(self, events: DataFrame) -> BiasModel:
         """Add the valid events whose ids have not been applied before, and return the stored model."""
-        valid = events.where(is_star())
+        valid = events.where(is_star()).dropDuplicates(["event_id"])
         with self._sums.batch() as record:
-            applied = self._sums.read_matching(_EVENTS, valid.select("event_id"))
-            self._add(record, record(_EVENTS, valid.dropDuplicates(["event_id"]).join(applied, "event_id", "anti")))
+            applied = self._sums.read_part(_EVENTS, lambda stored: matching(stored, valid, "event_id"))
+            self._add(record, record(_EVENTS, valid.join(applied, "event_id", "anti")))
         return self._publish()
 
     @staticmethod

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.operators.enrich import enrich
-from halfstar.operators.holdout import HOLDOUT_SHARE, SEED, three_way_split
+from halfstar.operators.holdout import three_way_split
 from halfstar.operators.stacking import stack
 from halfstar.plans.ingest import FACT_COLUMNS
 from halfstar.sources.tables import PAIR, RATING_COLUMNS

@@ -8,9 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import side_by_side
+from halfstar.defaults import GRID, HOLDOUT_SHARE, SEED
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.tuning import GRID
-from halfstar.operators.holdout import HOLDOUT_SHARE, SEED
 from halfstar.plans.ingest import store_archive
 from halfstar.plans.profile import store_profile
 from halfstar.plans.split import read_set, store_split
@@ -38,15 +37,16 @@ class Study:
 
     def run(self) -> DataFrame:
         """Finish all stages and return the leaderboard: `step`, `method`, `rmse`, `rmse_shown`."""
-        split = self.split
-        _, scores = side_by_side(split.spark, lambda: self.profile, lambda: self.scores)
+        # Both branches start from the split, so it has to exist before they part.
+        _ = self.split
+        _, scores = side_by_side(self.spark, lambda: self.profile, lambda: self.scores)
         return scores.read("leaderboard").orderBy("step")
 
     @cached_property
     def archive(self) -> Version:
         """The parsed files: see `store_archive`."""
         paths = (self.ratings_path, self.items_path)
-        inputs = " ".join(fingerprint(self.spark, path) for path in paths)
+        inputs = fingerprint(self.spark, *paths)
         return self._output("archive").ensure(inputs, lambda version: store_archive(version, *paths))
 
     @cached_property
@@ -56,13 +56,13 @@ class Study:
         def build(version: Version) -> None:
             store_split(version, self.archive.read("facts"), self._catalog(), self.seed, self.holdout_share)
 
-        return self._output("split").ensure(f"{self.archive.name} seed={self.seed} share={self.holdout_share}", build)
+        return self._output("split").ensure(f"{self.archive.inputs} seed={self.seed} share={self.holdout_share}", build)
 
     @cached_property
     def profile(self) -> Version:
         """The figures' tables for the training set: see `store_profile`."""
         train = read_set(self.split, "train")
-        return self._output("profile").ensure(self.split.name, lambda version: store_profile(version, train))
+        return self._output("profile").ensure(self.split.inputs, lambda version: store_profile(version, train))
 
     @cached_property
     def model(self) -> Version:
@@ -71,7 +71,7 @@ class Study:
         def build(version: Version) -> None:
             store_model(version, self._ratings("train"), self._ratings("test"), self._catalog(), self.grid)
 
-        return self._output("model").ensure(f"{self.split.name} grid={self.grid}", build)
+        return self._output("model").ensure(f"{self.split.inputs} grid={self.grid}", build)
 
     @cached_property
     def scores(self) -> Version:
@@ -81,7 +81,7 @@ class Study:
             model, test, validation = AdditiveModel.load(self.model), self._ratings("test"), self._ratings("validation")
             store_scores(version, model, test, validation, self._catalog(), self.grid)
 
-        return self._output("scores").ensure(self.model.name, build)
+        return self._output("scores").ensure(self.model.inputs, build)
 
     def _output(self, stage: str) -> Output:
         return Output(self.spark, f"{self.folder}/{stage}")

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from halfstar.concurrency import side_by_side
+from halfstar.defaults import GRID
 from halfstar.functions.numeric import double, shown
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.ladder import final_score, leaderboard
-from halfstar.models.tuning import GRID, fit_tuned, genre_penalty_curve
+from halfstar.models.tuning import fit_tuned, genre_penalty_curve
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.sources.versions import Version

@@ -48,7 +48,8 @@ def read_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     folder = output_folder(spark, out_dir, "ratings")
     files = as_text_files(spark, data_dir, "rating_lines", folder)
     with Output(spark, f"{folder}/parsed").publish() as version:
-        return store_rating_files(version, files)
+        lines = store_rating_files(version, files)
+    return lines
 
 
 def read_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.defaults import PENALTY
 from halfstar.models import additive, extra_effects
 from halfstar.models.backfit import backfit
-from halfstar.models.bias import PENALTY, BiasModel, ItemTotals, as_tallies, fit_user_effects
+from halfstar.models.bias import BiasModel, ItemTotals, as_tallies, fit_user_effects
 from halfstar.models.joint import joint_least_squares
 from halfstar.sources.tables import read_stars, read_table
 from halfstar.sources.versions import Output, output_folder

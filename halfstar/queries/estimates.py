@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_year
 from halfstar.models.bias import BiasModel
 from halfstar.operators import sketches
+from halfstar.operators.enrich import enrich
 from halfstar.operators.stacking import stack
 from halfstar.sources.tables import read_stars, read_table
 from halfstar.sources.versions import Output, output_folder
@@ -16,8 +17,9 @@ from halfstar.sources.versions import Output, output_folder
 def approx_distinct_raters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate each genre string's distinct raters, per year and overall, from stored sketches that can be merged."""
     with Output(spark, output_folder(spark, out_dir, "raters")).publish() as version:
-        yearly = sketches.rater_sketches(read_stars(spark, data_dir), read_table(spark, data_dir, "movies"))
-        return sketches.rater_estimates(version.write("sketches", yearly))
+        facts = enrich(read_stars(spark, data_dir), read_table(spark, data_dir, "movies"))
+        version.write("sketches", sketches.rater_sketches(facts))
+    return sketches.rater_estimates(version.read("sketches"))
 
 
 def approx_support_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import side_by_side
 from halfstar.models import diagnostics, history, ladder
-from halfstar.models.bias import BiasModel, ItemTotals
+from halfstar.models.bias import BiasModel
 from halfstar.operators.stacking import stack
 from halfstar.sources.tables import read_stars, read_table
 
@@ -51,9 +51,7 @@ def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, how well the model orders the movies they rated in the test set."""
-    effects = ItemTotals.of(read_stars(spark, data_dir)).effects()
-    raters = read_stars(spark, data_dir).select("user_id").distinct()
-    return diagnostics.ranking_quality(effects, read_stars(spark, data_dir, "test_ratings")).join(raters, "user_id", "semi")
+    return diagnostics.ranking_quality(read_stars(spark, data_dir), read_stars(spark, data_dir, "test_ratings"))
 
 
 def compare_residual_bases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rating histories of 100 random users."""
-    return sampling.rows_of(read_stars(spark, data_dir), sample_keys(spark, data_dir))
+    return joins.matching(read_stars(spark, data_dir), sample_keys(spark, data_dir), "user_id")
 
 
 def sample_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:

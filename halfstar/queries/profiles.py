@@ -45,8 +45,8 @@ def mean_of_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median number of ratings per user and per movie."""
-    median = "median(n) AS median_n"
-    return stack("side", {side: _summary(spark, data_dir, f"{side}_id").selectExpr(median) for side in ("user", "item")})
+    summaries = {side: _summary(spark, data_dir, f"{side}_id") for side in ("user", "item")}
+    return stack("side", {side: summary.selectExpr("median(n) AS median_n") for side, summary in summaries.items()})
 
 
 def filter_min_support(spark: SparkSession, data_dir: str) -> DataFrame:

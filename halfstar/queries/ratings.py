@@ -9,7 +9,7 @@ from halfstar.functions.dates import utc_day, utc_year
 from halfstar.functions.stars import is_star
 from halfstar.operators.audits import quality_audit
 from halfstar.operators.enrich import enrich
-from halfstar.operators.sampling import rows_of
+from halfstar.operators.joins import matching
 from halfstar.sources.tables import read_stars, read_table
 
 
@@ -54,8 +54,7 @@ def center_on_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating histories of the users who have asked for a prediction."""
-    askers = read_table(spark, data_dir, "score_requests").select("user_id").distinct()
-    return rows_of(read_stars(spark, data_dir), askers)
+    return matching(read_stars(spark, data_dir), read_table(spark, data_dir, "score_requests"), "user_id")
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

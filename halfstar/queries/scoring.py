@@ -20,7 +20,8 @@ from halfstar.sources.versions import Output, output_folder
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return read_stars(spark, data_dir), read_stars(spark, data_dir, "test_ratings"), read_table(spark, data_dir, "movies")
+    train, test = read_stars(spark, data_dir), read_stars(spark, data_dir, "test_ratings")
+    return train, test, read_table(spark, data_dir, "movies")
 
 
 def _tested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@ WITH $tables,
 $fixed_penalty,
 $bias,
 variants AS (
-    SELECT * FROM (VALUES ('raw'), ('consistent')) AS bases (basis), (VALUES ('plain'), ('damped'), ('shrunk')) AS forms (form)
+    SELECT *
+    FROM (VALUES ('raw'), ('consistent')) AS bases (basis),
+         (VALUES ('plain'), ('damped'), ('shrunk')) AS forms (form)
 ),
 residuals AS (
     SELECT basis, form, [genres] AS genre_key, [year] AS year_key,

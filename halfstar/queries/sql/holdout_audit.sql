@@ -15,10 +15,13 @@ marked AS (
     WHERE source != 'train'
 ),
 shares AS (
-    SELECT source, rating, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share FROM stars GROUP BY source, rating
+    SELECT source, rating, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
+    FROM stars
+    GROUP BY source, rating
 ),
 distances AS (
-    SELECT held.source, 1 - sum(CASE WHEN held.rating = fitted.rating THEN least(held.share, fitted.share) ELSE 0 END) AS d
+    SELECT held.source,
+           1 - sum(CASE WHEN held.rating = fitted.rating THEN least(held.share, fitted.share) ELSE 0 END) AS d
     FROM shares AS held JOIN shares AS fitted ON fitted.source = 'train'
     GROUP BY held.source
 )

@@ -1,7 +1,8 @@
 WITH pairs AS (SELECT count(*) AS n, count(DISTINCT rating) AS n_values FROM ratings GROUP BY user_id, item_id),
 findings (finding, n) AS (
     SELECT 'null_rating', count(*) FROM ratings WHERE rating IS NULL
-    UNION ALL SELECT 'invalid_rating', count(*) FROM ratings WHERE NOT rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)
+    UNION ALL SELECT 'invalid_rating', count(*) FROM ratings
+        WHERE rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)
     UNION ALL SELECT 'null_ts', count(*) FROM ratings WHERE ts IS NULL
     UNION ALL SELECT 'unknown_item', count(*) FROM ratings ANTI JOIN movies USING (item_id)
     UNION ALL SELECT 'repeated_row', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)) FROM ratings

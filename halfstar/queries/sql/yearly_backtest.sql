@@ -5,7 +5,9 @@ earlier AS (
 ),
 means AS (SELECT year, avg(rating) AS mu, count(*) AS n_fitted FROM earlier GROUP BY year),
 items AS (
-    SELECT year, item_id, sum(rating - mu) / (count(*) + 5) AS i FROM earlier JOIN means USING (year) GROUP BY year, item_id
+    SELECT year, item_id, sum(rating - mu) / (count(*) + 5) AS i
+    FROM earlier JOIN means USING (year)
+    GROUP BY year, item_id
 ),
 users AS (
     SELECT year, user_id, sum(rating - mu - i) / (count(*) + 5) AS u

@@ -21,7 +21,7 @@ def best_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How hard each penalty of the grid shrinks the item effects, to judge whether the grid suits the data."""
+    """How hard each penalty of the grid shrinks the item effects, to see whether the grid suits the data."""
     return tuning.shrinkage(summarize(read_stars(spark, data_dir), "item_id"))
 
 

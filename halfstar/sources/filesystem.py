@@ -43,9 +43,9 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     move(spark, f"{path}.draft", path)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes when a file under `path` is added, removed or rewritten. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file under the paths is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
     count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     return f"{count}:{digest}"
 

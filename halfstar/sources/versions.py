@@ -36,9 +36,9 @@ class Version:
     schemas: dict[str, dict] = field(default_factory=dict)
 
     @property
-    def name(self) -> str:
-        """The version's folder name, which is unique within its output."""
-        return self.path.rsplit("/", 1)[-1]
+    def inputs(self) -> str | None:
+        """What `Output.ensure` built this version from."""
+        return self.notes.get("inputs")
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in this version and return a scan of it."""
@@ -92,7 +92,7 @@ class Output:
     def ensure(self, inputs: str, build: Callable[[Version], object]) -> Version:
         """The latest version if it was built from the same `inputs`, else a new one that `build` fills."""
         latest = next(self.history(), None)
-        if latest is not None and latest.notes.get("inputs") == inputs:
+        if latest is not None and latest.inputs == inputs:
             return latest
         with self.publish(inputs=inputs) as version:
             build(version)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import LIST_LENGTH, PENALTY
 from halfstar.functions.dates import utc_day
 from halfstar.functions.stars import is_star
-from halfstar.models.bias import PENALTY
+from halfstar.operators.joins import matching
 from halfstar.operators.ordering import top_per_group
 from halfstar.operators.stacking import stack
-from halfstar.operators.summaries import roll_up
+from halfstar.operators.summaries import roll_up, summarize
 from halfstar.plans.current import CURRENT
 from halfstar.plans.ledger import Ranked, Recorder, Summed
 from halfstar.sources.scratch import materialize
@@ -18,17 +19,16 @@ from halfstar.sources.tables import PAIR
 from halfstar.streaming.job import LedgerJob
 
 WINDOW_DAYS = 7
-CHART_LENGTH = 10
 
 _ITEM_TOTALS = Summed("item_totals", "item_id BIGINT, n BIGINT, total DOUBLE", ["item_id"])
-_DAY_TOTALS = Summed("day_totals", "day DATE, item_id BIGINT, n BIGINT, total DOUBLE", ["day", "item_id"])
+_DAY_TOTALS = Summed("day_totals", "day INT, item_id BIGINT, n BIGINT, total DOUBLE", ["day", "item_id"])
 
 # Counts only grow, so whatever takes over a place in a chart outranks what held it before.
 _CHARTS = Ranked(
     "charts",
     "last_day DATE, rank INT, item_id BIGINT, n BIGINT, mean_rating DOUBLE",
     ["last_day", "rank"],
-    by=["n", "~item_id"],
+    order="n DESC, item_id",
 )
 
 
@@ -43,7 +43,7 @@ class LiveItemEffects(LedgerJob):
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:
         events = batch.where(is_star())
-        before = materialize(self.ledger.read_matching(CURRENT, events.select(*PAIR)))
+        before = materialize(self.ledger.read_part(CURRENT, lambda stored: matching(stored, events, *PAIR)))
         after = record(CURRENT, before.unionByName(events.select(*before.columns)))
         changes = stack("n", {1: after, -1: before})
         record(_ITEM_TOTALS, changes.selectExpr("item_id", "n", "n * rating AS total"))
@@ -65,17 +65,28 @@ class TrendingItems(LedgerJob):
     tables = (_DAY_TOTALS, _CHARTS)
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:
-        added = record(_DAY_TOTALS, batch.select(utc_day().alias("day"), "item_id", F.expr("1 AS n"), F.expr("rating AS total")))
-        windows_of_day = F.expr(f"explode(sequence(unix_date(day), unix_date(day) + {WINDOW_DAYS - 1})) AS window")
-        windows = added.select("day").distinct().select(windows_of_day).distinct()
-        days = windows.selectExpr(f"explode(sequence(window - {WINDOW_DAYS - 1}, window)) AS number")
-        stored = self.ledger.read_matching(_DAY_TOTALS, days.selectExpr("date_from_unix_date(number) AS day"))
-
-        # The calendar bounds the number of windows.
-        entries = stored.unionByName(added).select("*", windows_of_day).join(F.broadcast(windows), "window", "semi")
-        charts = top_per_group(roll_up(entries, "window", "item_id"), ["window"], [F.desc("n"), "item_id"], CHART_LENGTH)
+        added = record(_DAY_TOTALS, summarize(batch, F.unix_date(utc_day()).alias("day"), "item_id"))
+
+        # The calendar bounds these lists, and as literals they let the scan skip the files of other days.
+        days = [day for (day,) in added.select("day").distinct().collect()]
+        if not days:
+            return
+        windows = {day + ahead for day in days for ahead in range(WINDOW_DAYS)}
+        needed = {window - back for window in windows for back in range(WINDOW_DAYS)}
+        stored = self.ledger.read_part(_DAY_TOTALS, lambda totals: totals.where(_is_in("day", needed)))
+
+        entries = (
+            stored.unionByName(added)
+            .withColumn("window", F.expr(f"explode(sequence(day, day + {WINDOW_DAYS - 1}))"))
+            .where(_is_in("window", windows))
+        )
+        charts = top_per_group(roll_up(entries, "window", "item_id"), ["window"], [F.desc("n"), "item_id"], LIST_LENGTH)
         record(_CHARTS, charts.withColumn("last_day", F.date_from_unix_date("window")))
 
     def result(self) -> DataFrame:
         """Per window (`last_day`) and `rank`: the movie, its `n` events and their `mean_rating`."""
         return self.ledger.read(_CHARTS)
+
+
+def _is_in(column: str, numbers: set[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})"

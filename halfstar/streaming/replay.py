@@ -34,7 +34,10 @@ def replayed(spark: SparkSession, data_dir: str, table: str, folder: str) -> Ite
 
     outbox = Output(spark, f"{folder}/outbox/{table}").ensure(data_dir, pack).path
     waiting = [name for name in list_names(spark, outbox) if name.startswith(_DELIVERY)]
-    for name in waiting or [None]:
-        if name:
-            move(spark, f"{outbox}/{name}", f"{inbox}/{name}")
-        yield watch_folder(spark, f"{inbox}/*", table, "text" if is_text else "parquet")
+    watch = partial(watch_folder, spark, f"{inbox}/*", table, "text" if is_text else "parquet")
+    for name in waiting:
+        move(spark, f"{outbox}/{name}", f"{inbox}/{name}")
+        yield watch()
+    if not waiting:
+        # The job may have been stopped while it worked on the last delivery.
+        yield watch()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_day
 from halfstar.functions.stars import is_star
 from halfstar.models.bias import BiasModel
+from halfstar.operators.joins import matching
 from halfstar.operators.timeline import next_events
 from halfstar.plans.ledger import Ranked, Recorder, Summed
 from halfstar.sources.scratch import materialize
@@ -17,19 +18,19 @@ from halfstar.streaming.job import LedgerJob
 # How long after a request a rating still counts as its outcome.
 OUTCOME_SECONDS = 7 * SECONDS_PER_DAY
 
-_ANSWERS = Ranked("answers", "request_id BIGINT, prediction DOUBLE, basis STRING", ["request_id"], by=["prediction"])
+_ANSWERS = Ranked("answers", "request_id BIGINT, prediction DOUBLE, basis STRING", ["request_id"], order="basis")
 _DAILY_ERRORS = Summed("daily_errors", "day DATE, n BIGINT, n_cold BIGINT, errors DOUBLE, squares DOUBLE", ["day"])
 _TIMELINE = Ranked(
     "timeline",
     "user_id BIGINT, item_id BIGINT, request_id BIGINT, event_id BIGINT, ts BIGINT, rating DOUBLE",
     [*PAIR, "request_id", "event_id"],
-    by=["ts"],
+    order="ts",
 )
 _OUTCOMES = Ranked(
     "outcomes",
     "request_id BIGINT, event_id BIGINT, rating DOUBLE, wait_seconds BIGINT",
     ["request_id"],
-    by=["~wait_seconds", "~event_id"],
+    order="wait_seconds NULLS LAST, event_id",
 )
 
 
@@ -64,12 +65,12 @@ class DailyErrors(_ModelJob):
     tables = (_DAILY_ERRORS,)
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:
-        errors = self.model.predict(batch).withColumn("day", utc_day()).selectExpr(
-            "day",
-            "1 AS n",
-            "int(item_n IS NULL OR user_n IS NULL) AS n_cold",
-            "rating - prediction AS errors",
-            "pow(rating - prediction, 2) AS squares",
+        errors = self.model.predict(batch).select(
+            utc_day().alias("day"),
+            F.expr("1 AS n"),
+            F.expr("int(item_n IS NULL OR user_n IS NULL) AS n_cold"),
+            F.expr("rating - prediction AS errors"),
+            F.expr("pow(rating - prediction, 2) AS squares"),
         )
         record(_DAILY_ERRORS, errors)
 
@@ -96,11 +97,13 @@ class RequestOutcomes(LedgerJob):
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:
         added = record(_TIMELINE, batch.dropna(subset=[*PAIR, "ts"]))
-        timeline = materialize(self.ledger.read_matching(_TIMELINE, added.select(*PAIR))).unionByName(batch)
+        earlier = self.ledger.read_part(_TIMELINE, lambda stored: matching(stored, added, *PAIR))
+        timeline = materialize(earlier).unionByName(batch)
         requests = timeline.where("request_id IS NOT NULL").select("request_id", *PAIR, "ts")
         events = timeline.where("event_id IS NOT NULL").select(*PAIR, "ts", "event_id", "rating")
         matched = next_events(requests, events, PAIR, OUTCOME_SECONDS)
-        record(_OUTCOMES, matched.select("request_id", "event.event_id", "event.rating", F.expr("event.ts - ts AS wait_seconds")))
+        outcomes = matched.selectExpr("request_id", "event.event_id", "event.rating", "event.ts - ts AS wait_seconds")
+        record(_OUTCOMES, outcomes)
 
     def result(self) -> DataFrame:
         """Per request the `event_id` and `rating` of its outcome and the `wait_seconds` for it, or three nulls."""

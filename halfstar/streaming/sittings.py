@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import lookup
 from halfstar.operators.timeline import merge_spans
 from halfstar.plans.ledger import Recorder, Summed
 from halfstar.sources.scratch import materialize
@@ -24,7 +25,7 @@ class Sittings(LedgerJob):
     """Runs of one user's events without a pause of more than half an hour. Takes `timed_events`.
 
     A sitting is stored as one row per movie in it, so its distinct movies are exact and never gathered in
-    one place. A batch takes back the sittings of its users and records them merged with the new events;
+    one place. A batch takes back the sittings it could touch and records them merged with the new events;
     those that did not change cancel out. That is how a late event can join two sittings.
     """
 
@@ -32,7 +33,7 @@ class Sittings(LedgerJob):
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:
         events = batch.selectExpr("user_id", "ts AS start_ts", "ts AS end_ts", "item_id", "1L AS n", "rating AS total")
-        before = materialize(self.ledger.read_matching(_SITTING_ITEMS, events.select("user_id")))
+        before = materialize(self.ledger.read_part(_SITTING_ITEMS, lambda stored: _within_reach(stored, batch)))
         after = merge_spans(before.unionByName(events), "user_id", PAUSE)
         record(_SITTING_ITEMS, after.unionByName(before.withColumns({"n": -F.col("n"), "total": -F.col("total")})))
 
@@ -43,3 +44,10 @@ class Sittings(LedgerJob):
             .groupBy("user_id", "start_ts", "end_ts")
             .agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_items"), F.expr("sum(total) / sum(n) AS mean_rating"))
         )
+
+
+def _within_reach(sittings: DataFrame, events: DataFrame) -> DataFrame:
+    """The sittings that come within a pause of the span of their user's events."""
+    spans = events.groupBy("user_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    near = f"end_ts >= first_ts - {PAUSE} AND start_ts <= last_ts + {PAUSE}"
+    return lookup(sittings, spans, "user_id", "inner").where(near).select(*sittings.columns)

@@ -116,7 +116,8 @@ def _traffic(chance):
         feed.append((event_id, user, item, _rating(chance, user, item), ts, received_at))
         wait = chance.choice([-1, 0, 60, 7 * DAY, 7 * DAY + 1])
         asked_at = None if ts is None else max(0, ts - wait)
-        requests.append((event_id, None if chance.random() < 0.05 else user, chance.choice([item, item, 820]), asked_at))
+        asker = None if chance.random() < 0.05 else user
+        requests.append((event_id, asker, chance.choice([item, item, 820]), asked_at))
     feed += chance.choices(feed, k=80) + [(700, 950, 950, 2.5, FEED_START, received_at)]
     chance.shuffle(feed)
     chance.shuffle(requests)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from halfstar.defaults import GRID
 from halfstar.models import tuning
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.bias import BiasModel
@@ -109,5 +110,5 @@ def test_the_smallest_penalty_wins_a_tie(spark):
 
 def test_a_longer_grid_adds_no_join_and_no_shuffle(spark, tiny_dir):
     train, test = read_stars(spark, tiny_dir), read_stars(spark, tiny_dir, "test_ratings")
-    short, long = (physical_plan(tuning.penalty_curve(train, test, grid)) for grid in ([1.0, 2.0], tuning.GRID))
+    short, long = (physical_plan(tuning.penalty_curve(train, test, grid)) for grid in ([1.0, 2.0], GRID))
     assert [short.count(node) for node in ("Join", "Exchange")] == [long.count(node) for node in ("Join", "Exchange")]

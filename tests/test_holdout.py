@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from halfstar.functions.stars import STARS
 from halfstar.operators.holdout import rating_strata, stratified_draw, three_way_split, warm_holdout
@@ -22,7 +23,7 @@ def generated(spark, rows, user="id % 997", item="id % 101", ts="id"):
 
 
 def drawn_per_stratum(draw):
-    return rows_of(draw.groupBy("stratum").agg({"*": "count", "drawn": "count_if"}).select("count(1)", "count_if(drawn)"))
+    return rows_of(draw.groupBy("stratum").agg(F.count("*"), F.count_if("drawn")).drop("stratum"))
 
 
 @settings(database=None, deadline=None)

@@ -18,8 +18,8 @@ KINDS = ("item_id", "user_id", "genres", "year")
 
 
 def frame(data_dir, name):
-    statement = f"WITH $tables SELECT user_id, item_id, rating, [genres]::VARCHAR AS genres, coalesce(year, 0) AS year FROM {name}"
-    return run_sql(statement, data_dir).to_pandas()
+    columns = "user_id, item_id, rating, [genres]::VARCHAR AS genres, coalesce(year, 0) AS year"
+    return run_sql(f"WITH $tables SELECT {columns} FROM {name}", data_dir).to_pandas()
 
 
 def links_of(data_dir):

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import KeyedRows, fits_broadcast, join_members, keep_known_keys, lookup, pinned, rows_not_in
+from halfstar.operators.joins import KeyedRows, join_members, keep_known_keys, lookup, pinned, rows_not_in
+from halfstar.operators.skew import HotKeys, fits_broadcast, gather
 from halfstar.sources.scratch import materialize
 from tests.support import assert_same_rows, physical_plan, ratings_of
 
@@ -61,6 +62,19 @@ def test_copies_of_one_row_are_spread_over_tasks(wide):
     assert largest_share(lookup(rows, table, "key")) < 2 / PARTITIONS
 
 
+def test_copies_that_fill_one_input_partition_are_spread_too(wide):
+    rows = wide.range(0, 60_000, 1, 3).selectExpr("greatest(id, 20000) AS key")
+    assert largest_share(lookup(rows, wide.range(500).toDF("key"), "key")) < 2 / PARTITIONS
+    assert largest_share(gather(rows, "key")) < 2 / PARTITIONS
+
+
+def test_salts_after_a_shuffle_ignore_the_order_in_which_rows_arrive(wide):
+    shuffled = skewed(wide).repartition(3, "payload")
+    hot = HotKeys.find(shuffled, ["key"])
+    forward, backward = shuffled.sortWithinPartitions("payload"), shuffled.sortWithinPartitions(F.desc("payload"))
+    assert_same_rows(hot.salt(forward), hot.salt(backward))
+
+
 def test_several_tables_share_one_shuffle_of_the_rows(large):
     first, second = (large.range(500).selectExpr("id AS key", f"id AS {name}") for name in "ab")
     plan = physical_plan(KeyedRows(skewed(large), "key").join(first, second))

@@ -11,12 +11,15 @@ from halfstar.sources.tables import small_table
 from tests.support import ratings_of, run_sql
 
 PAIR = ["user_id", "item_id"]
-MODEL = "WITH $tables, $fixed_penalty, $bias, $tags "
+
+
+def frame(data_dir, statement):
+    return run_sql(f"WITH $tables, $fixed_penalty, $bias, $tags {statement}", data_dir).to_pandas()
 
 
 def held_out(data_dir, source):
-    statement = f"SELECT user_id, item_id, rating, prediction AS additive FROM predicted WHERE is_warm AND source = '{source}'"
-    return run_sql(MODEL + statement, data_dir).to_pandas()
+    columns = "user_id, item_id, rating, prediction AS additive"
+    return frame(data_dir, f"SELECT {columns} FROM predicted WHERE is_warm AND source = '{source}'")
 
 
 def joined_one_to_each(rows, predictions):
@@ -33,9 +36,9 @@ def error(rows, column):
 @pytest.mark.parametrize("data", ["tiny_dir", "awkward_dir"])
 def test_the_genre_regression_is_the_exact_ridge_solution(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    rows = run_sql(MODEL + 'SELECT item_id, rating, 1 AS intercept, i AS item, u AS "user" FROM fitted', data_dir).to_pandas()
-    tags = run_sql(MODEL + "SELECT item_id, 'genre:' || genre AS term FROM tags SEMI JOIN items USING (item_id)", data_dir)
-    flags = pd.crosstab(tags["item_id"].to_numpy(), tags["term"].to_numpy())
+    rows = frame(data_dir, 'SELECT item_id, rating, 1 AS intercept, i AS item, u AS "user" FROM fitted')
+    tags = frame(data_dir, "SELECT item_id, 'genre:' || genre AS term FROM tags SEMI JOIN items USING (item_id)")
+    flags = pd.crosstab(tags.item_id, tags.term)
     design = rows.join(flags, on="item_id").fillna(0).drop(columns=["item_id", "rating"])
     penalties = np.diag([0] + [5] * (design.shape[1] - 1))
     exact = np.linalg.solve(design.T @ design + penalties, design.T @ rows.rating)
@@ -51,7 +54,8 @@ def test_factors_recover_a_planted_pattern(either):
 
 
 def test_factors_beat_the_additive_model(spark, small_dir):
-    rows = joined_one_to_each(held_out(small_dir, "test"), learned.factor_model_predictions(spark, small_dir).toPandas())
+    predictions = learned.factor_model_predictions(spark, small_dir).toPandas()
+    rows = joined_one_to_each(held_out(small_dir, "test"), predictions)
     assert np.allclose(rows.baseline, rows.additive, rtol=0, atol=1e-9)
     assert error(rows, "prediction") < 0.95 * error(rows, "baseline")
 
@@ -59,7 +63,8 @@ def test_factors_beat_the_additive_model(spark, small_dir):
 def test_the_blend_is_fitted_on_test_and_gains_on_validation(spark, small_dir):
     blended = learned.blended_model_predictions(spark, small_dir).toPandas().assign(one=1.0)
     test, validation = (
-        joined_one_to_each(held_out(small_dir, name), blended[blended.holdout == name]) for name in ("test", "validation")
+        joined_one_to_each(held_out(small_dir, name), blended[blended.holdout == name])
+        for name in ("test", "validation")
     )
     inputs = ["one", "baseline", "factor_prediction"]
     weights = np.linalg.lstsq(test[inputs], test.rating, rcond=None)[0]
@@ -85,7 +90,7 @@ def test_unrated_movies_get_the_expectation_of_their_description(spark, medium_d
         SELECT item_id, [title, movies.genres]::VARCHAR AS description, avg(rating) AS actual
         FROM movies ANTI JOIN train USING (item_id) LEFT JOIN stars USING (item_id)
         GROUP BY ALL"""
-    unrated = run_sql(MODEL + statement, medium_dir).to_pandas()
+    unrated = frame(medium_dir, statement)
     movies = unrated.merge(learned.cold_item_predictions(spark, medium_dir).toPandas(), how="outer", validate="1:1")
     assert len(movies) == len(unrated) and movies.expected_rating.between(0.5, 5).all()
     assert (movies.groupby("description").expected_rating.nunique() == 1).all()
@@ -96,18 +101,21 @@ def test_unrated_movies_get_the_expectation_of_their_description(spark, medium_d
 def test_segments_are_compact_and_settled(request, spark, data):
     data_dir = request.getfixturevalue(data)
     statement = """
-        SELECT user_id, coalesce(genre, '') AS genre, coalesce(sum(e) FILTER (genre != ''), 0) / (count(*) + 5) AS affinity
+        SELECT user_id, coalesce(genre, '') AS genre,
+               coalesce(sum(e) FILTER (genre != ''), 0) / (count(*) + 5) AS affinity
         FROM fitted LEFT JOIN tags USING (item_id)
         GROUP BY ALL"""
-    vectors = run_sql(MODEL + statement, data_dir).to_pandas().pivot(index="user_id", columns="genre").fillna(0)
+    vectors = frame(data_dir, statement).pivot(index="user_id", columns="genre").fillna(0)
     segments = learned.user_taste_segments(spark, data_dir).toPandas().set_index("user_id").segment.sort_index()
     assert segments.index.equals(vectors.index) and set(segments) == set(range(6))
     distances = ((vectors.to_numpy()[:, None] - vectors.groupby(segments).mean().to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() > 0.95
-    assert distances[np.arange(len(segments)), segments].sum() < 0.85 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
+    overall = ((vectors - vectors.mean()) ** 2).to_numpy().sum()
+    assert distances[np.arange(len(segments)), segments].sum() < 0.85 * overall
 
 
 def test_all_segments_occur_although_most_users_are_alike(spark):
-    affinities = small_table(spark, [(user, "A", 10.0**-user) for user in range(5)], "user_id BIGINT, genre STRING, affinity DOUBLE")
+    outliers = [(user, "A", 10.0**-user) for user in range(5)]
+    affinities = small_table(spark, outliers, "user_id BIGINT, genre STRING, affinity DOUBLE")
     segments = taste_segments(spark.range(3000).toDF("user_id"), affinities)
     assert sorted(size for _, size in segments.groupBy("segment").count().collect()) == [1, 1, 1, 1, 1, 2995]

@@ -49,7 +49,7 @@ def on_archive(name):
 
 
 def finished_stages(spark, folder):
-    return {stage: [version.name for version in Output(spark, f"{folder}/{stage}").history()] for stage in STAGES}
+    return {stage: [version.path for version in Output(spark, f"{folder}/{stage}").history()] for stage in STAGES}
 
 
 @pytest.fixture(scope="module")
@@ -136,7 +136,8 @@ def test_publishing_again_replaces_the_whole_model(spark, awkward_dir, tiny_dir,
 
 
 def test_a_ledger_reads_the_same_before_and_after_compaction(either, tmp_path):
-    sums, best = Summed("sums", "key STRING, n BIGINT", ["key"]), Ranked("best", "key STRING, n BIGINT", ["key"], ["n"])
+    sums = Summed("sums", "key STRING, n BIGINT", ["key"])
+    best = Ranked("best", "key STRING, n BIGINT", ["key"], order="n DESC")
     ledger = Ledger(either, str(tmp_path), [sums, best], compact_after=2)
     assert rows_of(ledger.read(sums)) == []
     steps = [
@@ -152,8 +153,7 @@ def test_a_ledger_reads_the_same_before_and_after_compaction(either, tmp_path):
         assert ledger.last_notes()["number"] == number
         assert_same_rows(ledger.read(sums), expected)
     assert_same_rows(ledger.read(best), [("a", 2), (None, 5), ("z", 1), ("b", 4)])
-    wanted = small_table(either, [("b",), ("b",), (None,)], "key STRING")
-    assert_same_rows(ledger.read_matching(sums, wanted), [(None, 6), ("b", 5)])
+    assert_same_rows(ledger.read_part(sums, lambda rows: rows.where("key < 'z'")), [("b", 5)])
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])

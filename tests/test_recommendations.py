@@ -60,9 +60,10 @@ def test_top_inner_products_equal_a_full_scan(either):
         best = sorted(np.flatnonzero(~seen[user]), key=lambda item: (-scores[item], item))[:5]
         expected += [(user, int(item), float(scores[item]), rank) for rank, item in enumerate(best, 1)]
 
+    catalog = zip(range(300), biases, items.tolist())
     found = top_inner_products(
         small_table(either, enumerate(users.tolist()), "user_id BIGINT, vector ARRAY<DOUBLE>"),
-        small_table(either, zip(range(300), biases, items.tolist()), "item_id BIGINT, bias DOUBLE, vector ARRAY<DOUBLE>"),
+        small_table(either, catalog, "item_id BIGINT, bias DOUBLE, vector ARRAY<DOUBLE>"),
         small_table(either, np.argwhere(seen).tolist(), "user_id BIGINT, item_id BIGINT"),
         k=5,
         shelf_size=16,

@@ -54,7 +54,8 @@ def test_movie_lines_keep_quotes_and_spaces(spark):
 
 
 def test_lines_survive_text_files(spark, tmp_path):
-    lines = lines_of(spark, ["\N{BYTE ORDER MARK}first", "\N{BYTE ORDER MARK}second", "", " ", '"', "\N{FILM FRAMES}", ""])
+    marked = ["\N{BYTE ORDER MARK}first", "\N{BYTE ORDER MARK}second"]
+    lines = lines_of(spark, [*marked, "", " ", '"', "\N{FILM FRAMES}", ""])
     write_lines(lines.coalesce(1), str(tmp_path))
     assert_same_rows(read_lines(spark, str(tmp_path)), lines)
 
@@ -128,8 +129,8 @@ def test_a_failed_run_leaves_the_last_version_in_place(spark, tmp_path):
 
 def test_a_version_is_rebuilt_only_for_new_inputs(spark, tmp_path):
     output, built = Output(spark, str(tmp_path)), []
-    names = [output.ensure(inputs, built.append).name for inputs in ("one", "one", "two")]
-    assert len(built) == 2 and names[0] == names[1] != names[2]
+    paths = [output.ensure(inputs, built.append).path for inputs in ("one", "one", "two")]
+    assert len(built) == 2 and paths[0] == paths[1] != paths[2]
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
