@@ -13,6 +13,7 @@ from halfstar.defaults import LIST_LENGTH, PENALTY, SEED
 from halfstar.functions.numeric import comparable, double, rmse, support_band
 from halfstar.functions.stars import clip_to_scale
 from halfstar.models.bias import BiasModel, ItemTotals
+from halfstar.operators.enrich import with_titles
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_per_group, top_ranked
 from halfstar.sources.scratch import materialize
@@ -86,7 +87,7 @@ def largest_errors(model: BiasModel, ratings: DataFrame, catalog: DataFrame, k:
     """The k ratings that the model misses most, with titles and the training support behind each."""
     order = [comparable(F.abs("residual")).desc(), "user_id", "item_id", "rating"]
     worst = top_ranked(model.residuals(ratings), order, k)
-    return worst.join(catalog, "item_id", "left").select(
+    return with_titles(worst, catalog).select(
         "rank", "user_id", "item_id", "title", "rating", "prediction", "user_n", "item_n"
     )
 

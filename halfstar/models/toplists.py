@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.defaults import LIST_LENGTH, PENALTY
 from halfstar.functions.numeric import comparable, double
 from halfstar.models.bias import BiasModel, ItemTotals
-from halfstar.operators.enrich import genre_lists
+from halfstar.operators.enrich import genre_lists, with_titles
 from halfstar.operators.joins import lookup, matching
 from halfstar.operators.ordering import rank_all, top_per_group, top_ranked
 from halfstar.operators.stacking import stack
@@ -30,7 +30,7 @@ def best_and_worst(
         return stack("side", {side: top_ranked(effects, [order, "item_id"], k) for side, order in orders.items()})
 
     lists = stack("lam", {float(penalty): both_ends(penalty) for penalty in penalties})
-    return lists.join(catalog, "item_id", "left").selectExpr(
+    return with_titles(lists, catalog).selectExpr(
         "lam", "side", "rank", "item_id", "title", "item_n AS n", "item_effect AS effect"
     )
 
@@ -44,7 +44,7 @@ def best_per_genre(totals: ItemTotals, catalog: DataFrame, penalty: float = PENA
         .withColumn("genre", F.explode("genre_list"))
     )
     lists = top_per_group(scored, ["genre"], [comparable("score").desc(), "item_id"], k)
-    return lists.join(catalog, "item_id").selectExpr("genre", "rank", "item_id", "title", "item_n AS n", "score")
+    return with_titles(lists, catalog).selectExpr("genre", "rank", "item_id", "title", "item_n AS n", "score")
 
 
 def recommend_unseen(

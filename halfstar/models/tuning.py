@@ -103,8 +103,10 @@ def penalty_curve(
 def fit_tuned(train: DataFrame, test: DataFrame, grid: Sequence[float] = GRID) -> tuple[BiasModel, DataFrame]:
     """The item and user model at the penalty that does best on the test set, and the curve behind that choice."""
     totals = ItemTotals.of(train)
-    curve = materialize(penalty_curve(train, test, grid, totals))
-    return BiasModel.fit(train, curve.where("is_best").first().lam, totals), curve
+    curve = penalty_curve(train, test, grid, totals)
+    points = curve.collect()
+    best = next(point.lam for point in points if point.is_best)
+    return BiasModel.fit(train, best, totals), small_table(train.sparkSession, points, curve.schema)
 
 
 def penalty_surface(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.functions.text import single_genres
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, matching
+from halfstar.operators.skew import fits_broadcast
+from halfstar.sources.scratch import materialize
 
 
 def enrich(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -23,6 +25,15 @@ def enrich(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def with_titles(shortlist: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add `title` to a short list of movies. A large catalog is filtered down to them instead of being shuffled."""
+    titles = catalog.select("item_id", "title")
+    if not fits_broadcast(titles):
+        shortlist = materialize(shortlist)
+        titles = matching(titles, shortlist, "item_id")
+    return shortlist.join(titles, "item_id", "left")
+
+
 def genre_lists(catalog: DataFrame) -> DataFrame:
     """Each movie's sorted single genres: `item_id`, `genre_list`."""
     return catalog.select("item_id", single_genres().alias("genre_list"))

@@ -84,12 +84,14 @@ def _score_tier(users: DataFrame, n_users: int, tier: DataFrame, seen: DataFrame
         .agg(F.collect_set("item_id").alias("seen"))
     )
     shelves = tier.selectExpr("sequence(min(shelf), max(shelf))").scalar()
-    visits = (
-        users.withColumn("shelves", shelves)
-        .selectExpr("user_id", "vector", "explode(shelves) AS shelf", f"pmod(xxhash64(user_id), {lanes}) AS lane")
-        .join(rated, ["user_id", "shelf"], "left")
-    )
-    stock = tier.selectExpr("item_id", "bias", "vector", "shelf", f"explode(sequence(0L, {lanes - 1})) AS lane")
+
+    def at_every_shelf(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shelves", shelves).selectExpr(*rows.columns, "explode(shelves) AS shelf")
+
+    visits = at_every_shelf(users.selectExpr("user_id", "vector", f"pmod(xxhash64(user_id), {lanes}) AS lane"))
+    visits = visits.join(rated, ["user_id", "shelf"], "left")
+    stops = at_every_shelf(users.sparkSession.range(lanes).toDF("lane"))
+    stock = lookup(stops, tier.select("shelf", "item_id", "bias", "vector"), "shelf", "inner")
 
     def best_on_shelf(visitors: pa.Table, shelf: pa.Table) -> pa.Table:
         shelf = shelf.sort_by("item_id")

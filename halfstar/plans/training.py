@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from halfstar.concurrency import side_by_side
 from halfstar.defaults import GRID
 from halfstar.functions.numeric import double, shown
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.ladder import final_score, leaderboard
 from halfstar.models.tuning import fit_tuned, genre_penalty_curve
+from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.sources.versions import Version
@@ -42,11 +42,9 @@ def store_scores(
     grid: Sequence[float] = GRID,
 ) -> None:
     """Write the `leaderboard` in step order, and the `genre_penalty_curve` behind its 'RM+U+RG' step."""
-    tested, final = side_by_side(
-        version.spark,
-        lambda: materialize(model.predict_warm(test, catalog).drop("user_id", "item_id", "ts", "genres")),
-        lambda: materialize(final_score(model.predict_warm(validation, catalog))),
-    )
+    held = stack("for_tuning", {True: test, False: validation})
+    scored = materialize(model.predict_warm(held, catalog).drop("user_id", "item_id", "ts", "genres", "fallback"))
+    tested, final = scored.where("for_tuning"), final_score(scored.where("NOT for_tuning"))
     curve = version.write("genre_penalty_curve", genre_penalty_curve(tested, model.bias.penalty, grid))
     version.write("leaderboard", leaderboard(tested, curve, final).withColumn("rmse_shown", shown("rmse")))
 

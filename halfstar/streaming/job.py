@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -45,7 +47,13 @@ def timed_events(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     By default every id is remembered, so nothing is ever too late. If deliveries are known to trail
     `received_at` by at most `horizon`, passing it lets the state store forget older ids.
     """
-    events = feed.where(is_star()).where("ts IS NOT NULL")
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    # A stream drops duplicates only after its shuffle, where a flood of one event would swamp one task.
+    events = feed.where(is_star()).where("ts IS NOT NULL").mapInArrow(first_copies, feed.schema)
     if horizon is None:
         return events.dropDuplicates(["event_id"])
     return events.withWatermark("received_at", horizon).dropDuplicates(["event_id", "received_at"])

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.shuffle.checksum.enabled": "false",
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.shuffle.partitions": "4",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that anything that depends on the session's zone shows.

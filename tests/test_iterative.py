@@ -52,9 +52,10 @@ def components_by_hand(links):
             larger |= smaller
             groups.update(dict.fromkeys(smaller, larger))
     rows = []
-    for node, group in groups.items():
+    for group in {id(group): group for group in groups.values()}.values():
         items = [number for side, number in group if side == "item"]
-        rows.append((*node, min(items), len(group) - len(items), len(items)))
+        figures = (min(items), len(group) - len(items), len(items))
+        rows += [(*node, *figures) for node in group]
     return rows
 
 
