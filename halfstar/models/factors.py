@@ -23,7 +23,7 @@ from halfstar.operators.enrich import genre_lists
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.joins import lookup, pinned_both_ways
 from halfstar.operators.stacking import stack
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import PAIR
 
 RANK = 4
@@ -56,14 +56,15 @@ class FactorModel:
         if rank < 1 or sweeps < 1 or penalty <= 0:
             raise ValueError("rank, sweeps and penalty must all be positive")
         totals = totals or ItemTotals.of(ratings)
-        pairs = materialize(ratings.groupBy(*PAIR).agg((F.avg("rating") - double(totals.mean)).alias("centered")))
+        pairs = ratings.groupBy(*PAIR).agg((F.avg("rating") - double(totals.mean)).alias("centered"))
         factors = [f"w{index}" for index in range(1, rank + 1)]
         noise = [f"hash(item_id, {seed}, '{factor}') / pow(2, 31) * {_START_RANGE}D AS {factor}" for factor in factors]
         items = totals.effects(penalty).selectExpr("item_id", "item_effect AS w0", *noise)
-        with pinned_both_ways(pairs) as (by_item, by_user):
+        with scratch_scope(ratings.sparkSession) as keep, pinned_both_ways(materialize(pairs)) as (by_item, by_user):
             for sweep in range(1, sweeps + 1):
-                users = _solve_side(by_item.join(items, how="inner"), "user_id", rank, penalty)
-                items = _solve_side(by_user.join(users, how="inner"), "item_id", rank, penalty)
+                store = keep if sweep == sweeps else materialize
+                users = store(_solve_side(by_item.join(items, how="inner"), "user_id", rank, penalty))
+                items = store(_solve_side(by_user.join(users, how="inner"), "item_id", rank, penalty))
                 if sweep < sweeps:
                     items = _balanced(items, users, factors)
         return cls(totals.mean, users, items)
@@ -134,4 +135,4 @@ def _solve_side(pairs: DataFrame, key: str, rank: int, penalty: float) -> DataFr
             yield pa.record_batch([batch.column(0), *weights.T], names=[key, *names])
 
     schema = ", ".join([f"{key} BIGINT", *(f"{name} DOUBLE" for name in names)])
-    return materialize(sums.mapInArrow(solve, schema))
+    return sums.mapInArrow(solve, schema)

@@ -13,7 +13,7 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_totals, totals_before
 from halfstar.operators.skew import gather
 from halfstar.operators.summaries import roll_up, summarize
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import small_table
 
 
@@ -49,8 +49,9 @@ def mean_convergence(ratings: DataFrame) -> DataFrame:
 
 def replay_item_model(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Predict every rating from strictly earlier ones, adding `past_mean`, the item's `past_n` and `prediction`."""
-    overall = totals_before(ratings.where("ts IS NOT NULL"), "ts", {"all_n": "1", "all_total": "rating"})
-    overall = materialize(overall.selectExpr(*ratings.columns, "try_divide(all_total, all_n) AS past_mean"))
+    with scratch_scope(ratings.sparkSession) as keep:
+        overall = totals_before(ratings.where("ts IS NOT NULL"), "ts", {"all_n": "1", "all_total": "rating"})
+        overall = keep(overall.selectExpr(*ratings.columns, "try_divide(all_total, all_n) AS past_mean"))
     return totals_before(overall, "ts", {"past_n": "1", "past_total": "rating"}, by=["item_id"]).selectExpr(
         *overall.columns,
         "past_n",

@@ -10,7 +10,7 @@ from halfstar.functions.numeric import double
 from halfstar.models.bias import ItemTotals
 from halfstar.operators.joins import KeyedRows, pinned_both_ways
 from halfstar.operators.stacking import stack
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_scope
 
 TOLERANCE = 8e-4
 
@@ -33,7 +33,7 @@ def joint_least_squares(ratings: DataFrame, penalty: float = PENALTY, tolerance:
         best = F.expr(f"sum({target} - best) / (count(*) + {penalty}D) AS best")
         return keyed.join(others.drop("n")).groupBy(key).agg(F.expr("count(*) AS n"), best)
 
-    with pinned_both_ways(rows) as (by_item, by_user):
+    with scratch_scope(ratings.sparkSession) as keep, pinned_both_ways(rows) as (by_item, by_user):
 
         def respond(items: DataFrame, column: str, target: str) -> DataFrame:
             """Add each item's `best` effect once the users have adapted to the item effects in `column`."""
@@ -55,8 +55,8 @@ def joint_least_squares(ratings: DataFrame, penalty: float = PENALTY, tolerance:
             items = items.withColumn("direction", F.expr(f"gap + {energy / previous_energy}D * direction"))
 
         items = items.selectExpr("item_id", "n", "effect AS best")
-        users = materialize(best_given(by_item, items, "user_id", "centered"))
-    return stack("side", {"item": items.toDF("id", "n", "effect"), "user": users.toDF("id", "n", "effect")})
+        sides = {"item": items, "user": best_given(by_item, items, "user_id", "centered")}
+        return keep(stack("side", {side: table.toDF("id", "n", "effect") for side, table in sides.items()}))
 
 
 def _gaps(items: DataFrame, penalty: float) -> tuple[float, float]:

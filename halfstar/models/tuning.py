@@ -61,6 +61,8 @@ def _error_sums(rows: DataFrame, grid: Sequence[float], by: Sequence[str] = ())
         )
         return users.where("user_n > 0 AND m > 0").selectExpr(*by, "user_n", "m", "inline(sums)")
 
+    if not grid or min(grid) < 0 or len(set(grid)) < len(grid):
+        raise ValueError(f"a grid needs one or more different penalties, none negative, not {grid}")
     return (
         append_all(map(one_pass, batched(grid, _PENALTIES_PER_PASS)))
         .groupBy(*by, "item_lam", "user_n")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_year
 from halfstar.functions.stars import is_star
 from halfstar.operators.stacking import stack
-from halfstar.sources.tables import PAIR, RATING_COLUMNS
+from halfstar.sources.tables import PAIR, RATING_COLUMNS, small_table
 
 # Per count of the holdout audit: the key, and what must hold for the training rows that share it.
 _OVERLAPS = {
@@ -62,20 +62,18 @@ def holdout_audit(train: DataFrame, holdouts: Mapping[str, DataFrame]) -> DataFr
         return counts.selectExpr("fitted", "posexplode(sets) AS (source, held)")
 
     overlaps = {name: counted_by(*keys).where(f"held > 0 AND {test}") for name, (keys, test) in _OVERLAPS.items()}
-    stars = counted_by("rating").groupBy("source").agg(
-        F.expr("sum(held) AS n"),
-        F.expr("sum(fitted) AS n_fitted"),
-        F.expr("collect_list(struct(fitted, held)) AS stars"),
-    )
-    gap = "abs(try_divide(star.held, n) - try_divide(star.fitted, n_fitted))"
-    shifts = stars.selectExpr("source", "n", f"aggregate(stars, 0D, (gaps, star) -> gaps + {gap}) / 2 AS distance")
-    counts = stack("figure", overlaps).groupBy("source").agg(
-        *(F.expr(f"sum(if(figure = '{name}', held, 0)) AS {name}") for name in _OVERLAPS)
-    )
-    names = train.sparkSession.range(1).select(F.posexplode(F.lit(list(holdouts))).alias("source", "holdout"))
+    counts = stack("figure", overlaps).groupBy("source").pivot("figure", list(_OVERLAPS)).sum("held")
     return (
-        names.join(shifts, "source", "left")
+        small_table(train.sparkSession, enumerate(holdouts), "source INT, holdout STRING")
+        .join(_distances(counted_by("rating")), "source", "left")
         .join(counts, "source", "left")
         .fillna(0, ["n", *_OVERLAPS])
         .select("holdout", "n", *_OVERLAPS, "distance")
     )
+
+
+def _distances(stars: DataFrame) -> DataFrame:
+    """Each holdout's size `n` and `distance`, from its at most ten rows of counts per rating value."""
+    held, fitted = (f"try_divide({rows}, sum({rows}) OVER (PARTITION BY source))" for rows in ("held", "fitted"))
+    gaps = stars.withColumn("gap", F.expr(f"abs({held} - {fitted})"))
+    return gaps.groupBy("source").agg(F.expr("sum(held) AS n"), F.expr("sum(gap) / 2 AS distance"))

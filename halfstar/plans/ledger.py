@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import KeyedRows
 from halfstar.operators.skew import fits_broadcast
@@ -83,7 +84,11 @@ class Ledger:
         Readers, inside the block too, see none of the changes until the block has ended.
         """
         with self._output.publish(**notes) as version:
-            yield lambda table, rows: version.write(table.name, table.combine(rows.to(self._scan(table, []).schema)))
+
+            def record(table: KeyedTable, rows: DataFrame) -> DataFrame:
+                return version.write(table.name, table.combine(rows.to(StructType.fromDDL(table.schema))))
+
+            yield record
         if len(self._live_versions()) > self._compact_after:
             self.compact()
 

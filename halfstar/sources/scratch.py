@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,18 +45,25 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[application, shared]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _run_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in scratch space."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block when it ends, rather than at exit."""
-    folder = scratch_path(spark, "scope")
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables made inside the block when it ends, rather than at exit.
+
+    Yields a function that works like `materialize` for the results that must outlive the block.
+    """
+    outside, folder = _current_folder(spark), scratch_path(spark, "scope")
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield partial(_store, spark, outside)
     finally:
         _scope_folder.reset(token)
         system, location = locate(spark, folder)
@@ -65,6 +73,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a table once and return a scan of the result, in the session `reader` if one is given."""
     spark = reader or table.sparkSession
-    path = scratch_path(spark, "table")
-    table.write.parquet(path)
+    return _store(spark, _current_folder(spark), table)
+
+
+def _store(spark: SparkSession, folder: str, table: DataFrame) -> DataFrame:
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(table.schema).parquet(path)

@@ -56,19 +56,21 @@ class Version:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(*schema.names)
 
 
-@dataclass(frozen=True)
 class Output:
     """The folder that holds all versions of one job's result."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._markers: dict[str, str] = {}
 
     def history(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         for number in sorted(self._numbers(), reverse=True):
             folder = self._folder(number)
-            marker = read_marker(self.spark, f"{folder}/{MARKER}")
+            marker = self._markers.get(folder) or read_marker(self.spark, f"{folder}/{MARKER}")
             if marker is not None:
+                self._markers[folder] = marker
                 yield Version(self.spark, folder, **json.loads(marker))
 
     def latest(self) -> Version:

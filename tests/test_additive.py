@@ -108,6 +108,12 @@ def test_the_smallest_penalty_wins_a_tie(spark):
     assert tuned.penalty == 0.5
 
 
+@pytest.mark.parametrize("grid", [[], [-1.0], [1.0, 1.0]])
+def test_a_senseless_grid_is_refused(train, grid):
+    with pytest.raises(ValueError, match="grid"):
+        tuning.penalty_curve(train, train, grid)
+
+
 def test_a_longer_grid_adds_no_join_and_no_shuffle(spark, tiny_dir):
     train, test = read_stars(spark, tiny_dir), read_stars(spark, tiny_dir, "test_ratings")
     short, long = (physical_plan(tuning.penalty_curve(train, test, grid)) for grid in ([1.0, 2.0], GRID))

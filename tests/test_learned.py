@@ -1,14 +1,17 @@
 """The learned models, judged by closed forms or by their accuracy on held-out ratings."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from halfstar.concurrency import side_by_side
 from halfstar.models.factors import FactorModel
 from halfstar.models.segments import taste_segments
 from halfstar.queries import learned
 from halfstar.sources.tables import small_table
-from tests.support import ratings_of, run_sql
+from tests.support import assert_same_rows, ratings_of, run_sql, write_tables
 
 PAIR = ["user_id", "item_id"]
 
@@ -119,3 +122,30 @@ def test_all_segments_occur_although_most_users_are_alike(spark):
     affinities = small_table(spark, outliers, "user_id BIGINT, genre STRING, affinity DOUBLE")
     segments = taste_segments(spark.range(3000).toDF("user_id"), affinities)
     assert sorted(size for _, size in segments.groupBy("segment").count().collect()) == [1, 1, 1, 1, 1, 2995]
+
+
+def test_the_predictors_cope_with_awkward_rows(spark, awkward_dir):
+    queries = (learned.blended_model_predictions, learned.liked_rating_classifier, learned.cold_item_predictions)
+    runs = (partial(query, spark, awkward_dir) for query in queries)
+    blended, chances, unrated = (table.toPandas() for table in side_by_side(spark, *runs))
+
+    rows = joined_one_to_each(held_out(awkward_dir, "test"), blended[blended.holdout == "test"])
+    assert np.isfinite(blended.factor_prediction).all() and error(rows, "prediction") <= error(rows, "additive")
+    rows = joined_one_to_each(rows, chances)
+    assert 0 < rows.p_liked[rows.rating < 4].mean() < rows.p_liked[rows.rating >= 4].mean() < 1
+    assert set(unrated.item_id) == set(range(800, 830)) and unrated.expected_rating.between(0.5, 5).all()
+
+
+def test_the_models_cope_with_ratings_that_are_all_alike(spark, tmp_path):
+    ratings = [(user, item, 2.0, None) for user in range(3) for item in range(2)]
+    data_dir = write_tables(tmp_path, ratings=ratings, test_ratings=ratings[:1], movies=[(1, "", "A"), (9, None, None)])
+    expected = {
+        learned.genre_regression: [("intercept", 2.0), ("item", 0.0), ("user", 0.0), ("genre:A", 0.0)],
+        learned.cold_item_predictions: [(9, 2.0)],
+        learned.blended_model_predictions: [("test", 0, 0, 2.0, 2.0, 2.0)],
+        learned.liked_rating_classifier: [(0, 0, 1 / 8)],
+        learned.user_taste_segments: [(0, 0), (1, 0), (2, 0)],
+    }
+    results = side_by_side(spark, *(partial(query, spark, data_dir) for query in expected))
+    for result, rows in zip(results, expected.values()):
+        assert_same_rows(result, rows)
