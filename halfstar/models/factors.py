@@ -22,6 +22,7 @@ from halfstar.models.bias import ItemTotals
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.joins import lookup, pinned_both_ways
+from halfstar.operators.ordering import top_per_group
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import PAIR
@@ -82,26 +83,29 @@ class FactorModel:
         terms = ["user_w0", "item_w0", *(f"user_{factor} * item_{factor}" for factor in self._weights[1:])]
         return joined.select(*rows.columns, (double(self.mean) + F.expr(" + ".join(terms))).alias(column))
 
-    def for_catalog(self, catalog: DataFrame, penalty: float = FACTOR_PENALTY) -> FactorModel:
-        """The model over exactly the catalog's movies. Unrated ones take the mean weights of their single genres."""
-        tags = genre_lists(catalog).select("item_id", F.explode_outer("genre_list").alias("genre"))
-        shrunk_means = [F.expr(f"sum({weight}) / (count(*) + {penalty}D) AS {weight}") for weight in self._weights]
-        genres = materialize(tags.join(self.items, "item_id").groupBy("genre").agg(*shrunk_means))
-        unrated = (
-            lookup(tags.join(self.items, "item_id", "anti"), genres, "genre", costly=True)
-            .groupBy("item_id")
-            .agg(*(F.expr(f"coalesce(avg({weight}), 0) AS {weight}") for weight in self._weights))
-        )
-        rated = self.items.join(catalog, "item_id", "semi")
-        return FactorModel(self.mean, self.users, materialize(rated.unionByName(unrated)))
-
-    def recommend(self, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-        """Each user's k unrated movies with the highest predictions: `user_id`, `rank`, `item_id`, `prediction`."""
+    def recommend(self, ratings: DataFrame, catalog: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """Each user's k best movies of the catalog that they have not rated: `rank`, `item_id` and `prediction`."""
+        movies = materialize(self.items.join(catalog, "item_id", "semi").unionByName(self._unrated(catalog, k)))
         vector = f"array({', '.join(self._weights[1:])}) AS vector"
-        users, items = self.users.selectExpr("user_id", vector), self.items.selectExpr("item_id", "w0 AS bias", vector)
+        users, items = self.users.selectExpr("user_id", vector), movies.selectExpr("item_id", "w0 AS bias", vector)
         best = top_inner_products(users, items, ratings.select(*PAIR), k).join(self.users, "user_id")
         return best.select("user_id", "rank", "item_id", (double(self.mean) + F.expr("w0 + score")).alias("prediction"))
 
+    def _unrated(self, catalog: DataFrame, k: int) -> DataFrame:
+        """Weights for the movies that nobody has rated: the mean weights of their single genres.
+
+        Those with the same genres tie for every user, so only the k with the smallest ids can make a list.
+        """
+        lists, genre = genre_lists(catalog), F.explode_outer("genre_list").alias("genre")
+        shrunk_means = [F.expr(f"sum({w}) / (count(*) + {FACTOR_PENALTY}D) AS {w}") for w in self._weights]
+        genres = lists.join(self.items, "item_id").select(genre, *self._weights).groupBy("genre").agg(*shrunk_means)
+        contenders = top_per_group(lists.join(self.items, "item_id", "anti"), ["genre_list"], ["item_id"], k)
+        return (
+            lookup(contenders.select("item_id", genre), materialize(genres), "genre", costly=True)
+            .groupBy("item_id")
+            .agg(*(F.expr(f"coalesce(avg({w}), 0) AS {w}") for w in self._weights))
+        )
+
 
 def _balanced(items: DataFrame, users: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Scale each movie factor as if both sides shared its size equally.

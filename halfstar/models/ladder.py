@@ -66,12 +66,12 @@ def compare_variants(train: DataFrame, test: DataFrame, catalog: DataFrame, bias
     cells = materialize(residual_cells(train, catalog, bias))
     variants = list(product(BASES, GENRE_FORMS))
 
-    def side_by_side(tables: list[DataFrame], key: str, effect: str) -> DataFrame:
+    def per_variant(tables: list[DataFrame], key: str, effect: str) -> DataFrame:
         columns = [f"max(if(variant = {index}, {effect}, NULL)) AS {effect}_{index}" for index in range(len(tables))]
         return stack("variant", dict(enumerate(tables))).groupBy(key).agg(*map(F.expr, columns))
 
-    genres = side_by_side([genre_effects(cells, *each, bias.penalty) for each in variants], "genres", "genre_effect")
-    years = side_by_side([year_effects(cells, *each, bias.penalty) for each in variants], "year", "year_effect")
+    genres = per_variant([genre_effects(cells, *each, bias.penalty) for each in variants], "genres", "genre_effect")
+    years = per_variant([year_effects(cells, *each, bias.penalty) for each in variants], "year", "year_effect")
     rows = bias.residuals(test, catalog.select("item_id", "genres"))
     rows = with_year_table(lookup(rows, genres, "genres", null_safe=True, costly=True), years)
     scores = [

@@ -18,11 +18,14 @@ from halfstar.sources.tables import SCHEMAS
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# By default Spark skips an arriving file that was written more than a week before the newest one.
+MAX_FILE_AGE = "36500d"
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, file_format: str = "parquet") -> DataFrame:
     """The files that arrive in a folder, as a stream with the schema of the named table."""
     reader = spark.readStream.format(file_format).schema(SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).load(folder)
+    return reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=MAX_FILE_AGE).load(folder)
 
 
 def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:

@@ -10,26 +10,30 @@ from halfstar.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Settings that make thousands of tiny jobs cheaper.
+LIGHTWEIGHT = {
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.compress": "false",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "2g",
-        # Thousands of tiny jobs gain nothing from the optimizing compiler or from large buffers.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
-        ),
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.buffer.pageSize": "1m",
-        "spark.shuffle.compress": "false",
-        "spark.shuffle.checksum.enabled": "false",
-        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.stage.maxConsecutiveAttempts": "100",
+        **LIGHTWEIGHT,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that anything that depends on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Some tests lose shuffle output many times in a row.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from halfstar.models.bias import BiasModel
+from halfstar.models.factors import FACTOR_PENALTY, FactorModel
 from halfstar.models.toplists import recommend_unseen
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import cosine_pairs
@@ -11,7 +12,7 @@ from halfstar.queries import recommendations
 from halfstar.queries.index import plain_sql
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_stars, small_table
-from tests.support import assert_same_rows, ratings_of, rows_of, run_sql
+from tests.support import assert_same_rows, catalog_of, ratings_of, rows_of, run_sql
 
 
 def test_users_who_exhaust_the_first_page_still_get_their_ten(spark, tiny_dir):
@@ -71,6 +72,26 @@ def test_top_inner_products_equal_a_full_scan(either):
     assert_same_rows(found, expected)
 
 
+def test_factor_lists_equal_a_full_scan_of_the_catalog(spark):
+    chance = np.random.default_rng(5)
+    users, rated = chance.normal(size=(8, 3)), chance.normal(size=(6, 3))
+    weights = "w0 DOUBLE, w1 DOUBLE, w2 DOUBLE"
+    model = FactorModel(
+        3.0,
+        small_table(spark, [(user, *row) for user, row in enumerate(users)], f"user_id BIGINT, {weights}"),
+        small_table(spark, [(item, *row) for item, row in enumerate(rated)], f"item_id BIGINT, {weights}"),
+    )
+    # Movie 0 is rated but not listed. Movies 6 to 15 are unrated and share their genre with 1 to 5.
+    catalog = catalog_of(spark, [*((item, "", "A") for item in range(1, 16)), (16, None, None)])
+    movies = np.vstack([rated, *[rated[1:].sum(axis=0) / (5 + FACTOR_PENALTY)] * 10, np.zeros(3)])
+    expected = []
+    for user, scores in enumerate(3 + users[:, :1] + movies[:, 0] + (users[:, None, 1:] * movies[:, 1:]).sum(axis=2)):
+        best = sorted(set(range(1, 17)) - {1 + user % 5}, key=lambda item: (-scores[item], item))[:4]
+        expected += [(user, rank, item, float(scores[item])) for rank, item in enumerate(best, 1)]
+    seen = ratings_of(spark, [(user, 1 + user % 5, 3.0) for user in range(8)])
+    assert_same_rows(model.recommend(seen, catalog, k=4), expected)
+
+
 def test_factor_recommendations_are_personal_unrated_catalog_movies(spark, tiny_dir):
     lists = recommendations.factor_recommendations(spark, tiny_dir).toPandas().sort_values("rank")
     rated = set(rows_of(run_sql("WITH $tables SELECT user_id, item_id FROM train", tiny_dir)))

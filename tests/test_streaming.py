@@ -1,5 +1,6 @@
 """Late rows, repeated deliveries and crashes do not change what a stream ends up with."""
 
+import os
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
@@ -120,7 +121,7 @@ def test_a_checkpoint_behind_the_tables_is_refused(spark, folder):
         job.commit(batch, 0)
 
 
-def test_a_replayed_batch_of_files_is_stored_once(spark, tmp_path, folder):
+def test_replayed_and_long_delayed_files_are_stored_once(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job, lines = RatingIngest(spark, folder), watch_folder(spark, str(inbox), "rating_lines", "text")
@@ -130,6 +131,7 @@ def test_a_replayed_batch_of_files_is_stored_once(spark, tmp_path, folder):
     for record in tmp_path.glob("job/checkpoint/*/commits/*"):
         record.unlink()
     (inbox / "b.dat").write_text("2::1::1::946684800\n")
+    os.utime(inbox / "b.dat", (946_684_800, 946_684_800))
     await_all(*job.start(lines))
     assert_same_rows(job.result(), [(1970, 2, 1, 4.0), (2000, 1, 1, 1.0), (None, 1, None, None)])
     assert rows_of(job.bad_lines()) == [("header", "field_count")]
