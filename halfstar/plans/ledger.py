@@ -1,14 +1,15 @@
 """Keyed tables that take small batches of changes without being rewritten each time.
 
 A batch is stored as a version of its own (see `versions`), and reading combines the rows of each key.
-Compaction stores that combination, so that readers need not go further back.
+Runs of versions that hold equally many batches are merged as they accumulate, so both the versions a
+reader combines and the times a row is rewritten grow only with the logarithm of the number of batches.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,8 +22,7 @@ from halfstar.operators.skew import fits_broadcast
 from halfstar.sources.tables import small_table
 from halfstar.sources.versions import Output, Version
 
-# The number of batches that a reader may have to combine.
-COMPACT_AFTER = 32
+VERSIONS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -66,12 +66,12 @@ class Ledger:
     """Keyed tables under one folder, which a batch changes together or not at all."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, tables: Sequence[KeyedTable], compact_after: int = COMPACT_AFTER
+        self, spark: SparkSession, folder: str, tables: Sequence[KeyedTable], merge_every: int = VERSIONS_PER_MERGE
     ) -> None:
         self._spark = spark
         self._output = Output(spark, folder)
         self._tables = tables
-        self._compact_after = compact_after
+        self._merge_every = merge_every
 
     def last_notes(self) -> dict[str, Any] | None:
         """The notes of the last finished batch, or None before the first."""
@@ -83,14 +83,14 @@ class Ledger:
 
         Readers, inside the block too, see none of the changes until the block has ended.
         """
-        with self._output.publish(**notes) as version:
+        with self._publish(notes, batches=1, rests_on=self._live_versions()) as version:
 
             def record(table: KeyedTable, rows: DataFrame) -> DataFrame:
                 return version.write(table.name, table.combine(rows.to(StructType.fromDDL(table.schema))))
 
             yield record
-        if len(self._live_versions()) > self._compact_after:
-            self.compact()
+        while self._is_merge_due():
+            self._merge(self._merge_every)
 
     def read(self, table: KeyedTable) -> DataFrame:
         """A table's current rows. While the changes are small, only the rows they touch are shuffled."""
@@ -114,22 +114,38 @@ class Ledger:
 
     def compact(self) -> None:
         """Store every table's current rows as one version."""
-        with self._output.publish(**{**(self.last_notes() or {}), "compacted": True}) as version:
+        with self._publish(self.last_notes() or {}, _batches_in(self._live_versions()), rests_on=[]) as version:
             version.write_all({table.name: self.read(table) for table in self._tables})
 
+    def _is_merge_due(self) -> bool:
+        sizes = [version.notes["batches"] for version in self._live_versions()[: self._merge_every]]
+        return len(sizes) == self._merge_every and len(set(sizes)) == 1
+
+    def _merge(self, count: int) -> None:
+        live = self._live_versions()
+        newest, older = live[:count], live[count:]
+        with self._publish(live[0].notes, _batches_in(newest), rests_on=older) as version:
+            version.write_all({table.name: table.combine(self._scan(table, newest)) for table in self._tables})
+
+    def _publish(self, notes: dict[str, Any], batches: int, rests_on: list[Version]) -> AbstractContextManager[Version]:
+        lineage = {"batches": batches, "rests_on": [version.number for version in rests_on]}
+        return self._output.publish(**(notes | lineage))
+
     def _live_versions(self) -> list[Version]:
-        """The versions back to the last compacted one, newest first."""
-        versions = []
-        for version in self._output.history():
-            versions.append(version)
-            if version.notes.get("compacted"):
-                break
-        return versions
+        """The newest version and those that it rests on, newest first."""
+        for latest in self._output.history():
+            return [latest, *map(self._output.version, latest.notes["rests_on"])]
+        return []
 
     def _versions_of(self, table: KeyedTable) -> list[Version]:
         return [version for version in self._live_versions() if table.name in version.schemas]
 
     def _scan(self, table: KeyedTable, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
+        paths = [f"{version.path}/{table.name}" for version in versions if table.name in version.schemas]
+        if not paths:
             return small_table(self._spark, [], table.schema)
-        return self._spark.read.schema(table.schema).parquet(*(f"{version.path}/{table.name}" for version in versions))
+        return self._spark.read.schema(table.schema).parquet(*paths)
+
+
+def _batches_in(versions: Sequence[Version]) -> int:
+    return sum(version.notes["batches"] for version in versions)

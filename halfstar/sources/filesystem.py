@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,19 +14,19 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a glob, from the last to the first, fetched as needed."""
+    system, location = locate(spark, pattern)
+    statuses = system.globStatus(location) or []
+    for index in reversed(range(len(statuses))):
+        yield statuses[index].getPath().getName()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file, or None if there is no such file."""
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     system, location = locate(spark, path)
     if not system.exists(location):
-        return None
+        raise FileNotFoundError(path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

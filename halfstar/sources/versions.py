@@ -8,9 +8,8 @@ One job at a time may write to an output; old versions stay until their owner re
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -19,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.concurrency import side_by_side
-from halfstar.sources.filesystem import list_names, read_marker, write_marker
+from halfstar.sources.filesystem import matching_names, read_marker, write_marker
 from halfstar.sources.scratch import scratch_path, scratch_scope
 
 MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v([0-9]+)")
+_DIGITS = 8
 
 
 @dataclass
@@ -32,6 +31,7 @@ class Version:
 
     spark: SparkSession
     path: str
+    number: int
     notes: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
 
@@ -62,16 +62,20 @@ class Output:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._markers: dict[str, str] = {}
+        self._finished: dict[int, Version] = {}
+
+    def version(self, number: int) -> Version:
+        """The finished version with this number."""
+        if number not in self._finished:
+            marker = read_marker(self.spark, f"{self._folder(number)}/{MARKER}")
+            self._finished[number] = Version(self.spark, self._folder(number), number, **json.loads(marker))
+        return self._finished[number]
 
     def history(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            folder = self._folder(number)
-            marker = self._markers.get(folder) or read_marker(self.spark, f"{folder}/{MARKER}")
-            if marker is not None:
-                self._markers[folder] = marker
-                yield Version(self.spark, folder, **json.loads(marker))
+        for number in self._numbers():
+            with suppress(FileNotFoundError):
+                yield self.version(number)
 
     def latest(self) -> Version:
         """The newest finished version."""
@@ -85,7 +89,8 @@ class Output:
 
         Scratch tables made inside the block are freed when it ends.
         """
-        version = Version(self.spark, self._folder(max(self._numbers(), default=0) + 1), notes)
+        number = next(self._numbers(), 0) + 1
+        version = Version(self.spark, self._folder(number), number, notes)
         with scratch_scope(self.spark):
             yield version
         marker = json.dumps({"notes": version.notes, "schemas": version.schemas})
@@ -100,12 +105,12 @@ class Output:
             build(version)
         return version
 
-    def _numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, list_names(self.spark, self.path))
-        return [int(match[1]) for match in matches if match]
+    def _numbers(self) -> Iterator[int]:
+        """The numbers of all versions, finished or not, newest first."""
+        return (int(name[1:]) for name in matching_names(self.spark, f"{self.path}/v{'[0-9]' * _DIGITS}"))
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
+        return f"{self.path}/v{number:0{_DIGITS}d}"
 
 
 def output_folder(spark: SparkSession, folder: str | None, job: str) -> str:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import side_by_side
-from halfstar.sources.filesystem import list_names, move
+from halfstar.sources.filesystem import matching_names, move
 from halfstar.sources.replay import deliveries
 from halfstar.sources.tables import SCHEMAS
 from halfstar.sources.text import LINE_SCHEMA, write_lines
@@ -33,7 +33,7 @@ def replayed(spark: SparkSession, data_dir: str, table: str, folder: str) -> Ite
         side_by_side(spark, *(partial(write, rows, f"{version.path}/{_DELIVERY}{index}") for index, rows in parts))
 
     outbox = Output(spark, f"{folder}/outbox/{table}").ensure(data_dir, pack).path
-    waiting = [name for name in list_names(spark, outbox) if name.startswith(_DELIVERY)]
+    waiting = sorted(matching_names(spark, f"{outbox}/{_DELIVERY}*"))
     watch = partial(watch_folder, spark, f"{inbox}/*", table, "text" if is_text else "parquet")
     for name in waiting:
         move(spark, f"{outbox}/{name}", f"{inbox}/{name}")

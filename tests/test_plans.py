@@ -135,22 +135,25 @@ def test_publishing_again_replaces_the_whole_model(spark, awkward_dir, tiny_dir,
     assert_same_rows(replaced, run_sql(plain_sql()["publish_final_model"], tiny_dir))
 
 
-def test_a_ledger_reads_the_same_before_and_after_compaction(either, tmp_path):
+def test_a_ledger_reads_the_same_before_and_after_its_merges(either, tmp_path):
     sums = Summed("sums", "key STRING, n BIGINT", ["key"])
     best = Ranked("best", "key STRING, n BIGINT", ["key"], order="n DESC")
-    ledger = Ledger(either, str(tmp_path), [sums, best], compact_after=2)
+    ledger = Ledger(either, str(tmp_path), [sums, best], merge_every=2)
     assert rows_of(ledger.read(sums)) == []
     steps = [
         ([("a", 1), ("a", 2), (None, 5), ("z", 1)], [("a", 3), (None, 5), ("z", 1)]),
         ([("a", -3), (None, 1)], [(None, 6), ("z", 1)]),
         ([("b", 4)], [(None, 6), ("z", 1), ("b", 4)]),
         ([("b", 1)], [(None, 6), ("z", 1), ("b", 5)]),
+        ([("z", -1)], [(None, 6), ("b", 5)]),
+        ([], [(None, 6), ("b", 5)]),
     ]
     for number, (changes, expected) in enumerate(steps):
         with ledger.batch(number=number) as record:
             for table in (sums, best):
                 record(table, small_table(either, changes, table.schema))
-        assert ledger.last_notes()["number"] == number
+        notes = ledger.last_notes()
+        assert (notes["number"], 1 + len(notes["rests_on"])) == (number, (number + 1).bit_count())
         assert_same_rows(ledger.read(sums), expected)
     assert_same_rows(ledger.read(best), [("a", 2), (None, 5), ("z", 1), ("b", 4)])
     assert_same_rows(ledger.read_part(sums, lambda rows: rows.where("key < 'z'")), [("b", 5)])
