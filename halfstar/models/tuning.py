@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import batched, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import GRID
@@ -89,8 +89,10 @@ def _holdout_sums(train: DataFrame, test: DataFrame, totals: ItemTotals, grid: S
 
 def _mark_best(curve: DataFrame, *penalties: str) -> DataFrame:
     """Flag the lowest score of a grid; smaller penalties win ties."""
-    order = Window.orderBy(F.round("rmse", _TIE_DECIMALS).asc_nulls_last(), *penalties)
-    return curve.withColumn("is_best", F.row_number().over(order) == 1)
+    point = f"struct({', '.join(penalties)})"
+    best = f"min_by({point}, struct(round(rmse, {_TIE_DECIMALS}), {point}))"
+    packed = curve.selectExpr("collect_list(struct(*)) AS points", f"{best} AS best")
+    return packed.selectExpr("inline(points)", "best").selectExpr(*curve.columns, f"{point} = best AS is_best")
 
 
 def penalty_curve(

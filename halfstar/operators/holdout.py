@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import HOLDOUT_SHARE, SEED
+from halfstar.functions.stars import is_star
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
@@ -107,10 +108,13 @@ def stratified_draw(
     tickets = ratings.withColumn("ticket", ticket)
 
     # At most ten rating values by 256 ticket starts: enough for both the strata and the first search step.
-    census = tickets.groupBy("rating", F.substring("ticket", 1, _FIRST_DIGITS)).count().collect()
+    valid_rating = F.when(is_star(), F.col("rating"))
+    census = tickets.groupBy(valid_rating, F.substring("ticket", 1, _FIRST_DIGITS)).count().collect()
     per_rating, per_stratum = Counter(), defaultdict(Counter)
     for rating, _, count in census:
         per_rating[rating] += count
+    if None in per_rating:
+        raise ValueError(f"{per_rating[None]} rows have no valid rating; filter them out before the draw")
     strata = rating_strata(per_rating)
     for rating, digits, count in census:
         per_stratum[strata[rating]][digits] += count

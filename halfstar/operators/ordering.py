@@ -83,7 +83,10 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def top_ranked(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first k rows with their `rank`. Each task keeps its own best k, so the window sees k rows."""
+    """The first k rows with their `rank`.
+
+    Each task keeps its own best k, so the window sees k rows, whatever Spark's warning about it says.
+    """
     return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 

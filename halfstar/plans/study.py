@@ -46,7 +46,7 @@ class Study:
     def archive(self) -> Version:
         """The parsed files: see `store_archive`."""
         paths = (self.ratings_path, self.items_path)
-        inputs = fingerprint(self.spark, *paths)
+        inputs = " ".join([*paths, fingerprint(self.spark, *paths)])
         return self._output("archive").ensure(inputs, lambda version: store_archive(version, *paths))
 
     @cached_property

@@ -44,6 +44,11 @@ def test_a_stratum_too_large_to_search_in_one_step_is_still_exact(spark):
     assert drawn_per_stratum(stratified_draw(ratings)) == [(1_200_001, 120_001)]
 
 
+def test_a_draw_refuses_invalid_ratings(spark):
+    with pytest.raises(ValueError, match="2 rows have no valid rating"):
+        stratified_draw(ratings_of(spark, [(1, 1, 3.0), (1, 1, 3.7), (1, 1, None)]))
+
+
 def test_copies_at_the_cut_are_drawn_together(spark):
     ratings = spark.range(50_000).selectExpr("id % 5 AS user_id", "1L AS item_id", "3D AS rating", "0L AS ts")
     assert drawn_per_stratum(stratified_draw(ratings)) == [(50_000, 10_000)]

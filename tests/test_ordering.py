@@ -38,6 +38,12 @@ def test_an_empty_table_has_no_ranks(spark):
     assert rank_all(grouped(spark).where("x < 0"), ["position"]).count() == 0
 
 
+def test_a_top_list_is_numbered_from_one(either):
+    best = top_ranked(either.range(0, 1000, 1, 7), [F.desc("id")], 3)
+    assert_same_rows(best, [(999, 1), (998, 2), (997, 3)])
+    assert_same_rows(top_ranked(either.range(0, 3, 1, 3), ["id"], 10), [(0, 1), (1, 2), (2, 3)])
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark):
     assert "row_number(), 3, Partial" in physical_plan(top_per_group(grouped(spark), ["g"], ["position"], 3))
     assert "TakeOrderedAndProject(limit=3" in physical_plan(top_ranked(grouped(spark), ["position"], 3))

@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from halfstar.plans.ledger import VERSIONS_PER_MERGE
 from halfstar.queries import live
 from halfstar.queries.index import plain_sql
 from halfstar.sources.tables import SCHEMAS, small_table
@@ -136,3 +137,16 @@ def test_replayed_and_long_delayed_files_are_stored_once(spark, tmp_path, folder
     assert_same_rows(job.result(), [(1970, 2, 1, 4.0), (2000, 1, 1, 1.0), (None, 1, None, None)])
     assert rows_of(job.bad_lines()) == [("header", "field_count")]
     assert (tmp_path / "job/ratings/year=2000").is_dir()
+
+
+def test_a_running_job_can_be_read_after_each_of_many_batches(spark, feed, folder):
+    query = LiveItemEffects(spark, folder).start(feed.stream, interval="100 milliseconds")
+    reader = LiveItemEffects(spark, folder)
+    try:
+        for number in range(1, VERSIONS_PER_MERGE + 2):
+            feed.deliver(event(number, number, rating=number / 2))
+            query.processAllAvailable()
+            assert rows_of(reader.result()) == [(1, 1, number / 2, 0.0)]
+    finally:
+        query.stop()
+    assert len(reader.ledger.last_notes()["rests_on"]) == 1
