@@ -32,8 +32,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that anything that depends on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Some tests lose shuffle output many times in a row.
-        "spark.stage.maxConsecutiveAttempts": "100",
+        # Task metrics are up to date as soon as a job has ended.
+        "spark.ui.liveUpdate.period": "0",
     }
     session = build_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")

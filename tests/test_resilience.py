@@ -1,49 +1,32 @@
-"""Results do not change when shuffle output is lost while a job runs."""
+"""Results do not change when shuffle output is lost after part of a result has been produced.
 
-import threading
-from contextlib import contextmanager
+This is what catches a salt or a range that comes out differently the second time.
+"""
 
 import pytest
 
 from halfstar.queries.index import all_queries, plain_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, run_sql
 
-MAX_LOSSES = 30
 
+def shuffle_bytes_written(context):
+    context.listenerBus().waitUntilEmpty(60_000)
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
 
-@contextmanager
-def losing_shuffle_output(spark, every):
-    """Make Spark forget all shuffle files again and again, as it does for an executor that has died."""
-    environment = spark._jsc.sc().env()
-    done = threading.Event()
 
-    def lose():
-        for _ in range(MAX_LOSSES):
-            if done.wait(every):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
-
-
-def failed_tasks(spark):
-    return spark._jsc.sc().statusStore().executorList(True).head().failedTasks()
-
-
-@pytest.mark.parametrize("name", ["warm_holdout", "user_genre_affinity", "replay_item_model"])
+@pytest.mark.parametrize("name", ["rows_not_in", "keep_known_keys", "user_genre_affinity", "replay_item_model"])
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(large, awkward_dir, name):
-    expected, failed_before = run_sql(plain_sql()[name], awkward_dir), failed_tasks(large)
-    # A loss may happen to hit nothing that is still needed, in which case the run proves nothing.
-    for _ in range(10):
-        with losing_shuffle_output(large, every=0.3):
-            rows = rows_of(all_queries()[name](large, awkward_dir))
-        assert_same_rows(rows, expected)
-        if failed_tasks(large) > failed_before:
-            return
-    pytest.fail("no task ever missed its input")
+    context = large._jsc.sc()
+    tracker, executor = context.env().mapOutputTracker(), context.env().executorId()
+
+    # The iterator computes one partition at a time, and before each Spark forgets the executor's shuffle files.
+    result = all_queries()[name](large, awkward_dir).toLocalIterator()
+    rows = [tuple(next(result))]
+    written_once = shuffle_bytes_written(context)
+    tracker.removeOutputsOnExecutor(executor)
+    for row in result:
+        rows.append(tuple(row))
+        tracker.removeOutputsOnExecutor(executor)
+
+    assert shuffle_bytes_written(context) > written_once
+    assert_same_rows(rows, run_sql(plain_sql()[name], awkward_dir))
