@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.filesystem import locate
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -70,6 +72,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         system.delete(location, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files as the step ends, for jobs that store every result they reuse."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a table once and return a scan of the result, in the session `reader` if one is given."""
     spark = reader or table.sparkSession
