@@ -9,6 +9,7 @@ of least cost: a link among paragraphs stays, and a sentence among menus goes.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +28,7 @@ SAMPLE_PAGES = 500
 SAMPLE_BLOCKS = 20_000
 
 # Where training starts from and is drawn back to, in the order of `_features`.
-PRIOR_WEIGHTS = {"bias": -3.5, "length": 0.9, "links": -8.0, "sentence": 1.0, "paragraph": 1.0, "heading": 1.5}
+PRIOR_WEIGHTS = {"bias": -1.5, "length": 3.0, "links": -7.0, "sentence": 1.0, "paragraph": 1.0, "heading": 1.5}
 
 # Log-odds that the markup adds. An unmarked block is suspect only on a page that does mark its article.
 _ZONE_EVIDENCE = {ARTICLE: 6.0, FURNITURE: -20.0, FORM: 0.0, UNMARKED: 0.0}
@@ -36,9 +37,10 @@ _OUTSIDE_ARTICLE = -6.0
 _ADJACENT, _NEAR_IN_TREE, _SAME_PARENT = 0.25, 1.5, 0.75
 _CAPACITY_UNITS = 1000
 
-# Pages share templates, so however many blocks a sample has, it weighs no more than this many independent ones.
-_EFFECTIVE_BLOCKS = 20
+# Pages from one template repeat one lesson, so all their blocks together weigh as much as this many.
+_BLOCKS_PER_LAYOUT = 4
 _NEWTON_STEPS = 20
+_EXAMPLES = "place ARRAY<BIGINT>, layout BIGINT, features ARRAY<DOUBLE>, is_content BOOLEAN"
 _SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
 
@@ -64,11 +66,9 @@ class ContentExtractor:
         texts = pages.select(text_of(html_col).alias("text"), F.xxhash64(html_col).alias("ticket"))
         last = texts.select("ticket").distinct().orderBy("ticket").limit(sample_pages).agg(F.max("ticket")).first()[0]
         drawn = texts.where(F.col("ticket") <= F.lit(last)).distinct()
-        blocks = drawn.mapInArrow(_labelled_blocks, "place ARRAY<BIGINT>, features ARRAY<DOUBLE>, content BOOLEAN")
-        sample = blocks.orderBy(F.xxhash64("place"), "place").take(sample_blocks)
-        if not sample:
-            return cls()
-        return cls(_fit_weights(np.array([row.features for row in sample]), np.array([row.content for row in sample])))
+        blocks = drawn.mapInArrow(_labelled_blocks, _EXAMPLES).orderBy(F.xxhash64("place"), "place")
+        sample = blocks.limit(sample_blocks).drop("place").collect()
+        return cls(_fit_weights(*map(np.array, zip(*sample)))) if sample else cls()
 
     def extract(self, pages: DataFrame, html_col: str = "html") -> DataFrame:
         """Every row with its main `text`, its `n_blocks` and the `n_kept` of them, replacing columns so named.
@@ -84,7 +84,7 @@ class ContentExtractor:
 def _features(block: Block) -> tuple[float, ...]:
     return (
         1.0,
-        math.log(min(len(block.text), 1000)),
+        min(len(block.text) / 100, 2.0),
         min(block.link_chars / len(block.text), 1.0),
         float(block.text.endswith(_SENTENCE_ENDS)),
         float(block.tag == "p"),
@@ -93,25 +93,28 @@ def _features(block: Block) -> tuple[float, ...]:
 
 
 def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages in slices(batches):
-        rows = [
-            {"place": [page["ticket"], number], "features": list(_features(block)), "content": block.zone == ARTICLE}
-            for page in pages.to_pylist()
-            for number, block in enumerate(split_blocks(page["text"]))
-            if block.zone in (ARTICLE, FURNITURE)
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _fit_weights(features: np.ndarray, is_content: np.ndarray) -> tuple[float, ...]:
+    for page in (page for pages in slices(batches) for page in pages.to_pylist()):
+        blocks = [block for block in split_blocks(page["text"]) if block.zone in (ARTICLE, FURNITURE)]
+        layout = zlib.crc32(repr(sorted({(block.zone, block.tag) for block in blocks})).encode())
+        examples = {
+            "place": [[page["ticket"], number] for number in range(len(blocks))],
+            "layout": [layout] * len(blocks),
+            "features": [list(_features(block)) for block in blocks],
+            "is_content": [block.zone == ARTICLE for block in blocks],
+        }
+        if blocks:
+            yield pa.record_batch(examples)
+
+
+def _fit_weights(layouts: np.ndarray, features: np.ndarray, is_content: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by Newton's method, under a unit normal prior around the prior weights."""
-    prior = np.array(list(PRIOR_WEIGHTS.values()))
-    share, weights = min(1.0, _EFFECTIVE_BLOCKS / len(features)), prior
+    _, layout_of, sizes = np.unique(layouts, return_inverse=True, return_counts=True)
+    shares = np.minimum(1.0, _BLOCKS_PER_LAYOUT / sizes[layout_of])
+    weights = prior = np.array(list(PRIOR_WEIGHTS.values()))
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(features @ weights / 2)) / 2
-        slope = share * features.T @ (chance - is_content) + weights - prior
-        curvature = share * (features.T * (chance * (1 - chance))) @ features + np.eye(len(prior))
+        slope = features.T @ (shares * (chance - is_content)) + weights - prior
+        curvature = (features.T * (shares * chance * (1 - chance))) @ features + np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         weights = weights - step / max(1.0, np.abs(features @ step).max())
     return tuple(weights.round(6).tolist())
