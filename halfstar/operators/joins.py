@@ -32,6 +32,8 @@ class KeyedRows:
     - `counts` is a table of the keys with their number of rows as `n`;
     - `like` is a table that is quicker to read and whose keys are spread the same way;
     - `costly` stores the rows first.
+
+    Pass `from_files` if no shuffle lies between the files and the rows, for a more even spread: see `scatter`.
     """
 
     def __init__(
@@ -43,6 +45,7 @@ class KeyedRows:
         counts: DataFrame | None = None,
         like: DataFrame | None = None,
         costly: bool = False,
+        from_files: bool = False,
     ) -> None:
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
@@ -50,6 +53,7 @@ class KeyedRows:
         self._counts = counts
         self._like = like
         self._costly = costly
+        self._from_files = from_files or costly
 
     def join(self, *tables: DataFrame, how: str = "left") -> DataFrame:
         """Join the tables in turn ('left', 'inner', 'semi' or 'anti'), shuffling the rows at most once."""
@@ -68,7 +72,7 @@ class KeyedRows:
     def _salted(self) -> tuple[DataFrame, HotKeys]:
         rows = materialize(self._rows) if self._costly else self._rows
         hot = HotKeys.find(rows if self._like is None else self._like, self._keys, self._counts)
-        return self._laid_out(hot.salt(rows) if hot.salts else rows), hot
+        return self._laid_out(hot.salt(rows, self._from_files) if hot.salts else rows), hot
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,13 +29,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scatter(rows: DataFrame) -> Column:
+def scatter(rows: DataFrame, from_files: bool = False) -> Column:
     """An arbitrary integer per row that, unlike a random one, is the same when a lost task runs again.
 
-    Rows that come straight from files always come in the same order, so their position will do, and it
-    parts even exact copies. After a shuffle only a row's partition and its exact columns are stable.
+    After a shuffle only a row's partition and its exact columns are stable, so copies within one partition stay
+    together. Rows that come straight `from_files` always come in the same order, and their position parts those too.
     """
-    if not re.search(r"\b(Exchange|ExistingRDD)\b", rows._jdf.queryExecution().executedPlan().toString()):
+    if from_files:
         return F.hash(F.monotonically_increasing_id())
     return F.hash(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind in ("int", "bigint")))
 
@@ -61,9 +60,9 @@ class HotKeys:
             heavy = sums.withColumn("total", counts.agg(F.sum("n")).scalar()).where(f"n >= total / {slices}")
         return cls(key_hash, {value: math.ceil(n * slices / total) for value, n, total in heavy.collect()})
 
-    def salt(self, rows: DataFrame) -> DataFrame:
+    def salt(self, rows: DataFrame, from_files: bool = False) -> DataFrame:
         """Give each row one of its key's salts as `_salt`; the salt of an ordinary key is 0."""
-        return self._with_salt(rows, F.pmod(scatter(rows), F.col("_salts")))
+        return self._with_salt(rows, F.pmod(scatter(rows, from_files), F.col("_salts")))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every `_salt` of its key."""
@@ -75,12 +74,14 @@ class HotKeys:
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
 
-def gather(rows: DataFrame, key: str, like: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
+def gather(
+    rows: DataFrame, key: str, like: DataFrame | None = None, counts: DataFrame | None = None, from_files: bool = False
+) -> DataFrame:
     """Shuffle each key's rows into one task, or a hot key's into several, ahead of a costly partial aggregate.
 
     The hot keys are those of `counts` if given, else of `like` (a quicker read with the same keys) or the rows.
     """
     source = rows if like is None else like
     if not fits_broadcast(source) and (hot := HotKeys.find(source, [key], counts)).salts:
-        return hot.salt(rows).hint("rebalance", key, "_salt").drop("_salt")
+        return hot.salt(rows, from_files).hint("rebalance", key, "_salt").drop("_salt")
     return rows.hint("rebalance", key)

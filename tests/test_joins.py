@@ -64,8 +64,8 @@ def test_copies_of_one_row_are_spread_over_tasks(wide):
 
 def test_copies_that_fill_one_input_partition_are_spread_too(wide):
     rows = wide.range(0, 60_000, 1, 3).selectExpr("greatest(id, 20000) AS key")
-    assert largest_share(lookup(rows, wide.range(500).toDF("key"), "key")) < 2 / PARTITIONS
-    assert largest_share(gather(rows, "key")) < 2 / PARTITIONS
+    assert largest_share(lookup(rows, wide.range(500).toDF("key"), "key", from_files=True)) < 2 / PARTITIONS
+    assert largest_share(gather(rows, "key", from_files=True)) < 2 / PARTITIONS
 
 
 def test_salts_after_a_shuffle_ignore_the_order_in_which_rows_arrive(wide):
