@@ -6,7 +6,6 @@ A table written here cuts lineage, outlives any executor and has a known size, w
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -24,15 +23,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    """The session's checkpoint folder. A single-machine session that has none uses its warehouse folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not configured and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -68,8 +64,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield partial(_store, spark, outside)
     finally:
         _scope_folder.reset(token)
-        system, location = locate(spark, folder)
-        system.delete(location, True)
+        _free(spark, folder)
+
+
+def successive_tables(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function like `materialize` for the steps of an iteration: storing a table frees the one before it."""
+    parent, folders = scratch_path(spark, "steps"), []
+
+    def store(table: DataFrame) -> DataFrame:
+        folders.append(f"{parent}/{uuid.uuid4().hex}")
+        stored = _store(spark, folders[-1], table)
+        if len(folders) > 1:
+            _free(spark, folders.pop(0))
+        return stored
+
+    return store
+
+
+def _free(spark: SparkSession, own_folder: str) -> None:
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
 
 
 @contextmanager

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.functions.stars import is_star
+from halfstar.sources.filesystem import fingerprint, locate
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 PAIR = ("user_id", "item_id")
@@ -29,14 +32,46 @@ SCHEMAS = {
 HOLDOUTS = {"test": "test_ratings", "validation": "validation_ratings"}
 
 
+class MissingColumnError(ValueError):
+    """A table lacks a column that it is meant to have."""
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the table `name` lies."""
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Every row of a table, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def tables_fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short text that changes whenever one of the tables does."""
+    return fingerprint(spark, *(table_path(folder, name) for name in names))
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Every row of a Parquet table, under the names and types of `schema`.
+
+    `columns` gives the files' own name for each column that they call otherwise, as in {"user_id": "userId"}.
+    A column that the files lack is refused, where Spark would read it as nulls.
+    """
+    types = dict(field.split() for field in schema.split(", "))
+    own_names = {name: (columns or {}).get(name, name) for name in types}
+    system, location = locate(spark, path)
+    changed_at = system.getFileStatus(location).getModificationTime() if system.exists(location) else time.time_ns()
+    stored = _stored_columns(spark, path, changed_at)
+    if missing := [own for own in own_names.values() if own.lower() not in map(str.lower, stored)]:
+        raise MissingColumnError(f"{path} has no column {', '.join(missing)}; it has {', '.join(stored)}")
+    reader = spark.read.schema(", ".join(f"`{own_names[name]}` {kind}" for name, kind in types.items()))
+    return reader.parquet(path).toDF(*types) if columns else reader.parquet(path)
+
+
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, changed_at: int) -> tuple[str, ...]:
+    """A table's column names. Reading them takes a Spark job, so they are remembered until the table changes."""
+    return tuple(spark.read.parquet(path).columns)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Every row of a table, under its declared schema. For `columns`, see `read_parquet`."""
+    return read_parquet(spark, table_path(folder, name), SCHEMAS[name], columns)
 
 
 def read_stars(spark: SparkSession, folder: str, name: str = "ratings") -> DataFrame:

@@ -18,12 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.concurrency import side_by_side
-from halfstar.sources.filesystem import matching_names, read_marker, write_marker
+from halfstar.sources.buckets import write_bucketed
+from halfstar.sources.filesystem import locate, matching_names, read_marker, write_marker
 from halfstar.sources.scratch import scratch_path, scratch_scope
 
 MARKER = "_COMMITTED"
 _DIGITS = 8
 
+# The session setting that names a lasting folder for the results of jobs that are not given one.
+OUTPUT_ROOT = "spark.halfstar.output.dir"
+
+
+class ChangedInputError(RuntimeError):
+    """A job's folder holds work on other inputs, which the job cannot take back."""
+
 
 @dataclass
 class Version:
@@ -46,6 +54,12 @@ class Version:
         self.schemas[name] = table.schema.jsonValue()
         return self.read(name)
 
+    def write_bucketed(self, name: str, table: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
+        """Like `write`, in buckets by some columns: see `sources.buckets`."""
+        write_bucketed(table.repartition(buckets, *columns), f"{self.path}/{name}", columns, buckets)
+        self.schemas[name] = table.schema.jsonValue()
+        return self.read(name)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Store several independent tables at the same time."""
         side_by_side(self.spark, *(partial(self.write, name, table) for name, table in tables.items()))
@@ -63,6 +77,7 @@ class Output:
         self.spark = spark
         self.path = path
         self._finished: dict[int, Version] = {}
+        self._own: set[int] = set()
 
     def version(self, number: int) -> Version:
         """The finished version with this number."""
@@ -95,6 +110,15 @@ class Output:
             yield version
         marker = json.dumps({"notes": version.notes, "schemas": version.schemas})
         write_marker(self.spark, f"{version.path}/{MARKER}", marker)
+        self._own.add(number)
+
+    def free(self, number: int) -> None:
+        """Remove a version if this very object published it. Any other is left to the folder's owner."""
+        if number in self._own:
+            self._own.remove(number)
+            self._finished.pop(number, None)
+            system, location = locate(self.spark, self._folder(number))
+            system.delete(location, True)
 
     def ensure(self, inputs: str, build: Callable[[Version], object]) -> Version:
         """The latest version if it was built from the same `inputs`, else a new one that `build` fills."""
@@ -105,6 +129,12 @@ class Output:
             build(version)
         return version
 
+    def ensure_once(self, inputs: str, build: Callable[[Version], object] = lambda _: None) -> Version:
+        """Like `ensure`, for work that later work builds on: other `inputs` than the first are refused."""
+        if any(version.inputs != inputs for version in self.history()):
+            raise ChangedInputError(f"the inputs have changed since {self.path} was written; use a new folder")
+        return self.ensure(inputs, build)
+
     def _numbers(self) -> Iterator[int]:
         """The numbers of all versions, finished or not, newest first."""
         return (int(name[1:]) for name in matching_names(self.spark, f"{self.path}/v{'[0-9]' * _DIGITS}"))
@@ -114,5 +144,9 @@ class Output:
 
 
 def output_folder(spark: SparkSession, folder: str | None, job: str) -> str:
-    """The folder that the caller chose or, for a trial run, a new one in scratch space."""
-    return folder or scratch_path(spark, job)
+    """The folder that the caller chose, else the job's own under `OUTPUT_ROOT`.
+
+    With neither, this is a trial run, and its folder lies in scratch space until the application exits.
+    """
+    root = spark.conf.get(OUTPUT_ROOT, None)
+    return folder or (f"{root.rstrip('/')}/{job}" if root else scratch_path(spark, job))

@@ -68,6 +68,12 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_bytes_written(spark):
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty(60_000)
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

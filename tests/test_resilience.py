@@ -6,12 +6,7 @@ This is what catches a salt or a range that comes out differently the second tim
 import pytest
 
 from halfstar.queries.index import all_queries, plain_sql
-from tests.support import assert_same_rows, run_sql
-
-
-def shuffle_bytes_written(context):
-    context.listenerBus().waitUntilEmpty(60_000)
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
+from tests.support import assert_same_rows, run_sql, shuffle_bytes_written
 
 
 @pytest.mark.parametrize("name", ["rows_not_in", "keep_known_keys", "user_genre_affinity", "replay_item_model"])
@@ -22,11 +17,11 @@ def test_lost_shuffle_output_is_recomputed_to_the_same_result(large, awkward_dir
     # The iterator computes one partition at a time, and before each Spark forgets the executor's shuffle files.
     result = all_queries()[name](large, awkward_dir).toLocalIterator()
     rows = [tuple(next(result))]
-    written_once = shuffle_bytes_written(context)
+    written_once = shuffle_bytes_written(large)
     tracker.removeOutputsOnExecutor(executor)
     for row in result:
         rows.append(tuple(row))
         tracker.removeOutputsOnExecutor(executor)
 
-    assert shuffle_bytes_written(context) > written_once
+    assert shuffle_bytes_written(large) > written_once
     assert_same_rows(rows, run_sql(plain_sql()[name], awkward_dir))

@@ -11,7 +11,7 @@ from halfstar.sources.export import FORMATS, export_table, read_export
 from halfstar.sources.filesystem import fingerprint
 from halfstar.sources.replay import deliveries
 from halfstar.sources.scratch import materialize, scratch_scope, shared_folder
-from halfstar.sources.tables import read_table, small_table
+from halfstar.sources.tables import MissingColumnError, read_table, small_table
 from halfstar.sources.text import parse_item_lines, parse_rating_lines, read_lines, write_lines
 from halfstar.sources.versions import Output
 from tests.support import assert_same_rows, rows_of
@@ -93,6 +93,15 @@ def test_a_fingerprint_follows_the_files(spark, tmp_path):
     assert fingerprint(spark, str(tmp_path)) != before
 
 
+def test_a_table_with_other_column_names_is_mapped_or_refused(spark, tmp_path):
+    rows = small_table(spark, [(1, 2, 3.0, 4)], "userId BIGINT, movieId BIGINT, rating DOUBLE, TS BIGINT")
+    rows.write.parquet(f"{tmp_path}/ratings.parquet")
+    with pytest.raises(MissingColumnError, match="no column user_id, item_id"):
+        read_table(spark, str(tmp_path), "ratings")
+    mapped = read_table(spark, str(tmp_path), "ratings", {"user_id": "userId", "item_id": "movieId"})
+    assert mapped.first().asDict() == {"user_id": 1, "item_id": 2, "rating": 3.0, "ts": 4}
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert folder_of(materialize(spark.range(3))).is_relative_to(shared_folder(spark).removeprefix("file:"))
 
