@@ -18,7 +18,6 @@ from halfstar.sources.tables import PAIR
 LIKED_FROM = 4.0
 
 _FEATURES = ["item_effect", "user_effect"]
-_STEPS_PER_STAR = 50
 _MAX_LOG_ODDS = 12
 
 
@@ -52,8 +51,7 @@ def _examples(ratings: DataFrame, bias: BiasModel, liked_from: float) -> DataFra
     """Training examples with their `label` and `weight`.
 
     A pair's own ratings are taken out of its two effects. Otherwise the features would contain the label,
-    and the model would be too sure of itself on new pairs. The effects are then rounded to a fine grid,
-    so the regression iterates over a table whose size the rating scale bounds.
+    and the model would be too sure of itself on new pairs.
     """
     pairs = ratings.groupBy(*PAIR).agg(
         F.expr("count(*) AS n"), F.expr("sum(rating) AS total"), F.expr(f"avg(int(rating >= {liked_from})) AS liked")
@@ -61,16 +59,13 @@ def _examples(ratings: DataFrame, bias: BiasModel, liked_from: float) -> DataFra
 
     def without_pair(side: str, own_share: str) -> str:
         divisor = f"({side}_n + {bias.penalty}D)"
-        effect = f"coalesce(try_divide({side}_effect * {divisor} - ({own_share}), {divisor} - n), 0)"
-        return f"rint({effect} * {_STEPS_PER_STAR}) / {_STEPS_PER_STAR} AS {side}_effect"
+        return f"coalesce(try_divide({side}_effect * {divisor} - ({own_share}), {divisor} - n), 0) AS {side}_effect"
 
     return (
         bias.predict_warm(materialize(pairs))
         .selectExpr(
             without_pair("item", "total - n * mean"), without_pair("user", "total - n * (mean + item_effect)"), "liked"
         )
-        .groupBy(*_FEATURES)
-        .agg(F.expr("sum(liked) AS likes"), F.expr("sum(1 - liked) AS others"))
-        .selectExpr(*_FEATURES, "stack(2, 1D, likes, 0D, others) AS (label, weight)")
+        .selectExpr(*_FEATURES, "stack(2, 1D, liked, 0D, 1 - liked) AS (label, weight)")
         .where("weight > 0")
     )
