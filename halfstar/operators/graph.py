@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import support_band
-from halfstar.operators.joins import lookup, pinned
+from halfstar.operators.joins import lookup
 from halfstar.operators.stacking import stack
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_scope, successive_tables
 from halfstar.sources.tables import PAIR
 
 CORE_DEGREE = 10
+PAIRS_PER_TASK = 200_000
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
@@ -69,28 +75,63 @@ def _roots(nodes: DataFrame, edges: DataFrame, depth: int = 0) -> DataFrame:
     return materialize(nodes.join(linked, "node", "left").selectExpr("node", "coalesce(root, node) AS root"))
 
 
-def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
+def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """The users and items (`side`, `id`) of the largest subgraph in which each has `degree` distinct partners.
 
-    `core_pairs` counts partners inside the core and `all_pairs` those overall. Thin nodes are peeled off
-    until none is left. The pairs are written once; a step only counts those that touch newly thin nodes.
+    `core_pairs` counts partners inside the core and `all_pairs` those overall. Thin nodes are peeled off until
+    none is left. In a step each task peels its range of the surviving pairs as far as it can, so a long tail
+    costs a step per range that it runs through, not one per layer. Only the last step's tables are kept.
+    """
+    spark = ratings.sparkSession
+    with scratch_scope(spark) as keep:
+        next_pairs, next_degrees = successive_tables(spark), successive_tables(spark)
+        pairs = next_pairs(ratings.select(*PAIR).distinct())
+        overall = degrees = materialize(_degrees(pairs))
+        order = PAIR
+        while not degrees.where(F.col("n") < degree).isEmpty():
+            # Ranges of users and of movies take turns, so that a tail does not stop at the same edge twice.
+            tasks, order = math.ceil(pairs.count() / pairs_per_task), order[::-1]
+            pairs = next_pairs(_peel(_with_degrees(pairs, degrees).repartitionByRange(tasks, *order), degree))
+            degrees = next_degrees(_degrees(pairs))
+        node = ["side", "id"]
+        return keep(degrees.toDF(*node, "core_pairs").join(overall.toDF(*node, "all_pairs"), node))
+
+
+def _degrees(pairs: DataFrame) -> DataFrame:
+    counts = {side: pairs.groupBy(f"{side}_id").count().toDF("id", "n") for side in ("user", "item")}
+    return stack("side", counts)
+
+
+def _with_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    for side in ("user", "item"):
+        counts = degrees.where(F.col("side") == side).selectExpr(f"id AS {side}_id", "n")
+        pairs = lookup(pairs, counts.withColumnRenamed("n", f"{side}_degree"), f"{side}_id", "inner", counts=counts)
+    return pairs
+
+
+def _peel(pairs: DataFrame, degree: int) -> DataFrame:
+    """Remove in each task the pairs of thin nodes, and of nodes that this makes thin, until none is left there.
+
+    A node's degree less its pairs removed here can only overstate what it has left, so no core pair is lost.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct())
-
-    def partners(user_pairs: DataFrame, item_pairs: DataFrame) -> DataFrame:
-        ends = {"user": user_pairs.selectExpr("user_id AS id"), "item": item_pairs.selectExpr("item_id AS id")}
-        return stack("side", {side: ids.groupBy("id").count() for side, ids in ends.items()})
-
-    nodes = materialize(partners(pairs, pairs).selectExpr("side", "id", "count AS core_pairs", "count AS all_pairs"))
-    with pinned(pairs, "user_id") as by_user, pinned(pairs, "item_id") as by_item:
-        while not (thin := nodes.where(f"core_pairs < {degree}")).isEmpty():
-            lost = partners(
-                by_item.join(thin.where("side = 'item'").selectExpr("id AS item_id"), how="semi"),
-                by_user.join(thin.where("side = 'user'").selectExpr("id AS user_id"), how="semi"),
-            )
-            nodes = materialize(
-                nodes.where(f"core_pairs >= {degree}")
-                .join(lost, ["side", "id"], "left")
-                .selectExpr("side", "id", "core_pairs - coalesce(count, 0) AS core_pairs", "all_pairs")
-            )
-    return nodes
+
+    def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (own := list(batches)):
+            return
+        table = pa.Table.from_batches(own)
+        users, items = (np.unique(table[key].to_numpy(), return_inverse=True)[1] for key in PAIR)
+        ends = np.stack([users, items + users.max() + 1])
+        degrees = np.zeros(ends.max() + 1, np.int64)
+        degrees[ends] = [table["user_degree"].to_numpy(), table["item_degree"].to_numpy()]
+        partners = ends[::-1].ravel()[np.argsort(ends.ravel())]
+        starts = np.append(0, np.cumsum(np.bincount(ends.ravel()))).tolist()
+
+        thin, left = np.flatnonzero(degrees < degree).tolist(), degrees.tolist()
+        for node in thin:
+            for partner in partners[starts[node] : starts[node + 1]].tolist():
+                left[partner] -= 1
+                if left[partner] == degree - 1:
+                    thin.append(partner)
+        yield from table.select(PAIR).filter((np.array(left)[ends] >= degree).all(axis=0)).to_batches()
+
+    return pairs.mapInArrow(peel, pairs.select(*PAIR).schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import SAMPLE_SIZE, SEED
 from halfstar.operators.joins import matching
-from halfstar.operators.ordering import top_ranked
+from halfstar.operators.ordering import rank_all, top_ranked
 from halfstar.sources.scratch import materialize
 
 
@@ -30,13 +30,21 @@ def _cells(items: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def presence_pivot(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """One matrix row per sampled user: `item_ids` names the columns, and `cells` holds 1 if rated, else null."""
+    """One matrix row per sampled user: `item_ids` names the columns, and `cells` holds 1 if rated, else null.
+
+    The columns are listed once, and only rated cells are shuffled; a row's empty ones are filled in between them.
+    """
     users = sample_keys(ratings, "user_id", size, seed)
+    columns = materialize(rank_all(materialize(_raters(ratings, users)), ["item_id"]))
+    rated = columns.selectExpr("explode(raters) AS user_id", "int(rank) AS place")
+    gap = "place - 1 - coalesce(get(places, index - 1), 0)"
+    up_to_last = f"flatten(transform(places, (place, index) -> array_append(array_repeat(int(NULL), {gap}), 1)))"
+    after_last = "array_repeat(int(NULL), size(item_ids) - element_at(places, -1))"
     return (
-        _cells(_raters(ratings, users), users)
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(item_id, if(rated, 1, NULL) AS cell))) AS entries"))
-        .selectExpr("user_id", "entries.item_id AS item_ids", "entries.cell AS cells")
+        rated.groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(place)) AS places"))
+        .withColumn("item_ids", columns.agg(F.sort_array(F.collect_list("item_id"))).scalar())
+        .selectExpr("user_id", "item_ids", f"concat({up_to_last}, {after_last}) AS cells")
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from halfstar.models.backfit import backfit
 from halfstar.models.joint import joint_least_squares
+from halfstar.operators import graph
 from halfstar.operators.graph import connected_components, dense_core
 from halfstar.queries import effects, profiles
 from halfstar.sources.tables import read_stars, read_table
@@ -139,3 +140,18 @@ def test_peeling_follows_a_tail_to_its_end(spark):
     links = ring + [(user, user - side) for user in range(3, 8) for side in (0, 1)]
     core = dense_core(ratings_of(spark, [(*link, 3.0) for link in links]), degree=2)
     assert_same_rows(core, [("user", 1, 2, 2), ("user", 2, 2, 2), ("item", 1, 2, 2), ("item", 2, 2, 3)])
+
+
+def test_a_long_band_is_peeled_in_few_steps_over_shrinking_input(spark, monkeypatch):
+    """Peeling this band one layer at a time takes a thousand steps."""
+    links = [(1, 1), (1, 2), (2, 1), (2, 2), *((user, user - side) for user in range(3, 503) for side in (0, 1))]
+    sizes, peel = [], graph._peel
+
+    def watched(pairs, degree):
+        sizes.append(pairs.count())
+        return peel(pairs, degree)
+
+    monkeypatch.setattr(graph, "_peel", watched)
+    core = dense_core(ratings_of(spark, [(*link, 3.0) for link in links]), degree=2, pairs_per_task=300)
+    assert_same_rows(core, core_by_hand(links, 2))
+    assert 1 < len(sizes) <= 5 and sizes == sorted(set(sizes), reverse=True)
