@@ -13,6 +13,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ class FactorModel:
             raise ValueError("rank, sweeps and penalty must all be positive")
         totals = totals or ItemTotals.of(ratings)
         pairs = ratings.groupBy(*PAIR).agg((F.avg("rating") - double(totals.mean)).alias("centered"))
-        factors = [f"w{index}" for index in range(1, rank + 1)]
+        factors = weight_columns(rank)[1:]
         noise = [f"hash(item_id, {seed}, '{factor}') / pow(2, 31) * {_START_RANGE}D AS {factor}" for factor in factors]
         items = totals.effects(penalty).selectExpr("item_id", "item_effect AS w0", *noise)
         with scratch_scope(ratings.sparkSession) as keep, pinned_both_ways(materialize(pairs)) as (by_item, by_user):
@@ -83,23 +84,39 @@ class FactorModel:
         terms = ["user_w0", "item_w0", *(f"user_{factor} * item_{factor}" for factor in self._weights[1:])]
         return joined.select(*rows.columns, (double(self.mean) + F.expr(" + ".join(terms))).alias(column))
 
-    def recommend(self, ratings: DataFrame, catalog: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-        """Each user's k best movies of the catalog that they have not rated: `rank`, `item_id` and `prediction`."""
-        movies = materialize(self.items.join(catalog, "item_id", "semi").unionByName(self._unrated(catalog, k)))
+    def recommend(
+        self,
+        ratings: DataFrame,
+        catalog: DataFrame | None = None,
+        k: int = LIST_LENGTH,
+        scored_pairs: Accumulator | None = None,
+    ) -> DataFrame:
+        """Each user's k best movies that `ratings` does not show them to have rated: `rank`, `item_id`, `prediction`.
+
+        The movies are those of the catalog or, without one, of the model. `ratings` may be newer than the fit.
+        """
+        movies = self.items
+        if catalog is not None:
+            listed = movies.join(catalog, "item_id", "semi")
+            movies = materialize(listed.unionByName(self._unfitted(ratings, catalog, k)))
         vector = f"array({', '.join(self._weights[1:])}) AS vector"
         users, items = self.users.selectExpr("user_id", vector), movies.selectExpr("item_id", "w0 AS bias", vector)
-        best = top_inner_products(users, items, ratings.select(*PAIR), k).join(self.users, "user_id")
+        best = top_inner_products(users, items, ratings.select(*PAIR), k, scored_pairs=scored_pairs)
+        best = best.join(self.users, "user_id")
         return best.select("user_id", "rank", "item_id", (double(self.mean) + F.expr("w0 + score")).alias("prediction"))
 
-    def _unrated(self, catalog: DataFrame, k: int) -> DataFrame:
-        """Weights for the movies that nobody has rated: the mean weights of their single genres.
+    def _unfitted(self, ratings: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+        """Weights for the movies that the fit never saw: the mean weights of their single genres.
 
-        Those with the same genres tie for every user, so only the k with the smallest ids can make a list.
+        Those with the same genres tie for every user. So of the ones that are open to all, because nobody has
+        rated them since, only the k with the smallest ids can make a list.
         """
         lists, genre = genre_lists(catalog), F.explode_outer("genre_list").alias("genre")
         shrunk_means = [F.expr(f"sum({w}) / (count(*) + {FACTOR_PENALTY}D) AS {w}") for w in self._weights]
         genres = lists.join(self.items, "item_id").select(genre, *self._weights).groupBy("genre").agg(*shrunk_means)
-        contenders = top_per_group(lists.join(self.items, "item_id", "anti"), ["genre_list"], ["item_id"], k)
+        rated = ratings.select("item_id").distinct().selectExpr("item_id", "item_id AS rated_since")
+        unfitted = lists.join(self.items, "item_id", "anti").join(rated, "item_id", "left")
+        contenders = top_per_group(unfitted, ["genre_list", "rated_since"], ["item_id"], k)
         return (
             lookup(contenders.select("item_id", genre), materialize(genres), "genre", costly=True)
             .groupBy("item_id")
@@ -122,21 +139,44 @@ def _balanced(items: DataFrame, users: DataFrame, factors: Sequence[str]) -> Dat
 
 def _solve_side(pairs: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
     """The best weights per `key`, given pairs that carry the other side's weights."""
-    size = rank + 1
-    inputs = ["1D", *(f"w{index}" for index in range(1, size))]
+    return solve(normal_equations(pairs, key, rank).drop("n"), rank, penalty)
+
+
+def weight_columns(rank: int) -> list[str]:
+    """The names of the bias and the factors."""
+    return [f"w{index}" for index in range(rank + 1)]
+
+
+def equation_columns(rank: int) -> list[str]:
+    """The names of the sums in `normal_equations`: the upper triangle of the matrix, then the right-hand side."""
+    return [f"s{index}" for index in range((rank + 1) * (rank + 4) // 2)]
+
+
+def normal_equations(rows: DataFrame, key: str, rank: int) -> DataFrame:
+    """Per `key` its `n` rows and the sums that its weights follow from.
+
+    The rows have a `centered` rating and the other side's weights. Sums over different rows can be added up.
+    """
+    inputs = ["1D", *weight_columns(rank)[1:]]
     terms = [f"{a} * {b}" for a, b in combinations_with_replacement(inputs, 2)]
     terms += [f"{a} * (centered - w0)" for a in inputs]
-    sums = pairs.groupBy(key).agg(*(F.expr(f"sum({term}) AS s{index}") for index, term in enumerate(terms)))
-    names = [f"w{index}" for index in range(size)]
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in zip(equation_columns(rank), terms, strict=True))
+    return rows.groupBy(key).agg(F.expr("count(*) AS n"), *sums)
+
+
+def solve(equations: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """Replace each row's sums by the weights that minimize the squared error plus `penalty` times their squares."""
+    size, names, sums = rank + 1, weight_columns(rank), equation_columns(rank)
+    carried = dict(equations.drop(*sums).dtypes)
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, columns = np.triu_indices(size)
         for batch in batches:
-            values = np.column_stack([column.to_numpy() for column in batch.columns[1:]])
+            values = np.column_stack([batch[name].to_numpy() for name in sums])
             gram = np.empty((len(values), size, size))
             gram[:, rows, columns] = gram[:, columns, rows] = values[:, :-size]
             weights = np.linalg.solve(gram + penalty * np.eye(size), values[:, -size:, None])[:, :, 0]
-            yield pa.record_batch([batch.column(0), *weights.T], names=[key, *names])
+            yield pa.record_batch([*(batch[name] for name in carried), *weights.T], names=[*carried, *names])
 
-    schema = ", ".join([f"{key} BIGINT", *(f"{name} DOUBLE" for name in names)])
-    return sums.mapInArrow(solve, schema)
+    schema = ", ".join(f"{name} {kind}" for name, kind in (carried | dict.fromkeys(names, "double")).items())
+    return equations.mapInArrow(solve_batches, schema)

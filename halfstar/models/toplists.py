@@ -48,16 +48,18 @@ def best_per_genre(totals: ItemTotals, catalog: DataFrame, penalty: float = PENA
 
 
 def recommend_unseen(
-    model: BiasModel, ratings: DataFrame, k: int = LIST_LENGTH, page_size: int = PAGE_SIZE
+    model: BiasModel, ratings: DataFrame, k: int = LIST_LENGTH, page_size: int = PAGE_SIZE, by: str = "item_effect"
 ) -> DataFrame:
     """For every user of the model, the k best movies that `ratings` does not show as rated by that user.
 
+    The best are the largest in the item table's column `by`; 'item_n' gives the most rated.
+
     All users share one order of movies, so nobody is scored against the catalog. The first page of that
     chart serves nearly everyone. A user who has exhausted it reads on, but with n ratings never past
     place n + k, and each page in its own row, so the work stays in proportion to the ratings.
     """
-    order = [comparable("item_effect").desc(), "item_id"]
-    effects = model.items.select("item_id", "item_effect")
+    order = [comparable(by).desc(), "item_id"]
+    effects = model.items.select("item_id", "item_effect", "item_n")
 
     first_page = materialize(top_ranked(effects, order, page_size))
     readers = materialize(_unseen_places(model.users.withColumn("page", F.lit(0)), first_page, ratings, k, page_size))

@@ -1,22 +1,22 @@
 """Each user's exact top k items by bias plus inner product, without scoring every user against every item.
 
-An item cannot score more than its bias plus the product of the two vectors' lengths (the bound behind
-LEMP; Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). So items are put on shelves by falling promise, and
-users go through ever larger tiers of shelves, dropping out once their k-th best score is beyond the
-reach of all remaining items. For low-rank factors that happens early, however long the catalog.
+Everybody is scored against one shelf of the most promising items, which gives each user a floor: their k-th
+best score so far. The other items are bucketed by the direction of their vectors. In a bucket no item scores
+more than its bias plus its length times the user's pull, the longest projection of the user's vector on any
+direction there (bounds like those of LEMP; Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). Users go through ever
+larger tiers of each bucket for as long as its remaining items can reach their floor.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, matching
-from halfstar.operators.ordering import rank_all, top_per_group
+from halfstar.operators.ordering import running_totals, top_per_group, top_ranked
 from halfstar.operators.stacking import append_all
 from halfstar.sources.scratch import materialize
 
@@ -24,89 +24,132 @@ SHELF_SIZE = 512
 
 _USERS_PER_LANE = 2048
 _TIER_GROWTH = 8
-_LENGTH_LEVELS = 32
+_PULL_LEVELS = 64
 _ROUNDING_SLACK = 1e-9
 _SCORES = "user_id BIGINT, item_id BIGINT, score DOUBLE"
 
+# A direction is a cell of a grid over the first coordinates of a unit vector, so there are at most 4^4 of them.
+_GRID_AXES, _GRID_STEPS = 4, 4
+_DIRECTIONS = _GRID_STEPS**_GRID_AXES
+
+_LENGTH = "sqrt(aggregate(vector, 0D, (squares, x) -> squares + x * x)) AS length"
+
 
 def top_inner_products(
-    users: DataFrame, items: DataFrame, seen: DataFrame, k: int, shelf_size: int = SHELF_SIZE
+    users: DataFrame,
+    items: DataFrame,
+    seen: DataFrame,
+    k: int,
+    shelf_size: int = SHELF_SIZE,
+    scored_pairs: Accumulator | None = None,
 ) -> DataFrame:
     """`user_id`, `item_id`, `score` and `rank` of each user's k best items, leaving out the pairs in `seen`.
 
     `users` and `items` each have their id and a `vector`, and items a `bias`. Smaller item ids win ties.
+    The number of scores that were computed is added to `scored_pairs`, if given.
     """
-    searching = materialize(users.select("user_id", "vector", _length().alias("length")))
-    n_searching, typical, longest = searching.selectExpr("count(*)", "avg(length)", "max(length)").first()
-    promise = F.expr(f"bias + length * {typical or 0.0}D")
-    ranked = rank_all(items.withColumn("length", _length()), [promise.desc(), "item_id"])
-    shelved = materialize(ranked.withColumn("shelf", F.expr(f"(rank - 1) div {shelf_size}")))
-
-    # The reach of the remaining items is taken at a few user lengths, and each user's length is rounded up to one.
-    step = (longest or 1.0) / _LENGTH_LEVELS
-    reaches = [f"max(bias + length * {level * step}D) + {_ROUNDING_SLACK}D" for level in range(_LENGTH_LEVELS + 1)]
-
-    finished, carried = [], []
-    start, stop = 0, 1
-    while True:
-        tier = shelved.where(f"shelf >= {start} AND shelf < {stop}")
-        scores = append_all([_score_tier(searching, n_searching, tier, seen, k), *carried])
-        best = materialize(top_per_group(scores, ["user_id"], [F.desc("score"), "item_id"], k))
-
-        reach = list(shelved.where(f"shelf >= {stop}").selectExpr(*reaches).first())
-        if reach[0] is None:
-            return append_all([*finished, best])
-        within_reach = F.col("score").isNull() | (F.col("score") <= F.lit(reach)[F.ceil(F.col("length") / step)])
-        with_floor = searching.join(best.where(f"rank = {k}").select("user_id", "score"), "user_id", "left")
-        searching = materialize(with_floor.where(within_reach).drop("score"))
-        if not (n_searching := searching.count()):
-            return append_all([*finished, best])
-
-        finished.append(best.join(searching, "user_id", "anti"))
-        carried = [best.join(searching, "user_id", "semi").drop("rank")]
-        seen = materialize(matching(seen, searching, "user_id"))
+    searching = materialize(users.selectExpr("user_id", "vector", _LENGTH))
+    typical, longest, axes = searching.selectExpr("avg(length)", "max(length)", "max(size(vector))").first()
+    by_promise = [F.expr(f"bias + length * {typical or 0.0}D").desc(), "item_id"]
+    items = items.selectExpr("item_id", "bias", "vector", _LENGTH)
+    first_shelf = materialize(top_ranked(items, by_promise, shelf_size).withColumn("shelf", F.lit(0)))
+
+    def best_of(*scores: DataFrame) -> DataFrame:
+        return materialize(top_per_group(append_all(scores), ["user_id"], [F.desc("score"), "item_id"], k))
+
+    everybody = searching.selectExpr("user_id", "vector", "double('-inf') AS floor", "0 AS shelf")
+    best, finished = best_of(_score_shelves(everybody, first_shelf, seen, k, scored_pairs)), []
+    others = _with_direction(items.join(first_shelf, "item_id", "anti"), axes or 1)
+    others = materialize(running_totals(others, by_promise, {"place": "1"}, by=["direction"]))
+
+    start, stop = 0, max(1, shelf_size // (2 * _TIER_GROWTH))
+    while not (remaining := others.where(f"place > {start}")).isEmpty():
+        floors = searching.join(best.where(f"rank = {k}"), "user_id", "left")
+        floors = floors.selectExpr(*searching.columns, "coalesce(score, double('-inf')) AS floor")
+        hopeful = materialize(_within_reach(floors, remaining, (longest or 1.0) / _PULL_LEVELS, axes or 1))
+        if hopeful.isEmpty():
+            break
+        searching, seen = hopeful.select(*searching.columns), materialize(matching(seen, hopeful, "user_id"))
+        shelf = F.expr(f"direction + {_DIRECTIONS} * ((place - {start + 1}) div {shelf_size})")
+        tier = remaining.where(f"place <= {stop}").withColumn("shelf", shelf)
+        heading = hopeful.withColumn("direction", F.explode("directions"))
+        visits = lookup(heading, tier.select("direction", "shelf").distinct(), "direction", "inner", from_files=True)
+        finished.append(best.join(hopeful, "user_id", "anti"))
+        carried = best.join(hopeful, "user_id", "semi").drop("rank")
+        best = best_of(_score_shelves(visits, tier, seen, k, scored_pairs), carried)
         start, stop = stop, stop * _TIER_GROWTH
+    return append_all([*finished, best])
+
+
+def _with_direction(items: DataFrame, axes: int) -> DataFrame:
+    cells = (
+        f"least(int((unit[{axis}] + 1) * {_GRID_STEPS / 2}), {_GRID_STEPS - 1}) * {_GRID_STEPS**axis}"
+        for axis in range(min(axes, _GRID_AXES))
+    )
+    scaled = items.withColumn("unit", F.expr("transform(vector, x -> coalesce(try_divide(x, length), 0))"))
+    return scaled.withColumn("direction", F.expr(" + ".join(cells)))
 
 
-def _length() -> Column:
-    return F.expr("sqrt(aggregate(vector, 0D, (squares, x) -> squares + x * x))")
+def _within_reach(users: DataFrame, items: DataFrame, step: float, axes: int) -> DataFrame:
+    """The users whose `floor` some of the items might reach, with the `directions` of those items.
+
+    A direction's reach is taken at a few pulls, `step` apart, and a user's pull is rounded up to one of them.
+    """
+    reaches = (f"max(bias + length * {level * step}D) + {_ROUNDING_SLACK}D" for level in range(_PULL_LEVELS + 2))
+    reach = F.expr(f"array({', '.join(reaches)}) AS reach")
+    corners = [F.expr(f"{end}(unit[{axis}]) AS {end}{axis}") for axis in range(axes) for end in ("min", "max")]
+    buckets = items.groupBy("direction").agg(reach, *corners).selectExpr("collect_list(struct(*))")
+    pull = " + ".join(f"greatest(vector[{axis}] * b.min{axis}, vector[{axis}] * b.max{axis})" for axis in range(axes))
+    level = f"int(ceil(greatest(least({pull}, length), 0) / {step}D))"
+    return (
+        users.withColumns({"reach": items.agg(reach).scalar(), "buckets": buckets.scalar()})
+        .where(f"reach[int(ceil(length / {step}D))] >= floor")
+        # Filters are not pushed below a generator, so the one on its size does not go through the buckets again.
+        .selectExpr(*users.columns, f"explode(array(filter(buckets, b -> b.reach[{level}] >= floor).direction))")
+        .withColumnRenamed("col", "directions")
+        .where("size(directions) > 0")
+    )
 
 
-def _score_tier(users: DataFrame, n_users: int, tier: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Each user's k best unseen items (and any tied with the last) on every shelf of the tier.
+def _score_shelves(
+    visits: DataFrame, items: DataFrame, seen: DataFrame, k: int, scored_pairs: Accumulator | None
+) -> DataFrame:
+    """Per visit of a user to a `shelf`, its k best unseen items (and any tied with the last) that reach their floor.
 
-    A task multiplies one shelf with one hashed lane of users, so both matrices have a fixed size.
+    A task multiplies one shelf with one hashed lane of its visitors, so both matrices have a fixed size.
     """
-    lanes = max(1, math.ceil(n_users / _USERS_PER_LANE))
+    crowds = materialize(visits.groupBy("shelf").agg(F.expr("count(*) AS n")))
+    lanes = crowds.selectExpr("shelf", f"ceil(n / {_USERS_PER_LANE}) AS lanes")
     rated = (
-        lookup(seen, tier.select("item_id", "shelf"), "item_id", "inner")
+        lookup(seen, items.select("item_id", "shelf"), "item_id", "inner")
         .groupBy("user_id", "shelf")
         .agg(F.collect_set("item_id").alias("seen"))
     )
-    shelves = tier.selectExpr("sequence(min(shelf), max(shelf))").scalar()
-
-    def at_every_shelf(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shelves", shelves).selectExpr(*rows.columns, "explode(shelves) AS shelf")
-
-    visits = at_every_shelf(users.selectExpr("user_id", "vector", f"pmod(xxhash64(user_id), {lanes}) AS lane"))
+    visits = lookup(visits, lanes, "shelf", "inner", counts=crowds)
+    visits = visits.selectExpr("user_id", "vector", "floor", "shelf", "pmod(xxhash64(user_id), lanes) AS lane")
     visits = visits.join(rated, ["user_id", "shelf"], "left")
-    stops = at_every_shelf(users.sparkSession.range(lanes).toDF("lane"))
-    stock = lookup(stops, tier.select("shelf", "item_id", "bias", "vector"), "shelf", "inner")
+    stops = lanes.selectExpr("shelf", "explode(sequence(0, lanes - 1)) AS lane")
+    stock = lookup(stops, items.select("shelf", "item_id", "bias", "vector"), "shelf", "inner")
 
     def best_on_shelf(visitors: pa.Table, shelf: pa.Table) -> pa.Table:
         shelf = shelf.sort_by("item_id")
         item_ids = shelf["item_id"].to_numpy()
-        item_vectors = shelf["vector"].combine_chunks().flatten().to_numpy().reshape(len(item_ids), -1)
-        user_vectors = visitors["vector"].combine_chunks().flatten().to_numpy().reshape(-1, item_vectors.shape[1])
-        scores = np.einsum("uf,fi->ui", user_vectors, np.ascontiguousarray(item_vectors.T))
-        scores += shelf["bias"].to_numpy()
+        user_vectors = visitors["vector"].combine_chunks().flatten().to_numpy().reshape(len(visitors), -1)
+        item_vectors = shelf["vector"].combine_chunks().flatten().to_numpy().reshape(-1, user_vectors.shape[1])
+        # Summed axis by axis, so that equal items get equal scores whichever shelves they stand on.
+        scores = np.tile(shelf["bias"].to_numpy(), (len(visitors), 1))
+        for user_axis, item_axis in zip(user_vectors.T, item_vectors.T):
+            scores += np.outer(user_axis, item_axis)
+        if scored_pairs is not None:
+            scored_pairs.add(scores.size)
 
         seen_lists = visitors["seen"].combine_chunks()
         seen_rows = np.repeat(np.arange(len(scores)), seen_lists.value_lengths().fill_null(0).to_numpy())
         scores[seen_rows, np.searchsorted(item_ids, seen_lists.flatten().to_numpy())] = -np.inf
 
-        last = max(0, len(item_ids) - k)
-        floors = np.maximum(np.partition(scores, last, axis=1)[:, last], np.finfo(float).min)
+        floors = np.maximum(visitors["floor"].to_numpy(), np.finfo(float).min)
+        if len(item_ids) > k:
+            floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
         rows, columns = np.nonzero(scores >= floors[:, None])
         return pa.table(
             {"user_id": visitors["user_id"].take(rows), "item_id": item_ids[columns], "score": scores[rows, columns]}

@@ -1,10 +1,13 @@
 """The pruned searches return exactly what scoring everything would."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
 from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FACTOR_PENALTY, FactorModel
+from halfstar.models.neighbors import NeighborModel
 from halfstar.models.toplists import recommend_unseen
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import cosine_pairs
@@ -12,6 +15,7 @@ from halfstar.queries import recommendations
 from halfstar.queries.index import plain_sql
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_stars, small_table
+from halfstar.sources.versions import Output
 from tests.support import assert_same_rows, catalog_of, ratings_of, rows_of, run_sql
 
 
@@ -40,7 +44,7 @@ def test_similarities_equal_a_dense_computation(spark, min_common):
     cosines = values.T @ values / np.maximum(np.sqrt(squares * squares.T), 1e-300)
     pairs = [(int(a), int(b)) for a, b in np.argwhere(common >= min_common) if a != b]
     expected = [(a, b, int(common[a, b]), float(cosines[a, b])) for a, b in pairs]
-    assert_same_rows(cosine_pairs(table, min_common), expected)
+    assert_same_rows(cosine_pairs(table, min_common, probes_per_salt=3), expected)
 
 
 def test_a_user_who_rated_a_huge_catalog_is_never_paired_with_itself(spark):
@@ -50,6 +54,35 @@ def test_a_user_who_rated_a_huge_catalog_is_never_paired_with_itself(spark):
     assert_same_rows(cosine_pairs(materialize(everything.union(others))), [(0, 1, 5, 1.0), (1, 0, 5, 1.0)])
 
 
+def test_neighbours_equal_a_dense_computation_when_many_users_rated_everything(spark):
+    chance = np.random.default_rng(8)
+    rated = chance.random((30, 60)) < np.array([1.0] * 7 + [0.2] * 23)[:, None]
+    stars = chance.integers(1, 11, rated.shape) / 2
+    ratings = ratings_of(spark, [(int(u), int(i), float(stars[u, i])) for u, i in np.argwhere(rated)])
+    model = NeighborModel.fit(ratings, BiasModel.fit(ratings))
+
+    fitted = np.full(rated.shape, stars[rated].mean())
+    for axis in (0, 1):
+        fitted += ((stars - fitted) * rated).sum(axis, keepdims=True) / (rated.sum(axis, keepdims=True) + 5)
+    values = (stars - fitted) * rated
+    common, squares = rated.T.astype(int) @ rated, (values**2).T @ rated
+    cosines = (values.T @ values / np.sqrt(squares * squares.T)).round(9) - 2 * np.eye(60)
+    similar = [[int(j) for j in np.argsort(-row, kind="stable") if row[j] > 0] for row in cosines]
+
+    nearest = model.nearest()
+    ranked = [(i, rank, j) for i in range(60) for rank, j in enumerate(similar[i][:10], 1)]
+    expected = [(i, rank, j, int(common[i, j]), cosines[i, j]) for i, rank, j in ranked]
+    assert_same_rows(nearest, expected, tolerance=2e-9)
+    assert spark.read.parquet(*nearest.inputFiles()).count() == 600
+
+    targets, expected = [(user, item) for user in (0, 9, 29) for item in range(0, 60, 7)], []
+    for user, item in targets:
+        used = [other for other in similar[item] if rated[user, other]][:20]
+        correction = cosines[item, used] @ values[user, used] / (cosines[item, used].sum() + 1)
+        expected.append((user, item, len(used), fitted[user, item] + correction))
+    assert_same_rows(model.predict(ratings_of(spark, [(*target, 3.0) for target in targets])), expected, tolerance=1e-8)
+
+
 def test_top_inner_products_equal_a_full_scan(either):
     chance = np.random.default_rng(3)
     users, items = chance.integers(-4, 5, (60, 3)).astype(float), chance.integers(-9, 10, (300, 3)).astype(float)
@@ -84,11 +117,13 @@ def test_factor_lists_equal_a_full_scan_of_the_catalog(spark):
     # Movie 0 is rated but not listed. Movies 6 to 15 are unrated and share their genre with 1 to 5.
     catalog = catalog_of(spark, [*((item, "", "A") for item in range(1, 16)), (16, None, None)])
     movies = np.vstack([rated, *[rated[1:].sum(axis=0) / (5 + FACTOR_PENALTY)] * 10, np.zeros(3)])
+    # Since the fit, every other user has also rated the first of the tied movies.
+    rated_by = [{1 + user % 5, *range(6, 6 + 5 * (user % 2))} for user in range(8)]
     expected = []
     for user, scores in enumerate(3 + users[:, :1] + movies[:, 0] + (users[:, None, 1:] * movies[:, 1:]).sum(axis=2)):
-        best = sorted(set(range(1, 17)) - {1 + user % 5}, key=lambda item: (-scores[item], item))[:4]
+        best = sorted(set(range(1, 17)) - rated_by[user], key=lambda item: (-scores[item], item))[:4]
         expected += [(user, rank, item, float(scores[item])) for rank, item in enumerate(best, 1)]
-    seen = ratings_of(spark, [(user, 1 + user % 5, 3.0) for user in range(8)])
+    seen = ratings_of(spark, [(user, item, 3.0) for user in range(8) for item in rated_by[user]])
     assert_same_rows(model.recommend(seen, catalog, k=4), expected)
 
 
@@ -101,3 +136,28 @@ def test_factor_recommendations_are_personal_unrated_catalog_movies(spark, tiny_
     assert not rated & set(zip(lists.user_id, lists.item_id))
     assert set(zip(lists.item_id)) <= set(rows_of(run_sql("SELECT item_id FROM movies", tiny_dir)))
     assert per_user.item_id.agg(tuple).nunique() > len(per_user) / 2
+
+
+def test_hits_are_counted_against_each_users_liked_candidates(spark, tiny_dir, tmp_path):
+    def sql(statement):
+        return rows_of(run_sql(statement, tiny_dir))
+
+    history = sql("WITH $tables SELECT user_id, item_id FROM train")
+    rated, users, counts = set(history), {user for user, _ in history}, Counter(item for _, item in history)
+    liked = defaultdict(set)
+    for user, item in set(sql("WITH $tables SELECT user_id, item_id FROM test WHERE rating >= 4")) - rated:
+        if user in users and item in counts:
+            liked[user].add(item)
+    additive = {(row[0], row[2]) for row in sql(plain_sql()["recommend_unseen_items"])}
+    chart = sorted(counts, key=lambda item: (-counts[item], item))
+
+    found = recommendations.recommendation_hit_rate(spark, tiny_dir, str(tmp_path)).collect()
+    assert sorted(row.user_id for row in found) == sorted(liked)
+    for user, *figures, factor_items in found:
+        own, candidates = liked[user], [item for item in chart if (user, item) not in rated]
+        lists = ([item for item in own if (user, item) in additive], candidates[:10], factor_items)
+        hits = [len(own.intersection(items)) for items in lists]
+        assert figures == [len(own), *hits] and len({*factor_items} & {*candidates}) == min(10, len(candidates))
+    stored = Output(spark, str(tmp_path)).latest().read("hit_rates").where("list = 'popular'").first()
+    assert stored.hit_rate == pytest.approx(np.mean([row.popular_hits > 0 for row in found]))
+    assert stored.recall == pytest.approx(sum(row.popular_hits for row in found) / sum(map(len, liked.values())))
