@@ -68,9 +68,9 @@ def genre_residuals(cells: DataFrame, basis: str = "raw") -> DataFrame:
 
 
 def genre_effects(cells: DataFrame, basis: str = "raw", form: str = "plain", penalty: float = PENALTY) -> DataFrame:
-    """Per genre string `genre_n` and `genre_effect`."""
+    """Per genre string `genre_n`, `genre_residual` and `genre_effect`."""
     effect = genre_formula(form, penalty)
-    return genre_residuals(cells, basis).selectExpr("genres", "genre_n", f"{effect} AS genre_effect")
+    return genre_residuals(cells, basis).selectExpr("*", f"{effect} AS genre_effect")
 
 
 def year_effects(cells: DataFrame, basis: str = "raw", form: str = "plain", penalty: float = PENALTY) -> DataFrame:
@@ -98,11 +98,23 @@ class AdditiveModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, catalog: DataFrame, bias: BiasModel, basis: str = "raw", form: str = "plain"
+        cls,
+        ratings: DataFrame,
+        catalog: DataFrame,
+        bias: BiasModel,
+        basis: str = "raw",
+        form: str = "plain",
+        genre_penalty: float | None = None,
     ) -> AdditiveModel:
         """Extend a model that was fitted on the same ratings, in one more pass over them."""
-        cells = materialize(residual_cells(ratings, catalog, bias))
-        variant = (basis, form, bias.penalty)
+        return cls.from_cells(materialize(residual_cells(ratings, catalog, bias)), bias, basis, form, genre_penalty)
+
+    @classmethod
+    def from_cells(
+        cls, cells: DataFrame, bias: BiasModel, basis: str, form: str, genre_penalty: float | None
+    ) -> AdditiveModel:
+        """One form of the model from stored `residual_cells`. Without a genre penalty, that of `bias` is used."""
+        variant = (basis, form, bias.penalty if genre_penalty is None else genre_penalty)
         return cls(bias, genre_effects(cells, *variant), year_effects(cells, *variant))
 
     def predict(self, rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -161,12 +161,12 @@ def genre_penalty_curve(
 ) -> DataFrame:
     """The error per `genre_lam` when a regularized genre effect is added to item and user effects shrunk by `lam`.
 
-    `scored` holds held-out rows from `AdditiveModel.predict_warm`, with plain genre effects. Rows of one
-    genre string all get the same shift, so they are summed before the grid is unfolded.
+    `scored` holds held-out rows from `AdditiveModel.predict_warm`. Rows of one genre string all get
+    the same shift, so they are summed before the grid is unfolded.
     """
     genres = (
         scored.withColumn("e", F.expr("rating - mean - item_effect - user_effect"))
-        .groupBy("genre_n", F.expr("genre_effect * genre_n AS genre_residual"))
+        .groupBy("genre_n", "genre_residual")
         .agg(F.expr("count(*) AS m"), F.expr("sum(e) AS t"), F.expr("sum(e * e) AS q"))
     )
     scores = (
@@ -179,6 +179,11 @@ def genre_penalty_curve(
     return points.join(F.broadcast(scores), "genre_lam", "left")
 
 
+def best_genre_penalty(curve: DataFrame) -> DataFrame:
+    """The row of a `genre_penalty_curve` with the lowest score; the smaller penalty wins a tie."""
+    return _mark_best(curve, "genre_lam").where("is_best").drop("is_best")
+
+
 def shrinkage(summary: DataFrame, grid: Sequence[float] = GRID) -> DataFrame:
     """Per `lam`, the mean share of an unregularized effect that is `kept`, and how many groups lose half or more."""
     return (

@@ -25,6 +25,7 @@ class Study:
 
     A stage records what it was built from and is skipped while that is unchanged. So a stopped study
     resumes at its first unfinished stage, and new files or settings rerun only the stages they affect.
+    `basis` and `genre_form` choose the form of the four-effect model: see `models.additive`.
     """
 
     spark: SparkSession
@@ -34,6 +35,8 @@ class Study:
     seed: int = SEED
     holdout_share: float = HOLDOUT_SHARE
     grid: tuple[float, ...] = GRID
+    basis: str = "raw"
+    genre_form: str = "plain"
 
     def run(self) -> DataFrame:
         """Finish all stages and return the leaderboard: `step`, `method`, `rmse`, `rmse_shown`."""
@@ -69,9 +72,11 @@ class Study:
         """The tuned model: see `store_model`. It never sees the validation set."""
 
         def build(version: Version) -> None:
-            store_model(version, self._ratings("train"), self._ratings("test"), self._catalog(), self.grid)
+            train, test = self._ratings("train"), self._ratings("test")
+            store_model(version, train, test, self._catalog(), self.grid, self.basis, self.genre_form)
 
-        return self._output("model").ensure(f"{self.split.inputs} grid={self.grid}", build)
+        settings = f"grid={self.grid} basis={self.basis} genre_form={self.genre_form}"
+        return self._output("model").ensure(f"{self.split.inputs} {settings}", build)
 
     @cached_property
     def scores(self) -> Version:

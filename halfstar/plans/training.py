@@ -7,30 +7,65 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from halfstar.defaults import GRID
-from halfstar.functions.numeric import double, shown
+from halfstar.functions.numeric import double, rmse, shown
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.ladder import final_score, leaderboard
-from halfstar.models.tuning import fit_tuned, genre_penalty_curve
+from halfstar.models.selection import CANDIDATE_SCHEMA, select_model
+from halfstar.models.tuning import best_genre_penalty, fit_tuned, genre_penalty_curve
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, small_table
 from halfstar.sources.versions import Version
 
 
 def tune_and_fit(
-    train: DataFrame, test: DataFrame, catalog: DataFrame, grid: Sequence[float] = GRID
+    train: DataFrame,
+    test: DataFrame,
+    catalog: DataFrame,
+    grid: Sequence[float] = GRID,
+    basis: str = "raw",
+    form: str = "plain",
 ) -> tuple[AdditiveModel, DataFrame]:
     """The four-effect model at the penalty that does best on the test set, and the curve behind that choice."""
     bias, curve = fit_tuned(train, test, grid)
-    return AdditiveModel.fit(train, catalog, bias), curve
+    return AdditiveModel.fit(train, catalog, bias, basis, form), curve
 
 
 def store_model(
-    version: Version, train: DataFrame, test: DataFrame, catalog: DataFrame, grid: Sequence[float] = GRID
+    version: Version,
+    train: DataFrame,
+    test: DataFrame,
+    catalog: DataFrame,
+    grid: Sequence[float] = GRID,
+    basis: str = "raw",
+    form: str = "plain",
 ) -> None:
-    """Tune and fit the model, and write it with its `penalty_curve` for `AdditiveModel.load`."""
-    model, curve = tune_and_fit(train, test, catalog, grid)
+    """Tune and fit one form of the model, and write it with its `penalty_curve` for `AdditiveModel.load`."""
+    model, curve = tune_and_fit(train, test, catalog, grid, basis, form)
     version.write_all({**model.tables(), "penalty_curve": curve})
+    version.notes.update(basis=basis, genre_form=form)
+
+
+def store_best_model(
+    version: Version,
+    train: DataFrame,
+    test: DataFrame,
+    validation: DataFrame,
+    catalog: DataFrame,
+    grid: Sequence[float] = GRID,
+) -> None:
+    """Tune every form of the model, and write the best on the test set for `AdditiveModel.load`.
+
+    `variant` names it with its penalties. `candidates` has all forms, and for the `published` one the
+    `validation_rmse` of the model as it was stored, a year that training lacks adding 0.
+    """
+    candidates, best, model = select_model(train, test, catalog, fit_tuned(train, test, grid)[0], grid)
+    version.write_all({**model.tables(), "variant": small_table(version.spark, [best], CANDIDATE_SCHEMA)})
+    scored = AdditiveModel.load(version).predict_warm(validation, catalog)
+    score = scored.agg(rmse("rating - fallback")).first()[0]
+    rows = [(*candidate, candidate == best, score if candidate == best else None) for candidate in candidates]
+    schema = f"{CANDIDATE_SCHEMA}, published BOOLEAN, validation_rmse DOUBLE"
+    version.write("candidates", small_table(version.spark, rows, schema))
 
 
 def store_scores(
@@ -41,12 +76,13 @@ def store_scores(
     catalog: DataFrame,
     grid: Sequence[float] = GRID,
 ) -> None:
-    """Write the `leaderboard` in step order, and the `genre_penalty_curve` behind its 'RM+U+RG' step."""
+    """Write the `leaderboard` in step order, and the `genre_penalty_curve` and `best_genre_penalty` of 'RM+U+RG'."""
     held = stack("for_tuning", {True: test, False: validation})
     scored = materialize(model.predict_warm(held, catalog).drop("user_id", "item_id", "ts", "genres", "fallback"))
     tested, final = scored.where("for_tuning"), final_score(scored.where("NOT for_tuning"))
     curve = version.write("genre_penalty_curve", genre_penalty_curve(tested, model.bias.penalty, grid))
-    version.write("leaderboard", leaderboard(tested, curve, final).withColumn("rmse_shown", shown("rmse")))
+    scores = leaderboard(tested, curve, final).withColumn("rmse_shown", shown("rmse"))
+    version.write_all({"leaderboard": scores, "best_genre_penalty": best_genre_penalty(curve)})
 
 
 def store_validation(version: Version, model: AdditiveModel, validation: DataFrame, catalog: DataFrame) -> None:

@@ -14,7 +14,14 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.ladder import METHODS, final_score, in_step_order, score_methods
 from halfstar.models.tuning import penalty_curve
 from halfstar.operators.stacking import stack
-from halfstar.plans.training import store_model, store_predictions, store_scores, store_validation, tune_and_fit
+from halfstar.plans.training import (
+    store_best_model,
+    store_model,
+    store_predictions,
+    store_scores,
+    store_validation,
+    tune_and_fit,
+)
 from halfstar.sources.tables import HOLDOUTS, RATING_COLUMNS, read_stars, read_table
 from halfstar.sources.versions import Output, output_folder
 
@@ -52,6 +59,14 @@ def publish_final_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return AdditiveModel.load(models.latest()).values()
 
 
+def select_and_publish_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune all six forms of the four-effect model, store the best on the test set and score it on validation."""
+    train, test, catalog = _inputs(spark, data_dir)
+    with Output(spark, output_folder(spark, out_dir, "best_model")).publish() as version:
+        store_best_model(version, train, test, read_stars(spark, data_dir, "validation_ratings"), catalog)
+    return version.read("candidates")
+
+
 def final_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the tuned four-effect model to the untouched validation set, storing each prediction and the score."""
     train, test, catalog = _inputs(spark, data_dir)
