@@ -17,8 +17,8 @@ FACT_COLUMNS = (*RATING_COLUMNS, "title", "genres", "year")
 
 
 def store_rating_files(version: Version, path: str) -> DataFrame:
-    """Write the files' good rows as `ratings` and the rest as `bad_lines`; return every line with its status."""
-    parsed = parse_rating_lines(read_lines(version.spark, path))
+    """Parse the files once into `lines`, which is returned, and write its `ratings` and its `bad_lines` apart."""
+    parsed = version.write("lines", parse_rating_lines(read_lines(version.spark, path)))
     version.write_all({"ratings": good_ratings(parsed), "bad_lines": bad_lines(parsed)})
     return parsed
 
