@@ -9,20 +9,23 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import GRID, HOLDOUT_SHARE, SEED
-from halfstar.models.additive import AdditiveModel
+from halfstar.models.additive import BASES, GENRE_FORMS, AdditiveModel
 from halfstar.models.bias import BiasModel
 from halfstar.plans.current import CurrentRatings
+from halfstar.plans.fold_in import FoldedModel
+from halfstar.plans.onboard import store_onboarded
 from halfstar.plans.refresh import RefreshedModel
 from halfstar.plans.study import Study
 from halfstar.plans.training import store_predictions
 from halfstar.queries.index import all_queries
 from halfstar.session import build_session
 from halfstar.sources.export import FORMATS, export_table
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.tables import SCHEMAS, read_parquet
 from halfstar.sources.versions import Output
 from halfstar.streaming.ingest import RatingIngest
 from halfstar.streaming.items import LiveItemEffects, TrendingItems
-from halfstar.streaming.job import LedgerJob, await_all, timed_events, watch_folder
+from halfstar.streaming.job import LedgerJob, watch_folder
+from halfstar.streaming.model import LiveModel
 from halfstar.streaming.serving import DailyErrors, RequestOutcomes, RequestScoring, requests_and_ratings
 from halfstar.streaming.sittings import Sittings
 
@@ -37,13 +40,25 @@ PATHS = {
     "catalog": "Parquet table of movies",
     "requests": "Parquet score requests",
     "feed": "Parquet rating events",
+    "train": "Parquet ratings to fit on",
+    "test": "Parquet ratings to tune on",
+    "validation": "Parquet ratings for the final score",
     "folder": "folder for the job's own tables and progress",
 }
 
 
 def run_study(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the whole study, from text files to the leaderboard."""
-    Study(spark, args.ratings, args.movies, args.folder, args.seed, args.holdout_share, tuple(args.grid)).run().show()
+    settings = (args.seed, args.holdout_share, tuple(args.grid), args.basis, args.genre_form)
+    Study(spark, args.ratings, args.movies, args.folder, *settings).run().show()
+
+
+def onboard(spark: SparkSession, args: Namespace) -> None:
+    """Take in train, test and validation tables that were made elsewhere, setting unfit rows aside."""
+    with Output(spark, args.folder).publish() as version:
+        rows = store_onboarded(version, args.train, args.test, args.validation, dict(args.columns))
+    rows.groupBy("split", "status").count().orderBy("split", "status").show()
+    print(version.path)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -61,7 +76,7 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Score a batch of requests with a published four-effect model."""
     model = AdditiveModel.load(Output(spark, args.model).latest())
-    requests, catalog = _read(spark, args.requests, "score_requests"), _read(spark, args.catalog, "movies")
+    requests, catalog = _read(spark, args, "requests"), _read(spark, args, "catalog")
     with Output(spark, args.folder).publish() as version:
         store_predictions(version, model, requests, catalog)
     print(version.path)
@@ -71,22 +86,30 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of events into the table of current ratings."""
     table = CurrentRatings(spark, args.folder)
     if args.history:
-        table.add_history(_read(spark, args.history, "ratings"))
-    table.merge(_read(spark, args.feed, "rating_feed"))
+        table.add_history(_read(spark, args, "history"))
+    table.merge(_read(spark, args, "feed"))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the item and user model in <folder>/model up to date with a batch of events."""
     model = RefreshedModel(spark, args.folder)
     if args.history:
-        model.start(_read(spark, args.history, "ratings"))
-    model.apply(_read(spark, args.feed, "rating_feed")).overall().show()
+        model.start(_read(spark, args, "history"))
+    model.apply(_read(spark, args, "feed")).overall().show()
+
+
+def fold_in(spark: SparkSession, args: Namespace) -> None:
+    """Fit the users of a batch of events into a stored factor model, leaving its movies as they are."""
+    model = FoldedModel(spark, args.folder)
+    if args.history:
+        model.start(_read(spark, args, "history"))
+    model.fold_in(_read(spark, args, "feed"))
 
 
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Take in raw rating files as they arrive."""
     lines = watch_folder(spark, args.ratings, "rating_lines", "text")
-    await_all(*RatingIngest(spark, args.folder).start(lines, args.interval))
+    RatingIngest(spark, args.folder).start(lines, args.interval).awaitTermination()
 
 
 def watch_effects(spark: SparkSession, args: Namespace) -> None:
@@ -94,20 +117,28 @@ def watch_effects(spark: SparkSession, args: Namespace) -> None:
     _follow(LiveItemEffects(spark, args.folder), _feed(spark, args), args)
 
 
+def watch_model(spark: SparkSession, args: Namespace) -> None:
+    """Keep the mean and the item and user effects current over the feed."""
+    job = LiveModel(spark, args.folder)
+    if args.history:
+        job.add_history(_read(spark, args, "history"))
+    _follow(job, _feed(spark, args), args)
+
+
 def watch_trends(spark: SparkSession, args: Namespace) -> None:
     """Keep the weekly charts current over the feed."""
-    _follow(TrendingItems(spark, args.folder), timed_events(_feed(spark, args), args.horizon), args)
+    _follow(TrendingItems(spark, args.folder), _feed(spark, args), args)
 
 
 def watch_sittings(spark: SparkSession, args: Namespace) -> None:
     """Group the feed into each user's sittings."""
-    _follow(Sittings(spark, args.folder), timed_events(_feed(spark, args), args.horizon), args)
+    _follow(Sittings(spark, args.folder), _feed(spark, args), args)
 
 
 def watch_errors(spark: SparkSession, args: Namespace) -> None:
     """Follow a published model's daily error on the feed."""
     job = DailyErrors(spark, args.folder, BiasModel.load(Output(spark, args.model).latest()))
-    _follow(job, timed_events(_feed(spark, args), args.horizon), args)
+    _follow(job, _feed(spark, args), args)
 
 
 def watch_requests(spark: SparkSession, args: Namespace) -> None:
@@ -122,8 +153,14 @@ def watch_outcomes(spark: SparkSession, args: Namespace) -> None:
     _follow(RequestOutcomes(spark, args.folder), both, args)
 
 
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+def _read(spark: SparkSession, args: Namespace, argument: str) -> DataFrame:
+    table = {"requests": "score_requests", "catalog": "movies", "history": "ratings", "feed": "rating_feed"}[argument]
+    return read_parquet(spark, getattr(args, argument), SCHEMAS[table], dict(args.columns))
+
+
+def _renaming(text: str) -> tuple[str, str]:
+    ours, theirs = text.split("=", 1)
+    return ours, theirs
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -153,6 +190,8 @@ def build_parser() -> ArgumentParser:
     study.add_argument("--seed", type=int, default=SEED, help="seed of both draws")
     study.add_argument("--holdout-share", type=float, default=HOLDOUT_SHARE, help="share that each draw holds out")
     study.add_argument("--grid", type=float, nargs="+", default=GRID, help="penalties to try")
+    study.add_argument("--basis", choices=BASES, default="raw", help="residuals that genres and years are fitted on")
+    study.add_argument("--genre-form", choices=GENRE_FORMS, default="plain", help="how genre effects are regularized")
 
     query = command("query", run_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
@@ -161,24 +200,35 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--out", help="new folder to export the result to")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="format of the export")
 
-    command("predict", predict, "model", "requests", "catalog", "folder")
-    for name, run in (("upsert", upsert), ("refresh", refresh)):
-        command(name, run, "feed", "folder").add_argument("--history", help="Parquet ratings to start from")
+    live_model = command("watch-model", watch_model, "feed", "folder")
+    from_history = [
+        command("upsert", upsert, "feed", "folder"),
+        command("refresh", refresh, "feed", "folder"),
+        command("fold-in", fold_in, "feed", "folder"),
+        live_model,
+    ]
+    for job in from_history:
+        job.add_argument("--history", help="Parquet ratings to start from")
 
-    counting_once = [
-        command("watch-trends", watch_trends, "feed", "folder"),
-        command("watch-sittings", watch_sittings, "feed", "folder"),
-        command("watch-errors", watch_errors, "model", "feed", "folder"),
+    reading_tables = [
+        command("onboard", onboard, "train", "test", "validation", "folder"),
+        command("predict", predict, "model", "requests", "catalog", "folder"),
+        *from_history,
     ]
-    others = [
+    for job in reading_tables:
+        job.add_argument("--columns", type=_renaming, nargs="+", default=[], help="own names, as in user_id=userId")
+
+    streams = [
         command("watch-files", watch_files, "ratings", "folder"),
         command("watch-effects", watch_effects, "feed", "folder"),
+        command("watch-trends", watch_trends, "feed", "folder"),
+        command("watch-sittings", watch_sittings, "feed", "folder"),
+        command("watch-errors", watch_errors, "model", "feed", "folder"),
         command("watch-requests", watch_requests, "model", "requests", "folder"),
         command("watch-outcomes", watch_outcomes, "requests", "feed", "folder"),
+        live_model,
     ]
-    for stream in counting_once:
-        stream.add_argument("--horizon", help="how long a delivery can trail its event, as in '45 days'")
-    for stream in counting_once + others:
+    for stream in streams:
         stream.add_argument("--interval", help="keep running, as in '5 minutes'; by default stop when caught up")
     return parser
 

@@ -6,11 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import is_star
-from halfstar.plans.ledger import Ledger, Ranked
+from halfstar.operators.stacking import stack
+from halfstar.plans.ledger import Ledger, Ranked, Recorder
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR, RATING_SCHEMA
 
 # The newest rating wins. Nulls sort last and history has no event id, so within a second any event beats it.
-CURRENT = Ranked("current", f"{RATING_SCHEMA}, event_id BIGINT", PAIR, order="ts DESC, event_id DESC, rating DESC")
+CURRENT = Ranked(
+    "current", f"{RATING_SCHEMA}, event_id BIGINT", PAIR, order="ts DESC, event_id DESC, rating DESC", bucket_by=PAIR
+)
+
+
+def as_events(ratings: DataFrame) -> DataFrame:
+    """Ratings that predate the feed, as events without an id."""
+    return ratings.withColumn("event_id", F.lit(None).cast("bigint"))
+
+
+def replace_ratings(ledger: Ledger, record: Recorder, events: DataFrame) -> DataFrame:
+    """Merge valid events into `CURRENT`, and return their pairs' rows before (`n` = -1) and after (`n` = 1).
+
+    A repeated or older event replaces nothing, so its two rows cancel and no event ids need to be remembered.
+    """
+    events = events.where(is_star())
+    before = materialize(ledger.read_matching(CURRENT, events))
+    after = record(CURRENT, before.unionByName(events.select(*before.columns)))
+    return stack("n", {1: after, -1: before})
 
 
 class CurrentRatings:
@@ -25,7 +45,7 @@ class CurrentRatings:
 
     def add_history(self, ratings: DataFrame) -> None:
         """Merge ratings that predate the feed."""
-        self.merge(ratings.withColumn("event_id", F.lit(None).cast("bigint")))
+        self.merge(as_events(ratings))
 
     def merge(self, events: DataFrame) -> None:
         """Merge one batch of feed events."""

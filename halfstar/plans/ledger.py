@@ -3,35 +3,56 @@
 A batch is stored as a version of its own (see `versions`), and reading combines the rows of each key.
 Runs of versions that hold equally many batches are merged as they accumulate, so both the versions a
 reader combines and the times a row is rewritten grow only with the logarithm of the number of batches.
+
+A table that batches have to consult is laid out for it: in a folder per day, so that a batch reads only the
+days it touches, or in buckets, so that only the batch is shuffled.
 """
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import KW_ONLY, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.functions.dates import utc_day
 from halfstar.operators.joins import KeyedRows
-from halfstar.operators.skew import fits_broadcast
+from halfstar.operators.skew import fits_broadcast, shuffle_partitions
+from halfstar.operators.stacking import append_all
+from halfstar.sources.buckets import read_bucketed
+from halfstar.sources.filesystem import matching_names
 from halfstar.sources.tables import small_table
 from halfstar.sources.versions import Output, Version
 
 VERSIONS_PER_MERGE = 8
 
+# How long a reader may go on with versions that a merge has replaced.
+GRACE_SECONDS = 3600.0
+
+_DAY_FOLDER = "day_number"
+_NO_DAY = -1
+
 
 @dataclass(frozen=True)
 class KeyedTable(ABC):
-    """A table's name, its schema, its key and the way two rows with the same key become one."""
+    """A table's name, its schema, its key and the way two rows with the same key become one.
+
+    For its layout, `by_day_of` names a column of Unix seconds that the key determines, or `bucket_by` some
+    columns of the key that are never null.
+    """
 
     name: str
     schema: str
     keys: Sequence[str]
+    _: KW_ONLY
+    by_day_of: str | None = None
+    bucket_by: Sequence[str] = ()
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -59,19 +80,48 @@ class Ranked(KeyedTable):
         return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+@dataclass(frozen=True)
+class Replaced(KeyedTable):
+    """A batch records the whole table, for tables in which any batch moves every row."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 Recorder = Callable[[KeyedTable, DataFrame], DataFrame]
 
 
+def day_number(column: str = "ts") -> Column:
+    """The day that a column of Unix seconds is filed under. Null times have a day of their own."""
+    return F.coalesce(F.unix_date(utc_day(column)), F.lit(_NO_DAY))
+
+
+def days_of(rows: DataFrame, column: str = "ts", reach: int = 0) -> set[int]:
+    """The days within `reach` days of the rows' times. The calendar bounds their number."""
+    days = rows.select(day_number(column)).distinct().collect()
+    return {day + shift for (day,) in days for shift in range(-reach, reach + 1)}
+
+
 class Ledger:
-    """Keyed tables under one folder, which a batch changes together or not at all."""
+    """Keyed tables under one folder, which a batch changes together or not at all.
+
+    A version that this object wrote is freed `grace_seconds` after a merge has replaced it.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, tables: Sequence[KeyedTable], merge_every: int = VERSIONS_PER_MERGE
+        self,
+        spark: SparkSession,
+        folder: str,
+        tables: Sequence[KeyedTable],
+        merge_every: int = VERSIONS_PER_MERGE,
+        grace_seconds: float = GRACE_SECONDS,
     ) -> None:
         self._spark = spark
         self._output = Output(spark, folder)
         self._tables = tables
         self._merge_every = merge_every
+        self._grace_seconds = grace_seconds
+        self._replaced_at: dict[int, float] = {}
 
     def last_notes(self) -> dict[str, Any] | None:
         """The notes of the last finished batch, or None before the first."""
@@ -83,53 +133,109 @@ class Ledger:
 
         Readers, inside the block too, see none of the changes until the block has ended.
         """
-        with self._publish(notes, batches=1, rests_on=self._live_versions()) as version:
+        with self._publish(notes, replacing=0, batches=1) as version:
 
             def record(table: KeyedTable, rows: DataFrame) -> DataFrame:
-                return version.write(table.name, table.combine(rows.to(StructType.fromDDL(table.schema))))
+                return _write(version, table, table.combine(rows.to(StructType.fromDDL(table.schema))))
 
             yield record
         while self._is_merge_due():
             self._merge(self._merge_every)
 
     def read(self, table: KeyedTable) -> DataFrame:
-        """A table's current rows. While the changes are small, only the rows they touch are shuffled."""
-        versions = self._versions_of(table)
-        base = self._scan(table, versions[-1:])
-        if len(versions) <= 1:
-            return base
-        changes = self._scan(table, versions[:-1])
-        touched = changes.select(*table.keys)
-        if not fits_broadcast(touched):
-            return table.combine(base.unionByName(changes))
-        stored = KeyedRows(base, table.keys, null_safe=True)
-        combined = table.combine(stored.join(touched, how="semi").unionByName(changes))
-        return stored.join(touched, how="anti").unionByName(combined)
-
-    def read_part(self, table: KeyedTable, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that pass `keep`, a filter on key columns. It runs first, so only they are combined."""
-        versions = self._versions_of(table)
-        rows = keep(self._scan(table, versions))
+        """A table's current rows."""
+        return self._combined(table, self._live_versions())
+
+    def read_together(self, *tables: KeyedTable) -> list[DataFrame]:
+        """Several tables as one and the same batch left them."""
+        live = self._live_versions()
+        return [self._combined(table, live) for table in tables]
+
+    def read_days(
+        self, table: KeyedTable, days: Collection[int], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of some days that pass `keep`, a filter on key columns. No other day's file is opened."""
+        wanted = {f"{_DAY_FOLDER}={day}" for day in days}
+        versions = _holding(table, self._live_versions())
+        folders = [f"{version.path}/{table.name}" for version in versions]
+        paths = [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in wanted.intersection(matching_names(self._spark, f"{folder}/*"))
+        ]
+        rows = keep(self._scan(table, paths))
         return rows if len(versions) <= 1 else table.combine(rows)
 
+    def read_matching(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """The current rows of a bucketed table that agree with one of `rows` in the bucket columns."""
+        versions = _holding(table, self._live_versions())
+        found = [self._join_in_buckets(table, version, rows, "semi") for version in versions]
+        return table.combine(append_all([self._scan(table, []), *found]))
+
     def compact(self) -> None:
         """Store every table's current rows as one version."""
-        with self._publish(self.last_notes() or {}, _batches_in(self._live_versions()), rests_on=[]) as version:
-            version.write_all({table.name: self.read(table) for table in self._tables})
+        if live := self._live_versions():
+            self._merge(len(live))
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, which earlier runs left behind or whose grace has not yet ended."""
+        live = {version.number for version in self._live_versions()}
+        return [version.path for version in self._output.history() if version.number not in live]
+
+    def _combined(self, table: KeyedTable, versions: Sequence[Version]) -> DataFrame:
+        """The versions as one. If the oldest is bucketed or the changes are small, only touched rows are shuffled."""
+        versions = _holding(table, versions)
+        folders = [f"{version.path}/{table.name}" for version in versions]
+        if len(versions) <= 1:
+            return self._scan(table, folders)
+        changes = self._scan(table, folders[:-1])
+        if table.bucket_by:
+            touched, rest = (self._join_in_buckets(table, versions[-1], changes, how) for how in ("semi", "anti"))
+        elif fits_broadcast(keys := changes.select(*table.keys)):
+            base = KeyedRows(self._scan(table, folders[-1:]), table.keys, null_safe=True)
+            touched, rest = (base.join(keys, how=how) for how in ("semi", "anti"))
+        else:
+            return table.combine(self._scan(table, folders))
+        return table.combine(changes.unionByName(touched)).unionByName(rest)
+
+    def _join_in_buckets(self, table: KeyedTable, version: Version, rows: DataFrame, how: str) -> DataFrame:
+        columns, buckets = list(table.bucket_by), version.notes["buckets"]
+        stored = read_bucketed(self._spark, f"{version.path}/{table.name}", table.schema, columns, buckets)
+        keys = rows.select(*columns).distinct().repartition(buckets, *columns)
+        return stored.join(keys.hint("shuffle_hash"), columns, how)
+
+    def _scan(self, table: KeyedTable, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], table.schema)
+        return self._spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _is_merge_due(self) -> bool:
         sizes = [version.notes["batches"] for version in self._live_versions()[: self._merge_every]]
         return len(sizes) == self._merge_every and len(set(sizes)) == 1
 
     def _merge(self, count: int) -> None:
-        live = self._live_versions()
-        newest, older = live[:count], live[count:]
-        with self._publish(live[0].notes, _batches_in(newest), rests_on=older) as version:
-            version.write_all({table.name: table.combine(self._scan(table, newest)) for table in self._tables})
+        merged = self._live_versions()[:count]
+        with self._publish(merged[0].notes, count, sum(version.notes["batches"] for version in merged)) as version:
+            for table in self._tables:
+                if _holding(table, merged):
+                    _write(version, table, self._combined(table, merged))
 
-    def _publish(self, notes: dict[str, Any], batches: int, rests_on: list[Version]) -> AbstractContextManager[Version]:
-        lineage = {"batches": batches, "rests_on": [version.number for version in rests_on]}
-        return self._output.publish(**(notes | lineage))
+    @contextmanager
+    def _publish(self, notes: dict[str, Any], replacing: int, batches: int) -> Iterator[Version]:
+        """Open a version that takes the place of the newest `replacing` ones, and afterwards free what is due."""
+        live = self._live_versions()
+        lineage = {
+            "batches": batches,
+            "rests_on": [version.number for version in live[replacing:]],
+            "buckets": min(shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism),
+        }
+        with self._output.publish(**(notes | lineage)) as version:
+            yield version
+        now = time.monotonic()
+        self._replaced_at |= {version.number: now for version in live[:replacing]}
+        for number in [number for number, since in self._replaced_at.items() if now - since >= self._grace_seconds]:
+            self._output.free(number)
+            del self._replaced_at[number]
 
     def _live_versions(self) -> list[Version]:
         """The newest version and those that it rests on, newest first."""
@@ -137,15 +243,17 @@ class Ledger:
             return [latest, *map(self._output.version, latest.notes["rests_on"])]
         return []
 
-    def _versions_of(self, table: KeyedTable) -> list[Version]:
-        return [version for version in self._live_versions() if table.name in version.schemas]
 
-    def _scan(self, table: KeyedTable, versions: Sequence[Version]) -> DataFrame:
-        paths = [f"{version.path}/{table.name}" for version in versions if table.name in version.schemas]
-        if not paths:
-            return small_table(self._spark, [], table.schema)
-        return self._spark.read.schema(table.schema).parquet(*paths)
+def _holding(table: KeyedTable, versions: Sequence[Version]) -> list[Version]:
+    """Those of the versions that have rows of the table that still count."""
+    holding = [version for version in versions if table.name in version.schemas]
+    return holding[:1] if isinstance(table, Replaced) else holding
 
 
-def _batches_in(versions: Sequence[Version]) -> int:
-    return sum(version.notes["batches"] for version in versions)
+def _write(version: Version, table: KeyedTable, rows: DataFrame) -> DataFrame:
+    if table.bucket_by:
+        return version.write_bucketed(table.name, rows, table.bucket_by, version.notes["buckets"])
+    if table.by_day_of:
+        filed = rows.withColumn(_DAY_FOLDER, day_number(table.by_day_of)).hint("rebalance", _DAY_FOLDER)
+        return version.write(table.name, filed, partition_by=[_DAY_FOLDER]).drop(_DAY_FOLDER)
+    return version.write(table.name, rows)

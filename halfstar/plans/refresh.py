@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.defaults import PENALTY
 from halfstar.functions.stars import is_star
 from halfstar.models.bias import BiasModel, ItemTotals, as_tallies, fit_user_effects
-from halfstar.operators.joins import matching
 from halfstar.operators.stacking import stack
-from halfstar.plans.ledger import Ledger, Ranked, Recorder, Summed
+from halfstar.plans.events import SEEN_EVENTS, first_deliveries
+from halfstar.plans.ledger import Ledger, Recorder, Summed
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import PAIR, RATING_SCHEMA
+from halfstar.sources.tables import PAIR
 from halfstar.sources.versions import Output, Version
 
-_EVENTS = Ranked("events", f"event_id BIGINT, {RATING_SCHEMA}", ["event_id"], order="ts")
-_PAIRS = Summed("pairs", "user_id BIGINT, item_id BIGINT, n BIGINT, total DOUBLE", PAIR)
+_PAIRS = Summed("pairs", "user_id BIGINT, item_id BIGINT, n BIGINT, total DOUBLE", PAIR, bucket_by=PAIR)
 _ITEMS = Summed("items", "item_id BIGINT, n BIGINT, total DOUBLE", ["item_id"])
 
 
@@ -28,23 +27,26 @@ class RefreshedModel:
     """
 
     def __init__(self, spark: SparkSession, folder: str, penalty: float = PENALTY) -> None:
-        self._sums = Ledger(spark, f"{folder}/sums", [_EVENTS, _PAIRS, _ITEMS])
+        self._sums = Ledger(spark, f"{folder}/sums", [SEEN_EVENTS, _PAIRS, _ITEMS])
         self._models = Output(spark, f"{folder}/model")
         self._penalty = penalty
 
     def start(self, ratings: DataFrame) -> BiasModel:
-        """Fit and store the model of the rating history, unless the folder has one, and return the stored model."""
+        """The stored model of the rating history alone, whatever was applied since. An empty folder gets it fitted."""
         if self._sums.last_notes() is None:
-            with self._sums.batch() as record:
+            with self._sums.batch(history_only=True) as record:
                 self._add(record, ratings.where(is_star()))
-        return self._publish()
+        if self._sums.last_notes()["history_only"]:
+            return self._publish()
+        for version in self._models.history():
+            if version.notes["history_only"]:
+                return BiasModel.load(version)
+        raise RuntimeError(f"the model in {self._models.path} was begun without a history")
 
     def apply(self, events: DataFrame) -> BiasModel:
         """Add the valid events whose ids have not been applied before, and return the stored model."""
-        valid = events.where(is_star()).dropDuplicates(["event_id"])
-        with self._sums.batch() as record:
-            applied = self._sums.read_part(_EVENTS, lambda stored: matching(stored, valid, "event_id"))
-            self._add(record, record(_EVENTS, valid.join(applied, "event_id", "anti")))
+        with self._sums.batch(history_only=False) as record:
+            self._add(record, first_deliveries(self._sums, record, events))
         return self._publish()
 
     @staticmethod
@@ -59,6 +61,7 @@ class RefreshedModel:
             users = fit_user_effects(self._sums.read(_PAIRS), totals, self._penalty)
             model = BiasModel(totals.mean, totals.n, self._penalty, totals.effects(self._penalty), users)
             version.write_all(model.tables())
+            version.notes["history_only"] = self._sums.last_notes()["history_only"]
 
         return BiasModel.load(self._models.ensure(f"n={totals.n} penalty={self._penalty}", build))
 

@@ -1,7 +1,8 @@
 """The live jobs, run over recorded traffic.
 
 Each query hands a stored table to its job in a few deliveries. A streaming job stops after each delivery
-and resumes from its checkpoint for the next, as it would under a scheduler.
+and resumes from its checkpoint for the next, as it would under a scheduler. A query that runs again in the same
+folder goes on where it stopped, and is refused if its tables have changed in the meantime.
 """
 
 from __future__ import annotations
@@ -10,28 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import BiasModel
 from halfstar.plans.current import CurrentRatings
+from halfstar.plans.fold_in import FoldedModel
 from halfstar.plans.refresh import RefreshedModel, effect_moves
 from halfstar.sources.replay import deliveries
-from halfstar.sources.tables import read_stars, read_table
+from halfstar.sources.tables import read_stars, read_table, tables_fingerprint
 from halfstar.sources.versions import Output, output_folder
 from halfstar.streaming.ingest import RatingIngest
 from halfstar.streaming.items import LiveItemEffects, TrendingItems
-from halfstar.streaming.job import await_all, timed_events
+from halfstar.streaming.model import LiveModel
 from halfstar.streaming.replay import replayed
 from halfstar.streaming.serving import DailyErrors, RequestOutcomes, RequestScoring, requests_and_ratings
 from halfstar.streaming.sittings import Sittings
 
 
 def _stored_model(spark: SparkSession, data_dir: str, folder: str) -> BiasModel:
-    stored = Output(spark, f"{folder}/model").ensure(
-        data_dir, lambda version: version.write_all(BiasModel.fit(read_stars(spark, data_dir)).tables())
+    stored = Output(spark, f"{folder}/model").ensure_once(
+        tables_fingerprint(spark, data_dir, "ratings"),
+        lambda version: version.write_all(BiasModel.fit(read_stars(spark, data_dir)).tables()),
     )
     return BiasModel.load(stored)
 
 
+def _folder_for_history_and_feed(spark: SparkSession, data_dir: str, out_dir: str | None, job: str) -> str:
+    folder = output_folder(spark, out_dir, job)
+    Output(spark, f"{folder}/inputs").ensure_once(tables_fingerprint(spark, data_dir, "ratings", "rating_feed"))
+    return folder
+
+
 def upsert_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each user's current rating of each movie, merging the feed into the history batch by batch."""
-    table = CurrentRatings(spark, output_folder(spark, out_dir, "current"))
+    table = CurrentRatings(spark, _folder_for_history_and_feed(spark, data_dir, out_dir, "current"))
     table.add_history(read_table(spark, data_dir, "ratings"))
     for events in deliveries(spark, data_dir, "rating_feed"):
         table.merge(events)
@@ -41,23 +50,40 @@ def upsert_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def incremental_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring stored item and user effects up to date with the feed, and show how each moved."""
-    model = RefreshedModel(spark, output_folder(spark, out_dir, "refresh"))
+    model = RefreshedModel(spark, _folder_for_history_and_feed(spark, data_dir, out_dir, "refresh"))
     before = model.start(read_table(spark, data_dir, "ratings"))
     return effect_moves(before, model.apply(read_table(spark, data_dir, "rating_feed")))
 
 
+def fold_in_feed_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a factor model of the history, and fit the feed's new and returning users against its fixed movies."""
+    model = FoldedModel(spark, _folder_for_history_and_feed(spark, data_dir, out_dir, "folded"))
+    model.start(read_table(spark, data_dir, "ratings"))
+    model.fold_in(read_table(spark, data_dir, "rating_feed"))
+    return model.values()
+
+
+def stream_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the mean and the item and user effects current over the feed, no user's effect more than 0.01 stale."""
+    job = LiveModel(spark, _folder_for_history_and_feed(spark, data_dir, out_dir, "live_model"))
+    job.add_history(read_table(spark, data_dir, "ratings"))
+    for (feed,) in replayed(spark, data_dir, job.folder, "rating_feed"):
+        job.start(feed).awaitTermination()
+    return job.result()
+
+
 def stream_ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take in raw rating files as they arrive, each line exactly once, and summarize what is stored by year."""
     job = RatingIngest(spark, output_folder(spark, out_dir, "ingest"))
-    for lines in replayed(spark, data_dir, "rating_lines", job.folder):
-        await_all(*job.start(lines))
+    for (lines,) in replayed(spark, data_dir, job.folder, "rating_lines"):
+        job.start(lines).awaitTermination()
     return job.result()
 
 
 def stream_item_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep regularized item effects current over the feed, where a user's newer rating replaces their older one."""
     job = LiveItemEffects(spark, output_folder(spark, out_dir, "effects"))
-    for feed in replayed(spark, data_dir, "rating_feed", job.folder):
+    for (feed,) in replayed(spark, data_dir, job.folder, "rating_feed"):
         job.start(feed).awaitTermination()
     return job.result()
 
@@ -65,16 +91,16 @@ def stream_item_effects(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_trending_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each day, the ten movies rated most often in the last seven days of the feed."""
     job = TrendingItems(spark, output_folder(spark, out_dir, "trending"))
-    for feed in replayed(spark, data_dir, "rating_feed", job.folder):
-        job.start(timed_events(feed)).awaitTermination()
+    for (feed,) in replayed(spark, data_dir, job.folder, "rating_feed"):
+        job.start(feed).awaitTermination()
     return job.result()
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each user's live ratings into sittings."""
     job = Sittings(spark, output_folder(spark, out_dir, "sittings"))
-    for feed in replayed(spark, data_dir, "rating_feed", job.folder):
-        job.start(timed_events(feed)).awaitTermination()
+    for (feed,) in replayed(spark, data_dir, job.folder, "rating_feed"):
+        job.start(feed).awaitTermination()
     return job.result()
 
 
@@ -82,7 +108,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Answer a stream of requests from a stored item and user model, writing one prediction for each."""
     folder = output_folder(spark, out_dir, "answers")
     job = RequestScoring(spark, folder, _stored_model(spark, data_dir, folder))
-    for requests in replayed(spark, data_dir, "score_requests", folder):
+    for (requests,) in replayed(spark, data_dir, folder, "score_requests"):
         job.start(requests).awaitTermination()
     return job.result()
 
@@ -91,15 +117,14 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Watch the item and user model's error on live ratings day by day."""
     folder = output_folder(spark, out_dir, "errors")
     job = DailyErrors(spark, folder, _stored_model(spark, data_dir, folder))
-    for feed in replayed(spark, data_dir, "rating_feed", folder):
-        job.start(timed_events(feed)).awaitTermination()
+    for (feed,) in replayed(spark, data_dir, folder, "rating_feed"):
+        job.start(feed).awaitTermination()
     return job.result()
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match each score request with the rating that followed it, to get the truth for live predictions."""
     job = RequestOutcomes(spark, output_folder(spark, out_dir, "outcomes"))
-    arrivals = (replayed(spark, data_dir, table, job.folder) for table in ("score_requests", "rating_feed"))
-    for requests, feed in zip(*arrivals):
+    for requests, feed in replayed(spark, data_dir, job.folder, "score_requests", "rating_feed"):
         job.start(requests_and_ratings(requests, feed)).awaitTermination()
     return job.result()

@@ -7,41 +7,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.dates import utc_year
-from halfstar.sources.tables import RATING_SCHEMA
+from halfstar.sources.filesystem import exists, matching_names, move
+from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import RATING_SCHEMA, small_table
 from halfstar.sources.text import bad_lines, good_ratings, parse_rating_lines
+from halfstar.sources.versions import Output, Version
 from halfstar.streaming.job import checkpointed
 
 
 class RatingIngest:
     """Appends good lines to `<folder>/ratings`, stored by year, and the others to `<folder>/bad_lines`.
 
-    Both are Spark file sinks, whose commit logs make every line count exactly once across restarts.
+    A batch is parsed once, written aside in full and then moved into both tables. One that is repeated after
+    a stop finds what it had written and moves only the rest, so every line counts exactly once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._staging = Output(spark, f"{folder}/staging")
 
-    def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start both sinks on a stream of lines, or resume them where they last stopped."""
-        parsed = parse_rating_lines(lines)
+    def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of lines, or resume where the job last stopped."""
+        return checkpointed(lines, f"{self.folder}/checkpoint", interval).foreachBatch(self.commit).start()
 
-        def sink(name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
-            writer = checkpointed(rows, f"{self.folder}/checkpoint/{name}", interval)
-            return writer.start(f"{self.folder}/{name}", format="parquet", partitionBy=list(partition_by) or None)
+    def commit(self, lines: DataFrame, batch_id: int) -> None:
+        """Store whatever part of a batch is not stored yet."""
 
-        return [
-            sink("ratings", good_ratings(parsed).withColumn("year", utc_year()), "year"),
-            sink("bad_lines", bad_lines(parsed)),
-        ]
+        def stage(version: Version) -> None:
+            parsed = parse_rating_lines(lines).withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
+            parsed = materialize(parsed, self.spark)
+            version.write("ratings", good_ratings(parsed).withColumn("year", utc_year()), partition_by=["year"])
+            version.write("bad_lines", bad_lines(parsed))
+
+        staged = self._staging.ensure(f"batch {batch_id}", stage)
+        years = [f"ratings/{year}" for year in matching_names(self.spark, f"{staged.path}/ratings/year=*")]
+        for part in [*years, *matching_names(self.spark, f"{staged.path}/bad_lines")]:
+            move(self.spark, f"{staged.path}/{part}", f"{self.folder}/{part}/batch={batch_id}")
+        self._staging.free(staged.number - 1)
 
     def ratings(self) -> DataFrame:
         """The stored good rows."""
-        return self.spark.read.schema(f"{RATING_SCHEMA}, year INT").parquet(f"{self.folder}/ratings")
+        return self._read("ratings", f"{RATING_SCHEMA}, year INT")
 
     def bad_lines(self) -> DataFrame:
         """The stored bad lines, each with the status that says why."""
-        return self.spark.read.schema("line STRING, status STRING").parquet(f"{self.folder}/bad_lines")
+        return self._read("bad_lines", "line STRING, status STRING")
 
     def result(self) -> DataFrame:
         """Stored rows, raters and mean rating per year, and a row with only `n` for the bad lines, if any."""
@@ -49,3 +60,8 @@ class RatingIngest:
             F.expr("count(*) AS n"), F.expr("count(DISTINCT user_id) AS n_users"), F.expr("avg(rating) AS mean_rating")
         )
         return years.unionByName(self.bad_lines().selectExpr("count(*) AS n").where("n > 0"), allowMissingColumns=True)
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        if not exists(self.spark, f"{self.folder}/{name}"):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").drop("batch")

@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LIST_LENGTH, PENALTY
-from halfstar.functions.dates import utc_day
-from halfstar.functions.stars import is_star
-from halfstar.operators.joins import matching
+from halfstar.functions.dates import SECONDS_PER_DAY
 from halfstar.operators.ordering import top_per_group
-from halfstar.operators.stacking import stack
 from halfstar.operators.summaries import roll_up, summarize
-from halfstar.plans.current import CURRENT
-from halfstar.plans.ledger import Ranked, Recorder, Summed
-from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import PAIR
-from halfstar.streaming.job import LedgerJob
+from halfstar.plans.current import CURRENT, replace_ratings
+from halfstar.plans.events import SEEN_EVENTS
+from halfstar.plans.ledger import Ranked, Recorder, Summed, day_number, days_of
+from halfstar.streaming.job import EventJob, LedgerJob
 
 WINDOW_DAYS = 7
 
 _ITEM_TOTALS = Summed("item_totals", "item_id BIGINT, n BIGINT, total DOUBLE", ["item_id"])
-_DAY_TOTALS = Summed("day_totals", "day INT, item_id BIGINT, n BIGINT, total DOUBLE", ["day", "item_id"])
+_DAY_TOTALS = Summed(
+    "day_totals",
+    "midnight BIGINT, item_id BIGINT, n BIGINT, total DOUBLE",
+    ["midnight", "item_id"],
+    by_day_of="midnight",
+)
 
 # Counts only grow, so whatever takes over a place in a chart outranks what held it before.
 _CHARTS = Ranked(
@@ -35,17 +36,13 @@ _CHARTS = Ranked(
 class LiveItemEffects(LedgerJob):
     """Regularized item effects over each user's current rating of each movie. Takes the feed as it is delivered.
 
-    An event that replaces a rating takes the old one out of its movie's total. A repeated or older event
-    replaces nothing, so no event ids need to be remembered.
+    An event that replaces a rating takes the old one out of its movie's total.
     """
 
     tables = (CURRENT, _ITEM_TOTALS)
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:
-        events = batch.where(is_star())
-        before = materialize(self.ledger.read_part(CURRENT, lambda stored: matching(stored, events, *PAIR)))
-        after = record(CURRENT, before.unionByName(events.select(*before.columns)))
-        changes = stack("n", {1: after, -1: before})
+        changes = replace_ratings(self.ledger, record, batch)
         record(_ITEM_TOTALS, changes.selectExpr("item_id", "n", "n * rating AS total"))
 
     def result(self, penalty: float = PENALTY) -> DataFrame:
@@ -56,29 +53,28 @@ class LiveItemEffects(LedgerJob):
         )
 
 
-class TrendingItems(LedgerJob):
-    """The most rated movies of every run of seven UTC days. Takes `timed_events`.
+class TrendingItems(EventJob):
+    """The most rated movies of every run of seven UTC days.
 
     Totals are kept per day rather than per window, and a batch ranks again only the windows it falls in.
     """
 
-    tables = (_DAY_TOTALS, _CHARTS)
-
-    def apply(self, batch: DataFrame, record: Recorder) -> None:
-        added = record(_DAY_TOTALS, summarize(batch, F.unix_date(utc_day()).alias("day"), "item_id"))
+    tables = (SEEN_EVENTS, _DAY_TOTALS, _CHARTS)
 
-        # The calendar bounds these lists, and as literals they let the scan skip the files of other days.
-        days = [day for (day,) in added.select("day").distinct().collect()]
-        if not days:
+    def add(self, events: DataFrame, record: Recorder) -> None:
+        windows = {day + ahead for day in days_of(events) for ahead in range(WINDOW_DAYS)}
+        if not windows:
             return
-        windows = {day + ahead for day in days for ahead in range(WINDOW_DAYS)}
+        midnight = F.expr(f"ts - pmod(ts, {SECONDS_PER_DAY}) AS midnight")
+        added = summarize(events, midnight, "item_id").drop("mean_rating")
+        record(_DAY_TOTALS, added)
         needed = {window - back for window in windows for back in range(WINDOW_DAYS)}
-        stored = self.ledger.read_part(_DAY_TOTALS, lambda totals: totals.where(_is_in("day", needed)))
-
+        day = day_number("midnight")
         entries = (
-            stored.unionByName(added)
-            .withColumn("window", F.expr(f"explode(sequence(day, day + {WINDOW_DAYS - 1}))"))
-            .where(_is_in("window", windows))
+            self.ledger.read_days(_DAY_TOTALS, needed)
+            .unionByName(added)
+            .withColumn("window", F.explode(F.sequence(day, day + WINDOW_DAYS - 1)))
+            .where(f"window IN ({', '.join(map(str, sorted(windows)))})")
         )
         charts = top_per_group(roll_up(entries, "window", "item_id"), ["window"], [F.desc("n"), "item_id"], LIST_LENGTH)
         record(_CHARTS, charts.withColumn("last_day", F.date_from_unix_date("window")))
@@ -86,7 +82,3 @@ class TrendingItems(LedgerJob):
     def result(self) -> DataFrame:
         """Per window (`last_day`) and `rank`: the movie, its `n` events and their `mean_rating`."""
         return self.ledger.read(_CHARTS)
-
-
-def _is_in(column: str, numbers: set[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})"

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from halfstar.functions.stars import is_star
+from halfstar.plans.events import first_deliveries
 from halfstar.plans.ledger import KeyedTable, Ledger, Recorder
-from halfstar.sources.scratch import materialize, scratch_scope
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import SCHEMAS
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -34,34 +32,6 @@ def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> Da
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def timed_events(feed: DataFrame, horizon: str | None = None) -> DataFrame:
-    """The feed's events that have a valid rating and a time, each once however often it is delivered.
-
-    By default every id is remembered, so nothing is ever too late. If deliveries are known to trail
-    `received_at` by at most `horizon`, passing it lets the state store forget older ids.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
-
-    # A stream drops duplicates only after its shuffle, where a flood of one event would swamp one task.
-    events = feed.where(is_star()).where("ts IS NOT NULL").mapInArrow(first_copies, feed.schema)
-    if horizon is None:
-        return events.dropDuplicates(["event_id"])
-    return events.withWatermark("received_at", horizon).dropDuplicates(["event_id", "received_at"])
-
-
 class LedgerJob(ABC):
     """A stream whose results are keyed tables under `folder`, to which each batch adds its changes.
 
@@ -93,9 +63,20 @@ class LedgerJob(ABC):
         last_id = (self.ledger.last_notes() or {}).get("batch_id", -1)
         if batch_id < last_id:
             raise RuntimeError(f"the checkpoint in {self.folder} is older than the tables beside it")
-        with scratch_scope(self.spark):
-            # A replayed batch is computed too, since that is what advances the stream's own state.
-            rows = materialize(batch, self.spark)
-            if batch_id > last_id:
-                with self.ledger.batch(batch_id=batch_id) as record:
-                    self.apply(rows, record)
+        if batch_id > last_id:
+            with self.ledger.batch(batch_id=batch_id) as record:
+                self.apply(materialize(batch, self.spark), record)
+
+
+class EventJob(LedgerJob):
+    """A job that counts each feed event with a valid rating and a time once. Its tables include `SEEN_EVENTS`.
+
+    The ids it has seen are stored by day with its results, so the stream holds no state and nothing is too late.
+    """
+
+    @abstractmethod
+    def add(self, events: DataFrame, record: Recorder) -> None:
+        """Record the changes that new events make to the tables."""
+
+    def apply(self, batch: DataFrame, record: Recorder) -> None:
+        self.add(first_deliveries(self.ledger, record, batch.where("ts IS NOT NULL")), record)

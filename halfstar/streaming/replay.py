@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.concurrency import side_by_side
 from halfstar.sources.filesystem import matching_names, move
 from halfstar.sources.replay import deliveries
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.tables import SCHEMAS, tables_fingerprint
 from halfstar.sources.text import LINE_SCHEMA, write_lines
 from halfstar.sources.versions import Output, Version
 from halfstar.streaming.job import watch_folder
@@ -18,26 +18,35 @@ from halfstar.streaming.job import watch_folder
 _DELIVERY = "delivery-"
 
 
-def replayed(spark: SparkSession, data_dir: str, table: str, folder: str) -> Iterator[DataFrame]:
-    """Drop a table into an inbox under `folder`, and yield the inbox as a stream after each delivery.
+def replayed(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> Iterator[list[DataFrame]]:
+    """Drop tables into inboxes under `folder`, and yield the inboxes as streams after each round of deliveries.
 
-    A delivery is written beforehand and moved in whole. A replay that was stopped therefore goes on with
-    the deliveries that are left, and none arrives twice. Tables of lines are delivered as text files.
+    A delivery is written beforehand and moved in whole. A replay that was stopped therefore goes on until
+    every table's deliveries are in, and none arrives twice. If the tables have changed since it began, it is
+    refused. Tables of lines are delivered as text files.
     """
-    is_text = SCHEMAS[table] == LINE_SCHEMA
-    write = write_lines if is_text else lambda rows, path: rows.write.parquet(path)
-    inbox = f"{folder}/inbox/{table}"
+    formats = {table: "text" if SCHEMAS[table] == LINE_SCHEMA else "parquet" for table in tables}
+    writers = {"text": write_lines, "parquet": lambda rows, path: rows.write.parquet(path)}
 
     def pack(version: Version) -> None:
-        parts = enumerate(deliveries(spark, data_dir, table))
-        side_by_side(spark, *(partial(write, rows, f"{version.path}/{_DELIVERY}{index}") for index, rows in parts))
-
-    outbox = Output(spark, f"{folder}/outbox/{table}").ensure(data_dir, pack).path
-    waiting = sorted(matching_names(spark, f"{outbox}/{_DELIVERY}*"))
-    watch = partial(watch_folder, spark, f"{inbox}/*", table, "text" if is_text else "parquet")
-    for name in waiting:
-        move(spark, f"{outbox}/{name}", f"{inbox}/{name}")
-        yield watch()
-    if not waiting:
+        writes = [
+            partial(writers[formats[table]], rows, f"{version.path}/{table}/{_DELIVERY}{index}")
+            for table in tables
+            for index, rows in enumerate(deliveries(spark, data_dir, table))
+        ]
+        side_by_side(spark, *writes)
+
+    def streams() -> list[DataFrame]:
+        return [watch_folder(spark, f"{folder}/inbox/{table}/*", table, formats[table]) for table in tables]
+
+    outbox = Output(spark, f"{folder}/outbox").ensure_once(tables_fingerprint(spark, data_dir, *tables), pack).path
+    waiting = {table: set(matching_names(spark, f"{outbox}/{table}/{_DELIVERY}*")) for table in tables}
+    rounds = sorted(set().union(*waiting.values()))
+    for name in rounds:
+        for table in tables:
+            if name in waiting[table]:
+                move(spark, f"{outbox}/{table}/{name}", f"{folder}/inbox/{table}/{name}")
+        yield streams()
+    if not rounds:
         # The job may have been stopped while it worked on the last delivery.
-        yield watch()
+        yield streams()

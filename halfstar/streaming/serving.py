@@ -10,13 +10,14 @@ from halfstar.functions.stars import is_star
 from halfstar.models.bias import BiasModel
 from halfstar.operators.joins import matching
 from halfstar.operators.timeline import next_events
-from halfstar.plans.ledger import Ranked, Recorder, Summed
+from halfstar.plans.events import SEEN_EVENTS
+from halfstar.plans.ledger import Ranked, Recorder, Summed, days_of
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
-from halfstar.streaming.job import LedgerJob
+from halfstar.streaming.job import EventJob, LedgerJob
 
 # How long after a request a rating still counts as its outcome.
-OUTCOME_SECONDS = 7 * SECONDS_PER_DAY
+OUTCOME_DAYS = 7
 
 _ANSWERS = Ranked("answers", "request_id BIGINT, prediction DOUBLE, basis STRING", ["request_id"], order="basis")
 _DAILY_ERRORS = Summed("daily_errors", "day DATE, n BIGINT, n_cold BIGINT, errors DOUBLE, squares DOUBLE", ["day"])
@@ -25,6 +26,7 @@ _TIMELINE = Ranked(
     "user_id BIGINT, item_id BIGINT, request_id BIGINT, event_id BIGINT, ts BIGINT, rating DOUBLE",
     [*PAIR, "request_id", "event_id"],
     order="ts",
+    by_day_of="ts",
 )
 _OUTCOMES = Ranked(
     "outcomes",
@@ -59,13 +61,13 @@ class RequestScoring(_ModelJob):
         return self.ledger.read(_ANSWERS)
 
 
-class DailyErrors(_ModelJob):
-    """A model's error on live ratings per UTC day. Takes `timed_events`."""
+class DailyErrors(_ModelJob, EventJob):
+    """A model's error on live ratings per UTC day."""
 
-    tables = (_DAILY_ERRORS,)
+    tables = (SEEN_EVENTS, _DAILY_ERRORS)
 
-    def apply(self, batch: DataFrame, record: Recorder) -> None:
-        errors = self.model.predict(batch).select(
+    def add(self, events: DataFrame, record: Recorder) -> None:
+        errors = self.model.predict(events).select(
             utc_day().alias("day"),
             F.expr("1 AS n"),
             F.expr("int(item_n IS NULL OR user_n IS NULL) AS n_cold"),
@@ -88,20 +90,22 @@ def requests_and_ratings(requests: DataFrame, feed: DataFrame) -> DataFrame:
 class RequestOutcomes(LedgerJob):
     """Each request with the first rating of its pair in the seven days after it. Takes `requests_and_ratings`.
 
-    A batch matches again the pairs it touches, so either side may arrive first, and a later batch can only
-    bring a closer rating. An as-of join is used because a stream-to-stream join would pair every request of
-    a busy pair with every one of its ratings.
+    A batch matches again the pairs it touches, on the days within a week of its own, so either side may arrive
+    first, and of a request's matches the closest stays. An as-of join is used because a stream-to-stream join
+    would pair every request of a busy pair with every one of its ratings.
     """
 
     tables = (_TIMELINE, _OUTCOMES)
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:
-        added = record(_TIMELINE, batch.dropna(subset=[*PAIR, "ts"]))
-        earlier = self.ledger.read_part(_TIMELINE, lambda stored: matching(stored, added, *PAIR))
+        added = batch.dropna(subset=[*PAIR, "ts"])
+        record(_TIMELINE, added)
+        days = days_of(added, reach=OUTCOME_DAYS)
+        earlier = self.ledger.read_days(_TIMELINE, days, lambda stored: matching(stored, added, *PAIR))
         timeline = materialize(earlier).unionByName(batch)
         requests = timeline.where("request_id IS NOT NULL").select("request_id", *PAIR, "ts")
         events = timeline.where("event_id IS NOT NULL").select(*PAIR, "ts", "event_id", "rating")
-        matched = next_events(requests, events, PAIR, OUTCOME_SECONDS)
+        matched = next_events(requests, events, PAIR, OUTCOME_DAYS * SECONDS_PER_DAY)
         outcomes = matched.selectExpr("request_id", "event.event_id", "event.rating", "event.ts - ts AS wait_seconds")
         record(_OUTCOMES, outcomes)
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.operators.timeline import merge_spans
-from halfstar.plans.ledger import Recorder, Summed
+from halfstar.plans.events import SEEN_EVENTS
+from halfstar.plans.ledger import Ranked, Recorder, Summed, day_number, days_of
 from halfstar.sources.scratch import materialize
-from halfstar.streaming.job import LedgerJob
+from halfstar.streaming.job import EventJob
 
 # The longest pause within a sitting, in seconds.
 PAUSE = 1800
@@ -18,24 +21,36 @@ _SITTING_ITEMS = Summed(
     "sitting_items",
     "user_id BIGINT, start_ts BIGINT, end_ts BIGINT, item_id BIGINT, n BIGINT, total DOUBLE",
     ["user_id", "start_ts", "end_ts", "item_id"],
+    by_day_of="end_ts",
 )
 
+# Per day on which sittings end, the first day that any of them covers.
+_DAY_SPANS = Ranked("day_spans", "last_day INT, first_day INT", ["last_day"], order="first_day")
+
 
-class Sittings(LedgerJob):
-    """Runs of one user's events without a pause of more than half an hour. Takes `timed_events`.
+class Sittings(EventJob):
+    """Runs of one user's events without a pause of more than half an hour.
 
     A sitting is stored as one row per movie in it, so its distinct movies are exact and never gathered in
     one place. A batch takes back the sittings it could touch and records them merged with the new events;
     those that did not change cancel out. That is how a late event can join two sittings.
     """
 
-    tables = (_SITTING_ITEMS,)
+    tables = (SEEN_EVENTS, _SITTING_ITEMS, _DAY_SPANS)
 
-    def apply(self, batch: DataFrame, record: Recorder) -> None:
-        events = batch.selectExpr("user_id", "ts AS start_ts", "ts AS end_ts", "item_id", "1L AS n", "rating AS total")
-        before = materialize(self.ledger.read_part(_SITTING_ITEMS, lambda stored: _within_reach(stored, batch)))
-        after = merge_spans(before.unionByName(events), "user_id", PAUSE)
+    def add(self, events: DataFrame, record: Recorder) -> None:
+        days = self._days_in_reach(events)
+        before = materialize(self.ledger.read_days(_SITTING_ITEMS, days, lambda stored: _within_reach(stored, events)))
+        added = events.selectExpr("user_id", "ts AS start_ts", "ts AS end_ts", "item_id", "1L AS n", "rating AS total")
+        after = materialize(merge_spans(before.unionByName(added), "user_id", PAUSE))
         record(_SITTING_ITEMS, after.unionByName(before.withColumns({"n": -F.col("n"), "total": -F.col("total")})))
+        record(_DAY_SPANS, after.withColumns({"last_day": day_number("end_ts"), "first_day": day_number("start_ts")}))
+
+    def _days_in_reach(self, events: DataFrame) -> set[int]:
+        """The days that hold a sitting which covers a day within a pause of some event. The calendar bounds both."""
+        touched = sorted(days_of(events.selectExpr(f"explode(array(ts - {PAUSE}, ts + {PAUSE})) AS ts")))
+        spans = self.ledger.read(_DAY_SPANS).collect()
+        return {last for last, first in spans if bisect_left(touched, first) < bisect_left(touched, last + 1)}
 
     def result(self) -> DataFrame:
         """Per sitting its `start_ts` and `end_ts`, its `n` events on `n_items` movies, and their `mean_rating`."""

@@ -1,23 +1,29 @@
 """Batch jobs store what they promise, survive being stopped and can be run twice."""
 
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from halfstar.models.additive import AdditiveModel
 from halfstar.models.bias import BiasModel
 from halfstar.models.ladder import METHODS
 from halfstar.plans import study as study_module
-from halfstar.plans.current import CurrentRatings
-from halfstar.plans.ledger import Ledger, Ranked, Summed
+from halfstar.plans.current import CURRENT, CurrentRatings
+from halfstar.plans.fold_in import FoldedModel
+from halfstar.plans.ledger import Ledger, Ranked, Summed, days_of
+from halfstar.plans.onboard import store_onboarded
 from halfstar.plans.refresh import RefreshedModel
 from halfstar.plans.split import ColdKeyError, check_coverage
 from halfstar.plans.study import Study
 from halfstar.queries import archive, scoring
 from halfstar.queries.index import expand_sql, plain_sql
 from halfstar.sources import versions
-from halfstar.sources.tables import read_table, small_table
-from halfstar.sources.versions import Output
-from tests.support import assert_same_rows, ratings_of, rows_of, run_sql
+from halfstar.sources.tables import MissingColumnError, read_stars, read_table, small_table
+from halfstar.sources.versions import OUTPUT_ROOT, Output
+from tests.support import assert_same_rows, ratings_of, rows_of, run_sql, shuffle_bytes_written
 
 STAGES = ("archive", "split", "profile", "model", "scores")
 FIGURES = (
@@ -90,6 +96,18 @@ def test_a_study_stores_both_tuning_curves(tiny_dir, study):
     assert_same_rows(study[0].scores.read("genre_penalty_curve"), run_sql(on_archive("tune_genre_lambda"), tiny_dir))
 
 
+def test_a_study_stores_its_best_genre_penalty(study):
+    curve = rows_of(study[0].scores.read("genre_penalty_curve"))
+    assert rows_of(study[0].scores.read("best_genre_penalty")) == [min(curve, key=lambda point: point[2])]
+
+
+def test_a_study_publishes_the_form_that_it_is_asked_for(tiny_dir, study):
+    repaired = replace(study[0], grid=(5.0,), basis="consistent", genre_form="shrunk")
+    scores = {row[:2]: row[2] for row in rows_of(run_sql(on_archive("compare_residual_bases"), tiny_dir))}
+    assert repaired.run().where("step = 7").first().rmse == pytest.approx(scores["consistent", "shrunk"], abs=1e-9)
+    assert repaired.split.path == study[0].split.path and repaired.model.notes["genre_form"] == "shrunk"
+
+
 def test_each_stored_set_can_be_read_alone(spark, study):
     test = spark.read.parquet(f"{study[0].split.path}/sets/split=test")
     assert test.columns == ["user_id", "item_id", "rating", "ts", "title", "genres", "year"] and test.count() > 0
@@ -120,6 +138,7 @@ def test_a_held_out_stranger_fails_the_coverage_check(spark):
 def test_parsed_rating_files_are_stored_in_two_tables(spark, awkward_dir, tmp_path):
     lines = archive.read_ratings(spark, awkward_dir, str(tmp_path))
     stored = Output(spark, str(tmp_path / "parsed")).latest()
+    assert all(path.endswith(".parquet") for path in lines.inputFiles())
     assert_same_rows(stored.read("ratings"), lines.where("status = 'ok'").drop("line", "status"))
     assert_same_rows(stored.read("bad_lines"), lines.where("status != 'ok'").select("line", "status"))
 
@@ -135,6 +154,68 @@ def test_publishing_again_replaces_the_whole_model(spark, awkward_dir, tiny_dir,
     assert_same_rows(replaced, run_sql(plain_sql()["publish_final_model"], tiny_dir))
 
 
+def test_a_later_session_loads_what_was_published_under_the_output_root(spark, tiny_dir, tmp_path):
+    first = spark.newSession()
+    first.conf.set(OUTPUT_ROOT, str(tmp_path))
+    published = rows_of(scoring.publish_final_model(first, tiny_dir))
+    assert_same_rows(AdditiveModel.load(Output(spark.newSession(), f"{tmp_path}/model").latest()).values(), published)
+
+
+def test_foreign_tables_are_read_by_their_own_names_and_sorted_out(spark, tmp_path):
+    expected = [
+        ("train", 1, 1, 4.0, 9, "kept"),
+        *[("train", 1, 1, 4.0, 9, "superseded")] * 2,
+        ("train", 1, 1, 5.0, None, "superseded"),
+        ("train", 2, 2, 1.0, None, "kept"),
+        ("train", 3, 1, float("nan"), 1, "invalid"),
+        ("test", 1, 1, 3.0, 1, "leaked"),
+        ("test", 1, 2, 3.0, 1, "kept"),
+        ("test", 3, 1, 3.0, 1, "cold"),
+        ("validation", 3, 1, 3.0, 1, "leaked"),
+        ("validation", 2, 1, None, 1, "invalid"),
+    ]
+    columns, paths = {"user_id": "userId", "ts": "rated at"}, []
+    for split in ("train", "test", "validation"):
+        paths.append(f"{tmp_path}/{split}")
+        rows = ratings_of(spark, [row[1:5] for row in expected if row[0] == split])
+        rows.withColumnsRenamed(columns).write.parquet(paths[-1])
+    output = Output(spark, f"{tmp_path}/out")
+    with pytest.raises(MissingColumnError, match="no column movieId"), output.publish() as version:
+        store_onboarded(version, *paths, columns | {"item_id": "movieId"})
+    assert not (tmp_path / "out").exists()
+
+    with output.publish() as version:
+        judged = store_onboarded(version, *paths, columns)
+    assert_same_rows(judged, expected)
+    assert rows_of(spark.read.parquet(f"{version.path}/sets/split=test")) == [(1, 2, 3.0, 1)]
+
+
+def test_folded_in_users_minimize_their_error_against_unchanged_movies(spark, tiny_dir, tmp_path):
+    model, feed = FoldedModel(spark, str(tmp_path)), read_table(spark, tiny_dir, "rating_feed")
+    model.start(read_table(spark, tiny_dir, "ratings"))
+    movies = rows_of(model.values())
+    for batch in (feed.where("event_id % 2 = 0"), feed):
+        model.fold_in(batch)
+    values = rows_of(model.values())
+    assert_same_rows([row for row in values if row[0] == "item"], movies)
+
+    def rated(table):
+        return rows_of(run_sql(f"WITH $tables, $feed SELECT user_id, item_id, rating FROM {table}", tiny_dir))
+
+    items, history = {row[1]: row for row in movies}, rated("train")
+    mean, events = np.mean([row[2] for row in history]), [row for row in rated("feed") if row[1] in items]
+    users = {row[1]: row for row in values if row[0] == "user"}
+    assert users.keys() == {row[0] for row in events}
+    for user, (_, _, n, effect, factors) in users.items():
+        own = [(items[item], rating) for rater, item, rating in history + events if rater == user]
+        inputs = np.array([[1, *movie[4]] for movie, _ in own])
+        targets = np.array([rating - mean - movie[3] for movie, rating in own])
+        best = np.linalg.solve(inputs.T @ inputs + 5 * np.eye(inputs.shape[1]), inputs.T @ targets)
+        assert n == len(own) and np.allclose([effect, *factors], best, atol=1e-9)
+    reloaded = FoldedModel(spark, str(tmp_path)).model()
+    assert reloaded.predict_warm(read_stars(spark, tiny_dir, "test_ratings")).count() > 0
+
+
 def test_a_ledger_reads_the_same_before_and_after_its_merges(either, tmp_path):
     sums = Summed("sums", "key STRING, n BIGINT", ["key"])
     best = Ranked("best", "key STRING, n BIGINT", ["key"], order="n DESC")
@@ -156,7 +237,43 @@ def test_a_ledger_reads_the_same_before_and_after_its_merges(either, tmp_path):
         assert (notes["number"], 1 + len(notes["rests_on"])) == (number, (number + 1).bit_count())
         assert_same_rows(ledger.read(sums), expected)
     assert_same_rows(ledger.read(best), [("a", 2), (None, 5), ("z", 1), ("b", 4)])
-    assert_same_rows(ledger.read_part(sums, lambda rows: rows.where("key < 'z'")), [("b", 5)])
+
+
+def test_a_batch_opens_only_the_files_of_its_own_days(large, tmp_path):
+    table = Summed("sums", "ts BIGINT, n BIGINT", ["ts"], by_day_of="ts")
+    ledger = Ledger(large, str(tmp_path), [table], merge_every=2)
+    for _ in range(3):
+        with ledger.batch() as record:
+            record(table, small_table(large, [(None, 1), *((day * 86_400, 1) for day in range(5))], table.schema))
+    found = ledger.read_days(table, days_of(small_table(large, [(None,), (3 * 86_400 + 7,)], "ts BIGINT")))
+    assert_same_rows(found, [(None, 3), (3 * 86_400, 3)])
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"day_number=-1", "day_number=3"}
+
+
+def test_a_bucketed_table_is_not_shuffled_to_meet_a_batch(large, tmp_path):
+    ledger = Ledger(large, str(tmp_path), [CURRENT])
+    columns = ("id AS user_id", "hash(id) AS item_id", "1D AS rating", "id AS ts", "0 AS event_id")
+    history = large.range(200_000).selectExpr(*columns)
+    batch = history.where("user_id < 10").withColumn("rating", F.lit(2.0))
+    for rows in (history, batch):
+        with ledger.batch() as record:
+            record(CURRENT, rows)
+    before = shuffle_bytes_written(large)
+    assert_same_rows(ledger.read_matching(CURRENT, batch), batch)
+    ledger.compact()
+    assert tuple(ledger.read(CURRENT).selectExpr("count(*)", "sum(rating)").first()) == (200_000, 200_010)
+    assert shuffle_bytes_written(large) - before < 20_000
+
+
+def test_replaced_versions_are_freed_only_by_their_writer_and_after_their_grace(spark, tmp_path):
+    table = Summed("sums", "key STRING, n BIGINT", ["key"])
+    for grace_seconds, left in ((3600, [1, 2, 3]), (0, [1, 2, 3, 7])):
+        ledger = Ledger(spark, str(tmp_path), [table], merge_every=2, grace_seconds=grace_seconds)
+        for _ in range(2):
+            with ledger.batch() as record:
+                record(table, small_table(spark, [("a", 1)], table.schema))
+        assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == left
+    assert rows_of(ledger.read(table)) == [("a", 4)] and len(ledger.superseded()) == 3
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])

@@ -1,9 +1,11 @@
 """Late rows, repeated deliveries and crashes do not change what a stream ends up with."""
 
 import os
+import random
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,10 +15,11 @@ from halfstar.queries.index import plain_sql
 from halfstar.sources.tables import SCHEMAS, small_table
 from halfstar.streaming.ingest import RatingIngest
 from halfstar.streaming.items import LiveItemEffects, TrendingItems
-from halfstar.streaming.job import LedgerJob, await_all, timed_events, watch_folder
+from halfstar.streaming.job import LedgerJob, watch_folder
+from halfstar.streaming.model import LiveModel
 from halfstar.streaming.serving import RequestOutcomes, requests_and_ratings
 from halfstar.streaming.sittings import Sittings
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, ratings_of, rows_of, run_sql
 
 WEEK = 604_800
 RECEIVED = datetime(2024, 1, 1, tzinfo=UTC)
@@ -54,7 +57,7 @@ def caught_up(job, stream):
 
 
 def test_a_late_event_joins_two_sittings(spark, feed, folder):
-    job, stream = Sittings(spark, folder), timed_events(feed.stream)
+    job, stream = Sittings(spark, folder), feed.stream
     feed.deliver(event(1, 0), event(2, 3600), event(3, 5401))
     assert {row[1:3] for row in caught_up(job, stream)} == {(0, 0), (3600, 3600), (5401, 5401)}
     feed.deliver(event(4, 1800, item=2, rating=4.5), event(1, 0))
@@ -70,7 +73,7 @@ def test_only_a_newer_valid_rating_replaces_one(spark, feed, folder):
 
 
 def test_a_late_event_reorders_old_charts(spark, feed, folder):
-    job, stream = TrendingItems(spark, folder), timed_events(feed.stream)
+    job, stream = TrendingItems(spark, folder), feed.stream
     feed.deliver(event(1, 0, item=5), event(2, 50 * WEEK))
     caught_up(job, stream)
     feed.deliver(event(3, WEEK - 1, item=4))
@@ -89,16 +92,51 @@ def test_a_request_gets_its_closest_rating_whichever_arrives_first(spark, feed,
     assert_same_rows(caught_up(job, stream), [(1, 11, 2.0, 0), (2, 11, 2.0, 1), (3, None, None, None)])
 
 
-def test_a_horizon_bounds_the_remembered_ids(spark, feed, folder):
-    job, stream = Sittings(spark, folder), timed_events(feed.stream, horizon="2 days")
-    old, new = event(1, 0), event(2, 1, received_at=RECEIVED + timedelta(days=5))
-    feed.deliver(old, old, new, new)
-    query = job.start(stream)
+def test_a_late_event_finds_a_sitting_that_began_days_before_its_end(spark, feed, folder):
+    job = Sittings(spark, folder)
+    feed.deliver(*(event(step, WEEK + 1800 * step) for step in range(200)))
+    caught_up(job, feed.stream)
+    feed.deliver(event(500, WEEK - 1800))
+    assert caught_up(job, feed.stream) == [(1, WEEK - 1800, WEEK + 1800 * 199, 201, 1, 3.0)]
+
+
+def test_no_event_is_too_late_and_the_stream_holds_no_state(spark, feed, folder):
+    job = Sittings(spark, folder)
+    old, new = event(1, 0), event(2, 1, received_at=RECEIVED + timedelta(days=500))
+    feed.deliver(new, new)
+    caught_up(job, feed.stream)
+    feed.deliver(old, old, new)
+    query = job.start(feed.stream)
     query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert query.lastProgress["stateOperators"] == []
     assert rows_of(job.result()) == [(1, 0, 1, 2, 1, 3.0)]
 
 
+def test_the_live_model_is_within_its_tolerance_after_every_batch(large, folder):
+    chance = random.Random(1)
+    history = [(user, item, chance.choice([2.0, 4.0]), 0) for user in range(60) for item in (0, 1 + user % 9)]
+    batches = [
+        [event(1, 5, item=0, rating=3.0, user=100)],
+        [event(10 + user, 9, item=1 + user % 3, rating=5.0, user=user) for user in range(40, 90)],
+    ]
+    job, rows = LiveModel(large, folder), list(history)
+    job.add_history(ratings_of(large, history))
+    for number, batch in enumerate(batches):
+        job.commit(small_table(large, batch * 2, SCHEMAS["rating_feed"]), number)
+        rows += [delivered[1:5] for delivered in batch]
+        current = pd.DataFrame(rows, columns=["user", "item", "rest", "ts"])
+        current = current.drop_duplicates(["user", "item"], keep="last")
+        stored, mean = job.result().toPandas().set_index(["side", "id"]), current.rest.mean()
+        current["rest"] -= mean
+        for side, tolerance in (("item", 1e-9), ("user", 0.01)):
+            groups = current.groupby(side).rest
+            effects = groups.sum() / (groups.size() + 5)
+            assert stored.n[side].to_dict() == groups.size().to_dict() and (stored.mu == mean).all()
+            assert (stored.effect[side] - effects).abs().max() <= tolerance
+            current["rest"] -= current[side].map(effects)
+    assert large.read.parquet(f"{folder}/tables/v00000002/users").count() == 1
+
+
 @pytest.mark.parametrize(("owner", "step"), [(Sittings, "apply"), (LedgerJob, "commit")])
 def test_a_crash_before_or_after_a_batch_is_stored_counts_it_once(spark, awkward_dir, folder, monkeypatch, owner, step):
     original, calls = getattr(owner, step), count(1)
@@ -127,18 +165,31 @@ def test_replayed_and_long_delayed_files_are_stored_once(spark, tmp_path, folder
     inbox.mkdir()
     job, lines = RatingIngest(spark, folder), watch_folder(spark, str(inbox), "rating_lines", "text")
     (inbox / "a.dat").write_text("1::1::4::0\n1::1::4::0\nheader\n")
-    await_all(*job.start(lines))
+    job.start(lines).awaitTermination()
     # Without its commit record, Spark takes a finished batch for one that was cut short.
-    for record in tmp_path.glob("job/checkpoint/*/commits/*"):
+    for record in tmp_path.glob("job/checkpoint/commits/*"):
         record.unlink()
     (inbox / "b.dat").write_text("2::1::1::946684800\n")
     os.utime(inbox / "b.dat", (946_684_800, 946_684_800))
-    await_all(*job.start(lines))
+    job.start(lines).awaitTermination()
     assert_same_rows(job.result(), [(1970, 2, 1, 4.0), (2000, 1, 1, 1.0), (None, 1, None, None)])
     assert rows_of(job.bad_lines()) == [("header", "field_count")]
     assert (tmp_path / "job/ratings/year=2000").is_dir()
 
 
+def test_a_batch_of_lines_is_scanned_once(spark, folder):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    job = RatingIngest(spark, folder)
+    job.commit(small_table(spark, [("1::1::4::0",), ("header",)], "line STRING").mapInArrow(counted, "line STRING"), 0)
+    assert (scanned.value, job.ratings().count(), job.bad_lines().count()) == (2, 1, 1)
+
+
 def test_a_running_job_can_be_read_after_each_of_many_batches(spark, feed, folder):
     query = LiveItemEffects(spark, folder).start(feed.stream, interval="100 milliseconds")
     reader = LiveItemEffects(spark, folder)
