@@ -7,14 +7,15 @@ reach across the start of a word, and a text's ids are those of its words end to
 2. The words are dealt by hash into the shards of the table, which segment each distinct word once.
 3. The ids go back to the blocks that asked, and are laid out by position.
 
-A frequent word travels once per block, not once per occurrence, so there is no hot key. Words, slots and
-ids travel as compressed column parcels, several times smaller than one row each would be.
+A frequent word travels once per block, not once per occurrence, so there is no hot key. Words and ids travel
+as compressed column parcels, several times smaller than one row each would be, and the slots do not travel at all.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -31,7 +32,8 @@ from sentencepiece import SentencePieceProcessor
 from halfstar.llm.batches import slices, utf8_buffer
 from halfstar.llm.tables import text_of
 from halfstar.operators.skew import shuffle_partitions
-from halfstar.sources.scratch import materialize
+from halfstar.sources.buckets import read_bucketed, write_bucketed
+from halfstar.sources.scratch import scratch_path
 
 MARKER = "\u2581"
 BLOCK_BYTES = 32 << 20
@@ -43,6 +45,8 @@ _PARCELS = "block STRING, kind STRING, shard INT, parcel BINARY"
 _PARCEL_ROW = pa.schema({"block": pa.string(), "kind": pa.string(), "shard": pa.int32(), "parcel": pa.binary()})
 _ENCODINGS = {"slot": "DELTA_BINARY_PACKED", "word": "DELTA_BYTE_ARRAY", "slots.list.element": "BYTE_STREAM_SPLIT"}
 
+_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class PieceTokenizer:
     """A trained SentencePiece model. Its file is read here and travels with the tasks.
@@ -67,32 +71,48 @@ class PieceTokenizer:
         The model's begin and end ids are included; a null or empty text has only those. Ids of rows are just
         carried along, so they may be null or repeated. The table has one shard per shuffle partition.
         """
-        shards = shuffle_partitions(docs.sparkSession)
-        texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-        # Stored, because a task that runs again may cut its blocks differently.
-        parcels = materialize(texts.mapInArrow(partial(_index_blocks, self._model, block_bytes, shards), _PARCELS))
-        questions = parcels.where("kind = 'words'").repartitionById(shards, "shard")
-        answers = questions.mapInArrow(partial(_segment_shard, self._model), _PARCELS)
-        blocks = parcels.where("kind = 'layout'").unionByName(answers).groupBy("block")
-        begin, end = self._begin, self._end
+        return self._join(docs, id_col, text_col, block_bytes, lambda encoded: encoded, "ids ARRAY<INT>")
 
-        def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _lay_out(batches, begin, end)
+    def round_trip(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
+    ) -> DataFrame:
+        """Like `encode`, adding the SHA-256 of the ids (32-bit little-endian) and what they are `decoded` to.
 
-        encoded = blocks.applyInArrow(lay_out, f"id {texts.schema['id'].dataType.simpleString()}, ids ARRAY<INT>")
-        return encoded.withColumnRenamed("id", id_col)
+        Both are computed where the ids are laid out, which saves sending them to a second Python worker.
+        """
+        fields = "ids ARRAY<INT>, ids_sha256 STRING, decoded STRING"
+        return self._join(docs, id_col, text_col, block_bytes, partial(_with_decoding, self._model), fields)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the library decodes an array of ids to. Null gives null."""
         model = self._model
 
         def decoded(lists: pa.Array) -> pa.Array:
-            processor = _load(model)
-            texts = (processor.decode(row.values.to_numpy().tolist()) or "" if row.is_valid else None for row in lists)
-            return pa.array(texts, pa.string(), size=len(lists))
+            return _decode(_load(model), lists)
 
         return F.arrow_udf(decoded, "string")(ids)
 
+    def _join(
+        self, docs: DataFrame, id_col: str, text_col: str, block_bytes: int, finish: _Step, fields: str
+    ) -> DataFrame:
+        spark, begin, end = docs.sparkSession, self._begin, self._end
+        shards, path = shuffle_partitions(spark), scratch_path(spark, "parcels")
+        texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+        indexed = texts.mapInArrow(partial(_index_blocks, self._model, block_bytes, shards), _PARCELS)
+
+        # Stored, because a task that runs again may cut its blocks differently; in buckets, so that layouts stay put.
+        write_bucketed(indexed, path, ["block"], shards)
+        parcels = read_bucketed(spark, path, _PARCELS, ["block"], shards)
+        questions = parcels.where("kind = 'words'").repartitionById(shards, "shard")
+        answers = questions.mapInArrow(partial(_segment_shard, self._model), _PARCELS)
+
+        def lay_out(layouts: pa.Table, answered: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(finish(_lay_out(layouts, answered, begin, end)))
+
+        blocks = parcels.where("kind = 'layout'").groupBy("block").cogroup(answers.groupBy("block"))
+        encoded = blocks.applyInArrow(lay_out, f"id {texts.schema['id'].dataType.simpleString()}, {fields}")
+        return encoded.withColumnRenamed("id", id_col)
+
 
 def _load(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
@@ -153,7 +173,7 @@ def _segment_shard(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Answer each `words` parcel with an `ids` parcel, segmenting only the words that are new to this shard."""
     processor, table = _load(model), {}
     lone_marker = [processor.piece_to_id(MARKER)]
-    for block, _, parcel in _parcels_in(batches):
+    for block, parcel in _parcels_in(batches):
         if len(table) > MAX_WORDS_PER_SHARD:
             table.clear()
         asked = _open(parcel)
@@ -168,14 +188,14 @@ def _segment_shard(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield _parcel(block, "ids", None, pa.table({"slot": asked["slot"], "ids": ids}))
 
 
-def _lay_out(batches: Iterator[pa.RecordBatch], begin: list[int], end: list[int]) -> Iterator[pa.RecordBatch]:
+def _lay_out(layouts: pa.Table, answered: pa.Table, begin: list[int], end: list[int]) -> Iterator[pa.RecordBatch]:
     """Join one block's answers to its layouts: each text's ids are those of its slots, in order."""
-    parcels = list(_parcels_in(batches))
-    answers = [_open(parcel) for _, kind, parcel in parcels if kind == "ids"]
+    answers = [_open(parcel) for parcel in answered["parcel"].to_pylist()]
     by_slot = pa.concat_tables(answers).sort_by("slot")["ids"].chunks if answers else []
     table = pa.concat_arrays([*by_slot, pa.array([begin, end], pa.list_(pa.int32()))])
     marks = [len(table) - 2, len(table) - 1]
-    for layout in (_open(parcel) for _, kind, parcel in parcels if kind == "layout"):
+    del answers, by_slot
+    for layout in (_open(parcel.as_py()) for parcel in layouts["parcel"]):
         slots = layout["slots"].combine_chunks()
         bounds = slots.offsets.to_numpy()
         pieces = table.take(np.insert(slots.values.to_numpy(), np.repeat(bounds, 2)[1:-1], np.tile(marks, len(slots))))
@@ -183,6 +203,18 @@ def _lay_out(batches: Iterator[pa.RecordBatch], begin: list[int], end: list[int]
         yield pa.record_batch({"id": layout["id"].combine_chunks(), "ids": ids})
 
 
+def _with_decoding(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    processor = _load(model)
+    for batch in batches:
+        digests = pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch["ids"]])
+        yield batch.append_column("ids_sha256", digests).append_column("decoded", _decode(processor, batch["ids"]))
+
+
+def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    texts = [processor.decode(ids.values.to_numpy().tolist()) or "" if ids.is_valid else None for ids in lists]
+    return pa.array(texts, pa.string())
+
+
 def _parcel(block: str, kind: str, shard: int | None, content: pa.Table) -> pa.RecordBatch:
     packed = pa.BufferOutputStream()
     pq.write_table(
@@ -191,9 +223,9 @@ def _parcel(block: str, kind: str, shard: int | None, content: pa.Table) -> pa.R
     return pa.record_batch([[block], [kind], [shard], [packed.getvalue().to_pybytes()]], schema=_PARCEL_ROW)
 
 
-def _parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes]]:
+def _parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
-        yield from zip(*(batch[name].to_pylist() for name in ("block", "kind", "parcel")))
+        yield from zip(batch["block"].to_pylist(), batch["parcel"].to_pylist())
 
 
 def _open(parcel: bytes) -> pa.Table:

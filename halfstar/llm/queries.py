@@ -61,7 +61,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned without the `held_out` quarter so that it can be judged."""
     docs = read_corpus(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
-    return LanguageModel.fit(docs.where("NOT held_out")).predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,19 +101,11 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     The model is taken from `tokenizer_dir`, or else from the folder that TOKENIZER_DIR names.
     """
     tokenizer = PieceTokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return tokenizer.encode(docs).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
+    return tokenizer.round_trip(docs).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "ids"
     )
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def chat_audit(formatted: DataFrame) -> DataFrame:
     """Read formatted paths back, and give each the counts and SHA-256 digests of its turns and of its trained text.
 
