@@ -46,7 +46,7 @@ def exact_duplicates(
         id_bytes *= 2
     cooked = materialize(recipes(docs, id_col, text_col, id_bytes))
     groups = materialize(cooked.groupBy("recipe").agg(F.max("id").alias("keep_id"), F.expr("count(*) AS n")))
-    return lookup(cooked, groups, "recipe", counts=groups).select(
+    return lookup(cooked, groups, "recipe", counts=groups, from_files=True).select(
         F.col("id").alias(id_col),
         "keep_id",
         F.col("n").alias("group_size"),

@@ -77,7 +77,7 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return append_all(finished), jumps
         jumps.append(climbing.select("node", "ancestor"))
         above = append_all([*finished, climbing]).toDF("ancestor", "next", "more_length", "more_total")
-        doubled = lookup(climbing, above, "ancestor").selectExpr(
+        doubled = lookup(climbing, above, "ancestor", from_files=True).selectExpr(
             "node",
             "next AS ancestor",
             "length + coalesce(more_length, 0) AS length",
