@@ -59,7 +59,7 @@ def near_duplicate_groups(
         members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
         names = members.groupBy("component").agg(F.min("first").alias("component_id"))
         groups = keep(lookup(members, names, "component").select("fingerprint", "n", "component_id"))
-    return lookup(prints, groups, "fingerprint", counts=groups).select(
+    return lookup(prints, groups, "fingerprint", counts=groups, from_files=True).select(
         F.col("id").alias(id_col), "fingerprint", F.coalesce("component_id", "id").alias("component_id")
     )
 
@@ -89,19 +89,21 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_b
         raise ValueError(f"max_distance must be between 0 and {_LARGEST_DISTANCE}")
     spark, bucket = fingerprints.sparkSession, ["mask", "key"]
     is_crowded = F.expr(f"n > {max_bucket} AND {_BITS} - bit_count(mask) > {max_distance}")
-    crowded, masks, pairs = fingerprints.selectExpr("fingerprint", "0L AS mask"), [0], []
-    while masks:
-        finer = [(mask, wider) for mask in masks for wider in _wider_masks(mask, max_distance)]
-        entries = crowded.join(F.broadcast(small_table(spark, finer, "mask BIGINT, wider BIGINT")), "mask").selectExpr(
-            "fingerprint", "wider AS mask", "fingerprint & wider AS key"
-        )
+    masked = fingerprints.select("fingerprint", F.explode(F.lit(_wider_masks(0, max_distance))).alias("wider"))
+    pairs = []
+    while True:
+        entries = masked.selectExpr("fingerprint", "bigint(wider) AS mask", "fingerprint & wider AS key")
         sizes = materialize(entries.groupBy(*bucket).agg(F.expr("count(*) AS n")).where("n > 1"))
         members = materialize(lookup(entries, sizes, bucket, "inner", counts=sizes).distinct())
         left, right = (members.where(~is_crowded).selectExpr(*bucket, f"fingerprint AS {end}") for end in "ab")
         pairs.append(left.join(right, bucket).where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b"))
-        crowded = members.where(is_crowded).select("fingerprint", "mask")
-        masks = [mask for (mask,) in sizes.where(is_crowded).select("mask").distinct().collect()]
-    return append_all(pairs).distinct()
+
+        crowded_masks = sizes.where(is_crowded).select("mask").distinct().collect()
+        if not crowded_masks:
+            return append_all(pairs).distinct()
+        finer = [(mask, wider) for (mask,) in crowded_masks for wider in _wider_masks(mask, max_distance)]
+        splits = small_table(spark, finer, "mask BIGINT, wider BIGINT")
+        masked = lookup(members.where(is_crowded), splits, "mask", "inner")
 
 
 def _wider_masks(mask: int, max_distance: int) -> list[int]:
