@@ -37,7 +37,8 @@ def scatter(rows: DataFrame, from_files: bool = False) -> Column:
     """
     if from_files:
         return F.hash(F.monotonically_increasing_id())
-    return F.hash(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind in ("int", "bigint")))
+    exact = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    return F.hash(F.lit(0), *exact).cast("bigint") + F.spark_partition_id()
 
 
 @dataclass(frozen=True)
