@@ -157,16 +157,18 @@ def cross_validate(ratings: DataFrame, grid: Sequence[float] = GRID, folds: int
 
 
 def genre_penalty_curve(
-    scored: DataFrame, lam: float, grid: Sequence[float] = GRID, form: str = "damped"
+    scored: DataFrame, lam: float, grid: Sequence[float] = GRID, form: str = "damped", fitted_form: str = "plain"
 ) -> DataFrame:
     """The error per `genre_lam` when a regularized genre effect is added to item and user effects shrunk by `lam`.
 
-    `scored` holds held-out rows from `AdditiveModel.predict_warm`. Rows of one genre string all get
-    the same shift, so they are summed before the grid is unfolded.
+    `scored` holds held-out rows from `AdditiveModel.predict_warm`, with genre effects in the `fitted_form`.
+    Rows of one genre string all get the same shift, so they are summed before the grid is unfolded.
     """
     genres = (
         scored.withColumn("e", F.expr("rating - mean - item_effect - user_effect"))
-        .groupBy("genre_n", "genre_residual")
+        # Every form is proportional to the summed residual, so dividing by its value for 1 recovers that sum.
+        .withColumn("genre_residual", F.lit(1.0))
+        .groupBy("genre_n", F.expr(f"genre_effect / ({genre_formula(fitted_form, lam)}) AS genre_residual"))
         .agg(F.expr("count(*) AS m"), F.expr("sum(e) AS t"), F.expr("sum(e * e) AS q"))
     )
     scores = (

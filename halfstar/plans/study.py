@@ -84,7 +84,7 @@ class Study:
 
         def build(version: Version) -> None:
             model, test, validation = AdditiveModel.load(self.model), self._ratings("test"), self._ratings("validation")
-            store_scores(version, model, test, validation, self._catalog(), self.grid)
+            store_scores(version, model, test, validation, self._catalog(), self.grid, self.genre_form)
 
         return self._output("scores").ensure(self.model.inputs, build)
 

@@ -75,12 +75,17 @@ def store_scores(
     validation: DataFrame,
     catalog: DataFrame,
     grid: Sequence[float] = GRID,
+    form: str = "plain",
 ) -> None:
-    """Write the `leaderboard` in step order, and the `genre_penalty_curve` and `best_genre_penalty` of 'RM+U+RG'."""
+    """Write the `leaderboard` in step order, and the `genre_penalty_curve` and `best_genre_penalty` of 'RM+U+RG'.
+
+    `form` is the genre form that the model was fitted in.
+    """
     held = stack("for_tuning", {True: test, False: validation})
     scored = materialize(model.predict_warm(held, catalog).drop("user_id", "item_id", "ts", "genres", "fallback"))
     tested, final = scored.where("for_tuning"), final_score(scored.where("NOT for_tuning"))
-    curve = version.write("genre_penalty_curve", genre_penalty_curve(tested, model.bias.penalty, grid))
+    curve = genre_penalty_curve(tested, model.bias.penalty, grid, fitted_form=form)
+    curve = version.write("genre_penalty_curve", curve)
     scores = leaderboard(tested, curve, final).withColumn("rmse_shown", shown("rmse"))
     version.write_all({"leaderboard": scores, "best_genre_penalty": best_genre_penalty(curve)})
 

@@ -12,7 +12,11 @@ residuals AS (
            CASE WHEN basis = 'raw' THEN rating - mu - i0 - u0 ELSE e END AS rest
     FROM fitted, variants
 ),
-held AS (SELECT source, e, [genres] AS genre_key, [year] AS year_key FROM predicted WHERE source != 'train' AND is_warm),
+held AS (
+    SELECT source, rating - prediction AS e, [genres] AS genre_key, [year] AS year_key
+    FROM predicted
+    WHERE source != 'train' AND is_warm
+),
 genre_groups AS (
     SELECT place, lam AS genre_lam, genre_key,
            CASE form WHEN 'plain' THEN total / n WHEN 'damped' THEN total / n / (n + lam) ELSE total / (n + lam) END AS g
