@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # What the markup around a block says about it.
-UNMARKED, ARTICLE, FURNITURE, FORM, HIDDEN = "unmarked", "article", "furniture", "form", "hidden"
+ARTICLE, MAIN, UNMARKED, FORM, FURNITURE, HIDDEN = "article", "main", "unmarked", "form", "furniture", "hidden"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -36,7 +36,7 @@ _IMPLIED_ENDS = {
 }
 
 # Words that sites use in classes, ids and roles for the article and for everything around it.
-_ARTICLE_WORDS = frozenset("article articlebody entry main post story".split())
+_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
@@ -159,8 +159,8 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: str) -> str:
             return HIDDEN
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
-    if tag == "main":
-        return ARTICLE
+    if tag == "main" or attributes.get("role") == "main":
+        return ARTICLE if outer == ARTICLE else MAIN
     is_page_header = (tag == "header" or "header" in words) and outer != ARTICLE
     if outer == FURNITURE or tag in _FURNITURE_TAGS or is_page_header or words & _FURNITURE_WORDS:
         return FURNITURE

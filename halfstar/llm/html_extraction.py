@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import annotate, slices
-from halfstar.llm.html_blocks import ARTICLE, FORM, FURNITURE, HEADINGS, UNMARKED, Block, split_blocks
+from halfstar.llm.html_blocks import ARTICLE, FORM, FURNITURE, HEADINGS, MAIN, UNMARKED, Block, split_blocks
 from halfstar.llm.min_cut import source_side
 from halfstar.llm.tables import text_of
 
@@ -30,9 +31,13 @@ SAMPLE_BLOCKS = 20_000
 # Where training starts from and is drawn back to, in the order of `_features`.
 PRIOR_WEIGHTS = {"bias": -1.5, "length": 3.0, "links": -7.0, "sentence": 1.0, "paragraph": 1.0, "heading": 1.5}
 
-# Log-odds that the markup adds. An unmarked block is suspect only on a page that does mark its article.
-_ZONE_EVIDENCE = {ARTICLE: 6.0, FURNITURE: -20.0, FORM: 0.0, UNMARKED: 0.0}
-_OUTSIDE_ARTICLE = -6.0
+# Log-odds that a zone adds, from the likeliest home of the article down: first where the article may lie in it,
+# then where an earlier zone holds a fair share of the page's prose. Some sites wrap the whole page in one form.
+_ZONE_EVIDENCE = {ARTICLE: (6, 6), MAIN: (6, -6), UNMARKED: (0, -8), FORM: (0, -20), FURNITURE: (-20, -20)}
+_FAIR_SHARE = 0.25
+
+# Without markup to go by, text is less likely to be content outside the element that holds the most prose.
+_AWAY_FROM_PROSE = -2
 
 _ADJACENT, _NEAR_IN_TREE, _SAME_PARENT = 0.25, 1.5, 0.75
 _CAPACITY_UNITS = 1000
@@ -120,17 +125,32 @@ def _fit_weights(layouts: np.ndarray, features: np.ndarray, is_content: np.ndarr
     return tuple(weights.round(6).tolist())
 
 
-def _terminals(weights: Sequence[float], blocks: Sequence[Block]) -> list[int]:
-    """Each block's log-odds of being content, from its looks and its zone."""
+def _terminals(weights: Sequence[float], blocks: Sequence[Block]) -> Iterator[int]:
+    """Each block's log-odds of being content, from its looks, its zone and where the page's prose lies."""
     looks = [math.sumprod(weights, _features(block)) for block in blocks]
-    zones_with_prose = {block.zone for block, odds in zip(blocks, looks) if odds > 0}
-    evidence = dict(_ZONE_EVIDENCE)
-    if ARTICLE in zones_with_prose:
-        evidence[UNMARKED] = _OUTSIDE_ARTICLE
-    # Some sites wrap the whole page in one form, so forms count as furniture only if there is prose elsewhere.
-    if zones_with_prose & {ARTICLE, UNMARKED}:
-        evidence[FORM] = evidence[FURNITURE]
-    return [round(_CAPACITY_UNITS * (odds + evidence[block.zone])) for block, odds in zip(blocks, looks)]
+    prose = [block for block, odds in zip(blocks, looks) if odds > 0 and block.zone != FURNITURE]
+    evidence, centre = _zone_evidence(prose), _centre(blocks, prose)
+    for number, (block, odds) in enumerate(zip(blocks, looks)):
+        is_away = block.zone == UNMARKED and block.tag not in HEADINGS and number not in centre
+        yield round(_CAPACITY_UNITS * (odds + evidence[block.zone] + is_away * _AWAY_FROM_PROSE))
+
+
+def _zone_evidence(prose: Sequence[Block]) -> dict[str, int]:
+    total, earlier, evidence = sum(len(block.text) for block in prose), 0, {}
+    for zone, (if_open, if_outranked) in _ZONE_EVIDENCE.items():
+        evidence[zone] = if_outranked if earlier > _FAIR_SHARE * total else if_open
+        earlier += sum(len(block.text) for block in prose if block.zone == zone)
+    return evidence
+
+
+def _centre(blocks: Sequence[Block], prose: Sequence[Block]) -> range:
+    """The blocks from the first to the last child of the element whose children have the most prose."""
+    sizes: Counter[int] = Counter()
+    for block in prose:
+        sizes[block.parent] += len(block.text)
+    richest = max(sizes, key=sizes.get, default=None)
+    children = [number for number, block in enumerate(blocks) if block.parent == richest]
+    return range(children[0], children[-1] + 1) if children else range(0)
 
 
 def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 
-def source_side(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
+def source_side(terminals: Iterable[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
     """Which nodes lie on the source's side of a minimum cut; of several, the one with the fewest there.
 
     A positive entry of `terminals` is the capacity from the source to that node, and a negative one the

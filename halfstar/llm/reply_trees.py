@@ -66,7 +66,7 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each node's `length` and score `total` from its root, and per level k a table of 2^k-th ancestors.
 
     A node knows the stretch from itself up to, but without, its `ancestor`. Joining that ancestor's own
-    stretch doubles it. A round in which no node reaches a root leaves only cycles.
+    stretch doubles it. A step in which no node reaches a root leaves only cycles.
     """
     current = nodes.selectExpr("node", "parent AS ancestor", "1L AS length", "score AS total")
     finished, jumps, climbing_before = [], [], None

@@ -39,6 +39,13 @@ PAGES = {
         <div><div>2020 Daily</div></div>""",
         f"Flood\n{STORY}\nOr not\n{MORE}",
     ),
+    "meaningless class names": (
+        f"""<div class="a">This site stores small files on your device to remember you.</div><ul>{MENU}</ul>
+        <div class="b"><h1>Flood</h1><p>{STORY}</p><p>No.</p><p>{MORE}</p></div>
+        <div class="c"><div>All rights are reserved by the publisher of this site.</div></div>""",
+        f"Flood\n{STORY}\nNo.\n{MORE}",
+    ),
+    "article within main": (f"<main><article><p>{STORY}</p></article><div><p>{MORE}</p></div></main>", STORY),
     "link between paragraphs": (
         f'<main><p>{STORY}</p><div><a href="/map">Map</a></div><p>{MORE}</p></main>',
         f"{STORY}\nMap\n{MORE}",
