@@ -19,7 +19,7 @@ _DELIVERY = "delivery-"
 
 
 def replayed(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> Iterator[list[DataFrame]]:
-    """Drop tables into inboxes under `folder`, and yield the inboxes as streams after each round of deliveries.
+    """Drop tables into inboxes under `folder`, and yield the inboxes as streams after each delivery to them.
 
     A delivery is written beforehand and moved in whole. A replay that was stopped therefore goes on until
     every table's deliveries are in, and none arrives twice. If the tables have changed since it began, it is
@@ -41,12 +41,12 @@ def replayed(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> I
 
     outbox = Output(spark, f"{folder}/outbox").ensure_once(tables_fingerprint(spark, data_dir, *tables), pack).path
     waiting = {table: set(matching_names(spark, f"{outbox}/{table}/{_DELIVERY}*")) for table in tables}
-    rounds = sorted(set().union(*waiting.values()))
-    for name in rounds:
+    names = sorted(set().union(*waiting.values()))
+    for name in names:
         for table in tables:
             if name in waiting[table]:
                 move(spark, f"{outbox}/{table}/{name}", f"{folder}/inbox/{table}/{name}")
         yield streams()
-    if not rounds:
+    if not names:
         # The job may have been stopped while it worked on the last delivery.
         yield streams()
