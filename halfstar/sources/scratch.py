@@ -6,6 +6,7 @@ A table written here cuts lineage, outlives any executor and has a known size, w
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.filesystem import locate
 
+# The environment variable that may name scratch space for single-machine sessions without a checkpoint folder.
+LOCAL_SCRATCH = "HALFSTAR_LOCAL_SCRATCH"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -23,12 +27,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. A single-machine session that has none uses its warehouse folder."""
+    """The session's checkpoint folder. A single-machine session that has none uses `LOCAL_SCRATCH` or its warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    return (configured or os.environ.get(LOCAL_SCRATCH) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from halfstar.concurrency import side_by_side
 from halfstar.sources.export import FORMATS, export_table, read_export
 from halfstar.sources.filesystem import fingerprint
 from halfstar.sources.replay import deliveries
-from halfstar.sources.scratch import materialize, scratch_scope, shared_folder
+from halfstar.sources.scratch import LOCAL_SCRATCH, materialize, scratch_scope, shared_folder
 from halfstar.sources.tables import MissingColumnError, read_table, small_table
 from halfstar.sources.text import parse_item_lines, parse_rating_lines, read_lines, write_lines
 from halfstar.sources.versions import Output
@@ -112,6 +112,15 @@ def test_a_cluster_session_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_one_uses_the_folder_it_is_given_or_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse/"})
+    monkeypatch.setenv(LOCAL_SCRATCH, "/given")
+    assert shared_folder(session) == "/given"
+    monkeypatch.delenv(LOCAL_SCRATCH)
+    assert shared_folder(session) == "file:/warehouse"
+
+
 def test_a_scope_frees_its_own_tables_only(spark):
     outside = folder_of(materialize(spark.range(3)))
     with scratch_scope(spark):
