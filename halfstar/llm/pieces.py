@@ -135,16 +135,27 @@ def marked_words(marked_texts: pa.Array) -> pa.ListArray:
 def _index_blocks(
     model: bytes, block_bytes: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    processor, block, size = _load(model), [], 0
+    for block in _blocks(_load(model), block_bytes, batches):
+        yield from _index_block(block, shards)
+        block.clear()
+        # A worker outlives its task, and would otherwise sit on the block's memory while others need it.
+        pa.default_memory_pool().release_unused()
+
+
+def _blocks(
+    processor: SentencePieceProcessor, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list[pa.RecordBatch]]:
+    """The texts as their `id` and marked `words`, about `block_bytes` of them at a time."""
+    block, size = [], 0
     for rows in slices(batches):
         marked = pa.array([processor.normalize(text) for text in rows["text"].to_pylist()], pa.large_string())
         block.append(pa.record_batch({"id": rows["id"].take(np.arange(len(rows))), "words": marked_words(marked)}))
         size += rows.nbytes
         if size >= block_bytes:
-            yield from _index_block(block, shards)
+            yield block
             block, size = [], 0
     if block:
-        yield from _index_block(block, shards)
+        yield block
 
 
 def _index_block(block: list[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -190,11 +201,8 @@ def _segment_shard(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _lay_out(layouts: pa.Table, answered: pa.Table, begin: list[int], end: list[int]) -> Iterator[pa.RecordBatch]:
     """Join one block's answers to its layouts: each text's ids are those of its slots, in order."""
-    answers = [_open(parcel) for parcel in answered["parcel"].to_pylist()]
-    by_slot = pa.concat_tables(answers).sort_by("slot")["ids"].chunks if answers else []
-    table = pa.concat_arrays([*by_slot, pa.array([begin, end], pa.list_(pa.int32()))])
+    table = pa.concat_arrays([*_ids_by_slot(answered), pa.array([begin, end], pa.list_(pa.int32()))])
     marks = [len(table) - 2, len(table) - 1]
-    del answers, by_slot
     for layout in (_open(parcel.as_py()) for parcel in layouts["parcel"]):
         slots = layout["slots"].combine_chunks()
         bounds = slots.offsets.to_numpy()
@@ -203,6 +211,11 @@ def _lay_out(layouts: pa.Table, answered: pa.Table, begin: list[int], end: list[
         yield pa.record_batch({"id": layout["id"].combine_chunks(), "ids": ids})
 
 
+def _ids_by_slot(answered: pa.Table) -> list[pa.Array]:
+    answers = [_open(parcel.as_py()) for parcel in answered["parcel"]]
+    return pa.concat_tables(answers).sort_by("slot")["ids"].chunks if answers else []
+
+
 def _with_decoding(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     processor = _load(model)
     for batch in batches:
