@@ -45,6 +45,12 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and how many each text has."""
+    wide = utf8_buffer(texts)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<u4"), pc.utf8_length(texts).to_numpy()
+
+
 def annotate(rows: DataFrame, start_kernel: Callable[[], Kernel], schema: str, **inputs: Column) -> DataFrame:
     """The rows with the columns of `schema` added, replacing any of the same names.
 

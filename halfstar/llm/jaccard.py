@@ -10,51 +10,51 @@ The classes are those that verifying every pair of every bucket would give, foun
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, combinations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import slices
+from halfstar.llm.batches import code_points, slices
 from halfstar.llm.components import components
-from halfstar.llm.minhash import MinHash
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
 TILE_TEXTS = 256
 
 _LINKS = "a BIGINT, b BIGINT"
+_PAIR_SLICE_BYTES = 1 << 16
+_SHINGLES_PER_PRODUCT = 4096
 
 
 def similar_classes(
-    buckets: DataFrame, texts: DataFrame, minhash: MinHash, threshold: float, tile_texts: int = TILE_TEXTS
+    buckets: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float, tile_texts: int = TILE_TEXTS
 ) -> DataFrame:
     """Each `node` that is similar to another in one of its buckets, with the `component` that such links form.
 
     Takes stored tables of distinct (`bucket`, `node`) and of each `node`'s `text` and number of `copies`.
+    Every text must be at least one shingle long.
     """
     ranked = buckets.join(texts.select("node", "copies"), "node").groupBy("bucket")
     pivots = materialize(ranked.agg(F.expr("max(struct(copies, node)).node AS pivot"), F.expr("count(*) AS n")))
     others = materialize(lookup(buckets, pivots, "bucket", counts=pivots).where("node != pivot"))
-    classes = components(_pivot_links(others, texts, minhash, threshold))
+    classes = components(_pivot_links(others, texts, shingle_chars, threshold))
     members = others.where("n > 2").join(classes, "node", "left")
     members = materialize(members.selectExpr("bucket", "node", "coalesce(component, node) AS component"))
-    remaining = _tile_links(members, texts, minhash, threshold, tile_texts)
+    remaining = _tile_links(members, texts, shingle_chars, threshold, tile_texts)
     return components(classes.toDF("a", "b").unionByName(remaining))
 
 
-def _pivot_links(others: DataFrame, texts: DataFrame, minhash: MinHash, threshold: float) -> DataFrame:
+def _pivot_links(others: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
     pairs = others.select("pivot", "node").distinct().join(texts.select("node", "text"), "node")
     paired = lookup(pairs, texts.selectExpr("node AS pivot", "text AS pivot_text"), "pivot", "inner", like=others)
-    return paired.mapInArrow(partial(_verify_pairs, minhash, threshold), _LINKS)
+    return paired.mapInArrow(partial(_verify_pairs, shingle_chars, threshold), _LINKS)
 
 
-def _tile_links(members: DataFrame, texts: DataFrame, minhash: MinHash, threshold: float, size: int) -> DataFrame:
+def _tile_links(members: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float, size: int) -> DataFrame:
     """Deal a bucket's largest class into its last tiles and the rest into its first, which then meet all tiles."""
     classes = members.groupBy("bucket", "component").count()
     mixed = classes.groupBy("bucket").agg(F.expr("max(struct(count, component)) AS main"), F.expr("sum(count) AS n"))
@@ -73,61 +73,83 @@ def _tile_links(members: DataFrame, texts: DataFrame, minhash: MinHash, threshol
         "other", F.expr("explode(sequence(0, rest_tiles + if(component = main, 0, main_tiles) - 1))")
     )
     meetings = visits.groupBy("bucket", F.least("tile", "other"), F.greatest("tile", "other")).agg(
-        F.expr("collect_list(struct(tile, component, text)) AS members"), F.expr("bool_and(tile = other) AS alone")
+        F.expr("collect_list(struct(component, text)) AS members")
     )
-    crowded = meetings.where("size(members) > 1").select("members", "alone")
-    return crowded.mapInArrow(partial(_verify_tiles, minhash, threshold), _LINKS)
+    crowded = meetings.select("members").where("size(members) > 1")
+    return crowded.mapInArrow(partial(_verify_tiles, shingle_chars, threshold), _LINKS)
 
 
-def _is_similar(shared: int, size: int, other_size: int, threshold: float) -> bool:
-    return shared / (size + other_size - shared) >= threshold
+def shingle_sets(texts: pa.Array, shingle_chars: int) -> list[np.ndarray]:
+    """Each text's distinct shingles as numbers that, among these texts, are equal only for equal shingles.
 
-
-def _verify_pairs(minhash: MinHash, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, theirs = None, set()
-    for rows in slices(batches):
+    A shingle's characters are the digits of its number. Before 64 bits run out, the numbers so far are ranked.
+    """
+    characters, lengths = code_points(texts)
+    digits = np.cumsum(np.bincount(characters) > 0)[characters] - 1
+    base, limit = int(digits.max()) + 1, 1
+    numbers = np.zeros(len(digits) - shingle_chars + 1, np.int64)
+    for offset in range(shingle_chars):
+        if limit * base >= 2**63:
+            numbers, limit = np.unique(numbers, return_inverse=True)[1], len(numbers)
+        numbers *= base
+        numbers += digits[offset : offset + len(numbers)]
+        limit *= base
+    spans = zip(lengths.tolist(), np.cumsum(lengths).tolist())
+    ordered = (np.sort(numbers[end - length : end - shingle_chars + 1]) for length, end in spans)
+    return [own[_run_starts(own)] for own in ordered]
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=starts[1:])
+    return starts
+
+
+def _verify_pairs(shingle_chars: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batches, _PAIR_SLICE_BYTES):
+        pivots, firsts, pivot_of = np.unique(rows["pivot"].to_numpy(), return_index=True, return_inverse=True)
+        sets = shingle_sets(pa.concat_arrays([rows["pivot_text"].take(firsts), rows["text"]]), shingle_chars)
         links = []
-        for pair in rows.to_pylist():
-            if pair["pivot"] != current:
-                current, theirs = pair["pivot"], minhash.shingles(pair["pivot_text"])
-            own = minhash.shingles(pair["text"])
-            if _is_similar(len(own & theirs), len(own), len(theirs), threshold):
-                links.append((pair["pivot"], pair["node"]))
+        for node, pivot, own in zip(rows["node"].to_pylist(), pivot_of, sets[len(pivots) :]):
+            both = np.sort(np.concatenate([own, sets[pivot]]))
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            if shared / (len(both) - shared) >= threshold:
+                links.append((pivots[pivot], node))
         yield _as_batch(links)
 
 
-def _verify_tiles(minhash: MinHash, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(shingle_chars: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        meetings = zip(batch["members"], batch["alone"].to_pylist())
-        yield _as_batch([link for met, alone in meetings for link in _unite(met.as_py(), alone, minhash, threshold)])
-
-
-def _unite(members: Sequence[dict], alone: bool, minhash: MinHash, threshold: float) -> Iterator[tuple[int, int]]:
-    """The links that unite classes within one tile (`alone`) or between two."""
-    shingles = [minhash.shingles(member["text"]) for member in members]
-    bits = _bit_sets(shingles)
-    classes = [member["component"] for member in members]
-    in_first_tile = np.array([member["tile"] == members[0]["tile"] for member in members])
-    across = product(np.flatnonzero(in_first_tile).tolist(), np.flatnonzero(~in_first_tile).tolist())
-    for one, other in combinations(range(len(members)), 2) if alone else across:
-        kept, absorbed = classes[one], classes[other]
-        if kept == absorbed:
-            continue
-        if _is_similar((bits[one] & bits[other]).bit_count(), len(shingles[one]), len(shingles[other]), threshold):
-            classes = [kept if name == absorbed else name for name in classes]
-            yield kept, absorbed
+        links = []
+        for members in batch["members"]:
+            classes, texts = members.values.flatten()
+            links += _uniting_links(classes.to_numpy(), similarities(shingle_sets(texts, shingle_chars)) >= threshold)
+        yield _as_batch(links)
 
 
-def _bit_sets(shingles: Sequence[set[str]]) -> list[int]:
-    """Each set as a number with a bit per shingle that it shares with any other, so that an AND intersects two."""
-    counts = Counter(chain.from_iterable(shingles))
-    places = {shingle: place for place, shingle in enumerate(shingle for shingle, n in counts.items() if n > 1)}
-    numbers = []
-    for own in shingles:
-        present = np.zeros(len(places), bool)
-        present[[places[shingle] for shingle in own & places.keys()]] = True
-        numbers.append(int.from_bytes(np.packbits(present)))
-    return numbers
+def similarities(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of every two different sets, by multiplying 0/1 matrices of the values they share."""
+    sizes, values = np.array([len(own) for own in sets]), np.concatenate(sets)
+    order = np.argsort(values)
+    starts = _run_starts(values[order])
+    is_shared = ~(starts & np.append(starts[1:], True))
+    rows, columns = np.repeat(np.arange(len(sets)), sizes)[order[is_shared]], np.cumsum(starts[is_shared]) - 1
+    shared = np.zeros((len(sets), len(sets)))
+    for first in range(0, np.count_nonzero(starts[is_shared]), _SHINGLES_PER_PRODUCT):
+        start, stop = np.searchsorted(columns, [first, first + _SHINGLES_PER_PRODUCT])
+        present = np.zeros((len(sets), columns[stop - 1] - first + 1), np.float32)
+        present[rows[start:stop], columns[start:stop] - first] = 1
+        shared += present @ present.T
+    return shared / (sizes[:, None] + sizes - shared)
+
+
+def _uniting_links(classes: np.ndarray, is_similar: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Just enough links between the members' classes to put all similar members into the same one."""
+    for member in np.flatnonzero((is_similar & (classes[:, None] != classes)).any(axis=1)):
+        kept = classes[member]
+        for absorbed in set(classes[is_similar[member]].tolist()) - {kept}:
+            classes = np.where(classes == absorbed, kept, classes)
+            yield kept, absorbed
 
 
 def _as_batch(links: Sequence[tuple[int, int]]) -> pa.RecordBatch:

@@ -65,8 +65,8 @@ def _repeated_lines(texts: DataFrame, threshold: float, minhash: MinHash) -> Dat
 
     classes = repeated.groupBy("component", F.expr("if(component IS NULL, digest, NULL)"))
     survivors = classes.agg(F.min("first").alias("place")).select("place")
-    losers = lookup(places, repeated, "digest", "semi", counts=repeated).join(survivors, "place", "anti")
-    return losers.groupBy("place.doc").agg(F.collect_set("place.number"))
+    rivals = lookup(places, repeated, "digest", "semi", counts=repeated, from_files=True)
+    return rivals.join(survivors, "place", "anti").groupBy("place.doc").agg(F.collect_set("place.number"))
 
 
 def _similar_lines(lines: DataFrame, places: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
@@ -75,5 +75,5 @@ def _similar_lines(lines: DataFrame, places: DataFrame, threshold: float, minhas
     wanted = materialize(buckets.select("node").distinct())
     found = lookup(lines, wanted, "node", "semi", like=places)
     candidates = materialize(found.groupBy("node").agg(F.min("text").alias("text"), F.expr("count(*) AS copies")))
-    classes = similar_classes(buckets, candidates, minhash, threshold)
+    classes = similar_classes(buckets, candidates, minhash.shingle_chars, threshold)
     return candidates.selectExpr("node", _DIGEST).join(classes, "node").drop("node")

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from halfstar.llm.batches import slices, utf8_buffer
+from halfstar.llm.batches import code_points, slices
 from halfstar.operators.skew import shuffle_partitions
 
 ENTRIES_PER_SHARD = 1_000_000
@@ -43,11 +43,6 @@ class MinHash:
     bands: int = 20
     band_rows: int = 6
 
-    def shingles(self, text: str) -> set[str]:
-        """The text's runs of consecutive characters. A text that is too short is its own only shingle."""
-        width = self.shingle_chars
-        return {text[start : start + width] for start in range(max(1, len(text) - width + 1))}
-
     def band_keys(self, texts: pa.Array) -> np.ndarray:
         """A 64-bit key for each text and band. Every text must be at least one shingle long."""
         values = _densified(self._least_per_bin(texts)).reshape(len(texts), self.band_rows, self.bands)
@@ -58,8 +53,7 @@ class MinHash:
 
     def _least_per_bin(self, texts: pa.Array) -> np.ndarray:
         bins, width = self.bands * self.band_rows, self.shingle_chars
-        characters = np.frombuffer(utf8_buffer(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        lengths = pc.utf8_length(texts).to_numpy()
+        characters, lengths = code_points(texts)
 
         # Shingles that run over the end of their text are sent to a spare last row.
         rows = np.repeat(np.arange(len(texts), dtype=np.uint32) * np.uint32(bins), lengths)
