@@ -73,7 +73,7 @@ def _tile_links(members: DataFrame, texts: DataFrame, shingle_chars: int, thresh
         "other", F.expr("explode(sequence(0, rest_tiles + if(component = main, 0, main_tiles) - 1))")
     )
     meetings = visits.groupBy("bucket", F.least("tile", "other"), F.greatest("tile", "other")).agg(
-        F.expr("collect_list(struct(component, text)) AS members")
+        F.expr("sort_array(collect_list(struct(component, text))) AS members")
     )
     crowded = meetings.select("members").where("size(members) > 1")
     return crowded.mapInArrow(partial(_verify_tiles, shingle_chars, threshold), _LINKS)

@@ -53,14 +53,17 @@ def dedup_lines(
     return joined.withColumns(results).drop(key, removed, lines)
 
 
-def _repeated_lines(texts: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
-    """Each `doc` that has lines to lose, with their numbers."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each line that is not blank, as its `doc`, `number`, `text` and `node`."""
     lines = texts.selectExpr("doc", r"posexplode(split(whole, '\n')) AS (number, text)")
-    lines = lines.where(r"ascii(text) > 32 OR text RLIKE '\\S'")
-    places = materialize(lines.selectExpr("struct(doc, number) AS place", _DIGEST, _NODE))
+    return lines.where(r"ascii(text) > 32 OR text RLIKE '\\S'").selectExpr("*", _NODE)
+
 
+def _repeated_lines(texts: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
+    """Each `doc` that has lines to lose, with their numbers."""
+    places = materialize(_lines(texts).selectExpr("struct(doc, number) AS place", _DIGEST, "node"))
     distinct = places.groupBy("digest").agg(F.min("place").alias("first"), F.expr("count(*) AS n"))
-    similar = _similar_lines(lines.selectExpr(_NODE, "text"), places, threshold, minhash)
+    similar = _similar_lines(texts, places, threshold, minhash)
     repeated = materialize(distinct.join(similar, "digest", "left").where("n > 1 OR component IS NOT NULL"))
 
     classes = repeated.groupBy("component", F.expr("if(component IS NULL, digest, NULL)"))
@@ -69,11 +72,11 @@ def _repeated_lines(texts: DataFrame, threshold: float, minhash: MinHash) -> Dat
     return rivals.join(survivors, "place", "anti").groupBy("place.doc").agg(F.collect_set("place.number"))
 
 
-def _similar_lines(lines: DataFrame, places: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
+def _similar_lines(texts: DataFrame, places: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
     """The `digest` and `component` of each distinct line that is similar to another."""
-    buckets = materialize(shared_buckets(lines, places.count(), minhash))
+    buckets = materialize(shared_buckets(_lines(texts.sortWithinPartitions("doc")), places.count(), minhash))
     wanted = materialize(buckets.select("node").distinct())
-    found = lookup(lines, wanted, "node", "semi", like=places)
+    found = lookup(_lines(texts).select("node", "text"), wanted, "node", "semi", like=places)
     candidates = materialize(found.groupBy("node").agg(F.min("text").alias("text"), F.expr("count(*) AS copies")))
     classes = similar_classes(buckets, candidates, minhash.shingle_chars, threshold)
     return candidates.selectExpr("node", _DIGEST).join(classes, "node").drop("node")

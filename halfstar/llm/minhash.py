@@ -90,7 +90,8 @@ def shared_buckets(texts: DataFrame, n_texts: int, minhash: MinHash) -> DataFram
     """The distinct (`bucket`, `node`) of every band that two or more of about `n_texts` (`node`, `text`) share.
 
     Nearly all bands belong to one text alone. To find the others cheaply, the (key, node) entries travel
-    as packed arrays to shards of bounded size, where they are sorted.
+    as packed arrays to shards of bounded size, where they are sorted. Where an entry goes depends on its
+    neighbours, so each partition of `texts` must come in the same order when a lost task runs again.
     """
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(n_texts * minhash.bands / ENTRIES_PER_SHARD))
     dealt = texts.select("node", "text").mapInArrow(partial(_deal, minhash, shards), "shard BIGINT, entries BINARY")
