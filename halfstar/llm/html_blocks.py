@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 
 # Names such as `has-sidebar` and `tag-social` say what an element goes with, not what it is.
 _INCIDENTAL_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,8 +74,10 @@ class _Element(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The visible, non-empty blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    # Browsers read a marked section as a comment, whereas the standard parser rejects most of them.
-    reader.feed(html.replace("<![", "<!-["))
+    # The standard parser fails on most marked sections and on huge numbers; these are what browsers make of them.
+    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!-["))
+    # A last comment ends any quote, tag or comment left open, which the parser would retry at every "<" in it.
+    reader.feed("""<!-- "' -->""")
     reader.close()
     return reader.blocks
 

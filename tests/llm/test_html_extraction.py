@@ -52,6 +52,9 @@ PAGES = {
     ),
     "wrapped in a form": (f"<form><ul>{MENU}</ul><table><tr><td>{STORY}<td>{MORE}</table></form>", f"{STORY}\n{MORE}"),
     "malformed": (f"</div><![if x]><article><p>{STORY} 1 < 2 &#x41;&am</b></span>", f"{STORY} 1 < 2 A&am"),
+    "huge reference": (f"<p>{STORY}&#{'9' * 5000};", f"{STORY}\ufffd"),
+    "endless tag": (f"<p>{STORY}" + '<a b="' * 50_000, STORY),
+    "endless comment": (f"<p>{STORY}" + "<!--" * 50_000, STORY),
     "only a menu": (f"<ul>{MENU}</ul>", ""),
     "long and deep": ("<article>" + f"<div><p>{STORY}" * 30_000, "\n".join([STORY] * 30_000)),
     "empty": ("", ""),
