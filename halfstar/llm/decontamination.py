@@ -61,16 +61,18 @@ def find_contamination(
     fit one automaton, of `automaton_bytes` plus one item. More take a pass each, whose hits are joined in.
     """
     *earlier, last = _item_blocks(items, automaton_bytes)
+    # The text is held under a name of its own, since it may be the `clean_text` of an earlier call.
+    source = private_name()
+    docs = docs.withColumn(source, F.col(text_col))
     if earlier:
-        found = _match_in_passes(docs, text_col, earlier, last, window)
+        found = _match_in_passes(docs, source, earlier, last, window)
     else:
-        found = _match(docs, text_col, last, window, F.expr(_NO_SPANS))
-    return found.withColumns(
-        {
-            "clean_text": F.coalesce("clean_text", text_col),
-            "contaminated": (F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= max_coverage),
-        }
-    )
+        found = _match(docs, source, last, window, F.expr(_NO_SPANS))
+    verdicts = {
+        "clean_text": F.coalesce("clean_text", source),
+        "contaminated": (F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= max_coverage),
+    }
+    return found.withColumns(verdicts).drop(source)
 
 
 def _item_blocks(items: DataFrame, automaton_bytes: int) -> list[DataFrame]:

@@ -69,6 +69,12 @@ def test_nulls_repeats_clashing_columns_and_empty_tables(spark):
     assert find_contamination(docs.limit(0), items_of(spark, [(1, "a")])).collect() == []
 
 
+def test_cleaned_text_can_be_matched_against_a_second_benchmark(spark):
+    once = find_contamination(documents_of(spark, ["a b c", "a c"]), items_of(spark, [(1, "a")]))
+    twice = find_contamination(once, items_of(spark, [(2, "b")]), "clean_text")
+    assert_same_rows(twice.select("text", "clean_text"), [("a b c", "  c"), ("a c", " c")])
+
+
 def test_the_report_matches_its_sql_without_a_shuffle(spark, small_dir):
     report = benchmark_contamination(spark, small_dir)
     assert_same_rows(report, run_corpus_sql(plain_sql("benchmark_contamination"), small_dir))
