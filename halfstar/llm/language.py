@@ -7,6 +7,7 @@ times the bits it takes to point into the sample, estimates the text's cross-ent
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from halfstar.llm.automaton import ROOT, SuffixAutomaton
 from halfstar.llm.batches import annotate, utf8_buffer
 from halfstar.llm.tables import text_of
-from halfstar.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
@@ -33,6 +33,9 @@ MAX_MODEL_BYTES = 1 << 30
 # Texts are parsed as stretches of this many bytes side by side, so one long text is as quick as many short ones.
 STRETCH_BYTES = 512
 
+# The draw keeps the lowest ticket in each of a few lanes per passage, so a hot language is spread over many tasks.
+_LANES_PER_PASSAGE = 4
+
 _SPACE = ord(" ")
 _PADDING, _UNSEEN, _FIRST_SEEN = range(3)
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
@@ -54,7 +57,7 @@ class LanguageModel:
         passage_chars: int = PASSAGE_CHARS,
         max_languages: int = MAX_LANGUAGES,
     ) -> LanguageModel:
-        """Draw `passages_per_language` distinct texts of each language, and `passage_chars` characters of each.
+        """Draw up to `passages_per_language` distinct texts of each language, and `passage_chars` of each.
 
         The draw depends on the texts alone, so neither copies nor partitioning change it. Rows without a
         label or a letter teach nothing. More than `max_languages` labels are refused.
@@ -64,11 +67,14 @@ class LanguageModel:
         offered = texts.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
             "lang", "xxhash64(text) AS ticket", f"substring(text, {start}, {passage_chars}) AS passage"
         )
-        drawn = top_per_group(offered.distinct(), ["lang"], ["ticket", "passage"], passages_per_language)
-        samples = drawn.groupBy("lang").agg(F.sort_array(F.collect_list("passage"))).take(max_languages + 1)
-        if len(samples) > max_languages:
+        lanes = _LANES_PER_PASSAGE * passages_per_language
+        winners = offered.groupBy("lang", F.pmod("ticket", F.lit(lanes))).agg(F.min(F.struct("ticket", "passage")))
+        drawn = defaultdict(list)
+        for language, _, winner in winners.take(max_languages * lanes + 1):
+            drawn[language].append(winner)
+        if len(drawn) > max_languages:
             raise ValueError(f"{lang_col} has more than {max_languages} different values")
-        return cls(dict(sorted(samples)))
+        return cls({name: [row.passage for row in sorted(own)[:passages_per_language]] for name, own in drawn.items()})
 
     def predict(self, docs: DataFrame, text_col: str = "text", max_model_bytes: int = MAX_MODEL_BYTES) -> DataFrame:
         """The rows with `lang_pred` and `score`, which replace any columns of those names. Nothing is shuffled.
