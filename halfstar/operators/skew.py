@@ -53,7 +53,7 @@ class HotKeys:
         """Sketch the rows' keys in one pass, or look at `counts`, a table of the keys with their rows as `n`."""
         slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         # The casts make a table whose keys have another width hash like the rows.
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys))
         if counts is None:
             heavy = heavy_hitters(rows.select(key_hash.alias("hash")), "hash", slices)
         else:

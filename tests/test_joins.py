@@ -109,3 +109,10 @@ def test_one_match_removes_all_copies_with_nulls_and_nan_alike(either):
     matched = [(1, 1, None, None), (2, 2, float("nan"), 5)]
     unmatched = [(1, 1, None, 0), (3, 3, 3.0, 3), (3, 3, 3.0, 3)]
     assert_same_rows(rows_not_in(ratings_of(either, matched * 2 + unmatched), ratings_of(either, matched)), unmatched)
+
+
+def test_a_struct_key_is_found_hot_in_stored_counts(wide):
+    rows = skewed(wide).selectExpr("struct(key, xxhash64(key) AS never_null) AS key", "payload")
+    counts = materialize(rows.groupBy("key").agg(F.expr("count(*) AS n")))
+    assert len(HotKeys.find(rows, ["key"], counts).salts) == 1
+    assert_same_rows(lookup(rows, counts, "key", counts=counts), rows.join(counts, "key"))
