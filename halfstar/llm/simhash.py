@@ -71,12 +71,25 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of near duplicates: the smallest id, null first."""
+    """Exactly one row, with all its columns, of each group of near duplicates: the smallest id, null first.
+
+    Of rows that repeat both id and text, the one whose other columns come first as text stays. Only such rows
+    are grouped; all others are filtered where they lie, as long as the keys of those to go can be broadcast.
+    """
     key = private_name()
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    groups = near_duplicate_groups(keyed, key, text_col, shingle_words, max_distance)
-    survivors = materialize(groups.select(F.col("component_id").alias(key)).distinct())
-    return keyed.join(survivors, key, "semi").dropDuplicates([key]).drop(key)
+    with scratch_scope(docs.sparkSession) as keep:
+        groups = near_duplicate_groups(keyed, key, text_col, shingle_words, max_distance)
+        counted = groups.groupBy(key, F.expr(f"{key} = component_id AS stays")).agg(F.expr("count(*) AS n"))
+        contested = keep(counted.where("n > 1 OR NOT stays"))
+        repeated = keep(contested.where("stays"))
+
+    single = lookup(keyed, contested, key, "anti", counts=contested, from_files=True).drop(key)
+    if repeated.isEmpty():
+        return single
+    row, rest = (F.struct(*(f"`{name}`" for name in table.columns)) for table in (docs, docs.drop(text_col)))
+    copies = lookup(keyed, repeated, key, "semi", counts=repeated, from_files=True)
+    return single.union(copies.groupBy(key).agg(F.min_by(row, rest.cast("string")).alias("row")).select("row.*"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:

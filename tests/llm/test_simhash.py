@@ -10,9 +10,10 @@ import xxhash
 from halfstar.llm.queries import simhash_groups
 from halfstar.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicate_groups
 from halfstar.llm.tables import read_corpus
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table, table_path
 from tests.llm.support import ODD_TEXTS, documents_of, prose, smallest_reachable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def plain_fingerprint(text):
@@ -58,5 +59,18 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), [rows[1], rows[2], rows[4]])
 
 
+def test_a_row_that_fills_the_table_leaves_one_chosen_by_its_other_columns(large):
+    rows = [(1, "one text", f"site {number % 7}") for number in range(1, 200)]
+    rows += [(2, "One  text", "a"), (3, "another", "b")]
+    docs = materialize(small_table(large, rows, "doc_id BIGINT, text STRING, row STRING").repartition(3))
+    assert_same_rows(drop_near_duplicates(docs), [(1, "one text", "site 0"), (3, "another", "b")])
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_of_them(spark):
+    kept = drop_near_duplicates(materialize(documents_of(spark, ["a b c", "A B C", "d e f"])))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert_same_rows(kept, [(0, "a b c"), (2, "d e f")])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(small_table(spark, [], "doc_id BIGINT, text STRING")).collect() == []
