@@ -1,10 +1,12 @@
 """Exact Jaccard verification of bucketed texts, without listing the pairs of a bucket.
 
-The classes are those that verifying every pair of every bucket would give, found in two steps:
+Every similar pair of every bucket ends up in one class, and only similar pairs link. That takes three steps:
 
 1. Each member is compared with its bucket's pivot, the text with the most copies. That unites a group of
    near copies, however large, with one comparison per member and band.
-2. A bucket that still holds several classes is compared in tiles of bounded size. Members of its largest
+2. Where this leaves a crowd unsettled, as lines filled into one template are, its texts are bucketed anew by
+   their rarest shingles, of which similar texts must share one (Bayardo, Ma and Srikant, 2007).
+3. A bucket that still holds several classes is compared in tiles of bounded size. Members of its largest
    class are not compared with each other, and a tile reports only the links that unite two classes.
 """
 
@@ -15,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import code_points, slices
@@ -25,6 +27,9 @@ from halfstar.sources.scratch import materialize
 
 TILE_TEXTS = 256
 
+# With more tiles of unsettled texts than this, a bucket is cheaper to take apart than to compare.
+CROWDED_TILES = 16
+
 _LINKS = "a BIGINT, b BIGINT"
 _PAIR_SLICE_BYTES = 1 << 16
 _SHINGLES_PER_PRODUCT = 4096
@@ -43,9 +48,14 @@ def similar_classes(
     others = materialize(lookup(buckets, pivots, "bucket", counts=pivots).where("node != pivot"))
     classes = components(_pivot_links(others, texts, shingle_chars, threshold))
     members = others.where("n > 2").join(classes, "node", "left")
-    members = materialize(members.selectExpr("bucket", "node", "coalesce(component, node) AS component"))
-    remaining = _tile_links(members, texts, shingle_chars, threshold, tile_texts)
-    return components(classes.toDF("a", "b").unionByName(remaining))
+    members = members.selectExpr("bucket", "node", "coalesce(component, node) AS component", "true AS leads")
+    seats = _seats(members, tile_texts)
+    is_crowded = F.col("rest_tiles") > CROWDED_TILES
+    if not seats.where(is_crowded).isEmpty():
+        crowd = seats.where(is_crowded).select("node", "component").distinct().join(texts, "node")
+        regrouped = rare_shingle_buckets(materialize(crowd), shingle_chars, threshold)
+        seats = seats.where(~is_crowded).unionByName(_seats(regrouped, tile_texts))
+    return components(classes.toDF("a", "b").unionByName(_tile_links(seats, texts, shingle_chars, threshold)))
 
 
 def _pivot_links(others: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
@@ -54,29 +64,62 @@ def _pivot_links(others: DataFrame, texts: DataFrame, shingle_chars: int, thresh
     return paired.mapInArrow(partial(_verify_pairs, shingle_chars, threshold), _LINKS)
 
 
-def _tile_links(members: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float, size: int) -> DataFrame:
-    """Deal a bucket's largest class into its last tiles and the rest into its first, which then meet all tiles."""
-    classes = members.groupBy("bucket", "component").count()
-    mixed = classes.groupBy("bucket").agg(F.expr("max(struct(count, component)) AS main"), F.expr("sum(count) AS n"))
-    layouts = materialize(
-        mixed.where("main.count < n").selectExpr(
-            "bucket",
-            "n",
-            "main.component AS main",
-            f"ceil((n - main.count) / {size}) AS rest_tiles",
-            f"ceil(main.count / {size}) AS main_tiles",
-        )
+def rare_shingle_buckets(texts: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
+    """Put each `node` and its `component` into one `bucket` per shingle that may be the rarest it shares with a match.
+
+    A pair has at most as many shingles in common as either text has `remaining` from that one on. The bound is
+    tighter for the text with fewer shingles, so of any similar pair at least one `leads` in a bucket of both.
+    """
+    every = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{shingle_chars}}})).")))
+    shingles = texts.select("node", "component", every.alias("own")).selectExpr("*", "size(own) AS size")
+    shingles = shingles.selectExpr("node", "component", "size", "explode_outer(own) AS shingle")
+    shared = materialize(shingles.groupBy("shingle").agg(F.expr("count(*) AS n")).where("n > 1"))
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
+    ranked = lookup(shingles, shared, "shingle", "inner", counts=shared).withColumn("remaining", remaining)
+    leads = F.expr("remaining / (2L * size - remaining)") >= threshold
+    return ranked.where(F.expr("remaining / size") >= threshold).select(
+        F.xxhash64("shingle").alias("bucket"), "node", "component", leads.alias("leads")
     )
-    tile = "if(component = main, rest_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), rest_tiles))"
-    seated = lookup(members, layouts, "bucket", "inner", counts=layouts).withColumn("tile", F.expr(tile))
-    visits = seated.join(texts.select("node", "text"), "node").withColumn(
-        "other", F.expr("explode(sequence(0, rest_tiles + if(component = main, 0, main_tiles) - 1))")
+
+
+def _seats(members: DataFrame, size: int) -> DataFrame:
+    """Deal the members of each bucket that may still hold a link into tiles of about `size`.
+
+    The last tiles take the main part, whose members need not meet: the largest class, or all who do not lead if
+    they are more. The rest go into the first tiles, which meet all tiles.
+    """
+    members = materialize(members)
+    classes = members.groupBy("bucket", "component").agg(F.expr("count(*) AS n"), F.expr("count_if(NOT leads) AS led"))
+    sizes = classes.groupBy("bucket").agg(
+        F.expr("max(struct(n, component)) AS largest"), F.expr("sum(n) AS n"), F.expr("sum(led) AS led")
+    )
+    mixed = sizes.withColumn("n_main", F.greatest("largest.n", "led")).where("n_main < n")
+    layouts = mixed.selectExpr(
+        "bucket",
+        "if(largest.n = n_main, largest.component, NULL) AS main",
+        f"ceil((n - n_main) / {size}) AS rest_tiles",
+        f"ceil(n_main / {size}) AS main_tiles",
+    )
+    is_main = "coalesce(component = main, NOT leads)"
+    seats = lookup(members, materialize(layouts), "bucket", "inner", from_files=True).selectExpr(
+        "bucket",
+        "node",
+        "component",
+        "rest_tiles",
+        f"if({is_main}, rest_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), rest_tiles)) AS tile",
+        f"rest_tiles + if({is_main}, 0, main_tiles) AS tiles_to_meet",
     )
+    return materialize(seats)
+
+
+def _tile_links(seats: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
+    seated = seats.join(texts.select("node", "text"), "node")
+    visits = seated.withColumn("other", F.expr("explode(sequence(0, tiles_to_meet - 1))"))
     meetings = visits.groupBy("bucket", F.least("tile", "other"), F.greatest("tile", "other")).agg(
         F.expr("sort_array(collect_list(struct(component, text))) AS members")
     )
-    crowded = meetings.select("members").where("size(members) > 1")
-    return crowded.mapInArrow(partial(_verify_tiles, shingle_chars, threshold), _LINKS)
+    attended = meetings.select("members").where("size(members) > 1")
+    return attended.mapInArrow(partial(_verify_tiles, shingle_chars, threshold), _LINKS)
 
 
 def shingle_sets(texts: pa.Array, shingle_chars: int) -> list[np.ndarray]:

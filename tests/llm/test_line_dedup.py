@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from halfstar.llm.jaccard import shingle_sets, similar_classes, similarities
+from halfstar.llm.jaccard import rare_shingle_buckets, shingle_sets, similar_classes, similarities
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.minhash import MinHash
 from halfstar.sources.scratch import materialize
@@ -96,6 +96,35 @@ def test_tiles_find_the_links_that_the_pivot_does_not(spark):
     assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)
 
 
+def form_letters(count):
+    """Made-up lines from one template, alike enough to share bands but not to be near copies."""
+    opening, closing = prose("opening", 9), prose("closing", 9)
+    return [f"{opening} {prose(number, 5)[:20]:.<20} {closing}" for number in range(count)]
+
+
+def test_a_crowded_bucket_is_taken_apart_without_losing_a_link(large):
+    chance = random.Random(5)
+    texts = [*form_letters(150), "😀日本語\r\u2028" * 3 + prose(1, 12), prose(2, 30)]
+    texts += [edited(text, chance, chance.randint(1, 3)) for text in texts[-60:]]
+    texts += [text[: 7 + int(share * (len(text) - 7))] for text in texts[140:152] for share in (0.79, 0.8, 0.81)]
+    described = small_table(large, enumerate(texts), "node BIGINT, text STRING").selectExpr("*", "1L AS copies")
+    members = materialize(described.selectExpr("7L AS bucket", "node"))
+    found = similar_classes(members, materialize(described), shingle_chars=8, threshold=0.8, tile_texts=4)
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if jaccard(texts[a], texts[b]) >= 0.8]
+    assert len(links) > 40
+    assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)
+
+
+def test_a_template_brings_no_lines_together_but_a_pair_at_the_threshold_meets(spark):
+    whole = "".join(map(chr, range(0x1F600, 0x1F600 + 57)))
+    assert jaccard(whole, whole[:47]) == 0.8
+    texts = small_table(spark, enumerate([whole, whole[:47], *form_letters(3000)]), "node BIGINT, text STRING")
+    members = materialize(rare_shingle_buckets(texts.selectExpr("*", "node AS component"), 8, 0.8))
+    meeting = members.join(members.where("node = 0").select("bucket"), "bucket")
+    assert_same_rows(meeting.select("node", "leads"), [(0, False), (1, True)])
+    assert members.where("leads").join(members, "bucket").count() < 3000
+
+
 @pytest.mark.parametrize("alphabet", [2, 5000])
 def test_similarities_are_exact_for_any_alphabet(alphabet):
     chance = random.Random(alphabet)
