@@ -20,7 +20,7 @@ SLICE_BYTES = 2 << 20
 # Kernels need memory per row as well as per byte, so a row counts as this many bytes more than its text.
 _ROW_BYTES = 128
 
-Kernel = Callable[[pa.RecordBatch], Iterable[tuple]]
+Kernel = Callable[[pa.RecordBatch], Iterable[tuple] | pa.RecordBatch]
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -51,20 +51,27 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, "<u4"), pc.utf8_length(texts).to_numpy()
 
 
-def annotate(rows: DataFrame, start_kernel: Callable[[], Kernel], schema: str, **inputs: Column) -> DataFrame:
+def annotate(
+    rows: DataFrame, start_kernel: Callable[[], Kernel], schema: str, slice_bytes: int = SLICE_BYTES, **inputs: Column
+) -> DataFrame:
     """The rows with the columns of `schema` added, replacing any of the same names.
 
     Only the `inputs`, one of which is `text`, go to Python. Each task starts one kernel, which turns a
-    slice of inputs into one tuple per row.
+    slice of inputs into one result per row, as tuples or as a batch.
     """
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
+    def as_structs(results: Iterable[tuple] | pa.RecordBatch) -> pa.Array:
+        if isinstance(results, pa.RecordBatch):
+            return results.to_struct_array().cast(arrow_type)
+        return pa.array(list(results), arrow_type)
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start_kernel()
         for batch in batches:
-            parts = slices([pa.RecordBatch.from_struct_array(batch)])
-            yield pa.concat_arrays([pa.array(list(kernel(part)), arrow_type) for part in parts])
+            parts = slices([pa.RecordBatch.from_struct_array(batch)], slice_bytes)
+            yield pa.concat_arrays([as_structs(kernel(part)) for part in parts])
 
     # Unless marked like this, the kernel would run a second time inside any filter on its results.
     results = F.arrow_udf(run, fields).asNondeterministic()

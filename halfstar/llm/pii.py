@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.tables import text_of
+from halfstar.llm.tables import once, piece_of, text_of, widened
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -161,7 +161,7 @@ def find_pii(
     judged one by one, so repeats and null ids do not matter.
     """
     text = text_of(text_col)
-    found = docs.withColumn("pii_spans", _once(text, lambda text: _spans(text, recognizers, min_score)))
+    found = docs.withColumn("pii_spans", once(text, lambda text: _spans(text, recognizers, min_score)))
     return found.withColumn("masked_text", _masked(text, F.col("pii_spans")))
 
 
@@ -175,7 +175,7 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
         )
         return F.concat(*each)
 
-    spans = F.filter(_once(F.array(*map(text.rlike, clues)), proposed), lambda span: span["score"] >= min_score)
+    spans = F.filter(once(F.array(*map(text.rlike, clues)), proposed), lambda span: span["score"] >= min_score)
     return F.transform(F.sort_array(spans), lambda span: span.dropFields("rank"))
 
 
@@ -202,10 +202,10 @@ def _scored_matches(text: Column, recognizer: Recognizer, rank: int) -> Column:
         return F.transform(_running(steps, add), span)
 
     def located(values: Column) -> Column:
-        found = _once(F.split(text, recognizer.pattern), lambda gaps: spans(values, gaps))
+        found = once(F.split(text, recognizer.pattern), lambda gaps: spans(values, gaps))
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
-    return _once(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), located)
+    return once(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), located)
 
 
 def _score(recognizer: Recognizer, context: Column) -> Column:
@@ -219,33 +219,19 @@ def _score(recognizer: Recognizer, context: Column) -> Column:
 
 def _masked(text: Column, spans: Column) -> Column:
     def rebuilt(wide: Column, reached: Column) -> Column:
-        # With four bytes to every code point, a piece is found without counting from the start of the text.
-        def piece(start: Column, end: Column) -> Column:
-            return F.substring(wide, 4 * start + 1, 4 * (end - start))
-
         def replaced(span: Column, index: Column) -> Column:
             before = F.coalesce(F.get(reached, index - 1), F.lit(0))
             label = F.format_string("<%s>", F.upper(span["kind"]))
-            return F.when(span["start"] >= before, F.concat(_narrow(piece(before, span["start"])), label))
+            return F.when(span["start"] >= before, F.concat(piece_of(wide, before, span["start"]), label))
 
-        tail = _narrow(piece(F.element_at(reached, -1), (F.length(wide) / 4).cast("int")))
+        tail = piece_of(wide, F.element_at(reached, -1), (F.length(wide) / 4).cast("int"))
         return F.concat(F.array_join(F.transform(spans, replaced), ""), tail)
 
     ends = _running(spans["end"], F.greatest)
-    masked = _once(F.encode(text, "UTF-32"), lambda wide: _once(ends, lambda reached: rebuilt(wide, reached)))
+    masked = once(widened(text), lambda wide: once(ends, lambda reached: rebuilt(wide, reached)))
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
-def _narrow(wide: Column) -> Column:
-    """UTF-32 as text. The decoder swallows one leading byte order mark, so it is given one."""
-    return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), wide), "UTF-32")
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once per row, which Spark does not arrange inside array functions."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of non-negative integers, by doubling the reach: n log n steps, not n squared."""
 
@@ -256,4 +242,4 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         levels = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))
         return F.aggregate(F.transform(levels, lambda level: F.pow(2.0, level).cast("int")), start, widen)
 
-    return _once(values, scanned)
+    return once(values, scanned)

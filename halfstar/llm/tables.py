@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ SCHEMAS = {
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
+# A word lies between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """Every row of a corpus table, with the columns and types that its files have."""
@@ -35,3 +39,26 @@ def document_key(id_col: str, text_col: str) -> Column:
 def private_name() -> str:
     """A name for a working column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().hex}"
+
+
+def whole_row(table: DataFrame) -> Column:
+    """All columns of a table as one struct, whatever characters their names hold."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in table.columns))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once per row, which Spark does not arrange inside array functions."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def widened(text: Column) -> Column:
+    """A text with four bytes to every code point, in which a piece is found without counting from the start."""
+    return F.encode(text, "UTF-32")
+
+
+def piece_of(wide: Column, start: Column, end: Column) -> Column:
+    """The text from code point `start` up to `end` of a `widened` one."""
+    # The decoder swallows one leading byte order mark, so it is given one.
+    mark = F.lit("\ufeff".encode("utf-32-be"))
+    piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+    return F.decode(F.concat(mark, piece), "UTF-32")

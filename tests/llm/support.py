@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import duckdb
@@ -43,6 +44,10 @@ def by_id(table):
     return {row[0]: row for row in table.collect()}
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def smallest_reachable(nodes, links):
     """Each node's smallest connected node, by relabelling until nothing changes."""
     names, changed = {node: node for node in nodes}, True
