@@ -19,16 +19,24 @@ from halfstar.llm.batches import slices
 from halfstar.llm.chat_template import parse_turns, trained_texts
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.exact_dedup import exact_duplicates
+from halfstar.llm.fill_in_middle import rearrange, restored
 from halfstar.llm.html_extraction import ContentExtractor
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.line_dedup import dedup_lines
+from halfstar.llm.mixing import Mix
+from halfstar.llm.periodic_runs import find_runs
 from halfstar.llm.pieces import PieceTokenizer
 from halfstar.llm.pii import CERTAIN, find_pii
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.tables import read_corpus
+from halfstar.operators.ordering import rank_all
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# The mix is half as large again as the corpus, and its sources take these weights in turn.
+MIX_SCALE = 1.5
+MIX_WEIGHTS = (5.0, 2.0, 1.0)
+
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece and decode it again: token counts and digests of both."""
@@ -95,6 +103,49 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in words, its source's size and target, and the words that the mix has `taken` of it.
+
+    Sources get the `MIX_WEIGHTS` in the order of their names, null last.
+    """
+    docs = read_corpus(spark, data_dir)
+    sources = rank_all(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    turn = ((F.col("rank") - 1) % len(MIX_WEIGHTS)).cast("int")
+    mix = Mix.draw(docs, sources.withColumn("weight", F.lit(list(MIX_WEIGHTS))[turn]), MIX_SCALE)
+    emitted = mix.documents().groupBy("doc_id").count()
+    return mix.draws.join(emitted, "doc_id", "left").selectExpr(
+        "doc_id", "size", "source_size", "target", "size * coalesce(count, 0) AS taken", "source", "copies"
+    )
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at two of its `n` lines: the form, the parts' sizes, and digests of output and restoration."""
+    return rearrange(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest (the first of equals), and digests of all and the rest."""
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"
+    listed = r"array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n'), '')"
+    found = find_runs(docs).withColumn("longest", F.expr(longest))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+    )
+
+
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document `n_tokens`, the SHA-256 of its ids (32-bit little-endian) and of their decoding, and the `ids`.
 
