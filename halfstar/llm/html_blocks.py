@@ -1,4 +1,4 @@
-"""A web page as a list of text blocks, each with its place in the document tree."""
+"""A web page as a tree of elements and a list of text blocks."""
 
 from __future__ import annotations
 
@@ -7,22 +7,18 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup around a block says about it.
-ARTICLE, MAIN, UNMARKED, FORM, FURNITURE, HIDDEN = "article", "main", "unmarked", "form", "furniture", "hidden"
-
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements by how they are laid out and what they hold.
-_BLOCK_TAGS = HEADINGS | frozenset(
+BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
     thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 
 # The open elements that a start tag ends although their end tags were left out.
 _IMPLIED_ENDS = {
@@ -35,138 +31,142 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words that sites use in classes, ids and roles for the article and for everything around it.
-_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split()
-)
-
-# Names such as `has-sidebar` and `tag-social` say what an element goes with, not what it is.
-_INCIDENTAL_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight significant digits are past the last code point already, so more of them do not change the character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Element(NamedTuple):
+    """A node of the tree, with the number of its `parent`. `classes` also holds its role and item property."""
+
+    tag: str
+    parent: int
+    classes: str = ""
+    id: str = ""
+
+
 class Block(NamedTuple):
-    """Text between two block boundaries. `distance` counts the steps in the tree from the block before it."""
+    """Text between two block boundaries.
+
+    `element` is the block element around it, and `holder` the deepest element of any kind that holds all of it.
+    `distance` counts the steps in the tree from the block before it.
+    """
 
     text: str
     link_chars: int
-    tag: str
-    zone: str
-    parent: int
+    element: int
+    holder: int
     distance: int
 
 
-class _Element(NamedTuple):
+class Page(NamedTuple):
+    """Elements and blocks in page order. Element 0 stands for the page and is its own parent."""
+
+    elements: list[Element]
+    blocks: list[Block]
+
+
+class _Open(NamedTuple):
     """An open element; `block` is the depth of the nearest block element, itself included."""
 
     tag: str
     number: int
-    zone: str
+    is_hidden: bool
     block: int
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The visible, non-empty blocks in page order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    # The standard parser fails on most marked sections and on huge numbers; these are what browsers make of them.
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!-["))
+def read_page(html: str) -> Page:
+    """The elements and the visible, non-empty blocks, with references decoded and white space collapsed."""
+    reader = _PageReader()
+    # The standard parser fails on huge numbers and on most marked sections, which browsers take for comments.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))
     # A last comment ends any quote, tag or comment left open, which the parser would retry at every "<" in it.
     reader.feed("""<!-- "' -->""")
     reader.close()
-    return reader.blocks
+    return reader.page
 
 
-class _BlockReader(HTMLParser):
+class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, UNMARKED, 0)]
+        self.page = Page([Element("", 0)], [])
+        self._stack = [_Open("", 0, False, 0)]
         self._open: Counter[str] = Counter()
-        self._elements = 0
         self._pieces: list[str] = []
         self._link_chars = 0
+        # The block's holder so far, and the shallowest depth that the reader has been at since its first text.
+        self._holder: int | None = None
+        self._holder_depth = 0
         self._last_depth = self._shallowest = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
+            while self._open["svg"] and not self._open["foreignobject"]:
+                self.handle_endtag("svg")
             self._end_block()
-            if self._stack[self._stack[-1].block].tag == "p" and self._stack[-1].zone != HIDDEN:
+            if self._stack[self._stack[-1].block].tag == "p" and not self._stack[-1].is_hidden:
                 self.handle_endtag("p")
         elif tag == "br":
             self._end_block()
         if tag in _IMPLIED_ENDS:
             self._end_implied(tag)
         if tag not in _VOID_TAGS:
-            parent = self._stack[-1]
-            self._elements += 1
-            block = len(self._stack) if tag in _BLOCK_TAGS else parent.block
-            self._stack.append(_Element(tag, self._elements, _zone(tag, dict(attrs), parent.zone), block))
-            self._open[tag] += 1
+            self._enter(tag, {} if tag in ("html", "body") else {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             self._end_block()
         while self._open[tag]:
-            if self._stack[-1].tag in _BLOCK_TAGS:
+            if self._stack[-1].tag in BLOCK_TAGS:
                 self._end_block()
             closed = self._stack.pop().tag
             self._open[closed] -= 1
-            self._shallowest = min(self._shallowest, len(self._stack) - 1)
+            depth = len(self._stack) - 1
+            self._shallowest, self._holder_depth = min(self._shallowest, depth), min(self._holder_depth, depth)
             if closed == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
-        # An advert or share link inside a paragraph is left out without cutting the paragraph in two.
-        if element.zone == HIDDEN or element.zone == FURNITURE != self._stack[element.block].zone:
+        if self._stack[-1].is_hidden:
             return
         self._pieces.append(data)
-        if self._open["a"]:
-            self._link_chars += len(data.strip())
+        if visible := len(data.strip()):
+            if self._holder is None:
+                self._holder_depth = len(self._stack) - 1
+            self._holder = self._stack[self._holder_depth].number
+            self._link_chars += visible if self._open["a"] else 0
 
     def close(self) -> None:
         super().close()
+        while self._stack[-1].is_hidden:
+            self._stack.pop()
         self._flush()
 
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        parent, elements = self._stack[-1], self.page.elements
+        element, is_hidden = Element(tag, parent.number), parent.is_hidden or tag in _HIDDEN_TAGS
+        if attributes:
+            classes = " ".join(attributes[name] for name in ("class", "role", "itemprop") if name in attributes)
+            element = Element(tag, parent.number, classes, attributes.get("id", ""))
+            is_hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        block = len(self._stack) if tag in BLOCK_TAGS else parent.block
+        self._stack.append(_Open(tag, len(elements), is_hidden, block))
+        self._open[tag] += 1
+        elements.append(element)
+
     def _end_implied(self, tag: str) -> None:
         while (current := self._stack[-1 if tag == "a" else self._stack[-1].block].tag) in _IMPLIED_ENDS[tag]:
             self.handle_endtag(current)
 
     def _end_block(self) -> None:
-        if self._pieces and self._stack[-1].zone != HIDDEN:
+        if self._pieces and not self._stack[-1].is_hidden:
             self._flush()
 
     def _flush(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            depth = self._stack[-1].block
-            element, parent = self._stack[depth], self._stack[max(depth - 1, 0)]
+        if self._holder is not None:
+            text, depth = " ".join("".join(self._pieces).split()), self._stack[-1].block
             distance = self._last_depth + depth - 2 * min(self._shallowest, depth)
-            self.blocks.append(Block(text, self._link_chars, element.tag, element.zone, parent.number, distance))
+            links = min(self._link_chars, len(text))
+            self.page.blocks.append(Block(text, links, self._stack[depth].number, self._holder, distance))
             self._last_depth = self._shallowest = depth
-        self._pieces, self._link_chars = [], 0
-
-
-def _zone(tag: str, attributes: dict[str, str | None], outer: str) -> str:
-    """An element's zone. Furniture covers all it holds, but a form or unmarked wrapper may hold the article."""
-    if outer == HIDDEN or tag in _HIDDEN_TAGS:
-        return HIDDEN
-    words: set[str] = set()
-    if attributes and tag not in ("html", "body"):
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-            return HIDDEN
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
-    if tag == "main" or attributes.get("role") == "main":
-        return ARTICLE if outer == ARTICLE else MAIN
-    is_page_header = (tag == "header" or "header" in words) and outer != ARTICLE
-    if outer == FURNITURE or tag in _FURNITURE_TAGS or is_page_header or words & _FURNITURE_WORDS:
-        return FURNITURE
-    if tag == "article" or words & _ARTICLE_WORDS:
-        return ARTICLE
-    return FORM if tag == "form" else outer
+        self._pieces, self._link_chars, self._holder = [], 0, None

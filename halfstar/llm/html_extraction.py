@@ -8,164 +8,133 @@ of least cost: a link among paragraphs stays, and a sentence among menus goes.
 
 from __future__ import annotations
 
-import math
-import zlib
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import annotate, slices
-from halfstar.llm.html_blocks import ARTICLE, FORM, FURNITURE, HEADINGS, MAIN, UNMARKED, Block, split_blocks
+from halfstar.llm.html_blocks import Page, read_page
+from halfstar.llm.html_features import block_features
 from halfstar.llm.min_cut import source_side
 from halfstar.llm.tables import text_of
 
-SAMPLE_PAGES = 500
-SAMPLE_BLOCKS = 20_000
-
-# Where training starts from and is drawn back to, in the order of `_features`.
-PRIOR_WEIGHTS = {"bias": -1.5, "length": 3.0, "links": -7.0, "sentence": 1.0, "paragraph": 1.0, "heading": 1.5}
-
-# Log-odds that a zone adds, from the likeliest home of the article down: first where the article may lie in it,
-# then where an earlier zone holds a fair share of the page's prose. Some sites wrap the whole page in one form.
-_ZONE_EVIDENCE = {ARTICLE: (6, 6), MAIN: (6, -6), UNMARKED: (0, -8), FORM: (0, -20), FURNITURE: (-20, -20)}
-_FAIR_SHARE = 0.25
-
-# Without markup to go by, text is less likely to be content outside the element that holds the most prose.
-_AWAY_FROM_PROSE = -2
+SAMPLE_PAGES = 2000
+SAMPLE_BLOCKS = 60_000
+MAX_FEATURES = 300
 
+# What it costs to part two blocks, in log-odds. Where their surroundings differ, only a share of it is charged.
 _ADJACENT, _NEAR_IN_TREE, _SAME_PARENT = 0.25, 1.5, 0.75
+_ACROSS_A_BORDER = 0.1
 _CAPACITY_UNITS = 1000
 
-# Pages from one template repeat one lesson, so all their blocks together weigh as much as this many.
-_BLOCKS_PER_LAYOUT = 4
-_NEWTON_STEPS = 20
-_EXAMPLES = "place ARRAY<BIGINT>, layout BIGINT, features ARRAY<DOUBLE>, is_content BOOLEAN"
-_SENTENCE_ENDS = tuple(".!?…。！？\"”")
+# A feature must occur on this many pages to get a weight, and weights are drawn toward 0 this hard.
+_MIN_PAGES = 5
+_WEIGHT_PENALTY = 1.0
+_NEWTON_STEPS = 12
+
+_EXAMPLES = "ticket BIGINT, number BIGINT, names ARRAY<STRING>, amounts ARRAY<DOUBLE>, is_content BOOLEAN"
 
 
 @dataclass(frozen=True)
 class ContentExtractor:
-    """The weights of the block classifier."""
+    """The block classifier's weight for each feature, and a factor on all edges. At 0 the classifier acts alone."""
 
-    weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
+    weights: Mapping[str, float]
+    smoothness: float = 1.0
 
     @classmethod
     def fit(
         cls,
-        pages: DataFrame,
+        labelled: DataFrame,
         html_col: str = "html",
+        text_col: str = "text",
         sample_pages: int = SAMPLE_PAGES,
         sample_blocks: int = SAMPLE_BLOCKS,
+        max_features: int = MAX_FEATURES,
     ) -> ContentExtractor:
-        """Learn what content looks like from the blocks that their markup labels, as in `<article>` and `<nav>`.
+        """Learn from pages whose main text is known, one block per line: `practice_pages`, your own, or both.
 
-        The fit sees at most `sample_blocks` blocks of `sample_pages` distinct pages, both drawn by hash.
-        Without labelled blocks the prior weights stay.
+        The fit sees at most `sample_blocks` blocks of `sample_pages` distinct pages, both drawn by hash, and
+        weighs the `max_features` features that the most pages have. Rows with a null text teach nothing, and an
+        extractor that has learned nothing keeps nothing.
         """
-        texts = pages.select(text_of(html_col).alias("text"), F.xxhash64(html_col).alias("ticket"))
-        last = texts.select("ticket").distinct().orderBy("ticket").limit(sample_pages).agg(F.max("ticket")).first()[0]
-        drawn = texts.where(F.col("ticket") <= F.lit(last)).distinct()
-        blocks = drawn.mapInArrow(_labelled_blocks, _EXAMPLES).orderBy(F.xxhash64("place"), "place")
-        sample = blocks.limit(sample_blocks).drop("place").collect()
-        return cls(_fit_weights(*map(np.array, zip(*sample)))) if sample else cls()
+        pages = labelled.dropna(subset=[text_col]).select(
+            text_of(html_col).alias("text"), text_of(text_col).alias("main"), F.xxhash64(html_col).alias("ticket")
+        )
+        last = pages.select("ticket").distinct().orderBy("ticket").limit(sample_pages).agg(F.max("ticket")).first()[0]
+        blocks = pages.where(F.col("ticket") <= F.lit(last)).distinct().mapInArrow(_labelled_blocks, _EXAMPLES)
+        sample = blocks.orderBy(F.xxhash64("ticket", "number"), "is_content").limit(sample_blocks).toArrow()
+        return cls(_fit_weights(sample, max_features) if len(sample) else {})
 
     def extract(self, pages: DataFrame, html_col: str = "html") -> DataFrame:
         """Every row with its main `text`, its `n_blocks` and the `n_kept` of them, replacing columns so named.
 
-        The text is the content blocks in page order, one per line. It is empty for null or empty pages and for
-        those without content. Malformed markup is read as far as it goes, and pages of any length are read
-        whole. Each row is treated on its own, so nothing is shuffled and repeated rows do not matter.
+        The text is the content blocks in page order, one per line; a block stays or goes whole. It is empty for
+        null or empty pages and for those without content. Malformed markup is read as far as it goes, and pages
+        of any length are read whole. Of equally good labellings, the one that keeps least wins. Each row is treated
+        on its own, so nothing is shuffled, repeated rows do not matter and an empty table stays empty.
         """
-        kernel = partial(_extract, self.weights)
-        return annotate(pages, lambda: kernel, "text STRING, n_blocks BIGINT, n_kept BIGINT", text=text_of(html_col))
-
+        fields = "text STRING, n_blocks BIGINT, n_kept BIGINT"
+        return annotate(pages, lambda: self._extract, fields, text=text_of(html_col))
+
+    def _extract(self, rows: pa.RecordBatch) -> Iterator[tuple[str, int, int]]:
+        for page in map(read_page, rows["text"].to_pylist()):
+            features, surroundings = block_features(page)
+            odds = (sum(self.weights.get(name, 0) * amount for name, amount in own.items()) for own in features)
+            edges = _edges(page, surroundings)
+            is_content = source_side(
+                (round(_CAPACITY_UNITS * value) for value in odds),
+                ((a, b, round(_CAPACITY_UNITS * self.smoothness * cost)) for a, b, cost in edges),
+            )
+            kept = [block.text for block, keep in zip(page.blocks, is_content) if keep]
+            yield "\n".join(kept), len(page.blocks), len(kept)
+
+
+def _edges(page: Page, surroundings: Sequence[frozenset[str]]) -> Iterator[tuple[int, int, float]]:
+    def edge(a: int, b: int, cost: float) -> tuple[int, int, float]:
+        return a, b, cost if surroundings[a] == surroundings[b] else cost * _ACROSS_A_BORDER
 
-def _features(block: Block) -> tuple[float, ...]:
-    return (
-        1.0,
-        min(len(block.text) / 100, 2.0),
-        min(block.link_chars / len(block.text), 1.0),
-        float(block.text.endswith(_SENTENCE_ENDS)),
-        float(block.tag == "p"),
-        float(block.tag in HEADINGS),
-    )
+    last_child: dict[int, int] = {}
+    for number, block in enumerate(page.blocks):
+        if number:
+            yield edge(number - 1, number, _ADJACENT + _NEAR_IN_TREE / (1 + block.distance))
+        if (parent := page.elements[block.element].parent) in last_child:
+            yield edge(last_child[parent], number, _SAME_PARENT)
+        last_child[parent] = number
 
 
 def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for page in (page for pages in slices(batches) for page in pages.to_pylist()):
-        blocks = [block for block in split_blocks(page["text"]) if block.zone in (ARTICLE, FURNITURE)]
-        layout = zlib.crc32(repr(sorted({(block.zone, block.tag) for block in blocks})).encode())
-        examples = {
-            "place": [[page["ticket"], number] for number in range(len(blocks))],
-            "layout": [layout] * len(blocks),
-            "features": [list(_features(block)) for block in blocks],
-            "is_content": [block.zone == ARTICLE for block in blocks],
-        }
-        if blocks:
-            yield pa.record_batch(examples)
-
-
-def _fit_weights(layouts: np.ndarray, features: np.ndarray, is_content: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton's method, under a unit normal prior around the prior weights."""
-    _, layout_of, sizes = np.unique(layouts, return_inverse=True, return_counts=True)
-    shares = np.minimum(1.0, _BLOCKS_PER_LAYOUT / sizes[layout_of])
-    weights = prior = np.array(list(PRIOR_WEIGHTS.values()))
+    for rows in slices(batches):
+        examples = []
+        for row in rows.to_pylist():
+            page, lines = read_page(row["text"]), {" ".join(line.split()) for line in row["main"].split("\n")}
+            for number, (block, own) in enumerate(zip(page.blocks, block_features(page)[0])):
+                examples.append((row["ticket"], number, list(own), list(own.values()), block.text in lines))
+        if examples:
+            yield pa.record_batch(list(zip(*examples)), ["ticket", "number", "names", "amounts", "is_content"])
+
+
+def _fit_weights(sample: pa.Table, max_features: int) -> dict[str, float]:
+    """Logistic regression with a ridge penalty, by Newton's method."""
+    rows = pc.list_parent_indices(sample["names"].combine_chunks()).to_numpy()
+    entries = pa.table({"name": pc.list_flatten(sample["names"]), "ticket": sample["ticket"].take(rows)})
+    spread = entries.group_by("name").aggregate([("ticket", "count_distinct")]).rename_columns(["name", "pages"])
+    common = spread.filter(pc.field("pages") >= _MIN_PAGES).sort_by([("pages", "descending"), ("name", "ascending")])
+    names = common["name"].combine_chunks()[:max_features]
+
+    # Features without a weight fall into a spare last column.
+    features = np.zeros((len(sample), len(names) + 1))
+    columns = pc.index_in(entries["name"], names).fill_null(len(names)).to_numpy()
+    features[rows, columns] = pc.list_flatten(sample["amounts"]).to_numpy()
+    features, is_content, weights = features[:, :-1], sample["is_content"].to_numpy(), np.zeros(len(names))
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(features @ weights / 2)) / 2
-        slope = features.T @ (shares * (chance - is_content)) + weights - prior
-        curvature = (features.T * (shares * chance * (1 - chance))) @ features + np.eye(len(prior))
-        step = np.linalg.solve(curvature, slope)
-        weights = weights - step / max(1.0, np.abs(features @ step).max())
-    return tuple(weights.round(6).tolist())
-
-
-def _terminals(weights: Sequence[float], blocks: Sequence[Block]) -> Iterator[int]:
-    """Each block's log-odds of being content, from its looks, its zone and where the page's prose lies."""
-    looks = [math.sumprod(weights, _features(block)) for block in blocks]
-    prose = [block for block, odds in zip(blocks, looks) if odds > 0 and block.zone != FURNITURE]
-    evidence, centre = _zone_evidence(prose), _centre(blocks, prose)
-    for number, (block, odds) in enumerate(zip(blocks, looks)):
-        is_away = block.zone == UNMARKED and block.tag not in HEADINGS and number not in centre
-        yield round(_CAPACITY_UNITS * (odds + evidence[block.zone] + is_away * _AWAY_FROM_PROSE))
-
-
-def _zone_evidence(prose: Sequence[Block]) -> dict[str, int]:
-    total, earlier, evidence = sum(len(block.text) for block in prose), 0, {}
-    for zone, (if_open, if_outranked) in _ZONE_EVIDENCE.items():
-        evidence[zone] = if_outranked if earlier > _FAIR_SHARE * total else if_open
-        earlier += sum(len(block.text) for block in prose if block.zone == zone)
-    return evidence
-
-
-def _centre(blocks: Sequence[Block], prose: Sequence[Block]) -> range:
-    """The blocks from the first to the last child of the element whose children have the most prose."""
-    sizes: Counter[int] = Counter()
-    for block in prose:
-        sizes[block.parent] += len(block.text)
-    richest = max(sizes, key=sizes.get, default=None)
-    children = [number for number, block in enumerate(blocks) if block.parent == richest]
-    return range(children[0], children[-1] + 1) if children else range(0)
-
-
-def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
-    last_child: dict[int, int] = {}
-    for number, block in enumerate(blocks):
-        if number:
-            yield number - 1, number, round(_CAPACITY_UNITS * (_ADJACENT + _NEAR_IN_TREE / (1 + block.distance)))
-        if block.parent in last_child:
-            yield last_child[block.parent], number, round(_CAPACITY_UNITS * _SAME_PARENT)
-        last_child[block.parent] = number
-
-
-def _extract(weights: Sequence[float], pages: pa.RecordBatch) -> Iterator[tuple[str, int, int]]:
-    for html in pages["text"].to_pylist():
-        blocks = split_blocks(html)
-        is_content = source_side(_terminals(weights, blocks), _smoothness(blocks))
-        kept = [block.text for block, keep in zip(blocks, is_content) if keep]
-        yield "\n".join(kept), len(blocks), len(kept)
+        slope = features.T @ (chance - is_content) + _WEIGHT_PENALTY * weights
+        curvature = (features.T * (chance * (1 - chance))) @ features + _WEIGHT_PENALTY * np.eye(len(names))
+        weights -= np.linalg.solve(curvature, slope)
+    return dict(zip(names.to_pylist(), weights.round(4).tolist()))

@@ -21,6 +21,7 @@ from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.exact_dedup import exact_duplicates
 from halfstar.llm.fill_in_middle import rearrange, restored
 from halfstar.llm.html_extraction import ContentExtractor
+from halfstar.llm.html_practice import practice_pages
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.mixing import Mix
@@ -92,8 +93,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
-    pages = read_corpus(spark, data_dir, "pages")
-    extracted = ContentExtractor.fit(pages).extract(pages)
+    extracted = ContentExtractor.fit(practice_pages(spark)).extract(read_corpus(spark, data_dir, "pages"))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 

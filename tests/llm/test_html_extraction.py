@@ -2,14 +2,17 @@
 
 import html
 import re
+from dataclasses import replace
 from itertools import product
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm.html_blocks import split_blocks
+from halfstar.llm.html_blocks import read_page
 from halfstar.llm.html_extraction import ContentExtractor
+from halfstar.llm.html_features import block_features
+from halfstar.llm.html_practice import practice_pages
 from halfstar.llm.min_cut import source_side
 from halfstar.llm.queries import main_text
 from halfstar.llm.tables import read_corpus
@@ -17,6 +20,7 @@ from halfstar.sources.tables import small_table
 from tests.support import assert_same_rows
 
 NODES = 6
+SOUP = "<p> </p> <li> <td> <tr> <a> </a> <svg> <br> <![ <!-- < > &# & x x <script> <button> <div> </div> <h1> <article>"
 STORY = "The river rose in the night and the town woke to water in every street, as it had not for sixty years."
 MORE = "By noon the boats were out, and nobody who had lived through the last flood thought it would end soon."
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "About us"))
@@ -28,10 +32,10 @@ PAGES = {
         <div id="cookieNotice"><p>{MORE}</p></div><div>Read by thousands every day.</div>
         <article class="tag-social"><header><h1>Flood &amp; fear</h1></header><p><b>{STORY}<br><p>Ok
         <div class="ad-slot"><p>{STORY}</p></div><ul><li>One<li>Two&nbsp; \n th<i>ree</i></ul><!-- x -->
-        <p hidden>{MORE}</p><p>Go <span class="share">Tweet</span>on<button>Like</button>.</p>
+        <p hidden>{MORE}</p><p>Go <span class="share">right</span> on<button>Like</button>.</p>
         <form><p>{STORY}</p></form><section id="comments"><article><p>{MORE}</p></article></section></article>
         <aside><p>{STORY}</p></aside><footer>&copy; {MORE}</footer></body></html>""",
-        f"Flood & fear\n{STORY}\nOk\nOne\nTwo three\nGo on.",
+        f"Flood & fear\n{STORY}\nOk\nOne\nTwo three\nGo right on.",
     ),
     "unmarked": (
         f"""<div><ul>{MENU}<li>Welcome back, dear reader.{MENU}</ul></div>
@@ -52,6 +56,60 @@ PAGES = {
     ),
     "wrapped in a form": (f"<form><ul>{MENU}</ul><table><tr><td>{STORY}<td>{MORE}</table></form>", f"{STORY}\n{MORE}"),
     "malformed": (f"</div><![if x]><article><p>{STORY} 1 < 2 &#x41;&am</b></span>", f"{STORY} 1 < 2 A&am"),
+    "wrapper named after the sidebar": (
+        f'<div class="content-sidebar-wrap"><article><p>{STORY}</p></article><aside><p>{MORE}</p></aside></div>',
+        STORY,
+    ),
+    "article open to comments": (
+        f'<main><article class="post comments-open"><h1>Flood</h1><p>{STORY}</p></article></main>',
+        f"Flood\n{STORY}",
+    ),
+    "sections named after their topics": (
+        f"""<article><p>{STORY}</p><section id="social-impact"><p>{MORE}</p></section>
+        <h2 id="related-work">Related work</h2><p>{STORY}</p>
+        <section id="advertising"><h2>Advertising</h2><p>{MORE}</p></section></article>""",
+        f"{STORY}\n{MORE}\nRelated work\n{STORY}\nAdvertising\n{MORE}",
+    ),
+    "inline names": (
+        '<article><p>We use <a id="binary-search">binary search</a> here.</p></article>',
+        "We use binary search here.",
+    ),
+    "title in the header of main": (
+        f"<header><h1>The Daily</h1></header><main><header><h1>Flood</h1></header><p>{STORY}</p></main>",
+        f"Flood\n{STORY}",
+    ),
+    "title above the article": (f"<ul>{MENU}</ul><h1>Flood</h1><article><p>{STORY}</p></article>", f"Flood\n{STORY}"),
+    "unclosed drawing": (
+        f"<article><p>{STORY}</p><svg><foreignObject><p>Axis</p></foreignObject><text>1</text><p>{MORE}</p></article>",
+        f"{STORY}\n{MORE}",
+    ),
+    "responses": (f'<article><p>{STORY}</p><div class="responses"><p>{MORE}</p></div></article>', STORY),
+    "comments known by their title": (
+        f'<article><p>{STORY}</p><div class="zq"><h3>1 Comment</h3><p>{MORE}</p></div></article>',
+        STORY,
+    ),
+    "comments known by their shape": (
+        f'<article><p>{STORY}</p><p>{MORE}</p><div class="zq">{f"<div><b>Ann, 2 May</b><p>{MORE}</div>" * 3}',
+        f"{STORY}\n{MORE}",
+    ),
+    "more comments than article": (
+        f'<div><h1>Flood</h1><p>{STORY}</p></div><div id="comments"><article>{f"<p>{MORE}" * 40}</article></div>',
+        f"Flood\n{STORY}",
+    ),
+    "furniture amid paragraphs": (
+        f"""<article><p>{STORY}</p><div class="ad">{MORE}</div><p>{STORY}</p><p class="newsletter-signup">{MORE}</p>
+        <aside>{MORE}</aside><div class="c-promo--wide"><p>{MORE}</p></div><cookie-banner>{MORE}</cookie-banner>
+        <p>{STORY}</p><footer><p>{MORE}</p></footer></article>""",
+        f"{STORY}\n{STORY}\n{STORY}",
+    ),
+    "tables, quotes and code": (
+        f"""<article><p>{STORY}</p><table><tr><th>Year<th>Level<tr><td>1962<td>9</table><blockquote>Oh.</blockquote>
+        <pre>x = <span class="comment">1</span></pre><figure><figcaption>The weir</figcaption></figure></article>""",
+        f"{STORY}\nYear\nLevel\n1962\n9\nOh.\nx = 1\nThe weir",
+    ),
+    "two articles": (f"<article><p>{STORY}</article><article><p>{MORE}</article>", f"{STORY}\n{MORE}"),
+    "only furniture": (f'<nav>{MENU}</nav><div class="ad">{MORE}</div><article></article><footer>{STORY}</footer>', ""),
+    "padded reference": (f"<p>{STORY}&#{'0' * 5000}65;&#{'0' * 5000};", f"{STORY}A\ufffd"),
     "huge reference": (f"<p>{STORY}&#{'9' * 5000};", f"{STORY}\ufffd"),
     "endless tag": (f"<p>{STORY}" + '<a b="' * 50_000, STORY),
     "endless comment": (f"<p>{STORY}" + "<!--" * 50_000, STORY),
@@ -62,13 +120,19 @@ PAGES = {
 }
 
 
-@pytest.fixture(scope="module", params=["prior", "trained"])
-def extracted(request, spark, small_dir):
-    is_trained = request.param == "trained"
-    extractor = ContentExtractor.fit(read_corpus(spark, small_dir, "pages")) if is_trained else ContentExtractor()
-    assert (extractor != ContentExtractor()) == is_trained
-    pages = small_table(spark, [(name, page) for name, (page, _) in PAGES.items()], "name STRING, html STRING")
-    return dict(extractor.extract(pages).select("name", "text").collect())
+@pytest.fixture(scope="module")
+def extractor(spark):
+    return ContentExtractor.fit(practice_pages(spark))
+
+
+@pytest.fixture(scope="module")
+def extracted(spark, extractor):
+    return texts_of(spark, extractor, {name: page for name, (page, _) in PAGES.items()})
+
+
+def texts_of(spark, extractor, pages):
+    named = small_table(spark, pages.items(), "name STRING, html STRING")
+    return dict(extractor.extract(named).select("name", "text").collect())
 
 
 @pytest.mark.parametrize("name", PAGES)
@@ -76,6 +140,25 @@ def test_the_article_is_all_that_stays(extracted, name):
     assert extracted[name] == PAGES[name][1]
 
 
+def test_the_cut_mends_what_the_classifier_alone_gets_wrong(spark, extractor):
+    def share_right(model):
+        held_out = practice_pages(spark, 600, first_seed=10**6).withColumnRenamed("text", "truth")
+        return model.extract(held_out).selectExpr("avg(int(text = truth))").first()[0]
+
+    alone, name = replace(extractor, smoothness=0), "link between paragraphs"
+    assert texts_of(spark, alone, {name: PAGES[name][0]})[name] == f"{STORY}\n{MORE}"
+    assert share_right(extractor) > max(0.75, share_right(alone) + 0.01)
+
+
+def test_a_sites_own_class_names_are_learned_from_its_labelled_pages(spark, extractor):
+    layout = '<article><p>{0}<div class="plauderecke"><p>{1}</div><div class="infokasten"><p>{2}</div><p>{0}</article>'
+    own = [(layout.format(f"{n} {STORY}", MORE, STORY), f"{n} {STORY}\n{STORY}\n{n} {STORY}") for n in range(200)]
+    labelled = practice_pages(spark, 300).union(small_table(spark, own[1:], "html STRING, text STRING"))
+    unseen = {"unseen": own[0][0]}
+    assert MORE in texts_of(spark, extractor, unseen)["unseen"]
+    assert texts_of(spark, ContentExtractor.fit(labelled), unseen)["unseen"] == own[0][1]
+
+
 @given(
     st.lists(st.integers(-9, 9), min_size=NODES, max_size=NODES),
     st.lists(st.tuples(st.integers(0, NODES - 1), st.integers(0, NODES - 1), st.integers(0, 6)), max_size=12),
@@ -88,15 +171,19 @@ def test_no_labelling_is_cheaper_than_the_cut(terminals, edges):
     assert cost(source_side(terminals, edges)) == min(map(cost, product([False, True], repeat=NODES)))
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <svg> <br> <![ <!-- < > &# & x <script>".split())))
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from(SOUP.split()), max_size=40))
 def test_any_tag_soup_is_read(pieces):
-    assert all(block.text for block in split_blocks("".join(pieces)))
+    page = read_page("".join(pieces))
+    assert all(block.text for block in page.blocks) and len(block_features(page)[0]) == len(page.blocks)
 
 
-def test_repeated_rows_clashing_columns_and_empty_tables(spark):
+def test_repeated_rows_clashing_columns_and_empty_tables(spark, extractor):
     pages = small_table(spark, [(None, f"<p>{STORY}", 7)] * 2, "page_id BIGINT, html STRING, text INT")
-    assert_same_rows(ContentExtractor.fit(pages).extract(pages).drop("html"), [(None, STORY, 1, 1)] * 2)
-    assert ContentExtractor.fit(pages.limit(0)).extract(pages.limit(0)).collect() == []
+    assert_same_rows(extractor.extract(pages).drop("html"), [(None, STORY, 1, 1)] * 2)
+    assert extractor.extract(pages.limit(0)).collect() == []
+    for too_few in (pages, pages.limit(0)):
+        assert_same_rows(ContentExtractor.fit(too_few).extract(pages).select("text"), [("",)] * 2)
 
 
 def test_the_report_gives_each_pages_article(spark, medium_dir):
