@@ -1,73 +1,149 @@
-"""The suffix automaton that language identification and decontamination match texts against."""
+"""The suffix automaton that language identification and decontamination match texts against.
+
+It lives in flat integer arrays, while it is built too: about 35 bytes per symbol, and twice that for building.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable
+from array import array
+from bisect import bisect_left
+from collections.abc import Callable, Hashable, Iterable
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+from halfstar.llm.batches import indexable
 
 ROOT = 0
 _NONE = -1
 
+Scanner = Callable[[Iterable[Hashable]], tuple[list[int], list[int]]]
 
-class SuffixAutomaton:
+
+class SuffixAutomaton(NamedTuple):
     """Accepts every run of consecutive symbols of any of its sequences, with at most two states per symbol.
 
-    A state stands for the runs that end at the same places. `lengths` has the longest of them, `links` the
-    state of the next shorter suffix, and `moves` the state that each further symbol leads to.
+    A state stands for the runs that end at the same places. `lengths` has the longest of them, and `links` the
+    state of the next shorter suffix. A state's moves start at its entry in `first_moves`, and are sorted by their
+    `labels`, which are the `codes` of symbols.
+    """
+
+    codes: dict[Hashable, int]
+    lengths: np.ndarray
+    links: np.ndarray
+    first_moves: np.ndarray
+    labels: np.ndarray
+    targets: np.ndarray
+
+    def scanner(self) -> Scanner:
+        """A function that gives, per position of some symbols, the state and length of the longest run ending there."""
+        codes, (lengths, links, first_moves, labels, targets) = self.codes, map(indexable, self[1:])
+
+        def scan(symbols: Iterable[Hashable]) -> tuple[list[int], list[int]]:
+            states, matched = [], []
+            state = length = 0
+            for code in map(codes.get, symbols):
+                if code is None:
+                    state = length = 0
+                else:
+                    while state:
+                        end = first_moves[state + 1]
+                        move = bisect_left(labels, code, first_moves[state], end)
+                        if move < end and labels[move] == code:
+                            break
+                        state = links[state]
+                        length = lengths[state]
+                    # The root has a move for every code.
+                    state, length = targets[move if state else code], length + 1
+                states.append(state)
+                matched.append(length)
+            return states, matched
+
+        return scan
+
+
+def build_automaton(sequences: Iterable[Iterable[Hashable]]) -> tuple[SuffixAutomaton, np.ndarray]:
+    """The automaton of the sequences, and for all their symbols in turn the state of the prefix that ends there."""
+    codes: dict[Hashable, int] = {}
+    coded, bounds, prefixes = array("i"), [0], array("i")
+    for sequence in sequences:
+        coded.extend(codes.setdefault(symbol, len(codes)) for symbol in sequence)
+        bounds.append(len(coded))
+    builder = _Builder(len(coded))
+    for start, stop in pairwise(bounds):
+        state = ROOT
+        for code in coded[start:stop]:
+            prefixes.append(state := builder.extend(state, code))
+    return SuffixAutomaton(codes, *builder.finish()), np.array(prefixes, np.int32)
+
+
+class _Builder:
+    """The online construction of Blumer et al. (1985).
+
+    Moves are numbered from 1 and found through an open-addressing table. Each also names the move that its state
+    got before it, so that a state's moves can be copied.
     """
 
-    def __init__(self, sequences: Iterable[Iterable[Hashable]]) -> None:
-        self.moves: list[dict[Hashable, int]] = [{}]
-        self.links = [_NONE]
-        self.lengths = [0]
-        for sequence in sequences:
-            state = ROOT
-            for symbol in sequence:
-                state = self._extend(state, symbol)
-
-    def scan(self, symbols: Iterable[Hashable]) -> tuple[list[int], list[int]]:
-        """For each position, the state and the length of the longest accepted run that ends there."""
-        moves, links, lengths = self.moves, self.links, self.lengths
-        states, matched = [], []
-        state = length = 0
-        for symbol in symbols:
-            while state and symbol not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            state = moves[state].get(symbol, ROOT)
-            length = length + 1 if state else 0
-            states.append(state)
-            matched.append(length)
-        return states, matched
-
-    def shortest_first(self) -> list[int]:
-        """All states but the root, each after the one it links to."""
-        return sorted(range(1, len(self.lengths)), key=self.lengths.__getitem__)
-
-    def _extend(self, last: int, symbol: Hashable) -> int:
-        if symbol in self.moves[last]:
-            return self._split_off(last, symbol)
-        state = self._add_state(self.lengths[last] + 1, ROOT, {})
-        while last != _NONE and symbol not in self.moves[last]:
-            self.moves[last][symbol] = state
-            last = self.links[last]
-        if last != _NONE:
-            self.links[state] = self._split_off(last, symbol)
+    def __init__(self, n_symbols: int) -> None:
+        self._lengths, self._links, self._last_moves = array("i", [0]), array("i", [_NONE]), array("i", [0])
+        self._sources, self._labels, self._targets, self._earlier = (array("i", [0]) for _ in range(4))
+        # There are at most three moves per symbol.
+        self._table = array("i", [0]) * (4 * n_symbols + 1)
+
+    def extend(self, last: int, code: int) -> int:
+        """The state of the longest run of `last` followed by one more symbol."""
+        table, slot = self._table, self._slot(last, code)
+        if table[slot]:
+            return self._split_off(last, code, table[slot])
+        state = self._add_state(self._lengths[last] + 1, ROOT)
+        while not table[slot]:
+            self._add_move(slot, last, code, state)
+            if (last := self._links[last]) == _NONE:
+                return state
+            slot = self._slot(last, code)
+        self._links[state] = self._split_off(last, code, table[slot])
         return state
 
-    def _split_off(self, source: int, symbol: Hashable) -> int:
+    def finish(self) -> list[np.ndarray]:
+        """The arrays of the automaton. Nothing can be added afterwards."""
+        del self._table, self._earlier, self._last_moves
+        self._links[ROOT] = ROOT
+        sources, labels, targets = (np.asarray(column)[1:] for column in (self._sources, self._labels, self._targets))
+        first_moves = np.cumsum(np.bincount(sources + 1, minlength=len(self._links) + 1), dtype=np.int32)
+        order = np.lexsort([labels, sources])
+        return [np.asarray(self._lengths), np.asarray(self._links), first_moves, labels[order], targets[order]]
+
+    def _split_off(self, source: int, code: int, move: int) -> int:
         """The state whose longest run is that of `source` plus the symbol, split from a wider one if need be."""
-        wider = self.moves[source][symbol]
-        if self.lengths[wider] == self.lengths[source] + 1:
+        wider = self._targets[move]
+        if self._lengths[wider] == self._lengths[source] + 1:
             return wider
-        state = self._add_state(self.lengths[source] + 1, self.links[wider], dict(self.moves[wider]))
-        self.links[wider] = state
-        while source != _NONE and self.moves[source].get(symbol) == wider:
-            self.moves[source][symbol] = state
-            source = self.links[source]
+        state = self._add_state(self._lengths[source] + 1, self._links[wider])
+        self._links[wider], copied = state, self._last_moves[wider]
+        while copied:
+            self._add_move(self._slot(state, self._labels[copied]), state, self._labels[copied], self._targets[copied])
+            copied = self._earlier[copied]
+        while source != _NONE and self._targets[move := self._table[self._slot(source, code)]] == wider:
+            self._targets[move], source = state, self._links[source]
         return state
 
-    def _add_state(self, length: int, link: int, moves: dict[Hashable, int]) -> int:
-        self.lengths.append(length)
-        self.links.append(link)
-        self.moves.append(moves)
-        return len(self.moves) - 1
+    def _slot(self, state: int, code: int) -> int:
+        """Where the table has this move, or would put it. Probing runs downward, where indexes wrap by themselves."""
+        slot = hash((state, code)) % len(self._table)
+        while (move := self._table[slot]) and (self._sources[move] != state or self._labels[move] != code):
+            slot -= 1
+        return slot
+
+    def _add_move(self, slot: int, state: int, code: int, target: int) -> None:
+        self._earlier.append(self._last_moves[state])
+        self._table[slot] = self._last_moves[state] = len(self._sources)
+        self._sources.append(state)
+        self._labels.append(code)
+        self._targets.append(target)
+
+    def _add_state(self, length: int, link: int) -> int:
+        self._lengths.append(length)
+        self._links.append(link)
+        self._last_moves.append(0)
+        return len(self._links) - 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, MutableSequence
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,9 @@ SLICE_BYTES = 2 << 20
 # Kernels need memory per row as well as per byte, so a row counts as this many bytes more than its text.
 _ROW_BYTES = 128
 
+# Lists are quicker to index than arrays but ten times as large, so longer sequences stay arrays.
+_LONGEST_LIST = 1 << 18
+
 Kernel = Callable[[pa.RecordBatch], Iterable[tuple] | pa.RecordBatch]
 
 
@@ -51,6 +54,11 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, "<u4"), pc.utf8_length(texts).to_numpy()
 
 
+def indexable(values: np.ndarray) -> MutableSequence[int]:
+    """32-bit integers in the form that suits a plain loop, which reads them one at a time."""
+    return values.tolist() if len(values) <= _LONGEST_LIST else memoryview(values.astype(np.int32, copy=False))
+
+
 def annotate(
     rows: DataFrame, start_kernel: Callable[[], Kernel], schema: str, slice_bytes: int = SLICE_BYTES, **inputs: Column
 ) -> DataFrame:

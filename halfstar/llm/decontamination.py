@@ -1,43 +1,34 @@
-"""Finding and removing benchmark text in training documents with a generalised suffix automaton.
+"""Finding and removing benchmark text in training documents.
 
-Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window is
-`window` consecutive words of a benchmark item, or the whole of a shorter item. A document's word is hit
-if it lies in an occurrence of a window.
+A document's word is hit if it lies in an occurrence of a benchmark window; `benchmark_index` says what those are.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.automaton import SuffixAutomaton
 from halfstar.llm.batches import annotate, utf8_list
+from halfstar.llm.benchmark_index import WORD_PATTERN, BenchmarkIndex, Matcher, merged, without, words_of
+from halfstar.llm.sieve import sifted_lookup
 from halfstar.llm.tables import private_name, text_of
-from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_totals
 from halfstar.operators.stacking import append_all
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_scope
 
 WINDOW_WORDS = 13
 MAX_COVERAGE = 0.05
 
-# An automaton takes about a hundred times the memory of its text, in every Python worker.
-AUTOMATON_BYTES = 2 << 20
+# An index takes about seven times the memory of its text in every Python worker, and twice that to build.
+AUTOMATON_BYTES = 64 << 20
 
-_FINDINGS = (
-    "n_words BIGINT, n_hit BIGINT, longest_match BIGINT, "
-    "item_ids ARRAY<STRING>, hit_spans ARRAY<ARRAY<BIGINT>>, clean_text STRING"
-)
-_NO_SPANS = "CAST(array() AS ARRAY<ARRAY<BIGINT>>)"
-_WORDS_AND_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
-
-Span = Sequence[int]
+_CUTS = "n_hit BIGINT, hit_spans ARRAY<ARRAY<BIGINT>>, clean_text STRING"
+_FINDINGS = f"n_words BIGINT, longest_match BIGINT, item_ids ARRAY<STRING>, {_CUTS}"
 
 
 def find_contamination(
@@ -51,23 +42,22 @@ def find_contamination(
     """Match whole texts against benchmark `items` (`item_id`, `text`), adding or replacing these columns:
 
     - `n_words`, and `n_hit` of them in the `hit_spans`, as [first word, word after the last];
-    - `longest_match`: the most consecutive words that the text shares with one item;
+    - `longest_match`: the most consecutive words shared with one item that end in a window, or 0 without a hit;
     - `item_ids`: the items with an occurring window, as sorted distinct strings (null is '');
-    - `clean_text`: the text without its hit spans;
+    - `clean_text`: the text without its hit spans, and without any window that closing those gaps would form;
     - `contaminated`: whether there are hits and they make up `max_coverage` of the words or more.
 
-    Each row is judged on its own, so repeated rows and null ids do not matter. Null and empty texts have no
-    words and stay as they are, and items without words match nothing. Nothing is shuffled while the items
-    fit one automaton, of `automaton_bytes` plus one item. More take a pass each, whose hits are joined in.
+    Each row is judged on its own and to its end, so repeated rows and null ids do not matter, and an empty table
+    stays empty. Null and empty texts have no words and stay as they are, and items without words match nothing.
+
+    Items of up to `automaton_bytes`, plus one item, take one scan of the documents and no shuffle. A larger suite
+    gives the same result with a scan per automaton, and then only the documents with hits are stored and shuffled.
     """
-    *earlier, last = _item_blocks(items, automaton_bytes)
+    indexes = [_share_index(block, window) for block in _item_blocks(items, automaton_bytes)]
     # The text is held under a name of its own, since it may be the `clean_text` of an earlier call.
     source = private_name()
     docs = docs.withColumn(source, F.col(text_col))
-    if earlier:
-        found = _match_in_passes(docs, source, earlier, last, window)
-    else:
-        found = _match(docs, source, last, window, F.expr(_NO_SPANS))
+    found = _match(docs, source, indexes[0]) if len(indexes) == 1 else _match_in_passes(docs, source, indexes)
     verdicts = {
         "clean_text": F.coalesce("clean_text", source),
         "contaminated": (F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= max_coverage),
@@ -89,110 +79,70 @@ def _item_blocks(items: DataFrame, automaton_bytes: int) -> list[DataFrame]:
     ]
 
 
-def _match(docs: DataFrame, text_col: str, block: DataFrame, window: int, known_spans: Column) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in block.collect()])
+def _share_index(block: DataFrame, window: int) -> Broadcast:
+    items = block.toArrow()
+    index = BenchmarkIndex.build(items["item_id"].to_pylist(), utf8_list(items["text"]), window)
+    return block.sparkSession.sparkContext.broadcast(tuple(index))
+
+
+def _match(docs: DataFrame, text_col: str, index: Broadcast) -> DataFrame:
     return annotate(
-        docs,
-        lambda: partial(_inspect, _Benchmark(shared.value, window)),
-        _FINDINGS,
-        text=text_of(text_col),
-        known_spans=known_spans,
+        docs, lambda: partial(_inspect, Matcher(BenchmarkIndex(*index.value))), _FINDINGS, text=text_of(text_col)
     )
 
 
-def _match_in_passes(
-    docs: DataFrame, text_col: str, earlier: Sequence[DataFrame], last: DataFrame, window: int
-) -> DataFrame:
-    """Store only the hits of the earlier blocks, per distinct text, and merge them in during the last pass."""
+def _inspect(matcher: Matcher, rows: pa.RecordBatch) -> Iterator[tuple]:
+    for text in utf8_list(rows["text"]):
+        words = words_of(text)
+        spans, holders, longest = matcher.match(words)
+        if spans:
+            clean_text = without(text, matcher.all_cuts(words, spans))
+            yield len(words), longest, matcher.items_of(holders), _covered(spans), spans, clean_text
+        else:
+            yield len(words), 0, [], 0, [], None
+
+
+def _match_in_passes(docs: DataFrame, text_col: str, indexes: Sequence[Broadcast]) -> DataFrame:
+    """Gather all automata's hits per distinct text, match what is left until it is clean, and join the findings in."""
     key, known = private_name(), private_name()
-    digest = F.sha2(text_of(text_col), 256)
-    passes = (
-        _match(docs.select(text_col), text_col, block, window, F.expr(_NO_SPANS))
-        .where("longest_match > 0")
-        .select(digest.alias(key), "longest_match", "item_ids", "hit_spans")
-        for block in earlier
-    )
-    so_far = F.struct(
+    digest = F.unhex(F.sha2(text_of(text_col), 256))
+    with scratch_scope(docs.sparkSession) as keep:
+        layers = [_hits(docs.select(digest.alias("key"), text_of(text_col).alias("text")), indexes)]
+        while not layers[-1].isEmpty():
+            layers.append(_hits(layers[-1].selectExpr("key", "clean_text AS text"), indexes))
+        shortest = F.min_by("clean_text", F.octet_length("clean_text")).alias("clean_text")
+        findings = layers[0].drop("clean_text").join(append_all(layers).groupBy("key").agg(shortest), "key")
+        hits = keep(findings.select("key", F.struct(*findings.columns[1:])).toDF(key, known))
+    for index in indexes:
+        index.destroy()
+
+    defaults = {"longest_match": 0, "item_ids": [], "n_hit": 0, "hit_spans": [], "clean_text": None}
+    columns = {name: F.coalesce(F.col(known)[name], F.lit(default)) for name, default in defaults.items()}
+    n_words = F.regexp_count(text_of(text_col), F.lit(WORD_PATTERN)).cast("long")
+    joined = sifted_lookup(docs.withColumn(key, digest), hits, key)
+    return joined.withColumns({"n_words": n_words} | columns).drop(key, known)
+
+
+def _hits(texts: DataFrame, indexes: Sequence[Broadcast]) -> DataFrame:
+    """Each `key` whose `text` has a hit, with the findings of all automata and the text without just those hits."""
+    passes = []
+    for index in indexes:
+        passes.append(materialize(_match(texts, "text", index).where("n_hit > 0").drop("clean_text").distinct()))
+        index.unpersist()
+    per_text = append_all(passes).groupBy("key", "text")
+    gathered = per_text.agg(
         F.max("longest_match").alias("longest_match"),
-        *(F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "hit_spans")),
+        F.expr("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"),
+        F.expr("flatten(collect_list(hit_spans)) AS hit_spans"),
     )
-    hits = materialize(append_all(map(materialize, passes)).distinct().groupBy(key).agg(so_far.alias(known)))
-    joined, before = lookup(docs.withColumn(key, digest), hits, key), F.col(known)
-    found = _match(joined, text_col, last, window, F.coalesce(before["hit_spans"], F.expr(_NO_SPANS)))
-    merged = {
-        "longest_match": F.greatest("longest_match", before["longest_match"]),
-        "item_ids": F.sort_array(F.array_union("item_ids", F.coalesce(before["item_ids"], "item_ids"))),
-    }
-    return found.withColumns(merged).drop(key, known)
-
-
-class _Benchmark:
-    """The automaton of some items' words, which knows for each state the windows that its runs end with."""
-
-    def __init__(self, items: Sequence[tuple[str, str]], window: int) -> None:
-        worded = [(item_id, words) for item_id, text in items if (words := _words(text.encode()))]
-        self.automaton = automaton = SuffixAutomaton(words for _, words in worded)
-        self.narrowest = min([window, *(len(words) for _, words in worded)])
-        states = automaton.shortest_first()
-
-        # A window is named by its width and by the state that holds the run of exactly those words.
-        holders = list(range(len(automaton.links)))
-        for state in states:
-            if automaton.lengths[automaton.links[state]] >= window:
-                holders[state] = holders[automaton.links[state]]
-        self.items_of: dict[tuple[int, int], set[str]] = defaultdict(set)
-        for item_id, words in worded:
-            width = min(window, len(words))
-            for state in automaton.scan(words)[0][width - 1 :]:
-                self.items_of[width, holders[state]].add(item_id)
-
-        self.windows_at: list[tuple[tuple[int, int], ...]] = [()] * len(holders)
-        for width, holder in self.items_of:
-            self.windows_at[holder] += ((width, holder),)
-        for state in states:
-            self.windows_at[state] += self.windows_at[automaton.links[state]]
-
-    def match(self, words: Sequence[bytes]) -> tuple[int, list[Span], list[str]]:
-        """The longest match, the span of every occurring window, and the items that those windows come from."""
-        states, lengths = self.automaton.scan(words)
-        longest, spans, windows = max(lengths, default=0), [], set()
-        if longest >= self.narrowest:
-            for stop, (state, length) in enumerate(zip(states, lengths), start=1):
-                for width, holder in self.windows_at[state]:
-                    if width <= length:
-                        spans.append([stop - width, stop])
-                        windows.add((width, holder))
-        return longest, spans, sorted({item for window in windows for item in self.items_of[window]})
-
-
-def _inspect(benchmark: _Benchmark, rows: pa.RecordBatch) -> Iterator[tuple]:
-    for text, known_spans in zip(utf8_list(rows["text"]), rows["known_spans"].to_pylist()):
-        words = _words(text)
-        longest, spans, item_ids = benchmark.match(words)
-        spans = _merged(spans + known_spans)
-        n_hit = sum(stop - start for start, stop in spans)
-        yield len(words), n_hit, longest, item_ids, spans, _without(text, spans) if spans else None
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_WORDS_AND_SPACES).split()
-
-
-def _merged(spans: Iterable[Span]) -> list[Span]:
-    merged: list[list[int]] = []
-    for start, stop in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], stop)
-        else:
-            merged.append([start, stop])
-    return merged
-
-
-def _without(text: bytes, spans: Iterable[Span]) -> str:
-    """The text without the stretch from the first to the last word of each span."""
-    words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_WORDS_AND_SPACES))]
-    kept, position = [], 0
-    for start, stop in spans:
-        kept.append(text[position : words[start][0]])
-        position = words[stop - 1][1]
-    return b"".join([*kept, text[position:]]).decode()
+    cut = annotate(gathered, lambda: _cut, _CUTS, text=F.col("text"), spans=F.col("hit_spans"))
+    return materialize(cut.drop("text"))
+
+
+def _cut(rows: pa.RecordBatch) -> Iterator[tuple]:
+    for text, spans in zip(utf8_list(rows["text"]), map(merged, rows["spans"].to_pylist())):
+        yield _covered(spans), spans, without(text, spans)
+
+
+def _covered(spans: Sequence[Sequence[int]]) -> int:
+    return sum(stop - start for start, stop in spans)

@@ -8,38 +8,50 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.automaton import ROOT, SuffixAutomaton
+from halfstar.llm.automaton import SuffixAutomaton, build_automaton
 from halfstar.llm.batches import annotate, utf8_buffer
 from halfstar.llm.tables import text_of
+from halfstar.operators.ordering import top_per_group
+from halfstar.sources.scratch import materialize, scratch_scope
+from halfstar.sources.tables import small_table
 
 UNDETERMINED = "und"
 
 PASSAGES_PER_LANGUAGE = 128
 PASSAGE_CHARS = 256
-MAX_LANGUAGES = 256
-MAX_MODEL_BYTES = 1 << 30
-
-# Texts are parsed as stretches of this many bytes side by side, so one long text is as quick as many short ones.
-STRETCH_BYTES = 512
+MAX_PASSAGES = 16_384
 
 # The draw keeps the lowest ticket in each of a few lanes per passage, so a hot language is spread over many tasks.
 _LANES_PER_PASSAGE = 4
 
-_SPACE = ord(" ")
-_PADDING, _UNSEEN, _FIRST_SEEN = range(3)
+# Every so-manieth passage is parsed against the others, to learn how many phrases a language's own text needs.
+_CALIBRATION_STEP = 4
+
+# The two ends of a text cut into phrases, which says nothing against its language.
+_SPARE_PHRASES = 2
+
+_STRETCH_BYTES = 768
+_RUN_UP_BYTES = 96
+
+# Normalised text holds neither of the first two bytes.
+_END_OF_TEXT, _NO_MOVE, _SPACE = 0, 1, ord(" ")
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 
+_PARSERS = "language STRING, labels BINARY, targets BINARY, phrase_bits DOUBLE, usual_phrases DOUBLE"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -55,81 +67,66 @@ class LanguageModel:
         lang_col: str = "lang",
         passages_per_language: int = PASSAGES_PER_LANGUAGE,
         passage_chars: int = PASSAGE_CHARS,
-        max_languages: int = MAX_LANGUAGES,
+        max_passages: int = MAX_PASSAGES,
     ) -> LanguageModel:
         """Draw up to `passages_per_language` distinct texts of each language, and `passage_chars` of each.
 
-        The draw depends on the texts alone, so neither copies nor partitioning change it. Rows without a
-        label or a letter teach nothing. More than `max_languages` labels are refused.
+        The whole sample has at most `max_passages`, shared evenly if there are many languages; only more labels
+        than that are refused. The draw depends on the texts alone, so neither copies nor partitioning change it.
+        Rows without a label or a letter teach nothing, and an empty table gives a model without languages.
         """
         texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
         start = f"int(1 + pmod(xxhash64(text), greatest(1, length(text) - {passage_chars - 1})))"
         offered = texts.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
-            "lang", "xxhash64(text) AS ticket", f"substring(text, {start}, {passage_chars}) AS passage"
+            "lang", f"struct(xxhash64(text) AS ticket, substring(text, {start}, {passage_chars}) AS passage) AS offer"
         )
-        lanes = _LANES_PER_PASSAGE * passages_per_language
-        winners = offered.groupBy("lang", F.pmod("ticket", F.lit(lanes))).agg(F.min(F.struct("ticket", "passage")))
-        drawn = defaultdict(list)
-        for language, _, winner in winners.take(max_languages * lanes + 1):
-            drawn[language].append(winner)
-        if len(drawn) > max_languages:
-            raise ValueError(f"{lang_col} has more than {max_languages} different values")
-        return cls({name: [row.passage for row in sorted(own)[:passages_per_language]] for name, own in drawn.items()})
-
-    def predict(self, docs: DataFrame, text_col: str = "text", max_model_bytes: int = MAX_MODEL_BYTES) -> DataFrame:
-        """The rows with `lang_pred` and `score`, which replace any columns of those names. Nothing is shuffled.
-
-        The score, from 0 to 1, is the share of the runner-up's cross-entropy that the winner saves. A tie
-        goes to the first language by name, with score 0. A text that is null or has no letter gets 'und' and
-        0, as does every text if no language was learned. Texts of any length are parsed to their end.
+        lane = F.pmod("offer.ticket", F.lit(_LANES_PER_PASSAGE * passages_per_language)).alias("lane")
+        with scratch_scope(labelled.sparkSession):
+            winners = materialize(offered.groupBy("lang", lane).agg(F.min("offer").alias("offer")))
+            n_languages = winners.select("lang").distinct().count()
+            if not (quota := min(passages_per_language, max_passages // max(n_languages, 1))):
+                raise ValueError(f"{lang_col} has more than {max_passages} different values")
+            sample = top_per_group(winners, ["lang"], ["offer"], quota).select("lang", "offer.*").collect()
+        passages = defaultdict(list)
+        for language, _, passage in sorted(sample):
+            passages[language].append(passage)
+        return cls(dict(passages))
+
+    def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """The rows with `lang_pred`, `score` and `fit`, which replace any columns of those names.
+
+        The score, from 0 to 1, is the share of the runner-up's cross-entropy that the winner saves; it is low
+        between close languages. The fit, from 0 to 1, is the phrases that the winner's own text usually needs
+        over those that this text needs; it is low for junk and for languages that were not learned.
+
+        A tie goes to the first language by name, with score 0. A text that is null or has no letter gets 'und'
+        and zeros, as does every text if no language was learned. Texts of any length are parsed in one piece. Each
+        row is judged on its own, so no text is shuffled, repeats do not matter and an empty table stays empty.
         """
-        parsers = _build_parsers(self.passages, max_model_bytes)
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(parsers))
+        spark = docs.sparkSession
+        samples = small_table(spark, self.passages.items(), "language STRING, passages ARRAY<STRING>")
+        built = samples.repartition(len(self.passages) or 1).mapInArrow(_build_parsers, _PARSERS)
+        shared = spark.sparkContext.broadcast(sorted(map(tuple, built.collect())))
         return annotate(
             docs,
-            lambda: partial(_identify, _Parsers(*shared.value)),
-            "lang_pred STRING, score DOUBLE",
+            lambda: partial(_identify, [_Parser(*fields) for fields in shared.value]),
+            "lang_pred STRING, score DOUBLE, fit DOUBLE",
             text=text_of(text_col),
         )
 
 
-class _Parsers(NamedTuple):
-    """Per language its automaton as a table and the bits that a phrase costs; `symbols` maps bytes to columns."""
-
-    languages: list[str]
-    tables: list[np.ndarray]
-    phrase_bits: list[float]
-    symbols: np.ndarray
+class _Parser(NamedTuple):
+    """One language's moves, the bits that a phrase costs, and the phrases per byte that its own text needs.
 
+    The moves are a sparse table whose rows are slid into each other's gaps (Tarjan and Yao, 1979). A state is the
+    offset of its row, and has a move for a byte if the label that far into the row is the byte itself.
+    """
 
-def _build_parsers(passages: Mapping[str, Sequence[str]], max_model_bytes: int) -> _Parsers:
-    samples = {language: normalise(pa.array(passages[language], pa.string())) for language in sorted(passages)}
-    seen = sorted({byte for data, _ in samples.values() for byte in np.unique(data)})
-    symbols = np.full(256, _UNSEEN, np.uint8)
-    symbols[seen] = _FIRST_SEEN + np.arange(len(seen))
-    width = 2 * math.ceil((_FIRST_SEEN + len(seen)) / 2)
-
-    most_states = sum(2 * len(data) + 1 for data, _ in samples.values())
-    if most_states * width * np.int32().nbytes > max_model_bytes:
-        raise ValueError(f"the automata may exceed {max_model_bytes} bytes; fit on fewer or shorter passages")
-    tables = [
-        _parsing_table(SuffixAutomaton(part.tolist() for part in np.split(symbols[data], bounds[1:-1])), width)
-        for data, bounds in samples.values()
-    ]
-    return _Parsers(list(samples), tables, [math.log2(len(data) + 256) for data, _ in samples.values()], symbols)
-
-
-def _parsing_table(automaton: SuffixAutomaton, width: int) -> np.ndarray:
-    """Per state and symbol, the even offset of the next state's row, plus 1 if the symbol starts a new phrase."""
-    restart = np.full(width, ROOT * width + 1, np.int32)
-    for symbol, target in automaton.moves[ROOT].items():
-        restart[symbol] = target * width + 1
-    table = np.tile(restart, (len(automaton.moves), 1))
-    for state, moves in enumerate(automaton.moves[1:], start=1):
-        for symbol, target in moves.items():
-            table[state, symbol] = target * width
-    table[:, _PADDING] = ROOT
-    return table.ravel()
+    language: str
+    labels: bytes
+    targets: bytes
+    phrase_bits: float
+    usual_phrases: float = 1.0
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,40 +139,106 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[~repeated[:-1]], bounds - np.searchsorted(np.flatnonzero(repeated), bounds)
 
 
-def _identify(parsers: _Parsers, rows: pa.RecordBatch) -> Iterable[tuple[str, float]]:
-    if not parsers.languages:
-        return [(UNDETERMINED, 0.0)] * len(rows)
-    data, bounds = normalise(rows["text"])
-    stretches, owners = _stretches(parsers.symbols[data], bounds)
-    bits = [
-        phrase_bits * np.bincount(owners, _count_phrases(table, stretches), len(rows))
-        for table, phrase_bits in zip(parsers.tables, parsers.phrase_bits)
-    ]
+def _build_parsers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for language, passages in (row.values() for batch in batches for row in batch.to_pylist()):
+        parser = _parser(language, passages)
+        chosen = slice(_CALIBRATION_STEP - 1, None, _CALIBRATION_STEP)
+        if any(held_out := passages[chosen]):
+            del passages[chosen]
+            texts = _Texts(pa.array(held_out))
+            usual = texts.count_phrases(_parser(language, passages)).sum() / texts.sizes.sum()
+            parser = parser._replace(usual_phrases=usual)
+        yield pa.RecordBatch.from_pylist([parser._asdict()])
+
+
+def _parser(language: str, passages: Sequence[str]) -> _Parser:
+    data, bounds = normalise(pa.array(passages, pa.string()))
+    automaton, _ = build_automaton(data[start:stop].tobytes() for start, stop in pairwise(bounds))
+    symbols = np.array(list(automaton.codes), np.uint8)[automaton.labels]
+    offsets = _row_offsets(automaton, symbols.tolist())
+    slots = np.repeat(offsets, np.diff(automaton.first_moves)) + symbols
+    labels, targets = np.full(offsets[-1] + 256, _NO_MOVE, np.uint8), np.zeros(offsets[-1] + 256, np.int32)
+    labels[slots], targets[slots] = symbols, offsets[automaton.targets]
+    # The root's moves are those that start a phrase, so none of them continues one.
+    labels[:256] = _NO_MOVE
+    return _Parser(language, labels.tobytes(), targets.tobytes(), math.log2(len(data) + 256))
+
+
+def _row_offsets(automaton: SuffixAutomaton, symbols: list[int]) -> np.ndarray:
+    """After a full row for the root, each state's row at the next offset where all its moves fall into free slots."""
+    offsets, offset, taken = [0], 255, 0
+    for start, stop in pairwise(automaton.first_moves[1:].tolist()):
+        row, shift = sum(1 << symbol for symbol in symbols[start:stop]), 1
+        while taken >> shift & row:
+            shift += 1
+        offset, taken = offset + shift, taken >> shift | row
+        offsets.append(offset)
+    return np.array(offsets, np.int32)
+
+
+class _Texts:
+    """Normalised texts as one stream, laid out so that its stretches can be parsed side by side.
+
+    A parse that starts in the wrong place soon falls into step with the true one. So each stretch guesses its first
+    state from a short run-up, and one whose guess is not the last state of the stretch before it is parsed again.
+    The result is exactly that of one parse from start to end.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, bounds = normalise(texts)
+        self.sizes = np.diff(bounds)
+        self._starts = bounds[:-1] + np.arange(len(texts))
+        stream = np.insert(data, bounds[1:], _END_OF_TEXT)
+        padded = np.pad(stream, (_RUN_UP_BYTES, -len(stream) % _STRETCH_BYTES), constant_values=_END_OF_TEXT)
+        self._stretches = padded[_RUN_UP_BYTES:].reshape(-1, _STRETCH_BYTES)
+        self._steps = sliding_window_view(padded, _RUN_UP_BYTES + _STRETCH_BYTES)[::_STRETCH_BYTES].T.copy()
+
+    def count_phrases(self, parser: _Parser) -> np.ndarray:
+        """The number of phrases in each text."""
+        labels, targets = np.frombuffer(parser.labels, np.uint8), np.frombuffer(parser.targets, np.int32)
+        continues = np.empty(self._steps.shape, bool)
+
+        def advance(states: np.ndarray, steps: slice) -> np.ndarray:
+            for symbols, has_move in zip(self._steps[steps], continues[steps]):
+                np.equal(labels.take(states + symbols), symbols, out=has_move)
+                states = targets.take(states * has_move + symbols)
+            return states
+
+        guesses = advance(np.zeros(len(self._stretches), np.int32), slice(_RUN_UP_BYTES))
+        exits = advance(guesses, slice(_RUN_UP_BYTES, None)).tolist()
+        in_order, state = continues[_RUN_UP_BYTES:].T.copy(), 0
+        for stretch, guess in enumerate(guesses.tolist()):
+            if guess == state:
+                state = exits[stretch]
+            else:
+                in_order[stretch], state = _parse(parser, state, self._stretches[stretch].tobytes())
+        return self.sizes - np.add.reduceat(in_order.ravel(), self._starts, dtype=np.int32)
+
+
+def _parse(parser: _Parser, state: int, symbols: bytes) -> tuple[list[bool], int]:
+    """Which of the symbols continue a phrase, and the state after the last."""
+    labels, targets, continues = parser.labels, memoryview(parser.targets).cast("i"), []
+    for symbol in symbols:
+        continues.append(has_move := labels[state + symbol] == symbol)
+        state = targets[state + symbol if has_move else symbol]
+    return continues, state
+
+
+def _identify(parsers: Sequence[_Parser], rows: pa.RecordBatch) -> Iterable[tuple[str, float, float]]:
+    if not parsers:
+        return [(UNDETERMINED, 0.0, 0.0)] * len(rows)
+    texts = _Texts(rows["text"])
+    phrase_bits, usual_phrases = np.array([(parser.phrase_bits, parser.usual_phrases) for parser in parsers]).T
+    phrases = np.array([texts.count_phrases(parser) for parser in parsers])
+    bits = phrase_bits[:, None] * phrases
+    winners = np.argmin(bits, axis=0)
     # A lone language is measured against one that would need a phrase for every byte.
-    best, second = np.sort([*bits, max(parsers.phrase_bits) * np.diff(bounds)], axis=0)[:2]
+    best, second = np.sort([*bits, phrase_bits.max() * texts.sizes], axis=0)[:2]
     scores = 1 - best / np.maximum(second, 1)
+    expected = usual_phrases[winners] * texts.sizes + _SPARE_PHRASES
+    fits = expected / np.maximum(expected, phrases[winners, np.arange(len(rows))])
     has_letter = pc.match_substring_regex(rows["text"], r"\pL").to_pylist()
     return [
-        (parsers.languages[winner], score) if readable else (UNDETERMINED, 0.0)
-        for winner, score, readable in zip(np.argmin(bits, axis=0), scores.tolist(), has_letter)
+        (parsers[winner].language, score, fit) if readable else (UNDETERMINED, 0.0, 0.0)
+        for winner, score, fit, readable in zip(winners, scores.tolist(), fits.tolist(), has_letter)
     ]
-
-
-def _stretches(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with one padded stretch per column, and the text that each column belongs to."""
-    counts = -(-np.diff(bounds) // STRETCH_BYTES)
-    padded = np.full(counts.sum() * STRETCH_BYTES, _PADDING, np.uint8)
-    places = (np.cumsum(counts) - counts) * STRETCH_BYTES
-    for place, start, stop in zip(places.tolist(), bounds.tolist(), bounds[1:].tolist()):
-        padded[place : place + stop - start] = symbols[start:stop]
-    return np.ascontiguousarray(padded.reshape(-1, STRETCH_BYTES).T), np.repeat(np.arange(len(counts)), counts)
-
-
-def _count_phrases(table: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    rows = np.zeros(stretches.shape[1], np.int32)
-    phrases = np.zeros_like(rows)
-    for symbols in stretches:
-        entries = table.take(rows + symbols)
-        phrases += entries & 1
-        rows = entries & ~1
-    return phrases

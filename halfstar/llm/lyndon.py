@@ -12,8 +12,7 @@ from collections.abc import MutableSequence
 
 import numpy as np
 
-# Lists are quicker to index than arrays but ten times as large, so longer sequences stay arrays.
-_LONGEST_LIST = 1 << 18
+from halfstar.llm.batches import indexable
 
 
 def lyndon_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,7 +27,7 @@ def lyndon_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(symbols)
     groups, last_slots, lone_members, shared_members = _first_groups(symbols)
     # The extra position n has a group of its own, and stands for what lies beyond either end.
-    ends, parents = _indexable(np.arange(1, n + 2)), _indexable(np.arange(-1, n))
+    ends, parents = indexable(np.arange(1, n + 2)), indexable(np.arange(-1, n))
     for group in reversed(range(n)):
         if (member := lone_members[group]) >= 0:
             parent = parents[member]
@@ -69,13 +68,9 @@ def _first_groups(symbols: np.ndarray) -> tuple[MutableSequence[int], MutableSeq
     groups[order] = np.repeat(firsts, sizes)
     last_slots[firsts] += sizes - 1
     lone_members[firsts[sizes == 1]] = order[firsts[sizes == 1]]
-    members, last_slots = _indexable(order), _indexable(last_slots)
+    members, last_slots = indexable(order), indexable(last_slots)
     shared_members = {first: members[first : last_slots[first] + 1] for first in firsts[sizes > 1].tolist()}
-    return _indexable(groups), last_slots, _indexable(lone_members), shared_members
-
-
-def _indexable(values: np.ndarray) -> MutableSequence[int]:
-    return values.tolist() if len(values) <= _LONGEST_LIST else memoryview(values.astype(np.int32))
+    return indexable(groups), last_slots, indexable(lone_members), shared_members
 
 
 class CommonExtensions:

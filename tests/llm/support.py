@@ -60,6 +60,15 @@ def smallest_reachable(nodes, links):
     return names
 
 
+def rows_despite_lost_shuffles(table):
+    """A table's rows, computed one partition at a time, with all shuffle output forgotten after each."""
+    environment, rows = table.sparkSession._jsc.sc().env(), []
+    for row in table.toLocalIterator():
+        rows.append(tuple(row))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return rows
+
+
 def run_corpus_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -3,17 +3,18 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
-from halfstar.llm.automaton import SuffixAutomaton
+from halfstar.llm.automaton import build_automaton
 
 TEXTS = st.text("abc", max_size=20)
 
 
 @given(st.lists(TEXTS, max_size=4), TEXTS)
 def test_longest_matches_equal_a_search(sequences, text):
-    automaton = SuffixAutomaton(sequences)
+    automaton, prefixes = build_automaton(sequences)
     expected = [
         max((stop - start for start in range(stop) if any(text[start:stop] in each for each in sequences)), default=0)
         for stop in range(1, len(text) + 1)
     ]
-    assert automaton.scan(text)[1] == expected
-    assert len(automaton.moves) <= 2 * sum(map(len, sequences)) + 1
+    assert automaton.scanner()(text)[1] == expected
+    assert prefixes.tolist() == [state for each in sequences for state in automaton.scanner()(each)[0]]
+    assert len(automaton.links) <= 2 * sum(map(len, sequences)) + 1

@@ -4,7 +4,10 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from halfstar.llm.benchmark_index import BenchmarkIndex, Matcher, without
 from halfstar.llm.decontamination import AUTOMATON_BYTES, find_contamination
 from halfstar.llm.queries import benchmark_contamination, plain_sql
 from halfstar.llm.tables import SCHEMAS
@@ -31,6 +34,7 @@ def brute_force(text, items, window):
                 hit.update(range(start, start + width))
                 sources.add("" if item_id is None else str(item_id))
     left = [word for place, word in enumerate(words) if place not in hit]
+    left = brute_force(" ".join(left), items, window)[-1] if hit else left
     return len(words), len(hit), sorted(sources), bool(hit) and 20 * len(hit) >= len(words), left
 
 
@@ -52,13 +56,38 @@ def test_hits_equal_brute_force_in_one_automaton_or_several(spark, automaton_byt
         assert outcome == brute_force(row.text, items, 5)
 
 
+@settings(max_examples=400)
+@given(st.lists(st.text("abc", max_size=7), max_size=3), st.text("abc", max_size=40), st.integers(1, 4))
+def test_cleaning_equals_cutting_again_and_again_and_leaves_no_window(letters_of_items, letters, window):
+    items, text = [(str(number), " ".join(own)) for number, own in enumerate(letters_of_items)], " ".join(letters)
+    matcher = Matcher(BenchmarkIndex.build([name for name, _ in items], [own.encode() for _, own in items], window))
+    words = text.encode().split()
+    cleaned = without(text.encode(), matcher.all_cuts(words, matcher.match(words).spans))
+    assert words_of(cleaned) == brute_force(text, items, window)[-1] and brute_force(cleaned, items, window)[1] == 0
+
+
+@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 150])
+def test_an_item_that_a_cut_puts_together_goes_too(large, automaton_bytes):
+    outer, inner, rest = prose("outer", 20).split(), prose("inner", 14), prose("rest", 400)
+    text = " ".join([rest, *outer[:10], inner, *outer[10:], "end"])
+    items = items_of(large, [(1, " ".join(outer)), (2, inner)])
+    found = find_contamination(documents_of(large, [text, rest]), items, automaton_bytes=automaton_bytes)
+    expected = [(435, 14, ["2"], 14, [[410, 424]], f"{rest}  end", False), (400, 0, [], 0, [], rest, False)]
+    assert_same_rows(found.drop("doc_id", "text"), expected)
+
+
+def test_deeply_nested_windows_are_cut_in_linear_time(spark):
+    nested = documents_of(spark, ["x " + "a " * 30_000 + "b " * 30_000 + "y"])
+    assert find_contamination(nested, items_of(spark, [(1, "a b")])).first().clean_text == "x  y"
+
+
 def test_length_and_coverage_limits(spark):
     item = prose(1, 20).split()
     twelve, thirteen = " ".join(item[:12]), ", ".join(item[4:17]).upper().replace("É", "é")
     texts = [twelve, f"{thirteen} {prose(2, 247)}", f"{thirteen} {prose(2, 248)}", f"{prose(3, 200_000)} ({thirteen})"]
     found = by_id(find_contamination(documents_of(spark, texts), items_of(spark, [(1, " ".join(item))])))
     outcomes = [(found[number].longest_match, found[number].n_hit, found[number].contaminated) for number in range(4)]
-    assert outcomes == [(12, 0, False), (13, 13, True), (13, 13, False), (13, 13, False)]
+    assert outcomes == [(0, 0, False), (13, 13, True), (13, 13, False), (13, 13, False)]
     assert found[3].clean_text == f"{prose(3, 200_000)} ()" and found[3].hit_spans == [[200_000, 200_013]]
 
 

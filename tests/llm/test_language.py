@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from halfstar.llm.language import STRETCH_BYTES, LanguageModel
+from halfstar.llm.language import LanguageModel
 from halfstar.llm.queries import language_id
 from halfstar.llm.tables import read_corpus
 from halfstar.sources.tables import small_table
@@ -25,21 +25,22 @@ def plain_bits(text, passages):
     def normalised(text):
         return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
 
-    known, data, phrases = [normalised(passage) for passage in passages], normalised(text), 0
-    for stretch in (data[start : start + STRETCH_BYTES] for start in range(0, len(data), STRETCH_BYTES)):
-        start = 0
-        while start < len(stretch):
-            stop = start + 1
-            while stop < len(stretch) and any(stretch[start : stop + 1] in passage for passage in known):
-                stop += 1
-            start, phrases = stop, phrases + 1
+    known, data, phrases, start = [normalised(passage) for passage in passages], normalised(text), 0, 0
+    while start < len(data):
+        stop = start + 1
+        while stop < len(data) and any(data[start : stop + 1] in passage for passage in known):
+            stop += 1
+        start, phrases = stop, phrases + 1
     return phrases * math.log2(sum(map(len, known)) + 256)
 
 
 def test_predictions_equal_a_plain_cross_parse(spark):
     syllables = {"aa": "ka lo mi, ta", "bb": "ka lü Ber ti", "cc": "zu é 7 mi"}
     passages = {name: [made_up(own, seed, 20) for seed in range(3)] for name, own in syllables.items()}
-    texts = [made_up(own, words, words) for own in (*syllables.values(), "ka zu q!") for words in (1, 9, 200)]
+    texts = [made_up(own, words, words) for own in (*syllables.values(), "ka zu q!") for words in (1, 9, 200, 2000)]
+    # Parses of these from different places never fall into step, and the last has one very long phrase.
+    passages["aa"] += ["x" * 7, made_up("ka lo", 0, 900)]
+    texts += ["x" * 9001, "lo " + "x" * 5000 + " kalo", f"q {passages['aa'][-1]}q"]
     found = by_id(LanguageModel(passages).predict(documents_of(spark, texts)))
     for number, text in enumerate(texts):
         (best, name), (second, _), _ = sorted((plain_bits(text, own), name) for name, own in passages.items())
@@ -65,13 +66,13 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_name(sp
     model = LanguageModel.fit(small_table(spark, rows, LABELLED))
     assert model.passages == {"aa": ["same"], "bb": ["same"]}
     expected = [(text, "aa" if any(map(str.isalpha, text or "")) else "und", 0.0) for text in ODD_TEXTS]
-    assert_same_rows(model.predict(documents_of(spark, ODD_TEXTS)).drop("doc_id"), expected)
+    assert_same_rows(model.predict(documents_of(spark, ODD_TEXTS)).drop("doc_id", "fit"), expected)
 
 
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     untrained = LanguageModel.fit(small_table(spark, [], LABELLED))
     docs = small_table(spark, [("word", "x")] * 2, "text STRING, score STRING")
-    assert_same_rows(untrained.predict(docs), [("word", 0.0, "und")] * 2)
+    assert_same_rows(untrained.predict(docs), [("word", 0.0, "und", 0.0)] * 2)
     assert LanguageModel({"aa": ["word"]}).predict(docs.limit(0)).collect() == []
 
 
@@ -79,7 +80,25 @@ def test_the_sample_is_bounded_and_ignores_partitioning(spark):
     labelled = small_table(spark, [(made_up("ka lo mi", seed, 50), f"l{seed % 3}") for seed in range(60)], LABELLED)
     one, other = (LanguageModel.fit(labelled.repartition(n), passages_per_language=4, passage_chars=30) for n in (1, 5))
     assert one == other and [list(map(len, own)) for own in one.passages.values()] == [[30] * 4] * 3
+    assert list(map(len, LanguageModel.fit(labelled, max_passages=7).passages.values())) == [2, 2, 2]
     with pytest.raises(ValueError, match="more than 2"):
-        LanguageModel.fit(labelled, max_languages=2)
-    with pytest.raises(ValueError, match="may exceed"):
-        one.predict(labelled, max_model_bytes=100)
+        LanguageModel.fit(labelled, max_passages=2)
+
+
+def test_a_hundred_languages_in_several_scripts_are_told_apart(spark):
+    def syllables(language):
+        first, letters = [(0x61, 26), (0x430, 32), (0x915, 36), (0x4E00, 3000)][language % 4]
+        chance = random.Random(language)
+        return " ".join("".join(chr(first + chance.randrange(letters)) for _ in range(2)) for _ in range(12))
+
+    rows = [(made_up(syllables(number), seed, 15), f"l{number}") for number in range(100) for seed in range(9)]
+    model = LanguageModel.fit(small_table(spark, [row for at, row in enumerate(rows) if at % 9], LABELLED))
+    assert model.predict(small_table(spark, rows[::9], LABELLED)).where("lang = lang_pred").count() == 100
+
+
+def test_the_fit_is_high_between_close_languages_and_low_for_unknown_ones(spark):
+    known = "ka lo mi ta su ren"
+    model = LanguageModel({name: [made_up(known, f"{name}{n}", 30) for n in range(20)] for name in ("aa", "aa-GB")})
+    texts = [made_up(known, 1, 300), "Ka.", made_up("la ti me ko sun ar", 1, 300), made_up("да не ко", 1, 300)]
+    own, short, related, foreign = (row for _, row in sorted(by_id(model.predict(documents_of(spark, texts))).items()))
+    assert own.score < 0.05 and min(own.fit, short.fit) > 0.9 and 0.4 > related.fit > foreign.fit
