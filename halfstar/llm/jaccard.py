@@ -1,11 +1,11 @@
 """Exact Jaccard verification of bucketed texts, without listing the pairs of a bucket.
 
-Every similar pair of every bucket ends up in one class, and only similar pairs link. That takes three steps:
+Two texts are linked exactly if they share a bucket and are similar, whatever that bucket's size. There are three steps:
 
 1. Each member is compared with its bucket's pivot, the text with the most copies. That unites a group of
    near copies, however large, with one comparison per member and band.
-2. Where this leaves a crowd unsettled, as lines filled into one template are, its texts are bucketed anew by
-   their rarest shingles, of which similar texts must share one (Bayardo, Ma and Srikant, 2007).
+2. Where this leaves a crowd unsettled, as lines filled into one template are, only those of its texts meet that
+   also share one of their rarest shingles, as similar texts must (Bayardo, Ma and Srikant, 2007).
 3. A bucket that still holds several classes is compared in tiles of bounded size. Members of its largest
    class are not compared with each other, and a tile reports only the links that unite two classes.
 """
@@ -27,8 +27,8 @@ from halfstar.sources.scratch import materialize
 
 TILE_TEXTS = 256
 
-# With more tiles of unsettled texts than this, a bucket is cheaper to take apart than to compare.
-CROWDED_TILES = 16
+# With more tiles of unsettled texts than this, a bucket is cheaper to prune than to compare.
+_CROWDED_TILES = 2
 
 _LINKS = "a BIGINT, b BIGINT"
 _PAIR_SLICE_BYTES = 1 << 16
@@ -50,12 +50,15 @@ def similar_classes(
     members = others.where("n > 2").join(classes, "node", "left")
     members = members.selectExpr("bucket", "node", "coalesce(component, node) AS component", "true AS leads")
     seats = _seats(members, tile_texts)
-    is_crowded = F.col("rest_tiles") > CROWDED_TILES
+    is_crowded = F.col("rest_tiles") > _CROWDED_TILES
+    roomy = seats.where(~is_crowded).withColumn("origins", F.array("bucket"))
+    seated = roomy.join(texts.select("node", "text"), "node")
     if not seats.where(is_crowded).isEmpty():
-        crowd = seats.where(is_crowded).select("node", "component").distinct().join(texts, "node")
-        regrouped = rare_shingle_buckets(materialize(crowd), shingle_chars, threshold)
-        seats = seats.where(~is_crowded).unionByName(_seats(regrouped, tile_texts))
-    return components(classes.toDF("a", "b").unionByName(_tile_links(seats, texts, shingle_chars, threshold)))
+        origins = seats.where(is_crowded).groupBy("node", "component").agg(F.collect_list("bucket").alias("origins"))
+        crowd = materialize(origins.join(texts, "node").hint("rebalance"))
+        regrouped = _seats(rare_shingle_buckets(crowd, shingle_chars, threshold), tile_texts)
+        seated = seated.unionByName(regrouped.join(crowd.select("node", "text", "origins"), "node"))
+    return components(classes.toDF("a", "b").unionByName(_tile_links(seated, shingle_chars, threshold)))
 
 
 def _pivot_links(others: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
@@ -112,11 +115,11 @@ def _seats(members: DataFrame, size: int) -> DataFrame:
     return materialize(seats)
 
 
-def _tile_links(seats: DataFrame, texts: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
-    seated = seats.join(texts.select("node", "text"), "node")
+def _tile_links(seated: DataFrame, shingle_chars: int, threshold: float) -> DataFrame:
+    """Links between the classes of similar texts that meet in a tile and share one of the buckets they came from."""
     visits = seated.withColumn("other", F.expr("explode(sequence(0, tiles_to_meet - 1))"))
     meetings = visits.groupBy("bucket", F.least("tile", "other"), F.greatest("tile", "other")).agg(
-        F.expr("sort_array(collect_list(struct(component, text))) AS members")
+        F.expr("sort_array(collect_list(struct(component, text, origins))) AS members")
     )
     attended = meetings.select("members").where("size(members) > 1")
     return attended.mapInArrow(partial(_verify_tiles, shingle_chars, threshold), _LINKS)
@@ -165,8 +168,11 @@ def _verify_tiles(shingle_chars: int, threshold: float, batches: Iterator[pa.Rec
     for batch in batches:
         links = []
         for members in batch["members"]:
-            classes, texts = members.values.flatten()
-            links += _uniting_links(classes.to_numpy(), similarities(shingle_sets(texts, shingle_chars)) >= threshold)
+            classes, texts, origins = members.values.flatten()
+            is_linked = similarities(shingle_sets(texts, shingle_chars)) >= threshold
+            if np.triu(is_linked, 1).any():
+                is_linked &= similarities(origins.to_numpy(zero_copy_only=False)) > 0
+                links += _uniting_links(classes.to_numpy(), is_linked)
         yield _as_batch(links)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.jaccard import similar_classes
 from halfstar.llm.minhash import MinHash, shared_buckets
+from halfstar.llm.sieve import sifted_lookup
 from halfstar.llm.tables import document_key, private_name, text_of
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, scratch_scope, short_lived_shuffles
@@ -35,14 +36,15 @@ def dedup_lines(
     `threshold`, and links chain. The first line of a class, by id (null first) and then position, stays.
     Blank lines are layout and always stay. A null text stays null and has no lines. Rows that repeat both id
     and text are one document and get the same result. The two counts replace any columns of their names.
+    Texts and lines of any length are compared whole, and an empty table stays empty.
     """
     key, removed, lines = private_name(), private_name(), private_name()
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     texts = keyed.select(F.col(key).alias("doc"), text_of(text_col).alias("whole"))
     with scratch_scope(docs.sparkSession) as keep, short_lived_shuffles(docs.sparkSession):
-        repeats = keep(_repeated_lines(texts, threshold, minhash).toDF(key, removed))
+        repeats = keep(_repeated_lines(texts, threshold, minhash).toDF(key, removed, "n"))
 
-    joined = keyed.join(repeats, key, "left").withColumn(lines, F.split(text_col, "\n"))
+    joined = sifted_lookup(keyed, repeats.drop("n"), key, counts=repeats).withColumn(lines, F.split(text_col, "\n"))
     staying = f"array_except(sequence(0, size({lines}) - 1), {removed})"
     rebuilt = F.expr(rf"array_join(transform({staying}, number -> {lines}[number]), '\n')")
     results = {
@@ -60,7 +62,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _repeated_lines(texts: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
-    """Each `doc` that has lines to lose, with their numbers."""
+    """Each `doc` that has lines to lose, with their numbers and the number of rows that hold it."""
     places = materialize(_lines(texts).selectExpr("struct(doc, number) AS place", _DIGEST, "node"))
     distinct = places.groupBy("digest").agg(F.min("place").alias("first"), F.expr("count(*) AS n"))
     similar = _similar_lines(texts, places, threshold, minhash)
@@ -69,14 +71,15 @@ def _repeated_lines(texts: DataFrame, threshold: float, minhash: MinHash) -> Dat
     classes = repeated.groupBy("component", F.expr("if(component IS NULL, digest, NULL)"))
     survivors = classes.agg(F.min("first").alias("place")).select("place")
     rivals = lookup(places, repeated, "digest", "semi", counts=repeated, from_files=True)
-    return rivals.join(survivors, "place", "anti").groupBy("place.doc").agg(F.collect_set("place.number"))
+    losers = rivals.groupBy("place").count().join(survivors, "place", "anti")
+    return losers.groupBy("place.doc").agg(F.collect_list("place.number"), F.max("count"))
 
 
 def _similar_lines(texts: DataFrame, places: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
     """The `digest` and `component` of each distinct line that is similar to another."""
     buckets = materialize(shared_buckets(_lines(texts.sortWithinPartitions("doc")), places.count(), minhash))
     wanted = materialize(buckets.select("node").distinct())
-    found = lookup(_lines(texts).select("node", "text"), wanted, "node", "semi", like=places)
+    found = sifted_lookup(_lines(texts).select("node", "text"), wanted, "node", "semi", like=places)
     candidates = materialize(found.groupBy("node").agg(F.min("text").alias("text"), F.expr("count(*) AS copies")))
     classes = similar_classes(buckets, candidates, minhash.shingle_chars, threshold)
     return candidates.selectExpr("node", _DIGEST).join(classes, "node").drop("node")

@@ -1,6 +1,7 @@
 """Fuzzy line deduplication removes what comparing every pair of lines would."""
 
 import random
+from functools import cache
 from itertools import combinations
 
 import pyarrow as pa
@@ -9,15 +10,22 @@ import pytest
 from halfstar.llm.jaccard import rare_shingle_buckets, shingle_sets, similar_classes, similarities
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.minhash import MinHash
+from halfstar.llm.queries import fuzzy_line_dedup
+from halfstar.llm.tables import read_corpus
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, documents_of, prose, smallest_reachable
+from tests.llm.support import ODD_TEXTS, documents_of, prose, rows_despite_lost_shuffles, smallest_reachable
 from tests.support import assert_same_rows
 
 
+@cache
+def shingles(text):
+    return {text[start : start + 8] for start in range(max(1, len(text) - 7))}
+
+
 def jaccard(one, other):
-    a, b = ({text[start : start + 8] for start in range(max(1, len(text) - 7))} for text in (one, other))
-    return len(a & b) / len(a | b)
+    shared = len(shingles(one) & shingles(other))
+    return shared / (len(shingles(one)) + len(shingles(other)) - shared)
 
 
 def edited(text, chance, edits=1):
@@ -48,7 +56,12 @@ def test_copies_near_copies_and_chains_equal_brute_force(large):
         pool.append(edited(pool[-1], chance, 2))
     texts = ["\n".join(chance.choices([*pool, "", " "], k=chance.randint(1, 6))) for _ in range(120)]
     texts += [*ODD_TEXTS, *ODD_TEXTS]
-    assert_same_rows(dedup_lines(documents_of(large, texts)), list(brute_force(texts)))
+    assert_same_rows(rows_despite_lost_shuffles(dedup_lines(documents_of(large, texts))), list(brute_force(texts)))
+
+
+def test_the_report_equals_brute_force(spark, tiny_dir):
+    ids, texts = zip(*read_corpus(spark, tiny_dir).select("doc_id", "text").orderBy("doc_id").collect())
+    assert_same_rows(fuzzy_line_dedup(spark, tiny_dir), [(ids[at], *rest) for at, *rest in brute_force(texts)])
 
 
 def test_null_ids_repeated_rows_long_texts_and_clashing_columns(spark):
@@ -102,16 +115,18 @@ def form_letters(count):
     return [f"{opening} {prose(number, 5)[:20]:.<20} {closing}" for number in range(count)]
 
 
-def test_a_crowded_bucket_is_taken_apart_without_losing_a_link(large):
+@pytest.mark.parametrize("tile_texts", [4, 256])
+def test_the_similar_pairs_of_a_bucket_link_and_no_others_however_crowded_it_is(spark, tile_texts):
     chance = random.Random(5)
     texts = [*form_letters(150), "😀日本語\r\u2028" * 3 + prose(1, 12), prose(2, 30)]
     texts += [edited(text, chance, chance.randint(1, 3)) for text in texts[-60:]]
     texts += [text[: 7 + int(share * (len(text) - 7))] for text in texts[140:152] for share in (0.79, 0.8, 0.81)]
-    described = small_table(large, enumerate(texts), "node BIGINT, text STRING").selectExpr("*", "1L AS copies")
-    members = materialize(described.selectExpr("7L AS bucket", "node"))
-    found = similar_classes(members, materialize(described), shingle_chars=8, threshold=0.8, tile_texts=4)
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if jaccard(texts[a], texts[b]) >= 0.8]
-    assert len(links) > 40
+    described = small_table(spark, enumerate(texts), "node BIGINT, text STRING").selectExpr("*", "1L AS copies")
+    members = materialize(described.selectExpr("bigint(node % 7 = 0) AS bucket", "node"))
+    found = similar_classes(members, materialize(described), shingle_chars=8, threshold=0.8, tile_texts=tile_texts)
+    similar = [(a, b) for a, b in combinations(range(len(texts)), 2) if jaccard(texts[a], texts[b]) >= 0.8]
+    links = [(a, b) for a, b in similar if (a % 7 == 0) == (b % 7 == 0)]
+    assert len(similar) > len(links) > 40
     assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)
 
 
