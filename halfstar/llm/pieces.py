@@ -3,28 +3,26 @@
 SentencePiece turns spaces into markers. If no piece has a marker after another character, no piece can
 reach across the start of a word, and a text's ids are those of its words end to end. Encoding is then a join:
 
-1. Each block of texts is rewritten as its distinct words and, per text, the slots of its words in that list.
-2. The words are dealt by hash into the shards of the table, which segment each distinct word once.
+1. Each block of texts is stored as its distinct words and, per text, the slots of its words in that list.
+2. The (block, slot, word) rows are sorted by word, and each distinct word of the corpus is segmented once.
 3. The ids go back to the blocks that asked, and are laid out by position.
 
-A frequent word travels once per block, not once per occurrence, so there is no hot key. Words and ids travel
-as compressed column parcels, several times smaller than one row each would be, and the slots do not travel at all.
+A frequent word travels once per block, not once per occurrence, so there is no hot key. The slots do not travel.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,17 +31,18 @@ from halfstar.llm.batches import slices, utf8_buffer
 from halfstar.llm.tables import text_of
 from halfstar.operators.skew import shuffle_partitions
 from halfstar.sources.buckets import read_bucketed, write_bucketed
-from halfstar.sources.scratch import scratch_path
+from halfstar.sources.scratch import materialize, scratch_path, short_lived_shuffles
 
 MARKER = "\u2581"
 BLOCK_BYTES = 32 << 20
 
-# A shard that has met more distinct words than this forgets them, which costs time but changes no result.
-MAX_WORDS_PER_SHARD = 2_000_000
+# Spark's own limit on the buckets of a table.
+_MAX_BUCKETS = 100_000
+_WORDS_PER_BATCH = 1 << 16
 
-_PARCELS = "block STRING, kind STRING, shard INT, parcel BINARY"
-_PARCEL_ROW = pa.schema({"block": pa.string(), "kind": pa.string(), "shard": pa.int32(), "parcel": pa.binary()})
-_ENCODINGS = {"slot": "DELTA_BINARY_PACKED", "word": "DELTA_BYTE_ARRAY", "slots.list.element": "BYTE_STREAM_SPLIT"}
+# A block's words and layouts are stored as compressed columns, several times smaller than Spark's arrays would be.
+_STORED = "block BIGINT, kind STRING, packed BINARY"
+_ENCODINGS = {"word": "DELTA_BYTE_ARRAY", "slots.list.element": "BYTE_STREAM_SPLIT"}
 
 _Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -62,6 +61,7 @@ class PieceTokenizer:
         if not processor.normalize("a").startswith(MARKER):
             raise ValueError(f"{model_path} does not mark the first word of a text")
         self._begin, self._end = ([mark] if mark >= 0 else [] for mark in (processor.bos_id(), processor.eos_id()))
+        self._id_type = "H" if processor.vocab_size() <= 1 << 16 else "i"
 
     def encode(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
@@ -69,7 +69,8 @@ class PieceTokenizer:
         """One row per input row: its id, and as `ids` what the library encodes the whole text to, without sampling.
 
         The model's begin and end ids are included; a null or empty text has only those. Ids of rows are just
-        carried along, so they may be null or repeated. The table has one shard per shuffle partition.
+        carried along, so they may be null or repeated. Other columns are dropped, and an empty table stays empty.
+        A block holds `block_bytes` of text plus one text, which is encoded whole however long it is.
         """
         return self._join(docs, id_col, text_col, block_bytes, lambda encoded: encoded, "ids ARRAY<INT>")
 
@@ -95,21 +96,26 @@ class PieceTokenizer:
     def _join(
         self, docs: DataFrame, id_col: str, text_col: str, block_bytes: int, finish: _Step, fields: str
     ) -> DataFrame:
-        spark, begin, end = docs.sparkSession, self._begin, self._end
-        shards, path = shuffle_partitions(spark), scratch_path(spark, "parcels")
+        spark = docs.sparkSession
+        buckets, path = min(shuffle_partitions(spark), _MAX_BUCKETS), scratch_path(spark, "blocks")
         texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-        indexed = texts.mapInArrow(partial(_index_blocks, self._model, block_bytes, shards), _PARCELS)
+        indexed = texts.mapInArrow(partial(_index_blocks, self._model, block_bytes), _STORED)
 
         # Stored, because a task that runs again may cut its blocks differently; in buckets, so that layouts stay put.
-        write_bucketed(indexed, path, ["block"], shards)
-        parcels = read_bucketed(spark, path, _PARCELS, ["block"], shards)
-        questions = parcels.where("kind = 'words'").repartitionById(shards, "shard")
-        answers = questions.mapInArrow(partial(_segment_shard, self._model), _PARCELS)
+        write_bucketed(indexed, path, ["block"], buckets)
+        stored = read_bucketed(spark, path, _STORED, ["block"], buckets)
+        words = stored.where("kind = 'words'").mapInArrow(_word_rows, "block BIGINT, slot INT, word BINARY")
+        in_order = words.repartition("word").sortWithinPartitions("word")
+        segment = partial(_segment_sorted, self._model, self._id_type)
+        with short_lived_shuffles(spark):
+            answers = materialize(in_order.mapInArrow(segment, "block BIGINT, slot INT, ids BINARY"))
+
+        join_back = partial(_lay_out, self._id_type, [self._begin, self._end])
 
         def lay_out(layouts: pa.Table, answered: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(finish(_lay_out(layouts, answered, begin, end)))
+            return pa.Table.from_batches(finish(join_back(layouts, answered)))
 
-        blocks = parcels.where("kind = 'layout'").groupBy("block").cogroup(answers.groupBy("block"))
+        blocks = stored.where("kind = 'layout'").groupBy("block").cogroup(answers.groupBy("block"))
         encoded = blocks.applyInArrow(lay_out, f"id {texts.schema['id'].dataType.simpleString()}, {fields}")
         return encoded.withColumnRenamed("id", id_col)
 
@@ -132,11 +138,9 @@ def marked_words(marked_texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
 
-def _index_blocks(
-    model: bytes, block_bytes: int, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(_load(model), block_bytes, batches):
-        yield from _index_block(block, shards)
+def _index_blocks(model: bytes, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, block in enumerate(_blocks(_load(model), block_bytes, batches), TaskContext.get().partitionId() << 32):
+        yield from _index_block(number, block)
         block.clear()
         # A worker outlives its task, and would otherwise sit on the block's memory while others need it.
         pa.default_memory_pool().release_unused()
@@ -158,9 +162,8 @@ def _blocks(
         yield block
 
 
-def _index_block(block: list[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """A block's `layout` parcels, with the slots of each text, and a `words` parcel for each shard it needs."""
-    name = uuid.uuid4().hex
+def _index_block(number: int, block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's `layout` rows, with the slots of each text, and its `words` in the order of their slots."""
     coded = pa.chunked_array([rows["words"].values for rows in block]).dictionary_encode().combine_chunks()
     codes = coded.indices.to_numpy()
 
@@ -171,39 +174,41 @@ def _index_block(block: list[pa.RecordBatch], shards: int) -> Iterator[pa.Record
 
     for rows, own in zip(block, np.split(codes, np.cumsum([len(rows["words"].values) for rows in block]))):
         slots = pa.ListArray.from_arrays(rows["words"].offsets, slot_of[own])
-        yield _parcel(name, "layout", None, pa.table({"id": rows["id"], "slots": slots}))
+        yield _stored_row(number, "layout", pa.table({"id": rows["id"], "slots": slots}))
+    # Every word starts with a marker, which the library puts back when it segments the rest.
+    yield _stored_row(number, "words", pa.table({"word": pc.binary_replace_slice(words, 0, len(MARKER.encode()), b"")}))
+
 
-    homes = np.fromiter(map(xxhash.xxh32_intdigest, words.to_pylist()), np.int64) % shards
-    by_home = np.argsort(homes, kind="stable")
-    for start, stop in pairwise([*np.unique(homes[by_home], return_index=True)[1], len(homes)]):
-        asked = by_home[start:stop]
-        yield _parcel(name, "words", homes[asked[0]], pa.table({"slot": asked, "word": words.take(asked)}))
+def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        words = _unpack(row["packed"])["word"]
+        slots = np.arange(len(words), dtype=np.int32)
+        rows = pa.table({"block": np.full(len(words), row["block"]), "slot": slots, "word": words})
+        yield from rows.to_batches(_WORDS_PER_BATCH)
 
 
-def _segment_shard(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer each `words` parcel with an `ids` parcel, segmenting only the words that are new to this shard."""
-    processor, table = _load(model), {}
+def _segment_sorted(model: bytes, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's `word` by its `ids`. Equal words are adjacent, so only the last needs remembering."""
+    processor, last = _load(model), {}
     lone_marker = [processor.piece_to_id(MARKER)]
-    for block, parcel in _parcels_in(batches):
-        if len(table) > MAX_WORDS_PER_SHARD:
-            table.clear()
-        asked = _open(parcel)
-        words = asked["word"].to_pylist()
-        for word in words:
-            if word not in table:
-                # The library puts the first marker back.
-                ids = processor.encode(word.decode()[1:]) or lone_marker
-                table[word] = np.array(ids, np.int32).tobytes()
-        data, bounds = utf8_buffer(pa.array([table[word] for word in words]))
-        ids = pa.ListArray.from_arrays(bounds // np.int32().nbytes, data.view(np.int32))
-        yield _parcel(block, "ids", None, pa.table({"slot": asked["slot"], "ids": ids}))
-
-
-def _lay_out(layouts: pa.Table, answered: pa.Table, begin: list[int], end: list[int]) -> Iterator[pa.RecordBatch]:
-    """Join one block's answers to its layouts: each text's ids are those of its slots, in order."""
-    table = pa.concat_arrays([*_ids_by_slot(answered), pa.array([begin, end], pa.list_(pa.int32()))])
+    for batch in batches:
+        coded = batch["word"].dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        table = [last[words[0]]] if words[0] in last else []
+        if new_words := words[len(table) :]:
+            segmented = processor.encode(new_words, num_threads=1)
+            table += (array(id_type, ids or lone_marker).tobytes() for ids in segmented)
+        last = {words[-1]: table[-1]}
+        yield batch.drop_columns("word").append_column("ids", pa.array(table).take(coded.indices))
+
+
+def _lay_out(id_type: str, ends: list[list[int]], layouts: pa.Table, answered: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Join one block's answers to its layouts: each text's ids are those of its slots, in order, between the `ends`."""
+    data, bounds = utf8_buffer(answered.sort_by("slot")["ids"].combine_chunks())
+    by_slot = pa.ListArray.from_arrays(bounds // np.dtype(id_type).itemsize, data.view(id_type).astype(np.int32))
+    table = pa.concat_arrays([by_slot, pa.array(ends, by_slot.type)])
     marks = [len(table) - 2, len(table) - 1]
-    for layout in (_open(parcel.as_py()) for parcel in layouts["parcel"]):
+    for layout in (_unpack(packed.as_py()) for packed in layouts["packed"]):
         slots = layout["slots"].combine_chunks()
         bounds = slots.offsets.to_numpy()
         pieces = table.take(np.insert(slots.values.to_numpy(), np.repeat(bounds, 2)[1:-1], np.tile(marks, len(slots))))
@@ -211,11 +216,6 @@ def _lay_out(layouts: pa.Table, answered: pa.Table, begin: list[int], end: list[
         yield pa.record_batch({"id": layout["id"].combine_chunks(), "ids": ids})
 
 
-def _ids_by_slot(answered: pa.Table) -> list[pa.Array]:
-    answers = [_open(parcel.as_py()) for parcel in answered["parcel"]]
-    return pa.concat_tables(answers).sort_by("slot")["ids"].chunks if answers else []
-
-
 def _with_decoding(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     processor = _load(model)
     for batch in batches:
@@ -228,18 +228,13 @@ def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _parcel(block: str, kind: str, shard: int | None, content: pa.Table) -> pa.RecordBatch:
+def _stored_row(block: int, kind: str, content: pa.Table) -> pa.RecordBatch:
     packed = pa.BufferOutputStream()
     pq.write_table(
         content, packed, compression="zstd", use_dictionary=False, column_encoding=_ENCODINGS, write_statistics=False
     )
-    return pa.record_batch([[block], [kind], [shard], [packed.getvalue().to_pybytes()]], schema=_PARCEL_ROW)
-
-
-def _parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    for batch in batches:
-        yield from zip(batch["block"].to_pylist(), batch["parcel"].to_pylist())
+    return pa.record_batch({"block": [block], "kind": [kind], "packed": [packed.getvalue().to_pybytes()]})
 
 
-def _open(parcel: bytes) -> pa.Table:
-    return pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
+def _unpack(packed: bytes) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)

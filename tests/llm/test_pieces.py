@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from halfstar.llm import pieces
 from halfstar.llm.pieces import PieceTokenizer, marked_words
 from halfstar.llm.queries import PIECE_MODEL, piece_round_trip
 from halfstar.llm.tables import read_corpus
 from halfstar.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, documents_of, prose
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, documents_of, prose, rows_despite_lost_shuffles
+from tests.support import assert_same_rows, shuffle_bytes_written
 
 
 @pytest.fixture(scope="module")
@@ -63,10 +64,30 @@ def test_tables_without_rows_or_without_words(spark, model_path):
     assert_same_rows(lists.select(tokenizer.decode("ids")), [(None,), ("",)])
 
 
-def test_the_report_digests_what_the_library_gives(spark, tiny_dir, library):
+def test_the_report_digests_what_the_library_gives_although_shuffles_are_lost(large, tiny_dir, library):
     expected = []
-    for row in read_corpus(spark, tiny_dir).collect():
+    for row in read_corpus(large, tiny_dir).collect():
         ids = ids_of(library, row.text)
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
         expected.append((row.doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-    assert_same_rows(piece_round_trip(spark, tiny_dir), expected)
+    assert_same_rows(rows_despite_lost_shuffles(piece_round_trip(large, tiny_dir)), expected)
+
+
+def test_a_word_whose_rows_span_batches_is_segmented_once(monkeypatch, library):
+    segmented, encode = [], library.encode
+    monkeypatch.setattr(library, "encode", lambda words, **options: segmented.extend(words) or encode(words, **options))
+    monkeypatch.setattr(pieces, "_load", lambda model: library)
+    words = [b"a", b"a", b"bc", b"bc", b"bc", b"bc", b"bc", b"d"]
+    answers = pa.Table.from_batches(pieces._segment_sorted(b"", "i", pa.table({"word": words}).to_batches(3)))
+    assert segmented == [b"a", b"bc", b"d"]
+    assert [memoryview(ids).cast("i").tolist() for ids in answers["ids"].to_pylist()] == encode(words)
+
+
+def test_a_hundred_times_the_partitions_shuffle_about_the_same_bytes(spark, medium_dir, model_path):
+    def shuffled(partitions):
+        session, before = spark.newSession(), shuffle_bytes_written(spark)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        PieceTokenizer(model_path).encode(read_corpus(session, medium_dir)).count()
+        return shuffle_bytes_written(spark) - before
+
+    assert shuffled(500) < 1.5 * shuffled(5)
