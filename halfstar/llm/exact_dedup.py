@@ -40,7 +40,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical once A-Z are lower-cased; null equals the empty text. The largest
     id of a group stays. Rows that repeat that id are all marked kept, and a null id stays only in a group
-    that has no other. Should two chunks share an identifier of `id_bytes`, longer ones are drawn.
+    that has no other. Should two chunks share an identifier of `id_bytes`, longer ones are drawn. Texts of any
+    length are compared whole. Other columns are dropped, and an empty table stays empty.
     """
     while not _identifiers_are_unique(distinct_chunks(docs, text_col, id_bytes)):
         id_bytes *= 2

@@ -158,7 +158,7 @@ def find_pii(
     A span has `start` and `end` (code points from 0, end exclusive), `kind` and `score`. Spans are sorted by
     start and then in the order of the recognizers; those of different kinds may overlap. Masking replaces
     each run of overlapping spans by its first kind, as in `<EMAIL>`. A null text counts as empty. Rows are
-    judged one by one, so repeats and null ids do not matter.
+    judged one by one and to their end, so repeats and null ids do not matter, and an empty table stays empty.
     """
     text = text_of(text_col)
     found = docs.withColumn("pii_spans", once(text, lambda text: _spans(text, recognizers, min_score)))

@@ -47,7 +47,8 @@ def near_duplicate_groups(
 
     Fingerprints link if at most `max_distance` bits differ, and links chain. Null and blank texts have
     fingerprint 0 and link like any other. Repeated rows get the same result; a null id names a group only
-    if the group has no other id. Copies are folded into one fingerprint before any join.
+    if the group has no other id. Copies are folded into one fingerprint before any join. Every shingle of a text
+    counts, however long it is. Other columns are dropped, and an empty table stays empty.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     hashed = annotate(texts, lambda: partial(_fingerprints, shingle_words), "fingerprint BIGINT", text=texts.text)
@@ -75,6 +76,7 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, the one whose other columns come first as text stays. Only such rows
     are grouped; all others are filtered where they lie, as long as the keys of those to go can be broadcast.
+    Null, blank and long texts are treated as in `near_duplicate_groups`, and an empty table stays empty.
     """
     key = private_name()
     keyed = docs.withColumn(key, document_key(id_col, text_col))

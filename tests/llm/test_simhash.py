@@ -12,7 +12,7 @@ from halfstar.llm.simhash import close_pairs, drop_near_duplicates, fingerprint,
 from halfstar.llm.tables import read_corpus
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table, table_path
-from tests.llm.support import ODD_TEXTS, documents_of, prose, smallest_reachable
+from tests.llm.support import ODD_TEXTS, documents_of, prose, rows_despite_lost_shuffles, smallest_reachable
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -48,7 +48,7 @@ def test_the_report_equals_brute_force(large, tiny_dir, tmp_path):
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     assert any(prints[a] != prints[b] for a, b in links)
     expected = [(doc, f"{prints[doc]:016x}", name) for doc, name in smallest_reachable(prints, links).items()]
-    assert_same_rows(simhash_groups(large, str(tmp_path)), expected)
+    assert_same_rows(rows_despite_lost_shuffles(simhash_groups(large, str(tmp_path))), expected)
 
 
 def test_nulls_repeated_rows_and_clashing_columns(spark):
