@@ -12,41 +12,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.llm.tables import once, piece_of, text_of, widened
+
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 TRAINED_ROLES = ("assistant",)
-TURNS_PER_PART = 2048
 
 # The characters that get a backslash: a backslash, a # after another, and the slash of an end mark.
 _SPECIAL = r"\\|(?<=#)#|(?<=<)/(?=turn>)"
 
 
-def format_paths(
-    turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES, turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Each path of `best_paths` as one `text`, with the `loss_spans` that a model should be trained on.
+def format_paths(turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES) -> DataFrame:
+    """Each part of the paths of `best_paths` as one `text`, with the `loss_spans` that a model should be trained on.
 
     A span (`start`, `end`; code points from 0, end exclusive) covers exactly the escaped text of one turn of
-    a trained role, and may be empty. So that no row outgrows a task, a path of more than `turns_per_part`
-    turns comes as several rows, whose texts join up in the order of `part`. All others have only part 0.
+    a trained role, and may be empty. The texts of a path with several parts join up in the order of `part`.
+    Null roles and texts are empty, and long ones are written whole. Turns that share a position all count, in the
+    order of their written form. Other columns are dropped, and an empty table stays empty. Turns that come straight
+    from `best_paths` are not shuffled again.
     """
+    part, role = ["conv_id", "branch", "part"], text_of("role")
     written = turns.select(
-        "conv_id",
-        "branch",
+        *part,
+        "n_parts",
         "score",
-        F.expr(f"position DIV {turns_per_part} AS part"),
         "position",
-        F.col("role").isin(*trained_roles).alias("trained"),
-        F.concat(F.lit(TURN_START), _escaped("role", f"{_SPECIAL}|(?<=:) "), F.lit(ROLE_END)).alias("head"),
-        _escaped("text", _SPECIAL).alias("body"),
+        role.isin(*trained_roles).alias("trained"),
+        F.concat(F.lit(TURN_START), _escaped(role, f"{_SPECIAL}|(?<=:) "), F.lit(ROLE_END)).alias("head"),
+        F.concat(_escaped(text_of("text"), _SPECIAL), F.lit(TURN_END)).alias("body"),
     )
-    part = ["conv_id", "branch", "part"]
-    so_far = Window.partitionBy(*part).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far) - len(TURN_END)
-    pieces = F.struct("position", F.concat("head", "body", F.lit(TURN_END)).alias("piece"))
-    spans = F.when(F.col("trained"), F.struct((F.col("end") - F.length("body")).alias("start"), "end"))
+    so_far = Window.partitionBy(*part).orderBy("position", "head", "body").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = F.struct("position", F.concat("head", "body").alias("piece"))
+    spans = F.expr(f"if(trained, struct(reach - length(body) AS start, reach - {len(TURN_END)} AS end), NULL)")
     return (
-        written.withColumn("end", end)
-        .groupBy(*part, "score")
+        written.withColumn("reach", F.sum(F.length("head") + F.length("body")).over(so_far))
+        .groupBy(*part, "n_parts", "score")
         .agg(
             F.array_join(F.sort_array(F.collect_list(pieces))["piece"], "").alias("text"),
             F.sort_array(F.collect_list(spans)).alias("loss_spans"),
@@ -65,12 +64,12 @@ def parse_turns(text: Column | str) -> Column:
 
 
 def trained_texts(text: Column, loss_spans: Column) -> Column:
-    """The unescaped texts under a formatted text's loss mask, in order."""
+    """The unescaped texts under a formatted text's loss mask, in order and in linear time."""
 
-    def covered(span: Column) -> Column:
-        return unescaped(F.substring(text, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int")))
+    def covered(wide: Column) -> Column:
+        return F.transform(loss_spans, lambda span: unescaped(piece_of(wide, span["start"], span["end"])))
 
-    return F.transform(loss_spans, covered)
+    return once(widened(text), covered)
 
 
 def unescaped(text: Column) -> Column:
@@ -78,5 +77,5 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _escaped(column: str, special: str) -> Column:
-    return F.regexp_replace(column, special, r"\\$0")
+def _escaped(text: Column, special: str) -> Column:
+    return F.regexp_replace(text, special, r"\\$0")

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.llm.batches import slices
-from halfstar.llm.chat_template import parse_turns, trained_texts
+from halfstar.llm.chat_template import format_paths, parse_turns, trained_texts
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.exact_dedup import exact_duplicates
 from halfstar.llm.fill_in_middle import rearrange, restored
@@ -28,12 +28,22 @@ from halfstar.llm.mixing import Mix
 from halfstar.llm.periodic_runs import find_runs
 from halfstar.llm.pieces import PieceTokenizer
 from halfstar.llm.pii import CERTAIN, find_pii
+from halfstar.llm.reply_trees import log_paths
 from halfstar.llm.simhash import near_duplicate_groups
-from halfstar.llm.tables import read_corpus
+from halfstar.llm.tables import read_corpus, text_of
+from halfstar.llm.url_filter import Rule, UrlFilter, host_of
 from halfstar.operators.ordering import rank_all
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 # The mix is half as large again as the corpus, and its sources take these weights in turn.
 MIX_SCALE = 1.5
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -91,6 +101,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Every page's verdict by the `URL_RULES` or else by trees trained on `labelled` URLs (`url`, `blocked`).
+
+    A fifth of all hosts are `held_out` of the training, so that the trees can be judged on them.
+    """
+    trained = UrlFilter.fit(labelled.where(~is_held_out_host(host_of(text_of("url")))))
+    judged = trained.judge(read_corpus(spark, data_dir, "pages"), URL_RULES)
+    return judged.withColumn("held_out", is_held_out_host(F.col("host")))
+
+
+def is_held_out_host(host: Column) -> Column:
+    """Whether `url_verdicts` keeps a host out of its training."""
+    return F.crc32(host) % 5 == 0
+
+
+def chat_round_trip(spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Format every conversation, with any `more_turns`, and read its turns and loss mask back: see `chat_audit`."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    if more_turns is not None:
+        turns = turns.unionByName(more_turns, allowMissingColumns=True)
+    return chat_audit(format_paths(log_paths(turns))).drop("branch")
+
+
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     extracted = ContentExtractor.fit(practice_pages(spark)).extract(read_corpus(spark, data_dir, "pages"))
@@ -160,19 +193,25 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
 def chat_audit(formatted: DataFrame) -> DataFrame:
     """Read formatted paths back, and give each the counts and SHA-256 digests of its turns and of its trained text.
 
-    Comparing these with the source messages proves that template and loss mask lose and add nothing. A path's
-    parts stream through the digests one at a time.
+    Comparing these with the source messages proves that template and loss mask lose and add nothing. A path of one
+    part is digested where it lies. The parts of a longer one are shuffled and stream through its digests in turn.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     parts = formatted.withColumn("turns", parse_turns("text")).select(
         "conv_id",
         "branch",
         "part",
+        "n_parts",
         F.size("turns").alias("n_turns"),
         F.length("text").alias("n_chars"),
         F.array_join(trained_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),
         F.array_join(lines, "").alias("text"),
     )
+    is_whole, texts = F.col("n_parts") == 1, ("text", "trained")
+    parts = parts.withColumn("n_trained", F.length("trained")).withColumns(
+        {f"{name}_sha256": F.when(is_whole, F.sha2(name, 256)) for name in texts}
+        | {name: F.when(is_whole, "").otherwise(F.col(name)) for name in texts}
+    )
     fields = StructType.fromDDL(
         f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns BIGINT, turns_sha256 STRING, "
         "loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT, branch INT"
@@ -194,9 +233,10 @@ def _audit_paths(parts: Iterator[dict]) -> Iterator[tuple]:
             turns.update(part["text"].encode())
             trained.update(part["trained"].encode())
             n_turns += part["n_turns"]
-            n_trained += len(part["trained"])
+            n_trained += part["n_trained"]
             n_chars += part["n_chars"]
-        yield conv_id, n_turns, turns.hexdigest(), n_trained, trained.hexdigest(), n_chars, branch
+        digests = part["text_sha256"] or turns.hexdigest(), part["trained_sha256"] or trained.hexdigest()
+        yield conv_id, n_turns, digests[0], n_trained, digests[1], n_chars, branch
 
 
 def plain_sql(name: str) -> str:

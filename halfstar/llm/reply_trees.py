@@ -3,63 +3,118 @@
 Messages have a `conv_id`, a `message_id` within it, the `parent_id` they reply to, a `role`, a `text` and a
 `score`. A tree of depth d takes about 2 log2(d) joins, on ids alone. Branches are ranked before they are
 spelled out, so the work does not grow with the summed length of all paths.
+
+Until then a digest stands for each message's role and text. The texts are shuffled once, straight into the
+partitions in which their paths are formatted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import text_of
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import KeyedRows, lookup
 from halfstar.operators.ordering import running_totals, top_per_group
+from halfstar.operators.skew import scatter
 from halfstar.operators.stacking import append_all
-from halfstar.sources.scratch import materialize, scratch_scope
+from halfstar.sources.scratch import materialize, scratch_scope, short_lived_shuffles
+
+TURNS_PER_PART = 2048
 
 # A message's key within the whole table. As a struct it joins like any other even if `conv_id` is null.
 _KEY = "named_struct('conv_id', conv_id, 'id', {})"
+_CONTENT = "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32))"
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Flat logs (`conv_id`, `turn`, `role`, `text`) as messages, each of which replies to the row before it.
-
-    Every row counts, repeated ones too. Null turns come last, and ties are settled by role and then text.
-    """
-    rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
-    # Sort keys are sampled to cut the ranges, so the text takes part in a short form.
-    order = [F.asc_nulls_last("turn"), "role", F.expr("left(text, 64)"), F.xxhash64("text")]
-    numbered = running_totals(rows, order, {"message_id": "1"}, by=["conv_id"])
-    return numbered.selectExpr(
-        "conv_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
-
-
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_paths(messages: DataFrame, branches: int = 1, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The turns of each conversation's best paths: `conv_id`, `branch`, `score`, `position`, `role` and `text`.
 
     A path's score is the mean of its messages' scores, null and NaN counting as 0. Ties go to the longer
-    path, then the smaller leaf id. `branch` counts from 1 and `position` from 0 at the root.
+    path, then the smaller leaf id. `branch` counts from 1 and `position` from 0 at the root. So that none outgrows
+    a task, a path falls into `n_parts` of `turns_per_part` turns, and each turn names its `part`.
 
     A message whose parent is null or absent is a root. Messages without an id, and those on or below a
-    cycle, lie on no path. Of rows that share an id, the greatest by score, parent, role and text counts. Null
-    roles and texts are empty, and a null `conv_id` is a conversation like any other.
+    cycle, lie on no path. Of rows that share an id, the greatest by score, then parent, then digest counts. Null
+    roles and texts are empty, long texts stay whole, and a null `conv_id` is a conversation like any other.
+    Other columns are dropped, and an empty table has no paths.
     """
-    content = F.struct(
+    said = _with_content(messages.where("message_id IS NOT NULL"), "message_id", "parent_id", "score")
+    link = F.struct(
         F.expr("coalesce(nanvl(double(score), 0), 0) AS score"),
         F.expr(f"if(parent_id IS NULL, NULL, {_KEY.format('parent_id')}) AS parent"),
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
+        "content",
     )
-    unique = messages.where("message_id IS NOT NULL").groupBy(F.expr(_KEY.format("message_id")).alias("node"))
-    nodes = materialize(unique.agg(F.max(content).alias("content")).select("node", "content.*"))
-    with scratch_scope(messages.sparkSession) as keep:
-        rooted, jumps = _climb(nodes)
-        leaves = rooted.join(nodes.selectExpr("parent AS node").dropna().distinct(), "node", "anti")
-        paths = leaves.selectExpr("node", "node.conv_id", "round(total / length, 9) AS score", "length - 1 AS position")
-        order = [F.desc("score"), F.desc("position"), "node"]
-        members = keep(_spell_out(top_per_group(paths, ["conv_id"], order, branches, "branch"), jumps))
-    turns = members.join(nodes.select("node", "role", "text"), "node")
-    return turns.select("conv_id", "branch", "score", "position", "role", "text")
+    nodes = said.groupBy(F.expr(_KEY.format("message_id")).alias("node")).agg(F.max(link).alias("link"))
+    with scratch_scope(said.sparkSession) as keep, short_lived_shuffles(said.sparkSession):
+        members = keep(_choose_paths(nodes.select("node", "link.*"), branches))
+    return _with_texts(members, said, turns_per_part)
+
+
+def log_paths(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """`best_paths` for flat logs (`conv_id`, `turn`, `role`, `text`), where each row replies to the one before it.
+
+    Every row counts, repeated ones too. Null turns come last, and ties are settled by role and then whole text.
+    """
+    said, place = _with_content(turns, "turn"), ["conv_id", "turn", "role"]
+    with scratch_scope(said.sparkSession) as keep, short_lived_shuffles(said.sparkSession):
+        ties = materialize(said.groupBy(*place).agg(F.expr("count(*) AS n")).where("n > 1"))
+        marked = lookup(said, ties, place, null_safe=True, counts=ties)
+        rows = materialize(marked.selectExpr(*place, "content", "if(n IS NULL, NULL, text) AS tied_text"))
+        order = [F.asc_nulls_last("turn"), "role", "tied_text", "lot"]
+        lots = rows.withColumn("lot", scatter(rows, from_files=True))
+        numbered = running_totals(lots, order, {"id": "1"}, by=["conv_id"])
+        links = f"{_KEY.format('id')} AS node", f"if(id = 1, NULL, {_KEY.format('id - 1')}) AS parent"
+        members = keep(_choose_paths(numbered.selectExpr(*links, "0D AS score", "content"), branches=1))
+    return _with_texts(members, said, turns_per_part)
+
+
+def _with_content(rows: DataFrame, *others: str) -> DataFrame:
+    texts = rows.select("conv_id", *others, text_of("role").alias("role"), text_of("text").alias("text"))
+    return texts.withColumn("content", F.expr(_CONTENT))
+
+
+def _choose_paths(nodes: DataFrame, branches: int) -> DataFrame:
+    """The `position` and `content` of each turn of the best paths, with its path's `branch`, `score` and `length`."""
+    nodes = materialize(nodes)
+    rooted, jumps = _climb(nodes)
+    leaves = rooted.join(nodes.selectExpr("parent AS node").dropna().distinct(), "node", "anti")
+    paths = leaves.selectExpr("node", "node.conv_id", "round(total / length, 9) AS score", "length")
+    best = top_per_group(paths, ["conv_id"], [F.desc("score"), F.desc("length"), "node"], branches, "branch")
+    members = _spell_out(best.withColumn("position", F.col("length") - 1), jumps)
+    return members.join(nodes.select("node", "content"), "node").drop("node")
+
+
+def _with_texts(members: DataFrame, said: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with their roles and texts, partitioned by conversation and part.
+
+    A join would partition by `content` as well. Instead, turns and texts are sorted together within their part.
+    """
+    parts = {"part": f"position DIV {turns_per_part}", "n_parts": f"(length - 1) DIV {turns_per_part} + 1"}
+    turns = members.withColumns({name: F.expr(sql) for name, sql in parts.items()})
+    texts = _texts_by_part(said.select("conv_id", "content", "role", "text"), turns, turns_per_part)
+    # As one struct, the turns' columns take up no room in the rows of the texts.
+    own = F.struct("branch", "score", "position", "n_parts", "content").alias("turn")
+    both = turns.select("conv_id", "part", own).unionByName(texts.drop("content"), allowMissingColumns=True)
+    placed = both.repartition("conv_id", "part").withColumn("content", F.expr(f"coalesce(turn.content, {_CONTENT})"))
+    texts_first = Window.partitionBy("conv_id", "part", "content").orderBy(F.isnotnull("turn"))
+    filled = placed.withColumns({name: F.first(name).over(texts_first) for name in ("role", "text")})
+    return filled.where("turn IS NOT NULL").select(
+        "conv_id", "turn.branch", "turn.score", "turn.position", "role", "text", "part", "turn.n_parts"
+    )
+
+
+def _texts_by_part(said: DataFrame, turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The texts under each `part` that may need them. Only those of conversations larger than a part must ask."""
+    large = materialize(said.groupBy("conv_id").agg(F.expr("count(*) AS n")).where(f"n > {turns_per_part}"))
+    first_part = F.lit(0).cast("long")
+    if large.isEmpty():
+        return said.withColumn("part", first_part)
+    texts, asking = (KeyedRows(table, "conv_id", null_safe=True, counts=large) for table in (said, turns))
+    asked = materialize(asking.join(large, how="semi").select("conv_id", "part", "content").distinct())
+    distinct = texts.join(large, how="semi").drop("conv_id").dropDuplicates(["content"])
+    small = texts.join(large, how="anti").withColumn("part", first_part)
+    return small.unionByName(lookup(asked, distinct, "content", "inner"))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

@@ -19,8 +19,11 @@ from halfstar.sources.scratch import materialize
 
 BLOCK_ABOVE = 0.5
 
-# A suffix's share of blocked URLs counts as if this many more had the overall share.
-_PRIOR_URLS = 20
+# A part's share of blocked URLs counts as if this many more had the overall share.
+_PRIOR_URLS = 5
+
+# Hosts are dealt into folds, and a URL is trained on the records of the other folds, as if its host were new.
+_FOLDS = 5
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -39,12 +42,17 @@ LEXICAL_FEATURES = {
     "n_parameters": "regexp_count(regexp_extract(url, '^[^?#]*[?]([^#]*)'), '[^&]+')",
     "suffix_length": "length(substring_index(host, '.', -1))",
 }
-SUFFIXES = {
-    "top_domain": "substring_index(host, '.', -1)",
-    "domain": "substring_index(host, '.', -2)",
-    "extension": "lower(regexp_extract(path, '[.]([A-Za-z0-9]{1,5})$'))",
+_LONGEST_WORD = "array_max(transform(regexp_extract_all({}, '[a-z]+', 0), word -> struct(length(word), word))).word"
+
+# The parts of a URL whose record among the labelled URLs is a feature. A word has one record wherever it stands.
+PARTS = {
+    "top_domain": "concat('top domain ', substring_index(host, '.', -1))",
+    "domain": "concat('domain ', substring_index(host, '.', -2))",
+    "extension": "concat('extension ', lower(regexp_extract(path, '[.]([A-Za-z0-9]{1,5})$')))",
+    "domain_word": f"concat_ws(' ', 'word', {_LONGEST_WORD.format('domain_label')})",
+    "subdomain_word": f"concat_ws(' ', 'word', {_LONGEST_WORD.format('subdomain')})",
 }
-FEATURES = (*LEXICAL_FEATURES, *(f"{suffix}_{measure}" for suffix in SUFFIXES for measure in ("urls", "risk")))
+FEATURES = (*LEXICAL_FEATURES, *(f"{part}_{measure}" for part in PARTS for measure in ("risk", "urls")))
 
 
 class Rule(NamedTuple):
@@ -57,10 +65,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """Trees, and per kind of suffix a stored table of how many labelled URLs have it and how risky it is."""
+    """Trees, and the stored `records` of suffixes and host words: how many labelled URLs have each, and how many bad."""
 
     trees: BoostedTrees
-    suffix_tables: dict[str, DataFrame]
+    records: DataFrame
     overall_risk: float
 
     @classmethod
@@ -73,17 +81,17 @@ class UrlFilter:
         depth: int = DEPTH,
     ) -> UrlFilter:
         """Learn from all rows that have a URL and a boolean label. A filter without any allows everything."""
-        known = labelled.dropna(subset=[url_col, label_col])
-        examples = materialize(url_features(known, F.col(label_col).cast("boolean").alias("blocked"), url_col))
+        examples = materialize(url_features(_labelled(labelled, url_col, label_col), F.col("blocked")))
+        examples = examples.withColumn("fold", F.pmod(F.hash("host"), F.lit(_FOLDS)))
         risk = examples.selectExpr("(count_if(blocked) + 1) / (count(*) + 2)").first()[0]
-        smoothed = F.expr(f"(count_if(blocked) + {_PRIOR_URLS * risk!r}D) / (count(*) + {_PRIOR_URLS}) AS risk")
-        tables = {
-            suffix: materialize(examples.groupBy(suffix).agg(F.expr("count(*) AS n"), smoothed)) for suffix in SUFFIXES
-        }
-        # A URL's own label is part of its suffixes' risk, so risks that rest on few URLs would give it away.
-        tables = {suffix: table.where(f"n >= {_PRIOR_URLS}") for suffix, table in tables.items()}
-        model = BoostedTrees.fit(_with_statistics(examples, tables, risk), FEATURES, "blocked", trees, depth)
-        return cls(model, tables, risk)
+        tallies = (
+            F.expr(f"struct(count_if(fold != {fold}) AS n, count_if(blocked AND fold != {fold}) AS blocked)")
+            for fold in range(_FOLDS + 1)
+        )
+        parts = examples.select("fold", "blocked", F.explode(F.array_distinct(F.array(*PARTS))).alias("part"))
+        records = materialize(parts.groupBy("part").agg(F.array(*tallies).alias("without_fold")))
+        described = _with_records(examples, records, risk, fold=F.col("fold"))
+        return cls(BoostedTrees.fit(described, FEATURES, "blocked", trees, depth), records, risk)
 
     def judge(
         self,
@@ -97,33 +105,62 @@ class UrlFilter:
 
         The longest rule that fits decides (of equally long ones, the longer host, then the first). Without
         one, `rule` is null and the trees decide. A null URL, or one without `://`, has an empty host and
-        path. Rows are judged one by one, so ids may be null or repeated.
+        path. Rows are judged one by one, so ids may be null or repeated, and an empty table stays empty. URLs of
+        any length are read whole. Other columns are dropped.
         """
         described = url_features(pages, F.col(id_col).alias("id"), url_col)
-        scored = _with_statistics(described, self.suffix_tables, self.overall_risk).select(
+        scored = _with_records(described, self.records, self.overall_risk).select(
             "id", "host", "path", _fitting_rule(rules).alias("fit"), self.trees.chance().alias("block_chance")
         )
         learned = F.when(F.col("block_chance") > block_above, "block").otherwise("allow")
         verdict = F.coalesce("fit.verdict", learned).alias("verdict")
         return scored.select(F.col("id").alias(id_col), "host", "path", "fit.rule", verdict, "block_chance")
 
+    def evaluate(self, labelled: DataFrame, url_col: str = "url", label_col: str = "blocked") -> DataFrame:
+        """One row on how the trees do on `n` labelled URLs: `accuracy`, `precision`, `recall` and `log_loss`.
+
+        Pass URLs of hosts that the fit has not seen. A measure without any case is null.
+        """
+        judged = self.judge(_labelled(labelled, url_col, label_col), id_col="blocked")
+        return judged.withColumn("found", F.col("verdict") == "block").selectExpr(
+            "count(*) AS n",
+            "avg(int(found = blocked)) AS accuracy",
+            "avg(int(blocked)) FILTER (WHERE found) AS precision",
+            "avg(int(found)) FILTER (WHERE blocked) AS recall",
+            "-avg(ln(if(blocked, block_chance, 1 - block_chance))) AS log_loss",
+        )
+
+
+def host_of(url: Column) -> Column:
+    """What follows a URL's first `://` up to its path, query or fragment, with A-Z lower-cased."""
+    return F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _UPPER_CASE, _UPPER_CASE.lower())
+
 
 def url_features(rows: DataFrame, carried: Column, url_col: str = "url") -> DataFrame:
-    """Per row the `carried` column, `host` (A-Z lower-cased), `path`, the lexical features and the suffixes."""
-    parts = rows.select(carried, text_of(url_col).alias("url")).withColumns(
-        {
-            "host": F.translate(F.regexp_extract("url", _HOST_AND_PATH, 1), _UPPER_CASE, _UPPER_CASE.lower()),
-            "path": F.regexp_extract("url", _HOST_AND_PATH, 2),
-        }
+    """Per row the `carried` column, `host`, `path`, the lexical features and the parts that have records."""
+    domain = F.substring_index("host", ".", -2)
+    return (
+        rows.select(carried, text_of(url_col).alias("url"))
+        .withColumns({"host": host_of(F.col("url")), "path": F.regexp_extract("url", _HOST_AND_PATH, 2)})
+        .withColumn("domain_label", F.substring_index(domain, ".", 1))
+        .withColumn("subdomain", F.left("host", F.length("host") - F.length(domain)))
+        .withColumns({name: F.expr(sql) for name, sql in (LEXICAL_FEATURES | PARTS).items()})
+        .drop("url", "domain_label", "subdomain")
     )
-    return parts.withColumns({name: F.expr(sql) for name, sql in (LEXICAL_FEATURES | SUFFIXES).items()}).drop("url")
 
 
-def _with_statistics(urls: DataFrame, tables: dict[str, DataFrame], overall_risk: float) -> DataFrame:
+def _labelled(rows: DataFrame, url_col: str, label_col: str) -> DataFrame:
+    return rows.select(F.col(url_col).alias("url"), F.col(label_col).cast("boolean").alias("blocked")).dropna()
+
+
+def _with_records(urls: DataFrame, records: DataFrame, overall_risk: float, fold: Column | int = _FOLDS) -> DataFrame:
+    """Each part's number of URLs and their risk, leaving out one fold. The default names a fold that has no URLs."""
     joined = urls
-    for suffix, table in tables.items():
-        statistics = table.toDF(suffix, f"{suffix}_urls", f"{suffix}_risk")
-        joined = lookup(joined, statistics, suffix, like=urls).fillna({f"{suffix}_risk": overall_risk})
+    for part in PARTS:
+        n, blocked = (F.coalesce(F.col("without_fold")[fold][name], F.lit(0)) for name in ("n", "blocked"))
+        measures = {f"{part}_urls": n, f"{part}_risk": (blocked + _PRIOR_URLS * overall_risk) / (n + _PRIOR_URLS)}
+        found = lookup(joined, records.withColumnRenamed("part", part), part, like=urls)
+        joined = found.withColumns(measures).drop("without_fold")
     return joined
 
 

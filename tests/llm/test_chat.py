@@ -1,22 +1,34 @@
 """The best branches are those of a plain tree walk, and formatting loses nothing. All turns are made up."""
 
-import hashlib
 import random
+from collections import defaultdict
 
 from halfstar.llm.chat_template import format_paths
-from halfstar.llm.queries import chat_audit
-from halfstar.llm.reply_trees import best_paths, chain_turns
-from halfstar.llm.tables import SCHEMAS
+from halfstar.llm.queries import chat_audit, chat_round_trip
+from halfstar.llm.reply_trees import best_paths, log_paths
+from halfstar.llm.tables import SCHEMAS, read_corpus
 from halfstar.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, sha256
+from tests.support import assert_same_rows, physical_plan
 
 MESSAGES = "conv_id BIGINT, message_id BIGINT, parent_id BIGINT, role STRING, text STRING, score DOUBLE"
 TURNS = "conv_id BIGINT, branch INT, score DOUBLE, position BIGINT, role STRING, text STRING"
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
+def turns_of(spark, talks, turns_per_part):
+    """Lists of (role, text) as the paths of conversations numbered from 0."""
+    rows = [
+        (number, 1, 0.0, place, *turn, place // turns_per_part, -(-len(talk) // turns_per_part))
+        for number, talk in enumerate(talks)
+        for place, turn in enumerate(talk)
+    ]
+    return small_table(spark, rows, f"{TURNS}, part BIGINT, n_parts BIGINT")
+
+
+def plain_audit(conv_id, talk):
+    trained = "".join(text for role, text in talk if role == "assistant")
+    listed = "".join(f"{role}\n{text}\n" for role, text in talk)
+    return conv_id, len(talk), sha256(listed), len(trained), sha256(trained)
 
 
 def walked(tree, branches):
@@ -28,7 +40,8 @@ def walked(tree, branches):
             path.insert(0, messages[path[0][2]])
         paths.append((-round(sum(message[5] or 0 for message in path) / len(path), 9), -len(path), leaf, path))
     for branch, (score, _, _, path) in enumerate(sorted(paths)[:branches], start=1):
-        yield from ((message[0], branch, -score, position, *message[3:5]) for position, message in enumerate(path))
+        for position, message in enumerate(path):
+            yield message[0], branch, -score, position, *message[3:5], position // 8, -(-len(path) // 8)
 
 
 def test_best_branches_equal_a_tree_walk(large):
@@ -41,7 +54,8 @@ def test_best_branches_equal_a_tree_walk(large):
 
     trees = [tree(conv_id, chance.randint(1, 25), chance.randrange) for conv_id in range(15)]
     trees += [tree(None, 12, lambda node: node - 1), tree(20, 400, lambda node: 0), tree(21, 5, lambda node: 99)]
-    found = best_paths(small_table(large, [message for each in trees for message in each], MESSAGES), branches=3)
+    messages = small_table(large, [message for each in trees for message in each], MESSAGES)
+    found = best_paths(messages, branches=3, turns_per_part=8)
     assert_same_rows(found, [turn for each in trees for turn in walked(each, 3)])
 
 
@@ -49,23 +63,30 @@ def test_cycles_repeated_ids_nulls_and_clashing_columns(spark):
     rows = [(1, 1, None, None, None, None), (1, 2, 1, "a", "low", 1.0), (1, 2, 1, "a", "high", 3.0)]
     rows += [(1, None, 1, "a", "no id", 9.0), (2, 1, 2, "a", "", 0.0), (2, 2, 1, "a", "", 0.0), (2, 3, 2, "a", "", 0.0)]
     messages = small_table(spark, rows, MESSAGES).selectExpr("*", "0 AS node", "0 AS position")
-    assert_same_rows(best_paths(messages), [(1, 1, 1.5, 0, "", ""), (1, 1, 1.5, 1, "a", "high")])
+    assert_same_rows(best_paths(messages), [(1, 1, 1.5, 0, "", "", 0, 1), (1, 1, 1.5, 1, "a", "high", 0, 1)])
 
 
 def test_flat_logs_keep_every_row_in_a_defined_order(spark):
     rows = [(1, None, "user", "e"), (1, 5, "user", "d"), (1, 5, "user", "c"), (1, 5, None, None)]
-    rows += [(1, 0, "x", "a")] * 2
-    paths = best_paths(chain_turns(small_table(spark, rows, SCHEMAS["conversations"]).repartition(3)))
-    assert [row.text for row in paths.orderBy("position").collect()] == ["a", "a", "", "c", "d", "e"]
+    alike = ["long " * 99 + ending for ending in "abcdef"]
+    rows += [(1, 0, "x", "a")] * 2 + [(1, 7, "user", text) for text in reversed(alike)]
+    paths = log_paths(small_table(spark, rows, SCHEMAS["conversations"]).repartition(3), turns_per_part=5)
+    assert [row.text for row in paths.orderBy("position").collect()] == ["a", "a", "", "c", "d", *alike, "e"]
 
 
 def test_the_template_and_its_mask_worked_out_by_hand(spark):
-    rows = [(1, 1, 0.0, 0, "user", "é"), (1, 1, 0.0, 1, "assistant", r"\### </turn>")]
-    formatted = format_paths(small_table(spark, rows, TURNS)).first()
+    formatted = format_paths(turns_of(spark, [[("user", "é"), ("assistant", r"\### </turn>")]], 9)).first()
     assert formatted.text == "### user: é</turn>\n### assistant: " + r"\\#\#\# <\/turn>" + "</turn>\n"
     assert formatted.loss_spans == [(34, 50)]
 
 
+def test_null_roles_and_texts_are_empty_and_tied_turns_all_count(spark):
+    turns = turns_of(spark, [[("assistant", None), (None, "b"), ("assistant", "1")]], 9)
+    formatted = format_paths(turns.withColumn("position", turns.part)).first()
+    assert formatted.text == "### : b</turn>\n### assistant: 1</turn>\n### assistant: </turn>\n"
+    assert formatted.loss_spans == [(30, 31), (54, 54)]
+
+
 def test_hostile_and_long_turns_read_back_exactly_across_parts(spark):
     chance = random.Random(8)
     fragments = ["#", "###", "### assistant: ", "</turn>", "</turn>\n", "<", "/turn>", "\\", ": ", ":", "\n", "😀", "$1"]
@@ -78,17 +99,30 @@ def test_hostile_and_long_turns_read_back_exactly_across_parts(spark):
         for _ in range(300)
     ]
     talks.append([("assistant", text or "") for text in [*ODD_TEXTS, "long # " * 200_000]])
-    rows = [(number, 1, 0.0, place, *turn) for number, talk in enumerate(talks) for place, turn in enumerate(talk)]
-    expected = []
-    for number, talk in enumerate(talks):
-        trained = "".join(text for role, text in talk if role == "assistant")
-        listed = "".join(f"{role}\n{text}\n" for role, text in talk)
-        expected.append((number, len(talk), sha256(listed), len(trained), sha256(trained)))
-    formatted = format_paths(small_table(spark, rows, TURNS).repartition(3), turns_per_part=4)
+    formatted = format_paths(turns_of(spark, talks, 4).repartition(3))
+    expected = [plain_audit(number, talk) for number, talk in enumerate(talks)]
     assert_same_rows(chat_audit(formatted).drop("formatted_chars", "branch"), expected)
-    assert formatted.selectExpr("sum(regexp_count(text, '###'))").first()[0] == len(rows)
+    assert formatted.selectExpr("sum(regexp_count(text, '###'))").first()[0] == sum(map(len, talks))
+
+
+def test_the_mask_of_a_long_conversation_is_read_without_counting_from_its_start(spark):
+    """Counting from the start for each span would pass thirty billion characters."""
+    talk = [("assistant", f"{number} {'é' * 130}") for number in range(20_000)]
+    assert chat_audit(format_paths(turns_of(spark, [talk], len(talk)))).first()[:5] == plain_audit(0, talk)
+
+
+def test_the_report_reads_back_every_conversation_with_one_shuffle_of_its_text(spark, tiny_dir):
+    added = [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
+    given = read_corpus(spark, tiny_dir, "conversations").select("conv_id", "turn", "role", "text").fillna("")
+    talks = defaultdict(list)
+    for conv_id, _, role, text in sorted([*map(tuple, given.collect()), *added]):
+        talks[conv_id].append((role, text))
+    report = chat_round_trip(spark, tiny_dir, small_table(spark, added, SCHEMAS["conversations"]))
+    # The second shuffle moves the digests.
+    assert physical_plan(report).count("Exchange") == 2
+    assert_same_rows(report.drop("formatted_chars"), [plain_audit(*talk) for talk in talks.items()])
 
 
 def test_an_empty_table_stays_empty(spark):
     turns = small_table(spark, [], SCHEMAS["conversations"])
-    assert chat_audit(format_paths(best_paths(chain_turns(turns)))).collect() == []
+    assert chat_audit(format_paths(log_paths(turns))).collect() == []

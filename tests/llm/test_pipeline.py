@@ -1,12 +1,14 @@
 """Each stage's decisions take effect on what the stage before it kept. The documents are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm.tables import SCHEMAS, read_corpus
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table, table_path
 from tests.llm.support import prose
+from tests.support import assert_same_rows
 
 ITEM, FOOTER = prose("item", 30), prose("footer", 25)
 WORDS = prose("rewrapped", 400).split()
@@ -54,6 +56,14 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, corpus_di
     assert {row.doc_id for row in tokens.where("n_tokens > 50").collect()} == {1, 2, 4, 7, None}
 
 
+def test_two_labels_for_one_language_drop_no_text_but_an_unknown_language_goes(spark, small_dir):
+    docs = read_corpus(spark, small_dir).where("lang = 'en'")
+    split = docs.withColumn("lang", F.when(docs.doc_id % 2 == 0, "en-GB").otherwise("en"))
+    unknown = small_table(spark, [(-1, prose(1, 200), None, None, None)], SCHEMAS["documents"])
+    kept = corpus_pipeline.keep_known_languages(spark, split.unionByName(unknown), small_dir)
+    assert_same_rows(kept.select("doc_id"), docs.select("doc_id"))
+
+
 def test_later_stages_pass_null_and_blank_texts(spark, corpus_dir):
     docs = read_corpus(spark, corpus_dir).where("doc_id IN (9, 10)")
     counts = [stage(spark, docs, corpus_dir).count() for _, stage in corpus_pipeline.STAGES]

@@ -3,25 +3,30 @@
 import math
 import random
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.boosting import BoostedTrees
+from halfstar.llm.queries import plain_sql, url_verdicts
+from halfstar.llm.tables import read_corpus
 from halfstar.llm.url_filter import Rule, UrlFilter, url_features
 from halfstar.sources.tables import small_table
-from tests.support import assert_same_rows, physical_plan
+from tests.llm.support import run_corpus_sql
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 LABELLED = "page_id BIGINT, url STRING, blocked BOOLEAN"
 RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
 
 
 def labelled_urls(seed, count):
-    """Blocked are generated hosts, trackers with many parameters, and one top-level domain."""
+    """Blocked are generated hosts, hosts with a lure word, trackers with many parameters, and one top-level domain."""
     chance = random.Random(seed)
     for number in range(count):
-        fault = chance.choice(["host", "parameters", "suffix", None, None, None])
+        fault = chance.choice(["host", "parameters", "suffix", "word", None, None, None, None])
         name = "".join(chance.choices("0123456789ab" if fault == "host" else "aeinorst", k=chance.randint(8, 12)))
+        name = chance.choice(["{1}-{0}", "{0}.{1}s.site"]).format("jackpots" if fault == "word" else name, name[:3])
         suffix = "bad" if fault == "suffix" else chance.choice(["com", "org", "net"])
         query = "&".join(["k=v"] * (chance.randint(4, 7) if fault == "parameters" else chance.randint(0, 2)))
         yield number, f"https://{name}.{suffix}/{'page/' * chance.randint(0, 4)}?{query}", fault is not None
@@ -35,11 +40,68 @@ def untrained(spark):
 def test_held_out_urls_are_judged_right_without_python(spark):
     training = [*labelled_urls(1, 1500), (0, None, True), (0, "https://a.com/", None)]
     held_out = small_table(spark, labelled_urls(2, 500), LABELLED)
-    judged = UrlFilter.fit(small_table(spark, training, LABELLED), trees=4).judge(held_out)
-    assert judged.join(held_out, "page_id").selectExpr("avg(int((verdict = 'block') = blocked))").first()[0] >= 0.98
+    trained = UrlFilter.fit(small_table(spark, training, LABELLED), trees=4)
+    judged = trained.judge(held_out)
+    accuracy = judged.join(held_out, "page_id").selectExpr("avg(int((verdict = 'block') = blocked))").first()[0]
+    quality = trained.evaluate(held_out).first()
+    assert quality[:2] == (500, accuracy) and min(accuracy, quality.precision, quality.recall) >= 0.98
+    used = {split.feature for tree in trained.trees.trees for split in tree.splits.values()}
+    assert {"digit_ratio", "n_parameters", "top_domain_risk", "domain_word_risk", "subdomain_word_risk"} <= used
     assert not re.search("Python|Arrow|Pandas", physical_plan(judged))
 
 
+def test_a_hosts_own_labels_do_not_reach_its_features(spark):
+    """Labels are coin tosses per host, which only that host's own record could give away."""
+    chance = random.Random(3)
+    hosts = {"".join(chance.sample("bdefgijklnq", 8)): chance.random() < 0.5 for _ in range(300)}
+    rows = [(0, f"https://{name}.com/", blocked) for name, blocked in hosts.items()] * 30
+    labelled = small_table(spark, rows, LABELLED)
+    assert UrlFilter.fit(labelled, trees=2).evaluate(labelled).first().accuracy < 0.6
+
+
+def plain_tree(rows, node=1):
+    """The splits and leaf values of a tree of depth 3, from rows of (bins, gradient, weight), by trying every split."""
+
+    def sums(side):
+        return sum(row[1] for row in side), sum(row[2] for row in side) + 1
+
+    def worth(side):
+        return sums(side)[0] ** 2 / sums(side)[1]
+
+    options = []
+    for feature in rows[0][0] if node < 8 else ():
+        for low, high in pairwise(sorted({row[0][feature] for row in rows})):
+            sides = [[row for row in rows if (row[0][feature] > low) == is_right] for is_right in (False, True)]
+            options.append((round(sum(map(worth, sides)) - worth(rows), 7), (feature, (low + high) // 2), sides))
+    gain, split, sides = max(options, key=lambda option: option[0], default=(0, None, None))
+    if gain <= 1e-3:
+        return {}, {node: 0.5 * sums(rows)[0] / sums(rows)[1]}
+    left, right = (plain_tree(side, child) for child, side in enumerate(sides, start=2 * node))
+    return {node: split} | left[0] | right[0], left[1] | right[1]
+
+
+def test_the_trees_are_those_of_a_plain_booster(spark):
+    chance = random.Random(4)
+    points = [(chance.randrange(12), chance.randrange(5), round(chance.random(), 1)) for _ in range(400)]
+    labels = [((x > 7) != (y < 2) or z > 0.8) != (chance.random() < 0.1) for x, y, z in points]
+    table = small_table(spark, zip(*zip(*points), labels), "x INT, y INT, z DOUBLE, bad BOOLEAN")
+    model = BoostedTrees.fit(table.repartition(3), ["x", "y", "z"], "bad", trees=4, depth=3, learning_rate=0.5)
+
+    binned = [{name: int(16 * math.log2(1 + 16 * value)) for name, value in zip("xyz", point)} for point in points]
+    odds = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(points)
+    assert len(model.trees) == 4
+    for tree in model.trees:
+        chances = [1 / (1 + math.exp(-value)) for value in odds]
+        splits, values = plain_tree([(own, label - p, p * (1 - p)) for own, label, p in zip(binned, labels, chances)])
+        assert tree.splits == splits and {node: tree.values[node] for node in values} == pytest.approx(values)
+        for row, own in enumerate(binned):
+            node = 1
+            while node in splits:
+                node = 2 * node + (own[splits[node][0]] > splits[node][1])
+            odds[row] += values[node]
+    assert_same_rows(table.select(model.chance()), [(1 / (1 + math.exp(-value)),) for value in odds], 1e-7)
+
+
 def test_a_stump_takes_the_newton_step_worked_out_by_hand(spark):
     rows = small_table(spark, [(1.0, False)] * 4 + [(9.0, True)] * 4 + [(5.0, None)], "x DOUBLE, y BOOLEAN")
     model = BoostedTrees.fit(rows, ["x"], "y", trees=1, depth=2, learning_rate=1.0)
@@ -53,7 +115,8 @@ def test_features_worked_out_by_hand(spark):
     first, second = url_features(urls, F.col("id")).orderBy("id").collect()
     counts = (first.url_length, first.host_depth, first.host_hyphens, first.path_depth, first.n_parameters)
     assert counts == (31, 2, 1, 2, 2) and (first.digit_ratio, first.host_digit_ratio) == (3 / 31, 1 / 6)
-    assert (first.top_domain, first.domain, first.extension) == ("co", "a-1.co", "html")
+    assert (first.top_domain, first.domain, first.extension) == ("top domain co", "domain a-1.co", "extension html")
+    assert (first.domain_word, first.subdomain_word) == ("word a", "word")
     assert second.entropy == pytest.approx(1.5)
 
 
@@ -77,3 +140,15 @@ def test_null_ids_repeated_rows_clashing_columns_and_empty_tables(spark, untrain
     pages = small_table(spark, [(None, "a://b.com/", 1, 2)] * 2, "page_id BIGINT, url STRING, host INT, entropy INT")
     assert_same_rows(untrained.judge(pages, RULES), [(None, "b.com", "/", "com/", "allow", 0.5)] * 2)
     assert untrained.judge(pages.limit(0)).collect() == []
+
+
+def test_the_report_follows_the_rules_and_else_its_labels_on_held_out_hosts_too(spark, small_dir):
+    pages = read_corpus(spark, small_dir, "pages").selectExpr("page_id", "url", "url RLIKE '&|[.]html' AS blocked")
+    blocked = dict(pages.select("page_id", "blocked").collect())
+    expected = [
+        (page_id, *parts, verdict or ("block" if blocked[page_id] else "allow"))
+        for page_id, *parts, verdict in rows_of(run_corpus_sql(plain_sql("url_rules"), small_dir))
+    ]
+    report = url_verdicts(spark, small_dir, pages).collect()
+    assert_same_rows([row[:5] for row in report], expected)
+    assert any(row.held_out and row.rule is None for row in report)
