@@ -2,6 +2,7 @@
 
 A stage takes (spark, docs, sf_dir) and works on everything its predecessor kept. All but the last return the
 columns they were given, so extra columns pass through whatever their names, and an empty table stays empty.
+Every stage reads texts of any length whole.
 """
 
 from __future__ import annotations
@@ -10,19 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.decontamination import find_contamination
-from halfstar.llm.language import UNDETERMINED, LanguageModel
+from halfstar.llm.language import LanguageModel
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.queries import encoded_and_decoded
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tables import read_corpus
 from halfstar.sources.scratch import materialize
 
-# The best language must describe a text in this much fewer bits than the next best.
-MIN_LANGUAGE_SCORE = 0.02
+# A text may need up to twice as many phrases as its language's own texts do.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or fit no language of the corpus better than the rest.
+    """Drop the documents that are null, have no letter, or fit no language of the corpus, however close those are.
 
     Languages are learned from the documents that have a `lang`; those without are judged like any other. If
     none has one, there is nothing to judge by, and only the texts without a letter go.
@@ -31,9 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.passages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = model.predict(_wrapped(docs))
-    return judged.where((judged.lang_pred != UNDETERMINED) & (judged.score >= MIN_LANGUAGE_SCORE)).select(
-        *_unwrapped(docs)
-    )
+    return judged.where(judged.fit >= MIN_LANGUAGE_FIT).select(*_unwrapped(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
