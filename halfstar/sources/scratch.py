@@ -101,13 +101,14 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(table: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute a table once and return a scan of the result, in the session `reader` if one is given."""
     spark = reader or table.sparkSession
-    return _store(spark, _current_folder(spark), table)
+    return _store(spark, _current_folder(spark), table, compression)
 
 
-def _store(spark: SparkSession, folder: str, table: DataFrame) -> DataFrame:
+def _store(spark: SparkSession, folder: str, table: DataFrame, compression: str | None = None) -> DataFrame:
     path = f"{folder}/table-{uuid.uuid4().hex}"
-    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=compression)
     return spark.read.schema(table.schema).parquet(path)
