@@ -10,13 +10,13 @@ from halfstar.models.factors import FACTOR_PENALTY, FactorModel
 from halfstar.models.neighbors import NeighborModel
 from halfstar.models.toplists import recommend_unseen
 from halfstar.operators.inner_products import top_inner_products
-from halfstar.operators.similarity import cosine_pairs
+from halfstar.operators.similarity import ItemCosines
 from halfstar.queries import recommendations
 from halfstar.queries.index import plain_sql
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_stars, small_table
 from halfstar.sources.versions import Output
-from tests.support import assert_same_rows, catalog_of, ratings_of, rows_of, run_sql
+from tests.support import assert_same_rows, catalog_of, ratings_of, rows_of, run_sql, shuffle_bytes_written
 
 
 def test_users_who_exhaust_the_first_page_still_get_their_ten(spark, tiny_dir):
@@ -37,21 +37,56 @@ def test_similarities_equal_a_dense_computation(spark, min_common):
     rated = chance.random((40, 25)) < np.linspace(0.05, 0.8, 40)[:, None] * np.linspace(0.2, 1.2, 25)
     values = chance.normal(size=rated.shape) * rated
     values[:, -1] = 0
-    cells = [(int(u), int(i), float(values[u, i]), int(rated[u].sum())) for u, i in np.argwhere(rated)]
-    table = small_table(spark, cells, "user_id BIGINT, item_id BIGINT, value DOUBLE, activity BIGINT")
+    cells = [(int(u), int(i), float(values[u, i])) for u, i in np.argwhere(rated)]
+    table = small_table(spark, cells, "user_id BIGINT, item_id BIGINT, value DOUBLE")
 
     common, squares = rated.T.astype(int) @ rated, (values**2).T @ rated
     cosines = values.T @ values / np.maximum(np.sqrt(squares * squares.T), 1e-300)
     pairs = [(int(a), int(b)) for a, b in np.argwhere(common >= min_common) if a != b]
     expected = [(a, b, int(common[a, b]), float(cosines[a, b])) for a, b in pairs]
-    assert_same_rows(cosine_pairs(table, min_common, probes_per_salt=3), expected)
+    assert_same_rows(ItemCosines.of(table, min_common=min_common, cells_per_block=60).pairs(), expected)
 
 
 def test_a_user_who_rated_a_huge_catalog_is_never_paired_with_itself(spark):
     """Pairing this user's movies would take twenty billion rows."""
-    everything = spark.range(200_000).selectExpr("0L AS user_id", "id AS item_id", "1D AS value", "200000L AS activity")
-    others = spark.range(8).selectExpr("1 + id div 2 AS user_id", "id % 2 AS item_id", "1D AS value", "2L AS activity")
-    assert_same_rows(cosine_pairs(materialize(everything.union(others))), [(0, 1, 5, 1.0), (1, 0, 5, 1.0)])
+    everything = spark.range(200_000).selectExpr("0L AS user_id", "id AS item_id", "1D AS value")
+    others = spark.range(8).selectExpr("1 + id div 2 AS user_id", "id % 2 AS item_id", "1D AS value")
+    assert_same_rows(ItemCosines.of(materialize(everything.union(others))).pairs(), [(0, 1, 5, 1.0), (1, 0, 5, 1.0)])
+
+
+def cells_and_cosines(spark, chance, rated):
+    """Random values for the rated cells as a table and a matrix, and the cosines over five or more common raters."""
+    values = chance.normal(size=rated.shape) * rated
+    common, squares = rated.T.astype(float) @ rated, (values**2).T @ rated
+    cosines = (values.T @ values / np.maximum(np.sqrt(squares * squares.T), 1e-300)).round(9) * (common >= 5)
+    np.fill_diagonal(cosines, 0)
+    cells = small_table(spark, zip(*np.nonzero(rated), values[rated]), "user_id BIGINT, item_id BIGINT, value DOUBLE")
+    return materialize(cells), values, cosines
+
+
+def greatest(row, k):
+    return [int(column) for column in np.argsort(-row, kind="stable")[:k] if row[column] > 0]
+
+
+def test_six_users_who_rated_everything_shuffle_less_than_a_byte_per_pair(spark):
+    chance = np.random.default_rng(6)
+    rated = chance.random((40, 2500)) < np.array([1.0] * 6 + [0.02] * 34)[:, None]
+    cells, _, cosines = cells_and_cosines(spark, chance, rated)
+    expected = [(i, j, cosines[i, j]) for i in range(len(cosines)) for j in greatest(cosines[i], 10)]
+    before = shuffle_bytes_written(spark)
+    assert_same_rows(ItemCosines.of(cells).nearest(10).drop("n_common", "rank"), expected, tolerance=2e-9)
+    assert shuffle_bytes_written(spark) - before < cosines.size / 2
+
+
+def test_rated_neighbours_equal_a_dense_computation_across_many_blocks_and_hot_movies(large):
+    chance = np.random.default_rng(9)
+    rated = chance.random((50, 40)) < np.linspace(0.02, 1, 50)[:, None] * np.linspace(0.1, 1.5, 40)
+    cells, values, cosines = cells_and_cosines(large, chance, rated)
+    asked = np.argwhere(chance.random(rated.shape) < 0.2).tolist()
+    expected = [(u, i, j, cosines[i, j], values[u, j]) for u, i in asked for j in greatest(cosines[i] * rated[u], 3)]
+    prepared = ItemCosines.of(cells, small_table(large, asked, "user_id BIGINT, item_id BIGINT"), cells_per_block=100)
+    assert prepared.has_hot_pairs
+    assert_same_rows(prepared.rated_neighbors(3).drop("rank"), expected, tolerance=2e-9)
 
 
 def test_neighbours_equal_a_dense_computation_when_many_users_rated_everything(spark):
