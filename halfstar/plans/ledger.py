@@ -5,7 +5,7 @@ Runs of versions that hold equally many batches are merged as they accumulate, s
 reader combines and the times a row is rewritten grow only with the logarithm of the number of batches.
 
 A table that batches have to consult is laid out for it: in a folder per day, so that a batch reads only the
-days it touches, or in buckets, so that only the batch is shuffled.
+days it touches, or in sorted buckets, so that only the batch is shuffled and only the pages of its keys are read.
 """
 
 from __future__ import annotations
@@ -25,12 +25,13 @@ from halfstar.functions.dates import utc_day
 from halfstar.operators.joins import KeyedRows
 from halfstar.operators.skew import fits_broadcast, shuffle_partitions
 from halfstar.operators.stacking import append_all
-from halfstar.sources.buckets import read_bucketed
-from halfstar.sources.filesystem import matching_names
+from halfstar.sources.buckets import MAX_BUCKETS, narrowed_to, read_bucketed
+from halfstar.sources.filesystem import matching_names, stored_bytes
 from halfstar.sources.tables import small_table
 from halfstar.sources.versions import Output, Version
 
 VERSIONS_PER_MERGE = 8
+BUCKET_BYTES = 128 << 20
 
 # How long a reader may go on with versions that a merge has replaced.
 GRACE_SECONDS = 3600.0
@@ -115,12 +116,14 @@ class Ledger:
         tables: Sequence[KeyedTable],
         merge_every: int = VERSIONS_PER_MERGE,
         grace_seconds: float = GRACE_SECONDS,
+        bucket_bytes: int = BUCKET_BYTES,
     ) -> None:
         self._spark = spark
         self._output = Output(spark, folder)
         self._tables = tables
         self._merge_every = merge_every
         self._grace_seconds = grace_seconds
+        self._bucket_bytes = bucket_bytes
         self._replaced_at: dict[int, float] = {}
 
     def last_notes(self) -> dict[str, Any] | None:
@@ -139,6 +142,8 @@ class Ledger:
                 return _write(version, table, table.combine(rows.to(StructType.fromDDL(table.schema))))
 
             yield record
+        if self._buckets_for([version]) > version.notes["buckets"]:
+            self._merge(1)
         while self._is_merge_due():
             self._merge(self._merge_every)
 
@@ -168,8 +173,11 @@ class Ledger:
 
     def read_matching(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """The current rows of a bucketed table that agree with one of `rows` in the bucket columns."""
-        versions = _holding(table, self._live_versions())
-        found = [self._join_in_buckets(table, version, rows, "semi") for version in versions]
+        scans = [self._bucketed(table, version) for version in _holding(table, self._live_versions())]
+        if not all(fits_broadcast(scan) for scan, _ in scans):
+            narrow = narrowed_to(rows.select(*table.bucket_by).to(scans[0][0].select(*table.bucket_by).schema))
+            scans = [(narrow(scan, buckets), buckets) for scan, buckets in scans]
+        found = [_join_in_buckets(table, *scan, rows, "semi") for scan in scans]
         return table.combine(append_all([self._scan(table, []), *found]))
 
     def compact(self) -> None:
@@ -190,7 +198,8 @@ class Ledger:
             return self._scan(table, folders)
         changes = self._scan(table, folders[:-1])
         if table.bucket_by:
-            touched, rest = (self._join_in_buckets(table, versions[-1], changes, how) for how in ("semi", "anti"))
+            oldest = self._bucketed(table, versions[-1])
+            touched, rest = (_join_in_buckets(table, *oldest, changes, how) for how in ("semi", "anti"))
         elif fits_broadcast(keys := changes.select(*table.keys)):
             base = KeyedRows(self._scan(table, folders[-1:]), table.keys, null_safe=True)
             touched, rest = (base.join(keys, how=how) for how in ("semi", "anti"))
@@ -198,11 +207,18 @@ class Ledger:
             return table.combine(self._scan(table, folders))
         return table.combine(changes.unionByName(touched)).unionByName(rest)
 
-    def _join_in_buckets(self, table: KeyedTable, version: Version, rows: DataFrame, how: str) -> DataFrame:
-        columns, buckets = list(table.bucket_by), version.notes["buckets"]
-        stored = read_bucketed(self._spark, f"{version.path}/{table.name}", table.schema, columns, buckets)
-        keys = rows.select(*columns).distinct().repartition(buckets, *columns)
-        return stored.join(keys.hint("shuffle_hash"), columns, how)
+    def _bucketed(self, table: KeyedTable, version: Version) -> tuple[DataFrame, int]:
+        folder, buckets = f"{version.path}/{table.name}", version.notes["buckets"]
+        return read_bucketed(self._spark, folder, table.schema, table.bucket_by, buckets), buckets
+
+    def _buckets_for(self, versions: Sequence[Version]) -> int:
+        """A bucket per core, doubled until the buckets of all these versions' rows are within their size."""
+        buckets = min(shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism)
+        for table in (table for table in self._tables if table.bucket_by):
+            size = sum(stored_bytes(self._spark, f"{own.path}/{table.name}") for own in _holding(table, versions))
+            while size > buckets * self._bucket_bytes:
+                buckets *= 2
+        return min(buckets, MAX_BUCKETS)
 
     def _scan(self, table: KeyedTable, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -227,7 +243,7 @@ class Ledger:
         lineage = {
             "batches": batches,
             "rests_on": [version.number for version in live[replacing:]],
-            "buckets": min(shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism),
+            "buckets": self._buckets_for(live[:replacing]),
         }
         with self._output.publish(**(notes | lineage)) as version:
             yield version
@@ -250,6 +266,11 @@ def _holding(table: KeyedTable, versions: Sequence[Version]) -> list[Version]:
     return holding[:1] if isinstance(table, Replaced) else holding
 
 
+def _join_in_buckets(table: KeyedTable, stored: DataFrame, buckets: int, rows: DataFrame, how: str) -> DataFrame:
+    keys = rows.select(*table.bucket_by).distinct().repartition(buckets, *table.bucket_by)
+    return stored.join(keys.hint("shuffle_hash"), list(table.bucket_by), how)
+
+
 def _write(version: Version, table: KeyedTable, rows: DataFrame) -> DataFrame:
     if table.bucket_by:
         return version.write_bucketed(table.name, rows, table.bucket_by, version.notes["buckets"])

@@ -7,17 +7,30 @@ or write, and are external, so dropping them touches no file.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.operators.stacking import append_all
 from halfstar.sources.filesystem import qualified
 
+# Spark's own limit on the buckets of a table. More keys than that are taken to touch all of them.
+MAX_BUCKETS = 100_000
 
-def write_bucketed(rows: DataFrame, path: str, columns: Sequence[str], buckets: int) -> None:
-    """Write the rows to a new folder without a shuffle: each task writes a file for every bucket it has rows of."""
-    writer = rows.write.bucketBy(buckets, *columns)
+# Parquet options under which finding one key reads one small page of each column, and no dictionary.
+SEARCHABLE = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
+
+# The keys' buckets are dealt over a few scans, and each scan looks for ranges that cover only its own keys.
+_MAX_SCANS = 4
+_MAX_RANGES = 32
+
+
+def write_bucketed(rows: DataFrame, path: str, columns: Sequence[str], buckets: int, **options: str) -> None:
+    """Write the rows to a new folder without a shuffle: each task writes a sorted file per bucket it has rows of."""
+    writer = rows.write.options(**options).bucketBy(buckets, *columns).sortBy(*columns)
     with _catalog_name(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, path))
 
@@ -31,6 +44,33 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, columns: Sequence
         return spark.table(name)
 
 
+def narrowed_to(keys: DataFrame) -> Callable[[DataFrame, int], DataFrame]:
+    """A filter for scans, of any number of buckets by the keys' integer columns, that keeps every row with such a key.
+
+    It opens only the files of the keys' buckets, and in those only the pages within a few ranges of the first column.
+    """
+    first = keys.columns[0]
+    found = keys.select(first, F.hash(*keys.columns)).distinct().limit(MAX_BUCKETS + 1).toArrow()
+    values, hashes = (column.to_numpy() for column in found.columns)
+
+    def narrow(scan: DataFrame, buckets: int) -> DataFrame:
+        if not 0 < len(found) <= MAX_BUCKETS:
+            return scan if len(found) else scan.limit(0)
+        homes, scans = hashes % buckets, []
+        for wanted in filter(len, np.array_split(np.unique(homes), _MAX_SCANS)):
+            in_bucket = f"int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]')) IN ({', '.join(map(str, wanted))})"
+            scans.append(scan.where(in_bucket).where(_covering(first, np.unique(values[np.isin(homes, wanted)]))))
+        return append_all(scans)
+
+    return narrow
+
+
+def _covering(column: str, values: np.ndarray) -> str:
+    """SQL for a few ranges that hold all of some sorted values and leave out the widest gaps between them."""
+    gaps = np.sort(np.argsort(-np.diff(values.astype(float)))[: _MAX_RANGES - 1])
+    return " OR ".join(f"{column} >= {own[0]} AND {column} <= {own[-1]}" for own in np.split(values, gaps + 1))
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     name = f"halfstar_{uuid.uuid4().hex}"

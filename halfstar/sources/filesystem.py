@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match a glob, from the last to the first, fetched as needed."""
     system, location = locate(spark, pattern)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.concurrency import side_by_side
-from halfstar.sources.buckets import write_bucketed
+from halfstar.sources.buckets import SEARCHABLE, write_bucketed
 from halfstar.sources.filesystem import locate, matching_names, read_marker, write_marker
 from halfstar.sources.scratch import scratch_path, scratch_scope
 
@@ -55,8 +55,8 @@ class Version:
         return self.read(name)
 
     def write_bucketed(self, name: str, table: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
-        """Like `write`, in buckets by some columns: see `sources.buckets`."""
-        write_bucketed(table.repartition(buckets, *columns), f"{self.path}/{name}", columns, buckets)
+        """Like `write`, in buckets by some columns and laid out for `narrowed_to`: see `sources.buckets`."""
+        write_bucketed(table.repartition(buckets, *columns), f"{self.path}/{name}", columns, buckets, **SEARCHABLE)
         self.schemas[name] = table.schema.jsonValue()
         return self.read(name)
 
@@ -106,20 +106,30 @@ class Output:
         """
         number = next(self._numbers(), 0) + 1
         version = Version(self.spark, self._folder(number), number, notes)
+        self._own.add(number)
         with scratch_scope(self.spark):
             yield version
         marker = json.dumps({"notes": version.notes, "schemas": version.schemas})
         write_marker(self.spark, f"{version.path}/{MARKER}", marker)
-        self._own.add(number)
 
     def free(self, number: int) -> None:
-        """Remove a version if this very object published it. Any other is left to the folder's owner."""
+        """Remove a version if this very object wrote it. Any other is left to the folder's owner."""
         if number in self._own:
             self._own.remove(number)
             self._finished.pop(number, None)
             system, location = locate(self.spark, self._folder(number))
             system.delete(location, True)
 
+    def free_before(self, number: int) -> None:
+        """`free` all earlier versions."""
+        for earlier in [own for own in self._own if own < number]:
+            self.free(earlier)
+
+    def unfinished(self) -> list[str]:
+        """The folders that stopped runs have left behind."""
+        finished = {version.number for version in self.history()}
+        return [self._folder(number) for number in self._numbers() if number not in finished]
+
     def ensure(self, inputs: str, build: Callable[[Version], object]) -> Version:
         """The latest version if it was built from the same `inputs`, else a new one that `build` fills."""
         latest = next(self.history(), None)

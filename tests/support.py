@@ -69,9 +69,17 @@ def physical_plan(table):
 
 
 def shuffle_bytes_written(spark):
+    return _task_totals(spark).totalShuffleWrite()
+
+
+def input_bytes_read(spark):
+    return _task_totals(spark).totalInputBytes()
+
+
+def _task_totals(spark):
     context = spark._jsc.sc()
     context.listenerBus().waitUntilEmpty(60_000)
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
+    return context.statusStore().executorList(True).head()
 
 
 def _plain(value):

@@ -2,6 +2,8 @@
 
 import random
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -23,7 +25,7 @@ from halfstar.queries.index import expand_sql, plain_sql
 from halfstar.sources import versions
 from halfstar.sources.tables import MissingColumnError, read_stars, read_table, small_table
 from halfstar.sources.versions import OUTPUT_ROOT, Output
-from tests.support import assert_same_rows, ratings_of, rows_of, run_sql, shuffle_bytes_written
+from tests.support import assert_same_rows, input_bytes_read, ratings_of, rows_of, run_sql, shuffle_bytes_written
 
 STAGES = ("archive", "split", "profile", "model", "scores")
 FIGURES = (
@@ -265,6 +267,29 @@ def test_a_bucketed_table_is_not_shuffled_to_meet_a_batch(large, tmp_path):
     assert shuffle_bytes_written(large) - before < 20_000
 
 
+def test_buckets_grow_with_the_table_and_ten_events_read_under_a_tenth_of_it(spark, tmp_path):
+    session = spark.newSession()
+    # Parquet's asynchronous reads are missing from Spark's count of bytes.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    ledger = Ledger(session, str(tmp_path), [CURRENT], bucket_bytes=1 << 20)
+    columns = ("id DIV 9 AS user_id", "hash(id) AS item_id", "1D AS rating", "xxhash64(id) AS ts", "id AS event_id")
+    with ledger.batch() as record:
+        record(CURRENT, session.range(1_000_000).selectExpr(*columns))
+    sizes = [Path(urlparse(name).path).stat().st_size for name in ledger.read(CURRENT).inputFiles()]
+    assert len(sizes) > 8 and max(sizes) < 1.1 * (1 << 20)
+
+    def share_read(batch):
+        before = input_bytes_read(spark)
+        assert_same_rows(ledger.read_matching(CURRENT, batch), batch)
+        return (input_bytes_read(spark) - before) / sum(sizes)
+
+    shuffled_before = shuffle_bytes_written(spark)
+    assert share_read(session.range(7, 1_000_000, 100_000).selectExpr(*columns)) < 0.1
+    assert share_read(session.range(7, 1_000_000, 500).selectExpr(*columns)) > 0.5
+    assert shuffle_bytes_written(spark) - shuffled_before < 0.02 * sum(sizes)
+
+
 def test_replaced_versions_are_freed_only_by_their_writer_and_after_their_grace(spark, tmp_path):
     table = Summed("sums", "key STRING, n BIGINT", ["key"])
     for grace_seconds, left in ((3600, [1, 2, 3]), (0, [1, 2, 3, 7])):
