@@ -24,6 +24,7 @@ from halfstar.queries import (
     recommendations,
     scoring,
     tuning,
+    upkeep,
 )
 
 TOPICS = (
@@ -40,6 +41,7 @@ TOPICS = (
     learned,
     estimates,
     live,
+    upkeep,
 )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.numeric import shown
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.bias import BiasModel
+from halfstar.models.intervals import IntervalModel, coverage
 from halfstar.models.ladder import METHODS, final_score, in_step_order, score_methods
 from halfstar.models.tuning import penalty_curve
 from halfstar.operators.stacking import stack
@@ -67,6 +68,16 @@ def select_and_publish_model(spark: SparkSession, data_dir: str, out_dir: str |
     return version.read("candidates")
 
 
+def publish_prediction_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the item and user model with 90% margins from the test set, and check them on the validation set."""
+    train, test, validation = (read_stars(spark, data_dir, name) for name in ("ratings", *HOLDOUTS.values()))
+    with Output(spark, output_folder(spark, out_dir, "intervals")).publish() as version:
+        version.write_all(IntervalModel.calibrate(BiasModel.fit(train), test).tables())
+        validated = version.write("validated", IntervalModel.load(version).validate(validation))
+        version.write("coverage", coverage(validated))
+    return validated
+
+
 def final_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the tuned four-effect model to the untouched validation set, storing each prediction and the score."""
     train, test, catalog = _inputs(spark, data_dir)

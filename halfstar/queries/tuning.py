@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import tuning
+from halfstar.models.variance import variance_components
 from halfstar.operators.summaries import summarize
 from halfstar.plans.training import tune_and_fit
 from halfstar.sources.tables import read_stars, read_table
@@ -40,3 +41,8 @@ def tune_separate_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the penalties by five-fold cross-validation, so that the choice does not rest on one test set."""
     return tuning.cross_validate(read_stars(spark, data_dir))
+
+
+def decompose_rating_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variance due to movies, users and noise, and the penalties that these imply without any search."""
+    return variance_components(read_stars(spark, data_dir))

@@ -4,9 +4,10 @@ The history has mean 3. Movie 1 has the ratings 5 and 3 and movie 2 has 3 and 1,
 or 2/7 and -2/7 with the penalty 5. User 1 gave the higher rating of each, so the users' effects are the same.
 """
 
+from itertools import product
 from math import log2, sqrt
 
-from halfstar.queries import evaluation, holdouts, ratings, recommendations, tuning
+from halfstar.queries import evaluation, holdouts, ratings, recommendations, scoring, tuning
 from tests.support import assert_same_rows, write_tables
 
 IN_1971 = 40_000_000
@@ -77,3 +78,36 @@ def test_strangers_leaks_and_shift_of_a_held_out_set(spark, tmp_path):
     found = holdouts.holdout_audit(spark, write_tables(tmp_path, ratings=HISTORY, test_ratings=test))
     # Each of the values 1, 2, 3 and 5 has a share that differs by a quarter.
     assert_same_rows(found, [("test", 4, 2, 1, 2, 2, 1, 0.5), ("validation", 0, 0, 0, 0, 0, 0, None)])
+
+
+def test_tied_penalties_and_forms_go_to_the_first_and_an_unseen_year_adds_nothing(spark, tmp_path):
+    # At the penalty 2 the effects are 1/2 each, so the test rating is met exactly. The residuals of the one genre
+    # and year cancel, so all genre penalties and forms tie. The validation rating, of a new year, is predicted as 2.
+    held_out = {"test_ratings": [(1, 1, 4.0, IN_1971)], "validation_ratings": [(2, 2, 3.5, IN_1971), (9, 2, 5.0, 0)]}
+    found = scoring.select_and_publish_model(spark, write_tables(tmp_path, ratings=HISTORY, **held_out))
+    others = [(*form, 2.0, 0.0, 0.0, False, None) for form in product(("raw", "consistent"), ("damped", "shrunk"))]
+    plain = [("raw", "plain", 2.0, None, 0.0, True, 1.5), ("consistent", "plain", 2.0, None, 0.0, False, None)]
+    assert_same_rows(found, plain + others)
+
+
+def test_variance_is_shared_by_movies_and_users_or_cannot_be_told_apart(spark, tmp_path_factory):
+    def decomposed(history):
+        return tuning.decompose_rating_variance(spark, write_tables(tmp_path_factory.mktemp("data"), ratings=history))
+
+    # With 4 as the mean of the first pair, the squares are 5/2 within users, 5/2 within movies and 19/4 overall:
+    # item + noise = user + noise = 5/4, and 2 item + 2 user + 3 noise = 19/4.
+    expected = [("item", 1.0, 4 / 9, 0.25), ("user", 1.0, 4 / 9, 0.25), ("noise", 0.25, 1 / 9, None)]
+    assert_same_rows(decomposed([*HISTORY, (1, 1, 3.0, 0), (1, 1, 9.0, 0)]), expected)
+    noiseless = [("item", 2.0, 0.5, None), ("user", 2.0, 0.5, None), ("noise", 0.0, 0.0, None)]
+    assert_same_rows(decomposed(HISTORY), noiseless)
+    for too_little in (HISTORY[:2], []):
+        assert_same_rows(decomposed(too_little), [(source, None, None, None) for source, *_ in expected])
+
+
+def test_a_band_with_nine_errors_sets_its_own_margin_and_others_share_one(spark, tmp_path):
+    # Strangers are predicted as 3. Their nine errors give the largest, 1; all eleven give the largest too, 2 + 4/7.
+    test = [(8, 8, 3.5, 0)] * 8 + [(8, 8, 4.0, 0), (1, 1, 1.0, 0), (1, 1, 3.5, 0)]
+    validation = [*test[8:10], (7, 7, 5.0, 0)]
+    data_dir = write_tables(tmp_path, ratings=HISTORY, test_ratings=test, validation_ratings=validation)
+    expected = [(0, 0, 3.0, 1.0, True), (1, 1, 25 / 7, 18 / 7, True), (0, 0, 3.0, 1.0, False)]
+    assert_same_rows([row[4:] for row in scoring.publish_prediction_intervals(spark, data_dir).collect()], expected)
