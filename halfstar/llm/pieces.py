@@ -30,14 +30,13 @@ from sentencepiece import SentencePieceProcessor
 from halfstar.llm.batches import slices, utf8_buffer
 from halfstar.llm.tables import text_of
 from halfstar.operators.skew import shuffle_partitions
-from halfstar.sources.buckets import read_bucketed, write_bucketed
+from halfstar.operators.stacking import append_all
+from halfstar.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
 from halfstar.sources.scratch import materialize, scratch_path, short_lived_shuffles
 
 MARKER = "\u2581"
 BLOCK_BYTES = 32 << 20
 
-# Spark's own limit on the buckets of a table.
-_MAX_BUCKETS = 100_000
 _WORDS_PER_BATCH = 1 << 16
 
 # A block's words and layouts are stored as compressed columns, several times smaller than Spark's arrays would be.
@@ -97,7 +96,7 @@ class PieceTokenizer:
         self, docs: DataFrame, id_col: str, text_col: str, block_bytes: int, finish: _Step, fields: str
     ) -> DataFrame:
         spark = docs.sparkSession
-        buckets, path = min(shuffle_partitions(spark), _MAX_BUCKETS), scratch_path(spark, "blocks")
+        buckets, path = min(shuffle_partitions(spark), MAX_BUCKETS), scratch_path(spark, "blocks")
         texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
         indexed = texts.mapInArrow(partial(_index_blocks, self._model, block_bytes), _STORED)
 
@@ -105,11 +104,7 @@ class PieceTokenizer:
         write_bucketed(indexed, path, ["block"], buckets)
         stored = read_bucketed(spark, path, _STORED, ["block"], buckets)
         words = stored.where("kind = 'words'").mapInArrow(_word_rows, "block BIGINT, slot INT, word BINARY")
-        in_order = words.repartition("word").sortWithinPartitions("word")
-        segment = partial(_segment_sorted, self._model, self._id_type)
-        with short_lived_shuffles(spark):
-            answers = materialize(in_order.mapInArrow(segment, "block BIGINT, slot INT, ids BINARY"))
-
+        answers = append_all(self._segment(words, half) for half in (0, 1)).sortWithinPartitions("block", "slot")
         join_back = partial(_lay_out, self._id_type, [self._begin, self._end])
 
         def lay_out(layouts: pa.Table, answered: pa.Table) -> pa.Table:
@@ -119,6 +114,13 @@ class PieceTokenizer:
         encoded = blocks.applyInArrow(lay_out, f"id {texts.schema['id'].dataType.simpleString()}, {fields}")
         return encoded.withColumnRenamed("id", id_col)
 
+    def _segment(self, words: DataFrame, half: int) -> DataFrame:
+        """The stored `ids` of each block and slot, for one half of all words so that less shuffle space is needed."""
+        in_order = words.where(f"pmod(xxhash64(word), 2) = {half}").repartition("word").sortWithinPartitions("word")
+        segment = partial(_segment_sorted, self._model, self._id_type)
+        with short_lived_shuffles(words.sparkSession):
+            return materialize(in_order.mapInArrow(segment, "block BIGINT, slot INT, ids BINARY"), compression="zstd")
+
 
 def _load(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
