@@ -24,8 +24,8 @@ MAX_BUCKETS = 100_000
 SEARCHABLE = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
 
 # The keys' buckets are dealt over a few scans, and each scan looks for ranges that cover only its own keys.
-_MAX_SCANS = 4
-_MAX_RANGES = 32
+_MAX_SCANS = 12
+_MAX_RANGES = 16
 
 
 def write_bucketed(rows: DataFrame, path: str, columns: Sequence[str], buckets: int, **options: str) -> None:
