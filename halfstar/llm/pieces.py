@@ -104,7 +104,9 @@ class PieceTokenizer:
         write_bucketed(indexed, path, ["block"], buckets)
         stored = read_bucketed(spark, path, _STORED, ["block"], buckets)
         words = stored.where("kind = 'words'").mapInArrow(_word_rows, "block BIGINT, slot INT, word BINARY")
-        answers = append_all(self._segment(words, half) for half in (0, 1)).sortWithinPartitions("block", "slot")
+        answers = append_all(self._segment(words, half) for half in (0, 1))
+        # One field makes a smaller row than two, and with the slot's high byte first it sorts as the slot does.
+        answers = answers.selectExpr("block", "concat(unhex(lpad(hex(slot), 8, '0')), ids) AS slot_and_ids")
         join_back = partial(_lay_out, self._id_type, [self._begin, self._end])
 
         def lay_out(layouts: pa.Table, answered: pa.Table) -> pa.Table:
@@ -206,7 +208,8 @@ def _segment_sorted(model: bytes, id_type: str, batches: Iterator[pa.RecordBatch
 
 def _lay_out(id_type: str, ends: list[list[int]], layouts: pa.Table, answered: pa.Table) -> Iterator[pa.RecordBatch]:
     """Join one block's answers to its layouts: each text's ids are those of its slots, in order, between the `ends`."""
-    data, bounds = utf8_buffer(answered.sort_by("slot")["ids"].combine_chunks())
+    in_order = answered["slot_and_ids"].combine_chunks().sort()
+    data, bounds = utf8_buffer(pc.binary_replace_slice(in_order, 0, np.int32().nbytes, b""))
     by_slot = pa.ListArray.from_arrays(bounds // np.dtype(id_type).itemsize, data.view(id_type).astype(np.int32))
     table = pa.concat_arrays([by_slot, pa.array(ends, by_slot.type)])
     marks = [len(table) - 2, len(table) - 1]
