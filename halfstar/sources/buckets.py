@@ -23,9 +23,9 @@ MAX_BUCKETS = 100_000
 # Parquet options under which finding one key reads one small page of each column, and no dictionary.
 SEARCHABLE = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
 
-# The keys' buckets are dealt over a few scans, and each scan looks for ranges that cover only its own keys.
+# The buckets of a few keys are dealt over several scans, so that each looks only for its own keys' ranges.
 _MAX_SCANS = 12
-_MAX_RANGES = 16
+_MAX_RANGES = 32
 
 
 def write_bucketed(rows: DataFrame, path: str, columns: Sequence[str], buckets: int, **options: str) -> None:
@@ -57,7 +57,8 @@ def narrowed_to(keys: DataFrame) -> Callable[[DataFrame, int], DataFrame]:
         if not 0 < len(found) <= MAX_BUCKETS:
             return scan if len(found) else scan.limit(0)
         homes, scans = hashes % buckets, []
-        for wanted in filter(len, np.array_split(np.unique(homes), _MAX_SCANS)):
+        n_scans = _MAX_SCANS if len(found) <= _MAX_SCANS * _MAX_RANGES else 1
+        for wanted in filter(len, np.array_split(np.unique(homes), n_scans)):
             in_bucket = f"int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]')) IN ({', '.join(map(str, wanted))})"
             scans.append(scan.where(in_bucket).where(_covering(first, np.unique(values[np.isin(homes, wanted)]))))
         return append_all(scans)
