@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.defaults import GRID, HOLDOUT_SHARE, SEED
 from halfstar.models.additive import BASES, GENRE_FORMS, AdditiveModel
 from halfstar.models.bias import BiasModel
+from halfstar.models.intervals import IntervalModel
 from halfstar.plans.current import CurrentRatings
+from halfstar.plans.erasure import RatingStore
 from halfstar.plans.fold_in import FoldedModel
 from halfstar.plans.onboard import store_onboarded
 from halfstar.plans.refresh import RefreshedModel
@@ -33,6 +35,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 # What each path argument names.
 PATHS = {
+    "users": "Parquet table with a user_id column",
     "data_dir": "folder of <table>.parquet inputs",
     "ratings": "text file, folder or glob of user::item::rating::time lines",
     "movies": "text file, folder or glob of item::title::genres lines",
@@ -82,6 +85,21 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     print(version.path)
 
 
+def intervals(spark: SparkSession, args: Namespace) -> None:
+    """Give a batch of requests predictions with error margins, from a published interval model."""
+    model = IntervalModel.load(Output(spark, args.model).latest())
+    with Output(spark, args.folder).publish() as version:
+        version.write("intervals", model.predict(_read(spark, args, "requests")))
+    print(version.path)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the users of a Parquet list from a store of rating tables and from its model."""
+    store = RatingStore(spark, args.folder)
+    store.erase(read_parquet(spark, args.users, "user_id BIGINT", dict(args.columns)), _read(spark, args, "catalog"))
+    store.summary().where("kind = 'table'").select("member", "n", "n_erased").show()
+
+
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of events into the table of current ratings."""
     table = CurrentRatings(spark, args.folder)
@@ -213,6 +231,8 @@ def build_parser() -> ArgumentParser:
     reading_tables = [
         command("onboard", onboard, "train", "test", "validation", "folder"),
         command("predict", predict, "model", "requests", "catalog", "folder"),
+        command("intervals", intervals, "model", "requests", "folder"),
+        command("erase", erase, "users", "catalog", "folder"),
         *from_history,
     ]
     for job in reading_tables:
