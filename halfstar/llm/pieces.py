@@ -16,6 +16,7 @@ import hashlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -39,6 +40,9 @@ BLOCK_BYTES = 32 << 20
 
 _WORDS_PER_BATCH = 1 << 16
 
+# A task's blocks are numbered this far apart, which is a prime above any number of tasks.
+_BLOCK_STRIDE = 16_777_259
+
 # A block's words and layouts are stored as compressed columns, several times smaller than Spark's arrays would be.
 _STORED = "block BIGINT, kind STRING, packed BINARY"
 _ENCODINGS = {"word": "DELTA_BYTE_ARRAY", "slots.list.element": "BYTE_STREAM_SPLIT"}
@@ -101,7 +105,7 @@ class PieceTokenizer:
         indexed = texts.mapInArrow(partial(_index_blocks, self._model, block_bytes), _STORED)
 
         # Stored, because a task that runs again may cut its blocks differently; in buckets, so that layouts stay put.
-        write_bucketed(indexed, path, ["block"], buckets)
+        write_bucketed(indexed.withColumn("block", _evenly_bucketed(buckets)), path, ["block"], buckets)
         stored = read_bucketed(spark, path, _STORED, ["block"], buckets)
         words = stored.where("kind = 'words'").mapInArrow(_word_rows, "block BIGINT, slot INT, word BINARY")
         answers = append_all(self._segment(words, half) for half in (0, 1))
@@ -124,6 +128,13 @@ class PieceTokenizer:
             return materialize(in_order.mapInArrow(segment, "block BIGINT, slot INT, ids BINARY"), compression="zstd")
 
 
+def _evenly_bucketed(buckets: int) -> Column:
+    """A unique name for each `block` number, chosen so that Spark's hash deals the blocks to the buckets in turn."""
+    names = f"sequence(block * {8 * buckets}, (block + 1) * {8 * buckets} - 1)"
+    fitting = f"filter({names}, name -> pmod(hash(name), {buckets}) = block % {buckets})"
+    return F.expr(f"coalesce(get({fitting}, 0), block * {8 * buckets})")
+
+
 def _load(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
@@ -143,7 +154,8 @@ def marked_words(marked_texts: pa.Array) -> pa.ListArray:
 
 
 def _index_blocks(model: bytes, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(_blocks(_load(model), block_bytes, batches), TaskContext.get().partitionId() << 32):
+    numbers = count(TaskContext.get().partitionId(), _BLOCK_STRIDE)
+    for number, block in zip(numbers, _blocks(_load(model), block_bytes, batches)):
         yield from _index_block(number, block)
         block.clear()
         # A worker outlives its task, and would otherwise sit on the block's memory while others need it.
