@@ -95,7 +95,8 @@ def shared_buckets(texts: DataFrame, n_texts: int, minhash: MinHash) -> DataFram
     """
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(n_texts * minhash.bands / ENTRIES_PER_SHARD))
     dealt = texts.select("node", "text").mapInArrow(partial(_deal, minhash, shards), "shard BIGINT, entries BINARY")
-    return dealt.groupBy("shard").applyInArrow(_shared_entries, "bucket BIGINT, node BIGINT").distinct()
+    one_shard_each = dealt.repartitionById(shards, dealt.shard.cast("int"))
+    return one_shard_each.mapInArrow(_shared_entries, "bucket BIGINT, node BIGINT").distinct()
 
 
 def _deal(minhash: MinHash, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +138,10 @@ def _repeats(ordered: np.ndarray) -> np.ndarray:
     return same[:-1] | same[1:]
 
 
-def _shared_entries(packs: pa.Table) -> pa.Table:
-    entries = np.frombuffer(b"".join(packs["entries"].to_pylist()), np.int64).reshape(-1, 2)
+def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packs = b"".join(pack for batch in batches for pack in batch["entries"].to_pylist())
+    entries = np.frombuffer(packs, np.int64).reshape(-1, 2)
     order = np.argsort(entries[:, 0])
     keys, nodes = entries[order[_repeats(entries[order, 0])]].T
     shared = np.isin(keys, keys[1:][(keys[1:] == keys[:-1]) & (nodes[1:] != nodes[:-1])])
-    return pa.table({"bucket": keys[shared], "node": nodes[shared]})
+    yield pa.record_batch({"bucket": keys[shared], "node": nodes[shared]})
