@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
-from halfstar.llm.html_blocks import HEADINGS, Block, Page
+from halfstar.llm.html_blocks import HEADINGS, Page
 from halfstar.llm.html_hints import CLASS_PART, ID_PART, MAIN, NAME, STORY, TAG, Hint, hints_of, unknown_words
 
 Features = dict[str, float]

@@ -65,7 +65,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """Trees, and the stored `records` of suffixes and host words: how many labelled URLs have each, and how many bad."""
+    """Trees, and the stored `records` of suffixes and host words: their labelled URLs and the blocked among those."""
 
     trees: BoostedTrees
     records: DataFrame
