@@ -180,6 +180,7 @@ def _blocks(
 
 def _index_block(number: int, block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block's `layout` rows, with the slots of each text, and its `words` in the order of their slots."""
+    pa.default_memory_pool().release_unused()
     coded = pa.chunked_array([rows["words"].values for rows in block]).dictionary_encode().combine_chunks()
     codes = coded.indices.to_numpy()
 
@@ -220,10 +221,8 @@ def _segment_sorted(model: bytes, id_type: str, batches: Iterator[pa.RecordBatch
 
 def _lay_out(id_type: str, ends: list[list[int]], layouts: pa.Table, answered: pa.Table) -> Iterator[pa.RecordBatch]:
     """Join one block's answers to its layouts: each text's ids are those of its slots, in order, between the `ends`."""
-    in_order = answered["slot_and_ids"].combine_chunks().sort()
-    data, bounds = utf8_buffer(pc.binary_replace_slice(in_order, 0, np.int32().nbytes, b""))
-    by_slot = pa.ListArray.from_arrays(bounds // np.dtype(id_type).itemsize, data.view(id_type).astype(np.int32))
-    table = pa.concat_arrays([by_slot, pa.array(ends, by_slot.type)])
+    table = pa.concat_arrays([_ids_by_slot(id_type, answered), pa.array(ends, pa.list_(pa.int32()))])
+    pa.default_memory_pool().release_unused()
     marks = [len(table) - 2, len(table) - 1]
     for layout in (_unpack(packed.as_py()) for packed in layouts["packed"]):
         slots = layout["slots"].combine_chunks()
@@ -233,6 +232,12 @@ def _lay_out(id_type: str, ends: list[list[int]], layouts: pa.Table, answered: p
         yield pa.record_batch({"id": layout["id"].combine_chunks(), "ids": ids})
 
 
+def _ids_by_slot(id_type: str, answered: pa.Table) -> pa.ListArray:
+    in_order = answered["slot_and_ids"].combine_chunks().sort()
+    data, bounds = utf8_buffer(pc.binary_replace_slice(in_order, 0, np.int32().nbytes, b""))
+    return pa.ListArray.from_arrays(bounds // np.dtype(id_type).itemsize, data.view(id_type).astype(np.int32))
+
+
 def _with_decoding(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     processor = _load(model)
     for batch in batches:
