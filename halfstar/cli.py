@@ -13,7 +13,7 @@ from halfstar.models.additive import BASES, GENRE_FORMS, AdditiveModel
 from halfstar.models.bias import BiasModel
 from halfstar.models.intervals import IntervalModel
 from halfstar.plans.current import CurrentRatings
-from halfstar.plans.erasure import RatingStore
+from halfstar.plans.erasure import IncompleteErasureError, RatingStore
 from halfstar.plans.fold_in import FoldedModel
 from halfstar.plans.onboard import store_onboarded
 from halfstar.plans.refresh import RefreshedModel
@@ -96,7 +96,11 @@ def intervals(spark: SparkSession, args: Namespace) -> None:
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Erase the users of a Parquet list from a store of rating tables and from its model."""
     store = RatingStore(spark, args.folder)
-    store.erase(read_parquet(spark, args.users, "user_id BIGINT", dict(args.columns)), _read(spark, args, "catalog"))
+    users = read_parquet(spark, args.users, "user_id BIGINT", dict(args.columns))
+    try:
+        store.erase(users, _read(spark, args, "catalog"))
+    except IncompleteErasureError as error:
+        raise SystemExit(str(error)) from error
     store.summary().where("kind = 'table'").select("member", "n", "n_erased").show()
 
 

@@ -4,13 +4,14 @@ import pytest
 
 from halfstar.cli import main
 from halfstar.plans.current import CurrentRatings
+from halfstar.plans.erasure import TABLES, RatingStore
 from halfstar.queries import scoring
 from halfstar.queries.index import all_queries, plain_sql
-from halfstar.sources.tables import read_table, table_path
+from halfstar.sources.tables import read_table, small_table, table_path
 from halfstar.sources.text import write_lines
 from halfstar.sources.versions import Output
 from halfstar.streaming.ingest import RatingIngest
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,29 @@ def test_upsert_and_refresh_start_from_the_history(spark, paths, tiny_dir, tmp_p
     assert_same_rows(users.select("user_id"), current.select("user_id").distinct())
 
 
+def test_requests_of_known_new_and_signed_out_users_get_the_published_margin(spark, tmp_path):
+    requests = [(1, 1, 1, 0), (2, 9, 9, 0), (3, None, 1, None)]
+    tests = [(1, 1, 4.0, second) for second in range(10)]
+    data_dir = write_tables(tmp_path, ratings=[(1, 1, 3.0, 0)], test_ratings=tests, score_requests=requests)
+    scoring.publish_prediction_intervals(spark, data_dir, f"{tmp_path}/model")
+    main(["intervals", f"{tmp_path}/model", table_path(data_dir, "score_requests"), f"{tmp_path}/answers"])
+    answers = Output(spark, f"{tmp_path}/answers").latest().read("intervals")
+    assert_same_rows(answers.select("request_id", "prediction", "margin"), [(n, 3.0, 1.0) for n in (1, 2, 3)])
+
+
+def test_erase_publishes_the_rest_and_names_the_earlier_copy(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ratings=[(1, 1, 4.0, 0), (2, 1, 2.0, 0)])
+    store = RatingStore(spark, f"{tmp_path}/store")
+    store.load({name: read_table(spark, data_dir, name) for name in TABLES}, read_table(spark, data_dir, "movies"))
+    earlier = store.latest().path
+    small_table(spark, [(1,)], "userId BIGINT").write.parquet(f"{tmp_path}/users")
+    arguments = [f"{tmp_path}/users", table_path(data_dir, "movies"), f"{tmp_path}/store"]
+    with pytest.raises(SystemExit) as stopped:
+        main(["erase", *arguments, "--columns", "user_id=userId"])
+    assert earlier in stopped.value.code
+    assert_same_rows(store.latest().read("ratings"), [(2, 1, 2.0, 0)])
+
+
 def test_watched_files_are_taken_in(spark, paths, tiny_dir, tmp_path):
     main(["watch-files", paths["ratings"], str(tmp_path)])
     expected = run_sql(plain_sql()["stream_ingest_ratings"], tiny_dir)
