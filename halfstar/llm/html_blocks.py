@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,7 +17,8 @@ BLOCK_TAGS = HEADINGS | frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN_TAGS = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 
 # The open elements that a start tag ends although their end tags were left out.
@@ -37,12 +38,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Element(NamedTuple):
-    """A node of the tree, with the number of its `parent`. `classes` also holds its role and item property."""
+    """A node of the tree, with the number of its `parent`. `classes` also holds its role and item property.
+
+    `label` is the name that it has for screen readers.
+    """
 
     tag: str
     parent: int
     classes: str = ""
     id: str = ""
+    label: str = ""
 
 
 class Block(NamedTuple):
@@ -91,7 +96,9 @@ class _PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = Page([Element("", 0)], [])
         self._stack = [_Open("", 0, False, 0)]
-        self._open: Counter[str] = Counter()
+        # The depths of the open elements by tag, and of those that ended while a block inside them was still open.
+        self._open: defaultdict[str, list[int]] = defaultdict(list)
+        self._overdue: set[int] = set()
         self._pieces: list[str] = []
         self._link_chars = 0
         # The block's holder so far, and the shallowest depth that the reader has been at since its first text.
@@ -110,21 +117,26 @@ class _PageReader(HTMLParser):
             self._end_block()
         if tag in _IMPLIED_ENDS:
             self._end_implied(tag)
-        if tag not in _VOID_TAGS:
+        elif tag == "main":
+            # The main content never lies in a menu or header, so their end tags were forgotten.
+            self.handle_endtag("nav")
+            self.handle_endtag("header")
+        is_link_target = tag == "a" and attrs and all(name in ("id", "name") for name, _ in attrs)
+        if tag not in _VOID_TAGS and not is_link_target:
             self._enter(tag, {} if tag in ("html", "body") else {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS or tag == "br":
             self._end_block()
-        while self._open[tag]:
-            if self._stack[-1].tag in BLOCK_TAGS:
-                self._end_block()
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            depth = len(self._stack) - 1
-            self._shallowest, self._holder_depth = min(self._shallowest, depth), min(self._holder_depth, depth)
-            if closed == tag:
-                break
+        if not self._open[tag]:
+            return
+        depth = self._open[tag][-1]
+        # As in a browser, the end of an inline element ends no block inside it.
+        if tag not in BLOCK_TAGS and depth < self._stack[-1].block and not self._stack[depth].is_hidden:
+            self._overdue.add(self._open[tag].pop())
+            return
+        while len(self._stack) > depth or len(self._stack) - 1 in self._overdue:
+            self._leave()
 
     def handle_data(self, data: str) -> None:
         if self._stack[-1].is_hidden:
@@ -147,13 +159,23 @@ class _PageReader(HTMLParser):
         element, is_hidden = Element(tag, parent.number), parent.is_hidden or tag in _HIDDEN_TAGS
         if attributes:
             classes = " ".join(attributes[name] for name in ("class", "role", "itemprop") if name in attributes)
-            element = Element(tag, parent.number, classes, attributes.get("id", ""))
+            element = Element(tag, parent.number, classes, attributes.get("id", ""), attributes.get("aria-label", ""))
             is_hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         block = len(self._stack) if tag in BLOCK_TAGS else parent.block
+        self._open[tag].append(len(self._stack))
         self._stack.append(_Open(tag, len(elements), is_hidden, block))
-        self._open[tag] += 1
         elements.append(element)
 
+    def _leave(self) -> None:
+        if self._stack[-1].tag in BLOCK_TAGS:
+            self._end_block()
+        tag, depth = self._stack.pop().tag, len(self._stack)
+        if depth in self._overdue:
+            self._overdue.remove(depth)
+        else:
+            self._open[tag].pop()
+        self._shallowest, self._holder_depth = min(self._shallowest, depth - 1), min(self._holder_depth, depth - 1)
+
     def _end_implied(self, tag: str) -> None:
         while (current := self._stack[-1 if tag == "a" else self._stack[-1].block].tag) in _IMPLIED_ENDS[tag]:
             self.handle_endtag(current)

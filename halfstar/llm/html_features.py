@@ -12,7 +12,18 @@ from collections import Counter
 from collections.abc import Iterable
 
 from halfstar.llm.html_blocks import HEADINGS, Page
-from halfstar.llm.html_hints import CLASS_PART, ID_PART, MAIN, NAME, STORY, TAG, Hint, hints_of, unknown_words
+from halfstar.llm.html_hints import (
+    CLASS_PART,
+    COMMENTS_BY_TITLE,
+    ID_PART,
+    MAIN,
+    NAME,
+    STORY,
+    TAG,
+    Hint,
+    hints_of,
+    unknown_words,
+)
 
 Features = dict[str, float]
 
@@ -37,6 +48,9 @@ _RECORD_BLOCKS = 6
 _BYLINE_CHARS = 60
 _SENTENCE_ENDS = tuple(".!?…。！？\"”")
 _LEGAL_LINE = re.compile("(?i)©|copyright|all rights")
+_FURNITURE_LABEL = re.compile(
+    r"(?i)\W*(advertisement|sponsored( content)?|share this( \w+)?|related (articles|posts|stories))\W*"
+)
 
 
 def block_features(page: Page) -> tuple[list[Features], list[frozenset[str]]]:
@@ -45,7 +59,10 @@ def block_features(page: Page) -> tuple[list[Features], list[frozenset[str]]]:
         return [], []
     outline = _Outline(page)
     inherited = outline.surroundings()
-    surroundings = [inherited[block.holder] for block in page.blocks]
+    surroundings = [
+        inherited[block.holder] | {"label"} if _FURNITURE_LABEL.fullmatch(block.text) else inherited[block.holder]
+        for block in page.blocks
+    ]
     return [outline.features(number, around) for number, around in enumerate(surroundings)], surroundings
 
 
@@ -57,6 +74,8 @@ class _Outline:
         self.tags = [self.elements[block.element].tag for block in self.blocks]
         self.extents = self._extents()
         self.hints = {number: self._hints(number, extent) for number, extent in self.extents.items()}
+        for number in self._loose_comments():
+            self.hints[number].add(COMMENTS_BY_TITLE)
         self.titled = self._with_ancestors(block.holder for block, tag in zip(self.blocks, self.tags) if tag == "h1")
         self.storied = self._with_ancestors(number for number, own in self.hints.items() if own.intersection(_REGIONS))
 
@@ -64,6 +83,8 @@ class _Outline:
         self.spine = self._with_ancestors([self.blocks[lead].holder])
         marked = [(hint, number) for hint in _REGIONS for number in sorted(self.spine) if hint in self.hints[number]]
         self.mark, self.region = marked[0] if marked else (Hint("without", "unmarked"), self.container)
+        self.wrappers = [self.elements[number] for number in self.spine if number > self.region]
+        self.wrapper_classes = {wrapper.classes for wrapper in self.wrappers if wrapper.classes}
         outermost = min((number for _, number in marked), default=self.region)
         self.outer_extent = () if self.elements[outermost].tag in ("", "body") else self.extents[outermost]
         self.headline = max((number for number in range(self.span.start) if self.tags[number] == "h1"), default=None)
@@ -71,14 +92,19 @@ class _Outline:
     def surroundings(self) -> dict[int, frozenset[str]]:
         """Per element with text, the features that it and its ancestors give to every block within."""
         records = Counter(self.elements[number][:3] for number in self.extents if self._looks_like_record(number))
+        wrappers = {wrapper[:3] for wrapper in self.wrappers if wrapper.classes or wrapper.tag == "section"}
         inherited = {0: frozenset()}
         for number in sorted(self.extents):
             element = self.elements[number]
             own = {name for hint in self.hints[number] for name in self._hint_features(number, hint)}
             if number == self.region:
                 own.add(_IN_THE_REGION)
-            elif element.tag == "article" and element[:3] == self.elements[self.region][:3]:
+            elif element.tag in ("article", "section") and element[:3] == self.elements[self.region][:3]:
                 own = own - {"other story"} | {_IN_THE_REGION, "twin of the region"}
+            elif element.tag == "article" and number not in self.spine and not self._opens_with_heading(number):
+                own.add("untitled story")
+            elif element[:3] in wrappers and number not in self.spine:
+                own.add("twin of a wrapper of the lead")
             elif records[element[:3]] > 1 and number not in self.spine:
                 own.add(f"record {self._place(self.extents[number].start)} lead")
             inherited[number] = inherited[element.parent] | own if own else inherited[element.parent]
@@ -120,7 +146,21 @@ class _Outline:
 
     def _hints(self, number: int, extent: range) -> set[Hint]:
         heading = self.blocks[extent.start].text if self.tags[extent.start] in HEADINGS else ""
-        return set(hints_of(self.elements[number], heading if len(heading) <= _BYLINE_CHARS else ""))
+        hints = set(hints_of(self.elements[number], heading if len(heading) <= _BYLINE_CHARS else ""))
+        return hints - {COMMENTS_BY_TITLE} if self.tags[extent.start] == "h1" else hints
+
+    def _loose_comments(self) -> list[int]:
+        """The elements that follow a heading such as "Comments" as its siblings, if no other heading comes later."""
+        following: dict[int, list[int]] = {}
+        for number in sorted(self.extents):
+            tag, parent = self.elements[number][:2]
+            if tag in HEADINGS and COMMENTS_BY_TITLE in self.hints[number]:
+                following.setdefault(parent, [])
+            elif tag in HEADINGS:
+                following.pop(parent, None)
+            elif parent in following:
+                following[parent].append(number)
+        return [number for siblings in following.values() for number in siblings]
 
     def _with_ancestors(self, elements: Iterable[int]) -> set[int]:
         found = set()
@@ -175,18 +215,23 @@ class _Outline:
             return ["other story"] if hint == Hint(TAG, STORY) and number not in self.spine else []
         if number in self.spine and self._is_doubtful(number, hint):
             return [f"doubtful {hint.source} around lead"]
+        if hint.source == CLASS_PART and self.elements[number].classes in self.wrapper_classes:
+            return ["named like a wrapper of the lead"]
         if hint.kind == "header" and self.extents[number].start in self.outer_extent:
             return ["header of the region"]
         if hint.source == ID_PART:
             return [hint.source]
         return [_HINTED, hint.source, f"{hint.kind} {'around lead' if number in self.spine else hint.source}"]
 
+    def _opens_with_heading(self, number: int) -> bool:
+        return self.tags[self.extents[number].start] in HEADINGS
+
     def _looks_like_record(self, number: int) -> bool:
         """Whether the element opens or closes with a short loose block beside others, as a signed comment does."""
         extent = self.extents[number]
         if not 2 <= len(extent) <= _RECORD_BLOCKS or self.elements[number].tag not in _RECORD_TAGS:
             return False
-        return self.tags[extent.start] not in HEADINGS and any(
+        return not self._opens_with_heading(number) and any(
             len(self.blocks[end].text) <= _BYLINE_CHARS and self.tags[end] not in _GROUP_OF_TAG
             for end in (extent[0], extent[-1])
         )

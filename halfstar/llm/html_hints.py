@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import permutations, product
 from typing import NamedTuple
 
 from halfstar.llm.html_blocks import BLOCK_TAGS, HEADINGS, Element
@@ -47,6 +49,12 @@ LAYOUT_WORDS = """area articles bar block body bottom box btn button buttons col
 _KIND_OF_TAG = {tag: kind for kind, tags in KIND_TAGS.items() for tag in tags.split()}
 _KIND_OF_WORD = {word: kind for kind, words in KIND_WORDS.items() for word in words.split()}
 _KNOWN_WORDS = frozenset([*_KIND_OF_WORD, *LAYOUT_WORDS])
+_COMPOUNDS = {
+    "".join(parts): parts
+    for pair in product(_KIND_OF_WORD, LAYOUT_WORDS)
+    for parts in permutations(pair)
+    if "".join(parts) not in _KNOWN_WORDS
+}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _COMMENTS_TITLE = re.compile(
     r"(?i)(\d+ )?(readers?'? |user )?comments?( \(\d+\))?:?|\d+ (repl(y|ies)|responses?)|leave a (reply|comment)"
@@ -65,6 +73,9 @@ class Hint(NamedTuple):
         return self.kind not in (STORY, MAIN)
 
 
+COMMENTS_BY_TITLE = Hint(TITLE, "comments")
+
+
 def hints_of(element: Element, heading: str) -> Iterator[Hint]:
     """The hints of an element that opens with this heading, which is empty if it opens with none."""
     if element.tag in _KIND_OF_TAG:
@@ -72,24 +83,26 @@ def hints_of(element: Element, heading: str) -> Iterator[Hint]:
     # A custom tag such as <cookie-banner> is a name that its author chose.
     for name in element.classes.split() + [element.tag] * ("-" in element.tag):
         yield from _name_hints(_words(name), CLASS_PART)
-    if words := _words(element.id):
+    for words in filter(None, (_words(element.id), _words(element.label))):
         is_target = element.tag in HEADINGS or element.tag not in BLOCK_TAGS or words <= _words(heading)
         yield from _name_hints(words, ID_PART, is_target)
     if _COMMENTS_TITLE.fullmatch(heading):
-        yield Hint(TITLE, "comments")
+        yield COMMENTS_BY_TITLE
 
 
-def unknown_words(element: Element) -> set[str]:
+def unknown_words(element: Element) -> frozenset[str]:
     """The words of an element's names that no hint stands for, whose meaning only labelled pages can teach."""
     return _words(f"{element.classes} {element.id}") - _KNOWN_WORDS
 
 
-def _name_hints(words: set[str], partial_source: str, is_partial: bool = False) -> list[Hint]:
+def _name_hints(words: frozenset[str], partial_source: str, is_partial: bool = False) -> list[Hint]:
     """In a name such as `post-comments` or `main-nav`, the furniture is the thing and the rest says whose it is."""
     source = partial_source if is_partial or words - _KNOWN_WORDS else NAME
     hints = [Hint(source, _KIND_OF_WORD[word]) for word in words & _KIND_OF_WORD.keys()]
     return [hint for hint in hints if hint.is_furniture] or [hint for hint in hints if source == NAME]
 
 
-def _words(name: str) -> set[str]:
-    return set(map(str.lower, _NAME_WORD.findall(name))) if name else set()
+@lru_cache(maxsize=1024)
+def _words(name: str) -> frozenset[str]:
+    """The words of a name, with compounds such as `commentlist` taken apart."""
+    return frozenset(part for word in map(str.lower, _NAME_WORD.findall(name)) for part in _COMPOUNDS.get(word, [word]))

@@ -1,8 +1,8 @@
 """Practice pages for the block classifier: filler text in many random layouts, with the main text known.
 
 Crawls come without labels, and one site's pages all teach the same lesson. These pages vary how the article and
-each kind of furniture are marked, leave marks out, and use names that mislead. No feature reads the words of a
-text, so what is learned from filler carries over to any language.
+each kind of furniture are marked, leave marks out, and use names that mislead. Beyond a few English labels, no
+feature reads the words of a text, so what is learned from filler carries over to any language.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ PRACTICE_PAGES = 1500
 _BEFORE = ("header", "menu", "notice", "advert", "aside")
 _AMID = ("advert", "links", "aside", "notice", "form", "menu")
 _AFTER = ("comments", "links", "aside", "advert", "form", "notice", "footer")
+_LABELS = ("<div>Advertisement</div>", "<p>Sponsored</p>", "<h3>Share this:</h3>")
 
 
 def practice_pages(spark: SparkSession, count: int = PRACTICE_PAGES, first_seed: int = 0) -> DataFrame:
@@ -39,6 +40,7 @@ class _Composer(random.Random):
     def page(self) -> dict[str, str]:
         self.kept: list[str] = []
         self.marked_share = self.choice([0.0, 0.7, 1.0, 1.0])
+        self.is_table_layout = not self.marked_share and self._happens(0.3)
         top = self._furnishings(_BEFORE, 0.5)
         middle = self._main() if self._happens(0.93) else ""
         if self.kept and self.marked_share == 1 and self._happens(0.5):
@@ -95,7 +97,20 @@ class _Composer(random.Random):
             lambda: self._furniture(self.choice(_AMID), is_nested=True),
             lambda: self._furniture(self.choice(_AMID), is_nested=True) + paragraphs(),
         ]
-        return paragraphs() + self._several(0, 5, lambda: self.choice(parts)())
+        if self.marked_share == 1 and self._happens(0.25):
+            return self._panels([paragraphs, *parts[:6]], parts[7])
+        opening = paragraphs() + (self.choice(_LABELS) + paragraphs() if self._happens(0.1) else "")
+        return opening + self._several(0, 5, lambda: self.choice(parts)())
+
+    def _panels(self, contents: Sequence[Callable[[], str]], furniture: Callable[[], str]) -> str:
+        """An article whose parts each stand in the same kind of wrapper, as page builders write them."""
+        name = self.choice([self._filler(1, 1), self._partial_name("aside")])
+        panel = self.choice(["<section>{}</section>", f'<div class="{name}">{{}}</div>']).format
+
+        def another() -> str:
+            return (furniture() if self._happens(0.2) else "") + panel(self.choice(contents)())
+
+        return panel(contents[0]()) + self._several(1, 4, another)
 
     def _keep(self, tag: str, text: str, attributes: str = "", is_link: bool = False) -> str:
         self.kept.append(text)
@@ -120,6 +135,8 @@ class _Composer(random.Random):
             "comments": [self._comments(), self._comments(), text],
         }
         inner = self.choice(choices.get(kind, [text, heading + text]))
+        if self.is_table_layout and not is_nested:
+            return f"<table><tr><td>{inner}</td></tr></table>"
         return self._marked(kind, inner, is_nested and not (kind in ("menu", "comments") and inner != text))
 
     def _teasers(self) -> str:
@@ -128,7 +145,7 @@ class _Composer(random.Random):
 
     def _comments(self) -> str:
         tag, title = self.choice(["div", "div", "li", "article"]), self.choice(["", "3 Comments", self._filler(1, 3)])
-        byline = self.choice(["<div>{}</div>", "<div><a>{}</a></div>", "<b>{}</b>"])
+        byline = self.choice(["<div>{}</div>", "<div><a>{}</a></div>", "<b>{}</b>"] + [""] * 3 * (tag == "article"))
         signed = self._several(2, 4, lambda: f"<{tag}>{byline.format(self._filler(1, 4))}<p>{self._prose(20)}</{tag}>")
         return f"<h2>{title}</h2>{signed}"
 

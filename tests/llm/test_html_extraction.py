@@ -20,10 +20,14 @@ from halfstar.sources.tables import small_table
 from tests.support import assert_same_rows
 
 NODES = 6
-SOUP = "<p> </p> <li> <td> <tr> <a> </a> <svg> <br> <![ <!-- < > &# & x x <script> <button> <div> </div> <h1> <article>"
+SOUP = """<p> </p> <li> <td> <tr> <a> </a> <svg> <br> <![ <!-- < > &# & x x <script> <button> <div> </div> <h1>
+    <article> <b> </b> </br> <main> <nav> </button> <foreignObject> </svg> <h2>Comments"""
 STORY = "The river rose in the night and the town woke to water in every street, as it had not for sixty years."
 MORE = "By noon the boats were out, and nobody who had lived through the last flood thought it would end soon."
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "About us"))
+ARTICLE, TEXT = f"<h1>Flood</h1><p>{STORY}</p><p>{MORE}</p>", f"Flood\n{STORY}\n{MORE}"
+REMARK = "I was there and I can tell you that it was far worse than this piece makes out, believe me."
+PANEL = '<div class="builder-widget"><div class="builder-widget-container">{}</div></div>'.format
 
 PAGES = {
     "marked up": (
@@ -107,12 +111,48 @@ PAGES = {
         <pre>x = <span class="comment">1</span></pre><figure><figcaption>The weir</figcaption></figure></article>""",
         f"{STORY}\nYear\nLevel\n1962\n9\nOh.\nx = 1\nThe weir",
     ),
+    "sections of main": (
+        f"""<main><h1>Flood</h1><section><h2>One</h2><p>{STORY}</section><section><h2>Two</h2><p>{MORE}<p>{MORE}
+        </section><section><h2>Three</h2><p>End.</p></section></main>""",
+        f"Flood\nOne\n{STORY}\nTwo\n{MORE}\n{MORE}\nThree\nEnd.",
+    ),
+    "page builder": (
+        f"<nav>{MENU}</nav><article>{PANEL('<h1>Flood</h1>')}{PANEL(f'<p>{STORY}')}{PANEL(f'<p>{MORE}')}</article>",
+        TEXT,
+    ),
+    "stanzas": (
+        '<article><h1>Rain</h1><div class="verse">It fell<br>and fell</div><div class="verse">It rose<br>and rose',
+        "Rain\nIt fell\nand fell\nIt rose\nand rose",
+    ),
+    "table layout": (
+        f"<table><tr><td><a>Home</a> | <a>News</a><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td>Copyright 2001 Daily",
+        TEXT,
+    ),
+    "unclosed link target": (f'<nav>{MENU}</nav><article><a name="top">{ARTICLE}</article>', TEXT),
+    "unclosed menu": (f"<header><nav><ul>{MENU}</ul><main><article>{ARTICLE}</main><footer>{REMARK}</footer>", TEXT),
+    "bold ends inside a paragraph": (f"<article><b><p>{STORY}</b> Yes.</p><p>{MORE}", f"{STORY} Yes.\n{MORE}"),
+    "span ends inside the article": (f"<span><article><p>{STORY}</p></span><p>{MORE}</article>", f"{STORY}\n{MORE}"),
+    "line break as an end tag": (f"<article><p>{STORY}</br>{MORE}</p></article>", f"{STORY}\n{MORE}"),
+    "fallback content": (f"<article>{ARTICLE}<noembed>No</noembed><noframes>No frames</noframes></article>", TEXT),
+    "loose comments": (f"<article>{ARTICLE}<h2>Comments</h2><p>{REMARK}</p><p>{REMARK}</p></article>", TEXT),
+    "article about comments": (f"<article><h1>Comments</h1><p>{STORY}</p></article>", f"Comments\n{STORY}"),
+    "comments as nested articles": (f"<article>{ARTICLE}<section>{f'<article><p>{REMARK}</article>' * 2}", TEXT),
+    "compound names": (f'<article>{ARTICLE}<ol class="commentlist"><li><p>{REMARK}</ol></article>', TEXT),
+    "names for screen readers": (
+        f'<article>{ARTICLE}<div aria-label="Comments"><p>{REMARK}</div><div aria-label="Advertisement"><p>{REMARK}',
+        TEXT,
+    ),
+    "labels of furniture": (
+        f"<article><h1>Flood</h1><p>{STORY}</p><div>Advertisement</div><p>{MORE}</p><h3>Share this:</h3></article>",
+        TEXT,
+    ),
     "two articles": (f"<article><p>{STORY}</article><article><p>{MORE}</article>", f"{STORY}\n{MORE}"),
     "only furniture": (f'<nav>{MENU}</nav><div class="ad">{MORE}</div><article></article><footer>{STORY}</footer>', ""),
     "padded reference": (f"<p>{STORY}&#{'0' * 5000}65;&#{'0' * 5000};", f"{STORY}A\ufffd"),
     "huge reference": (f"<p>{STORY}&#{'9' * 5000};", f"{STORY}\ufffd"),
     "endless tag": (f"<p>{STORY}" + '<a b="' * 50_000, STORY),
     "endless comment": (f"<p>{STORY}" + "<!--" * 50_000, STORY),
+    "endless misnesting": ("<b>" * 30_000 + f"<p>{STORY}" + "</b>" * 60_000, STORY),
     "only a menu": (f"<ul>{MENU}</ul>", ""),
     "long and deep": ("<article>" + f"<div><p>{STORY}" * 30_000, "\n".join([STORY] * 30_000)),
     "empty": ("", ""),
