@@ -261,7 +261,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(arguments)
     if args.run is None:
+        width = max(map(len, all_queries()))
         for name, query in all_queries().items():
-            print(f"{name:<28}{query.__doc__}")
+            print(f"{name:<{width}}  {query.__doc__}")
     else:
         args.run(SparkSession.getActiveSession() or build_session(args.cores), args)
