@@ -177,7 +177,11 @@ class Ledger:
         if not all(fits_broadcast(scan) for scan, _ in scans):
             narrow = narrowed_to(rows.select(*table.bucket_by).to(scans[0][0].select(*table.bucket_by).schema))
             scans = [(narrow(scan, buckets), buckets) for scan, buckets in scans]
-        found = [_join_in_buckets(table, *scan, rows, "semi") for scan in scans]
+        # Versions with equally many buckets share their tasks, where a join each would hold the keys once per version.
+        found = [
+            _join_in_buckets(table, append_all(scan for scan, own in scans if own == buckets), buckets, rows, "semi")
+            for buckets in {own for _, own in scans}
+        ]
         return table.combine(append_all([self._scan(table, []), *found]))
 
     def compact(self) -> None:
