@@ -177,9 +177,10 @@ class Ledger:
         if not all(fits_broadcast(scan) for scan, _ in scans):
             narrow = narrowed_to(rows.select(*table.bucket_by).to(scans[0][0].select(*table.bucket_by).schema))
             scans = [(narrow(scan, buckets), buckets) for scan, buckets in scans]
-        # Versions with equally many buckets share their tasks, where a join each would hold the keys once per version.
+        # Scans with equally many buckets share their tasks. Spark would push a semi join into each of them, so that a
+        # task held the keys once per scan. An inner join to the distinct keys stays one join.
         found = [
-            _join_in_buckets(table, append_all(scan for scan, own in scans if own == buckets), buckets, rows, "semi")
+            _join_in_buckets(table, append_all(scan for scan, own in scans if own == buckets), buckets, rows, "inner")
             for buckets in {own for _, own in scans}
         ]
         return table.combine(append_all([self._scan(table, []), *found]))

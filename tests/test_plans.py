@@ -25,7 +25,15 @@ from halfstar.queries.index import expand_sql, plain_sql
 from halfstar.sources import versions
 from halfstar.sources.tables import MissingColumnError, read_stars, read_table, small_table
 from halfstar.sources.versions import OUTPUT_ROOT, Output
-from tests.support import assert_same_rows, input_bytes_read, ratings_of, rows_of, run_sql, shuffle_bytes_written
+from tests.support import (
+    assert_same_rows,
+    input_bytes_read,
+    physical_plan,
+    ratings_of,
+    rows_of,
+    run_sql,
+    shuffle_bytes_written,
+)
 
 STAGES = ("archive", "split", "profile", "model", "scores")
 FIGURES = (
@@ -267,6 +275,17 @@ def test_a_bucketed_table_is_not_shuffled_to_meet_a_batch(large, tmp_path):
     assert shuffle_bytes_written(large) - before < 20_000
 
 
+def test_a_task_holds_the_keys_of_a_batch_once_however_many_versions_there_are(large, tmp_path):
+    ledger = Ledger(large, str(tmp_path), [CURRENT])
+    for ts in range(3):
+        batch = small_table(large, [(user, 1, 2.0, ts, ts) for user in range(40)], CURRENT.schema)
+        with ledger.batch() as record:
+            record(CURRENT, batch)
+    found = ledger.read_matching(CURRENT, batch.union(batch))
+    assert physical_plan(found).count("ShuffledHashJoin") == 1
+    assert_same_rows(found, batch)
+
+
 def test_buckets_grow_with_the_table_and_ten_events_read_under_a_tenth_of_it(spark, tmp_path):
     session = spark.newSession()
     # Parquet's asynchronous reads are missing from Spark's count of bytes.
