@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from halfstar.queries.index import expand_sql
+from halfstar.sources import scratch
 from halfstar.sources.tables import RATING_SCHEMA, SCHEMAS, small_table, table_path
 
 TOLERANCE = 1e-9
@@ -76,6 +80,44 @@ def input_bytes_read(spark):
     return _task_totals(spark).totalInputBytes()
 
 
+def lose_shuffle_output(spark):
+    """Make Spark forget all shuffle files, as it does those of an executor that has died."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@contextmanager
+def losing_shuffles_in_every_step():
+    """Store half the partitions of every scratch table, lose its shuffles, and only then store the other half.
+
+    Yields a list that gets the number of shuffles lost in each step.
+    """
+    store, losses = scratch._store, []
+
+    def store_in_halves(spark, folder, table, compression=None):
+        rows, session = table._jdf.rdd(), table.sparkSession
+        planned = DataFrame(session._jsparkSession.createDataFrame(rows, table._jdf.schema()), session)
+        early = store(spark, folder, planned.where("spark_partition_id() % 2 = 0"), compression)
+        shuffles = set(_shuffle_ids(rows))
+        for shuffle in shuffles:
+            spark._jsc.sc().env().mapOutputTracker().unregisterAllMapAndMergeOutput(shuffle)
+        losses.append(len(shuffles))
+        path = early.inputFiles()[0].rsplit("/", 1)[0]
+        planned.where("spark_partition_id() % 2 = 1").write.parquet(path, "append", compression=compression)
+        return spark.read.schema(table.schema).parquet(path)
+
+    with patch.object(scratch, "_store", store_in_halves):
+        yield losses
+
+
+def _shuffle_ids(rdd):
+    dependencies = rdd.dependencies()
+    for dependency in map(dependencies.apply, range(dependencies.size())):
+        if dependency.getClass().getSimpleName() == "ShuffleDependency":
+            yield dependency.shuffleId()
+        yield from _shuffle_ids(dependency.rdd())
+
+
 def _task_totals(spark):
     context = spark._jsc.sc()
     context.listenerBus().waitUntilEmpty(60_000)

@@ -6,22 +6,40 @@ This is what catches a salt or a range that comes out differently the second tim
 import pytest
 
 from halfstar.queries.index import all_queries, plain_sql
-from tests.support import assert_same_rows, run_sql, shuffle_bytes_written
+from halfstar.sources.scratch import materialize
+from tests.support import (
+    assert_same_rows,
+    lose_shuffle_output,
+    losing_shuffles_in_every_step,
+    run_sql,
+    shuffle_bytes_written,
+)
 
 
 @pytest.mark.parametrize("name", ["rows_not_in", "keep_known_keys", "user_genre_affinity", "replay_item_model"])
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(large, awkward_dir, name):
-    context = large._jsc.sc()
-    tracker, executor = context.env().mapOutputTracker(), context.env().executorId()
-
     # The iterator computes one partition at a time, and before each Spark forgets the executor's shuffle files.
     result = all_queries()[name](large, awkward_dir).toLocalIterator()
     rows = [tuple(next(result))]
     written_once = shuffle_bytes_written(large)
-    tracker.removeOutputsOnExecutor(executor)
+    lose_shuffle_output(large)
     for row in result:
         rows.append(tuple(row))
-        tracker.removeOutputsOnExecutor(executor)
+        lose_shuffle_output(large)
 
     assert shuffle_bytes_written(large) > written_once
     assert_same_rows(rows, run_sql(plain_sql()[name], awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["user_activity_curve", "similar_items", "neighbor_predictions"])
+def test_jobs_of_many_steps_survive_a_loss_in_each(large, awkward_dir, name):
+    with losing_shuffles_in_every_step() as losses:
+        result = materialize(all_queries()[name](large, awkward_dir))
+    assert sum(losses) > 1
+    assert_same_rows(result, run_sql(plain_sql()[name], awkward_dir))
+
+
+def test_such_losses_expose_a_shuffle_that_is_not_repeatable(large):
+    dealt = large.range(1000).selectExpr("id", "reflect('java.lang.Math', 'random') AS lot").repartition("lot")
+    with losing_shuffles_in_every_step():
+        assert materialize(dealt).select("id").distinct().count() < 1000
