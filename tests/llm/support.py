@@ -10,6 +10,7 @@ import pyarrow as pa
 
 from halfstar.llm.tables import SCHEMAS
 from halfstar.sources.tables import small_table, table_path
+from tests.support import lose_shuffle_output
 
 # Made up for the tests: texts at the edges of what a corpus can hold.
 ODD_TEXTS = [
@@ -62,10 +63,10 @@ def smallest_reachable(nodes, links):
 
 def rows_despite_lost_shuffles(table):
     """A table's rows, computed one partition at a time, with all shuffle output forgotten after each."""
-    environment, rows = table.sparkSession._jsc.sc().env(), []
+    rows = []
     for row in table.toLocalIterator():
         rows.append(tuple(row))
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        lose_shuffle_output(table.sparkSession)
     return rows
 
 
