@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from halfstar.llm.html_blocks import HEADINGS, Page
@@ -74,6 +74,8 @@ class _Outline:
         self.tags = [self.elements[block.element].tag for block in self.blocks]
         self.extents = self._extents()
         self.hints = {number: self._hints(number, extent) for number, extent in self.extents.items()}
+        for number in self._chapters_on_comments():
+            self.hints[number].remove(COMMENTS_BY_TITLE)
         for number in self._loose_comments():
             self.hints[number].add(COMMENTS_BY_TITLE)
         self.titled = self._with_ancestors(block.holder for block, tag in zip(self.blocks, self.tags) if tag == "h1")
@@ -149,6 +151,36 @@ class _Outline:
         hints = set(hints_of(self.elements[number], heading if len(heading) <= _BYLINE_CHARS else ""))
         return hints - {COMMENTS_BY_TITLE} if self.tags[extent.start] == "h1" else hints
 
+    def _chapters_on_comments(self) -> list[int]:
+        """The elements titled just "Comments" that stand between chapters of the same build, and so are one too."""
+        titled = [number for number, own in self.hints.items() if COMMENTS_BY_TITLE in own]
+        if not titled:
+            return []
+        series = defaultdict(list)
+        for heading, number in self._chapters().items():
+            series[self.tags[heading], self.elements[number][:3]].append((heading, number))
+        amid = set()
+        for chapters in series.values():
+            if plain := [heading for heading, number in chapters if not self._announces_furniture(heading, number)]:
+                amid.update(heading for heading, _ in chapters if plain[0] < heading < plain[-1])
+        bare = {heading for heading in amid if self.blocks[heading].text.isalpha()}
+        return [number for number in titled if self.extents[number].start in bare]
+
+    def _chapters(self) -> dict[int, int]:
+        """Per heading, in page order, the outermost element that it opens and that holds no other of its rank."""
+        ends, next_of_rank, chapters = {}, {}, {}
+        for block in reversed(range(len(self.blocks))):
+            if (tag := self.tags[block]) in HEADINGS:
+                ends[block], next_of_rank[tag] = next_of_rank.get(tag, len(self.blocks)), block
+        for number, extent in sorted(self.extents.items()):
+            if extent.stop <= ends.get(extent.start, 0):
+                chapters.setdefault(extent.start, number)
+        return chapters
+
+    def _announces_furniture(self, heading: int, chapter: int) -> bool:
+        is_hinted = any(hint.is_furniture and hint.source != ID_PART for hint in self.hints[chapter])
+        return is_hinted or _FURNITURE_LABEL.fullmatch(self.blocks[heading].text) is not None
+
     def _loose_comments(self) -> list[int]:
         """The elements that follow a heading such as "Comments" as its siblings, if no other heading comes later."""
         following: dict[int, list[int]] = {}

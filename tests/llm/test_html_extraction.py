@@ -28,6 +28,7 @@ MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World",
 ARTICLE, TEXT = f"<h1>Flood</h1><p>{STORY}</p><p>{MORE}</p>", f"Flood\n{STORY}\n{MORE}"
 REMARK = "I was there and I can tell you that it was far worse than this piece makes out, believe me."
 PANEL = '<div class="builder-widget"><div class="builder-widget-container">{}</div></div>'.format
+SECTION = "<section><h2>{}</h2><p>{}</p></section>".format
 
 PAGES = {
     "marked up": (
@@ -135,6 +136,22 @@ PAGES = {
     "line break as an end tag": (f"<article><p>{STORY}</br>{MORE}</p></article>", f"{STORY}\n{MORE}"),
     "fallback content": (f"<article>{ARTICLE}<noembed>No</noembed><noframes>No frames</noframes></article>", TEXT),
     "loose comments": (f"<article>{ARTICLE}<h2>Comments</h2><p>{REMARK}</p><p>{REMARK}</p></article>", TEXT),
+    "chapter on comments": (
+        f"<article>{ARTICLE}<h2>Names</h2><p>{STORY}<h2>Comments</h2><p>{MORE}<h2>Tests</h2><p>{STORY}</article>",
+        f"{TEXT}\nNames\n{STORY}\nComments\n{MORE}\nTests\n{STORY}",
+    ),
+    "section on comments": (
+        f"<article>{ARTICLE}{SECTION('Names', STORY)}{SECTION('Comments', MORE)}{SECTION('Tests', STORY)}</article>",
+        f"{TEXT}\nNames\n{STORY}\nComments\n{MORE}\nTests\n{STORY}",
+    ),
+    "comments between a section and the reply form": (
+        f"<article>{ARTICLE}{SECTION('Names', STORY)}{SECTION('Comments', REMARK)}{SECTION('Leave a reply', REMARK)}",
+        f"{TEXT}\nNames\n{STORY}",
+    ),
+    "counted comments between sections": (
+        f"<article>{ARTICLE}{SECTION('Names', STORY)}{SECTION('2 Comments', REMARK)}{SECTION('Tests', STORY)}",
+        f"{TEXT}\nNames\n{STORY}\nTests\n{STORY}",
+    ),
     "article about comments": (f"<article><h1>Comments</h1><p>{STORY}</p></article>", f"Comments\n{STORY}"),
     "comments as nested articles": (f"<article>{ARTICLE}<section>{f'<article><p>{REMARK}</article>' * 2}", TEXT),
     "compound names": (f'<article>{ARTICLE}<ol class="commentlist"><li><p>{REMARK}</ol></article>', TEXT),
