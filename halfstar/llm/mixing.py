@@ -25,6 +25,10 @@ MAX_EPOCHS = 2.0
 # Expected copies are summed as whole numbers of this fraction, so no sum depends on how the rows are partitioned.
 _STEPS_PER_COPY = 10**12
 
+# By default JSON cuts times to milliseconds and writes them in the session's zone, which would confuse distinct rows.
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS, "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -90,7 +94,7 @@ class Mix:
 
 
 def _row_digest(docs: DataFrame) -> Column:
-    return F.unhex(F.sha2(F.to_json(whole_row(docs)), 256))
+    return F.unhex(F.sha2(F.to_json(whole_row(docs), _EXACT_TIMES), 256))
 
 
 def _weighted_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:

@@ -93,6 +93,17 @@ def test_odd_and_long_texts_clashing_columns_and_empty_tables(spark):
     assert Mix.draw(docs.limit(0), {None: 1}).documents().collect() == []
 
 
+def test_rows_that_differ_by_a_microsecond_stay_distinct_and_are_drawn_alike_in_any_time_zone(spark):
+    def drawn(zone):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", zone)
+        docs = session.range(40).selectExpr("1 AS doc_id", "'a' AS source", "'x' AS text", "timestamp_micros(id) AS at")
+        return sorted(rows_of(Mix.draw(docs, {"a": 1}, 0.5).documents().selectExpr("unix_micros(at)")))
+
+    in_utc = drawn("UTC")
+    assert len(set(in_utc)) == 20 and in_utc == drawn("Asia/Tokyo")
+
+
 def test_the_report_weighs_sources_in_turn(spark, small_dir):
     docs = {row.doc_id: row for row in read_corpus(spark, small_dir).collect()}
     words = {doc_id: len(re.findall(WORD, row.text or "")) for doc_id, row in docs.items()}
