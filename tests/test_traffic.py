@@ -53,3 +53,21 @@ def test_rated_neighbours_shuffle_cells_in_parcels(spark):
     nearest = [(u, i, j) for u, i in asked for j in greatest(cosines[i] * (values[u] != 0), 3)]
     assert_same_rows(found, [(u, i, j, cosines[i, j], values[u, j]) for u, i, j in nearest], tolerance=2e-9)
     assert shuffled < 400 * np.count_nonzero(values)
+
+
+def test_nearest_movies_shuffle_cells_in_parcels(spark):
+    cells, values, cosines = scattered_cells(spark)
+    found, shuffled = rows_and_bytes(
+        spark, lambda: ItemCosines.of(cells, cells_per_block=2500).nearest(3).drop("n_common", "rank")
+    )
+    assert_same_rows(found, [(i, j, cosines[i, j]) for i in range(60) for j in greatest(cosines[i], 3)], tolerance=2e-9)
+    assert shuffled < 400 * np.count_nonzero(values)
+
+
+def test_pairs_with_just_enough_raters_are_found_among_many_with_too_few(spark):
+    chance = np.random.default_rng(2)
+    rated = chance.random((1500, 1200)) < 0.6 / np.arange(1, 1201) + 0.002
+    rated[:4] = chance.random((4, 1200)) < 0.5
+    cells, _, cosines = cells_and_cosines(spark, chance, rated)
+    expected = [(i, j, cosines[i, j]) for i, j in np.argwhere(cosines).tolist()]
+    assert_same_rows(ItemCosines.of(cells).pairs().drop("n_common"), expected, tolerance=2e-9)
