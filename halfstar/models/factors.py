@@ -1,8 +1,8 @@
 """A latent factor model: prediction = mean + user bias + item bias + user factors . item factors.
 
 It is fitted by alternating least squares. Each user's or movie's normal equations are plain sums over
-its ratings, so they are built by a partial aggregate and a hot movie never gathers its raters in one
-task. That, and ids beyond 32 bits, is why MLlib's ALS is not used.
+its ratings, so they are built in the blocks of a `RatingMatrix` and a hot movie never gathers its raters in
+one task. That, and ids beyond 32 bits, is why MLlib's ALS is not used.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import LIST_LENGTH, SEED
@@ -22,7 +22,9 @@ from halfstar.functions.numeric import double
 from halfstar.models.bias import ItemTotals
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.inner_products import top_inner_products
-from halfstar.operators.joins import lookup, pinned_both_ways
+from halfstar.operators.joins import lookup
+from halfstar.operators.matrix import Blocked, RatingMatrix
+from halfstar.operators.matrix_tiles import Rows
 from halfstar.operators.ordering import top_per_group
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize, scratch_scope
@@ -53,23 +55,29 @@ class FactorModel:
         penalty: float = FACTOR_PENALTY,
         sweeps: int = SWEEPS,
         seed: int = SEED,
+        matrix: RatingMatrix | None = None,
     ) -> FactorModel:
-        """Fit on valid ratings. A pair that was rated several times counts once, with its mean rating."""
+        """Fit on valid ratings. A pair that was rated several times counts once, with its mean rating.
+
+        Pass their `pair_matrix` if it is at hand.
+        """
         if rank < 1 or sweeps < 1 or penalty <= 0:
             raise ValueError("rank, sweeps and penalty must all be positive")
         totals = totals or ItemTotals.of(ratings)
-        pairs = ratings.groupBy(*PAIR).agg((F.avg("rating") - double(totals.mean)).alias("centered"))
         factors = weight_columns(rank)[1:]
         noise = [f"hash(item_id, {seed}, '{factor}') / pow(2, 31) * {_START_RANGE}D AS {factor}" for factor in factors]
         items = totals.effects(penalty).selectExpr("item_id", "item_effect AS w0", *noise)
-        with scratch_scope(ratings.sparkSession) as keep, pinned_both_ways(materialize(pairs)) as (by_item, by_user):
-            for sweep in range(1, sweeps + 1):
-                store = keep if sweep == sweeps else materialize
-                users = store(_solve_side(by_item.join(items, how="inner"), "user_id", rank, penalty))
-                items = store(_solve_side(by_user.join(users, how="inner"), "item_id", rank, penalty))
-                if sweep < sweeps:
-                    items = _balanced(items, users, factors)
-        return cls(totals.mean, users, items)
+        with scratch_scope(ratings.sparkSession) as keep:
+            matrix = matrix or pair_matrix(ratings)
+
+            def best_weights(key: str, others: DataFrame | Blocked) -> DataFrame:
+                return solve(normal_equations(matrix, key, others, totals.mean, rank).drop("n"), rank, penalty)
+
+            users = matrix.store(best_weights("user_id", items), "user_id")
+            for _ in range(sweeps - 1):
+                items = matrix.store(best_weights("item_id", users), "item_id")
+                users = matrix.store(best_weights("user_id", _balanced(items, users, factors)), "user_id")
+            return cls(totals.mean, keep(users.rows), keep(best_weights("item_id", users)))
 
     @property
     def _weights(self) -> list[str]:
@@ -78,11 +86,19 @@ class FactorModel:
     def predict_warm(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """The rows whose user and item the model knows, with its prediction as `column`."""
         joined = rows
-        for side, table in (("item", self.items), ("user", self.users)):
-            named = table.withColumnsRenamed({weight: f"{side}_{weight}" for weight in self._weights})
-            joined = lookup(joined, named, f"{side}_id", "inner", like=rows)
+        for side in ("item", "user"):
+            joined = lookup(joined, self.named_weights(side), f"{side}_id", "inner", like=rows)
+        return joined.select(*rows.columns, self.prediction().alias(column))
+
+    def named_weights(self, side: str) -> DataFrame:
+        """The table of the side 'user' or 'item', with that word before the name of each weight."""
+        table = {"user": self.users, "item": self.items}[side]
+        return table.withColumnsRenamed({weight: f"{side}_{weight}" for weight in self._weights})
+
+    def prediction(self) -> Column:
+        """The prediction for a row that has the `named_weights` of both sides."""
         terms = ["user_w0", "item_w0", *(f"user_{factor} * item_{factor}" for factor in self._weights[1:])]
-        return joined.select(*rows.columns, (double(self.mean) + F.expr(" + ".join(terms))).alias(column))
+        return double(self.mean) + F.expr(" + ".join(terms))
 
     def recommend(
         self,
@@ -99,11 +115,10 @@ class FactorModel:
         if catalog is not None:
             listed = movies.join(catalog, "item_id", "semi")
             movies = materialize(listed.unionByName(self._unfitted(ratings, catalog, k)))
-        vector = f"array({', '.join(self._weights[1:])}) AS vector"
-        users, items = self.users.selectExpr("user_id", vector), movies.selectExpr("item_id", "w0 AS bias", vector)
+        weights = ("w0 AS bias", f"array({', '.join(self._weights[1:])}) AS vector")
+        users, items = self.users.selectExpr("user_id", *weights), movies.selectExpr("item_id", *weights)
         best = top_inner_products(users, items, ratings.select(*PAIR), k, scored_pairs=scored_pairs)
-        best = best.join(self.users, "user_id")
-        return best.select("user_id", "rank", "item_id", (double(self.mean) + F.expr("w0 + score")).alias("prediction"))
+        return best.select("user_id", "rank", "item_id", (double(self.mean) + F.col("score")).alias("prediction"))
 
     def _unfitted(self, ratings: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
         """Weights for the movies that the fit never saw: the mean weights of their single genres.
@@ -124,22 +139,23 @@ class FactorModel:
         )
 
 
-def _balanced(items: DataFrame, users: DataFrame, factors: Sequence[str]) -> DataFrame:
+def pair_matrix(ratings: DataFrame) -> RatingMatrix:
+    """The matrix of valid ratings with one tally per pair, whenever it was rated."""
+    return RatingMatrix(ratings.select(*PAIR, "rating"))
+
+
+def _balanced(items: Blocked, users: Blocked, factors: Sequence[str]) -> Blocked:
     """Scale each movie factor as if both sides shared its size equally.
 
     Trading size between the sides changes no prediction, and an equal share has the least penalty.
     Alternation alone would take many sweeps to get there.
     """
-    sides = stack("is_user", {True: users.select(*factors), False: items.select(*factors)})
+    sides = stack("is_user", {True: users.rows.select(*factors), False: items.rows.select(*factors)})
     ratios = sides.selectExpr(
         *(f"try_divide(sum(if(is_user, {w} * {w}, 0)), sum(if(is_user, 0, {w} * {w})))" for w in factors)
     ).first()
-    return items.withColumns({w: F.col(w) * (ratio or 1.0) ** 0.25 for w, ratio in zip(factors, ratios)})
-
-
-def _solve_side(pairs: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
-    """The best weights per `key`, given pairs that carry the other side's weights."""
-    return solve(normal_equations(pairs, key, rank).drop("n"), rank, penalty)
+    scaled = {w: F.col(w) * (ratio or 1.0) ** 0.25 for w, ratio in zip(factors, ratios)}
+    return items.transform(lambda table: table.withColumns(scaled))
 
 
 def weight_columns(rank: int) -> list[str]:
@@ -152,16 +168,23 @@ def equation_columns(rank: int) -> list[str]:
     return [f"s{index}" for index in range((rank + 1) * (rank + 4) // 2)]
 
 
-def normal_equations(rows: DataFrame, key: str, rank: int) -> DataFrame:
-    """Per `key` its `n` rows and the sums that its weights follow from.
+def normal_equations(
+    matrix: RatingMatrix, key: str, others: DataFrame | Blocked, mean: float | None, rank: int, repeats: bool = False
+) -> DataFrame:
+    """Per `key` its `n` ratings and the sums that its weights follow from, given the weights of the `others`.
 
-    The rows have a `centered` rating and the other side's weights. Sums over different rows can be added up.
+    A pair counts once, or with `repeats` once per rating. Sums over different ratings can then be added up.
     """
-    inputs = ["1D", *weight_columns(rank)[1:]]
-    terms = [f"{a} * {b}" for a, b in combinations_with_replacement(inputs, 2)]
-    terms += [f"{a} * (centered - w0)" for a in inputs]
-    sums = (F.expr(f"sum({term}) AS {name}") for name, term in zip(equation_columns(rank), terms, strict=True))
-    return rows.groupBy(key).agg(F.expr("count(*) AS n"), *sums)
+    factors = weight_columns(rank)[1:]
+
+    def terms(rows: Rows) -> Iterator[np.ndarray]:
+        inputs = [np.ones(len(rows["n"])), *(rows[factor] for factor in factors)]
+        weighted = [rows["n"] * values for values in inputs] if repeats else inputs
+        target = rows["total"] / rows["n"] - mean - rows["w0"]
+        yield from (weighted[a] * inputs[b] for a, b in combinations_with_replacement(range(rank + 1), 2))
+        yield from (values * target for values in weighted)
+
+    return matrix.sums(key, others, equation_columns(rank), terms)
 
 
 def solve(equations: DataFrame, rank: int, penalty: float) -> DataFrame:

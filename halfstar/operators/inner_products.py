@@ -1,22 +1,26 @@
 """Each user's exact top k items by bias plus inner product, without scoring every user against every item.
 
-Everybody is scored against one shelf of the most promising items, which gives each user a floor: their k-th
-best score so far. The other items are bucketed by the direction of their vectors. In a bucket no item scores
-more than its bias plus its length times the user's pull, the longest projection of the user's vector on any
-direction there (bounds like those of LEMP; Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). Users go through ever
-larger tiers of each bucket for as long as its remaining items can reach their floor.
+Everybody is taken once to the front, a bounded number of the most promising items. That gives each user a floor,
+their k-th best score so far, and settles the lists of those whose floor no other item can reach. For the rest, the
+other items are bucketed by the direction of their vectors. In a bucket no item scores more than its bias plus its
+length times the user's pull, the longest projection of the user's vector on any direction there (bounds like those
+of LEMP; Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). Users go through ever larger tiers of each bucket for as long
+as its remaining items can reach their floor.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.front_scan import ROUNDING_SLACK, best_in_front
 from halfstar.operators.joins import lookup, matching
-from halfstar.operators.ordering import running_totals, top_per_group, top_ranked
+from halfstar.operators.ordering import Order, running_totals, top_per_group, top_ranked
 from halfstar.operators.stacking import append_all
 from halfstar.sources.scratch import materialize
 
@@ -25,9 +29,12 @@ SHELF_SIZE = 512
 _USERS_PER_LANE = 2048
 _TIER_GROWTH = 8
 _PULL_LEVELS = 64
-_ROUNDING_SLACK = 1e-9
 _SCORES = "user_id BIGINT, item_id BIGINT, score DOUBLE"
 
+# The front has this many shelves of the best items for a weak, a strong and the strongest pull.
+_FRONT_SHELVES = 16
+_USERS_PER_FRONT_LANE = 1 << 15
+
 # A direction is a cell of a grid over the first coordinates of a unit vector, so there are at most 4^4 of them.
 _GRID_AXES, _GRID_STEPS = 4, 4
 _DIRECTIONS = _GRID_STEPS**_GRID_AXES
@@ -45,28 +52,108 @@ def top_inner_products(
 ) -> DataFrame:
     """`user_id`, `item_id`, `score` and `rank` of each user's k best items, leaving out the pairs in `seen`.
 
-    `users` and `items` each have their id and a `vector`, and items a `bias`. Smaller item ids win ties.
-    The number of scores that were computed is added to `scored_pairs`, if given.
+    `users` and `items` each have their id and a `vector`, and items a `bias`. Users may have one too, which raises
+    all their scores. Smaller item ids win ties. All three tables are read more than once. The number of scores that
+    were computed is added to `scored_pairs`, if given.
     """
-    searching = materialize(users.selectExpr("user_id", "vector", _LENGTH))
-    typical, longest, axes = searching.selectExpr("avg(length)", "max(length)", "max(size(vector))").first()
-    by_promise = [F.expr(f"bias + length * {typical or 0.0}D").desc(), "item_id"]
+    users = users.selectExpr("user_id", "vector", _LENGTH, f"{'bias' if 'bias' in users.columns else '0D'} AS lift")
+    n_users, typical, longest, axes = users.selectExpr(
+        "count(*)", "coalesce(avg(length), 0)", "coalesce(max(length), 0)", "greatest(max(size(vector)), 1)"
+    ).first()
+    step = (longest or 1.0) / _PULL_LEVELS
+    users = users.withColumn("level", F.expr(f"int(ceil(length / {step}D))"))
     items = items.selectExpr("item_id", "bias", "vector", _LENGTH)
-    first_shelf = materialize(top_ranked(items, by_promise, shelf_size).withColumn("shelf", F.lit(0)))
+    pulls = (typical / 2, 2 * typical, longest)
+    leaders = append_all(top_ranked(items, _by_promise(pull), _FRONT_SHELVES * shelf_size) for pull in pulls)
+    front = materialize(top_per_group(leaders, ["item_id"], ["rank"], 1, "copy").drop("copy"))
+    others = items.join(front, "item_id", "anti")
+
+    scanned = materialize(_scan_front(users, n_users, front, others, seen, k, shelf_size, step, scored_pairs))
+    found = scanned.where("score > double('-inf')")
+    lists = found.where("NOT is_open").drop("is_open")
+    floors = materialize(scanned.where(f"is_open AND rank = {k}").selectExpr("user_id", "score AS floor"))
+    if not floors.isEmpty():
+        searching = materialize(users.join(floors, "user_id"))
+        contenders = _with_direction(_reaching_a_floor(others, searching, step), axes)
+        best = materialize(found.where("is_open").drop("is_open", "lift"))
+        best = _search_tiers(searching, contenders, best, seen, k, shelf_size, typical, step, axes, scored_pairs)
+        lists = lists.unionByName(best.join(searching.select("user_id", "lift"), "user_id"))
+    return lists.selectExpr("user_id", "item_id", "lift + score AS score", "rank")
+
+
+def _by_promise(pull: float) -> Order:
+    return [F.expr(f"bias + length * {pull}D").desc(), "item_id"]
 
-    def best_of(*scores: DataFrame) -> DataFrame:
-        return materialize(top_per_group(append_all(scores), ["user_id"], [F.desc("score"), "item_id"], k))
 
-    everybody = searching.selectExpr("user_id", "vector", "double('-inf') AS floor", "0 AS shelf")
-    best, finished = best_of(_score_shelves(everybody, first_shelf, seen, k, scored_pairs)), []
-    others = _with_direction(items.join(first_shelf, "item_id", "anti"), axes or 1)
-    others = materialize(running_totals(others, by_promise, {"place": "1"}, by=["direction"]))
+def _reach(step: float) -> Column:
+    """Aggregate: the most that any of the items can score, at each of a few pulls that are `step` apart."""
+    reaches = (f"max(bias + length * {level * step}D) + {ROUNDING_SLACK}D" for level in range(_PULL_LEVELS + 2))
+    return F.expr(f"array({', '.join(reaches)}) AS reach")
+
+
+def _scan_front(
+    users: DataFrame,
+    n_users: int,
+    front: DataFrame,
+    others: DataFrame,
+    seen: DataFrame,
+    k: int,
+    shelf_size: int,
+    step: float,
+    scored_pairs: Accumulator | None,
+) -> DataFrame:
+    """k rows per user with their best items of the front. A user `is_open` if one of the others might beat those."""
+    beyond = np.array(others.agg(_reach(step)).first().reach, float)
+    pulls = np.arange(len(beyond)) * step
+
+    def scan(visitors: pa.Table, stock: pa.Table) -> pa.Table:
+        own, rated = visitors.filter(visitors["item_id"].is_null()), visitors.filter(visitors["item_id"].is_valid())
+        best, scores, n_scored = best_in_front(own, stock.sort_by("rank"), rated, k, shelf_size, pulls)
+        if scored_pairs is not None:
+            scored_pairs.add(n_scored)
+        is_open = beyond[own["level"].to_numpy()] >= scores[:, -1]
+        per_user = {"user_id": own["user_id"].to_numpy(), "lift": own["lift"].to_numpy(), "is_open": is_open}
+        ranks = np.tile(np.arange(1, k + 1, dtype=np.int32), len(own))
+        entries = {"item_id": best.ravel(), "score": scores.ravel(), "rank": ranks}
+        return pa.table({name: values.repeat(k) for name, values in per_user.items()} | entries)
+
+    lanes = max(1, math.ceil(n_users / _USERS_PER_FRONT_LANE))
+    rated = matching(seen.select("user_id", "item_id"), front, "item_id").distinct()
+    visits = users.drop("length").unionByName(rated, allowMissingColumns=True)
+    visits = visits.withColumn("lane", F.expr(f"pmod(xxhash64(user_id), {lanes})"))
+    stock = front.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
+    visits, stock = (table.repartition(lanes, "lane").groupBy("lane") for table in (visits, stock))
+    return visits.cogroup(stock).applyInArrow(scan, f"{_SCORES}, rank INT, lift DOUBLE, is_open BOOLEAN")
+
+
+def _reaching_a_floor(items: DataFrame, users: DataFrame, step: float) -> DataFrame:
+    """The items that might reach the lowest `floor` among the users of some `level`."""
+    lowest = users.groupBy("level").agg(F.min("floor")).collect()
+    reaches = (f"bias + length * {level * step}D + {ROUNDING_SLACK}D >= double('{floor}')" for level, floor in lowest)
+    return items.where(f"array_contains(array({', '.join(reaches)}), true)")
+
+
+def _search_tiers(
+    users: DataFrame,
+    others: DataFrame,
+    best: DataFrame,
+    seen: DataFrame,
+    k: int,
+    shelf_size: int,
+    typical: float,
+    step: float,
+    axes: int,
+    scored_pairs: Accumulator | None,
+) -> DataFrame:
+    """The users' `best` items so far, bettered by those of the others that beat them."""
+    searching, finished = users.select("user_id", "vector", "length"), []
+    others = materialize(running_totals(others, _by_promise(typical), {"place": "1"}, by=["direction"]))
 
     start, stop = 0, max(1, shelf_size // (2 * _TIER_GROWTH))
     while not (remaining := others.where(f"place > {start}")).isEmpty():
         floors = searching.join(best.where(f"rank = {k}"), "user_id", "left")
         floors = floors.selectExpr(*searching.columns, "coalesce(score, double('-inf')) AS floor")
-        hopeful = materialize(_within_reach(floors, remaining, (longest or 1.0) / _PULL_LEVELS, axes or 1))
+        hopeful = materialize(_within_reach(floors, remaining, step, axes))
         if hopeful.isEmpty():
             break
         searching, seen = hopeful.select(*searching.columns), materialize(matching(seen, hopeful, "user_id"))
@@ -76,7 +163,8 @@ def top_inner_products(
         visits = lookup(heading, tier.select("direction", "shelf").distinct(), "direction", "inner", from_files=True)
         finished.append(best.join(hopeful, "user_id", "anti"))
         carried = best.join(hopeful, "user_id", "semi").drop("rank")
-        best = best_of(_score_shelves(visits, tier, seen, k, scored_pairs), carried)
+        scores = _score_shelves(visits, tier, seen, k, scored_pairs).unionByName(carried)
+        best = materialize(top_per_group(scores, ["user_id"], [F.desc("score"), "item_id"], k))
         start, stop = stop, stop * _TIER_GROWTH
     return append_all([*finished, best])
 
@@ -95,8 +183,7 @@ def _within_reach(users: DataFrame, items: DataFrame, step: float, axes: int) ->
 
     A direction's reach is taken at a few pulls, `step` apart, and a user's pull is rounded up to one of them.
     """
-    reaches = (f"max(bias + length * {level * step}D) + {_ROUNDING_SLACK}D" for level in range(_PULL_LEVELS + 2))
-    reach = F.expr(f"array({', '.join(reaches)}) AS reach")
+    reach = _reach(step)
     corners = [F.expr(f"{end}(unit[{axis}]) AS {end}{axis}") for axis in range(axes) for end in ("min", "max")]
     buckets = items.groupBy("direction").agg(reach, *corners).selectExpr("collect_list(struct(*))")
     pull = " + ".join(f"greatest(vector[{axis}] * b.min{axis}, vector[{axis}] * b.max{axis})" for axis in range(axes))

@@ -9,8 +9,16 @@ from halfstar.defaults import PENALTY
 from halfstar.functions.numeric import double
 from halfstar.functions.stars import is_star
 from halfstar.models.bias import ItemTotals
-from halfstar.models.factors import RANK, FactorModel, equation_columns, normal_equations, solve, weight_columns
-from halfstar.operators.joins import lookup
+from halfstar.models.factors import (
+    RANK,
+    FactorModel,
+    equation_columns,
+    normal_equations,
+    pair_matrix,
+    solve,
+    weight_columns,
+)
+from halfstar.operators.matrix import RatingMatrix
 from halfstar.operators.stacking import stack
 from halfstar.plans.events import SEEN_EVENTS, first_deliveries
 from halfstar.plans.ledger import Ledger, Ranked, Replaced, Summed
@@ -40,11 +48,11 @@ class FoldedModel:
             return
         valid = ratings.where(is_star())
         with self._ledger.batch() as record:
-            totals = ItemTotals.of(valid)
-            factors = FactorModel.fit(valid, totals, self._rank).items.drop("w0")
+            totals, matrix = ItemTotals.of(valid), pair_matrix(valid)
+            factors = FactorModel.fit(valid, totals, self._rank, matrix=matrix).items.drop("w0")
             effects = totals.effects(self._penalty).selectExpr("item_id", "item_n AS n", "item_effect AS w0")
             items = record(self._items, effects.join(factors, "item_id").withColumn("mu", double(totals.mean)))
-            record(self._sums, self._equations(valid, items))
+            record(self._sums, self._equations(matrix, items))
 
     def fold_in(self, events: DataFrame) -> None:
         """Refit the users who have a valid event on a known movie that has not been applied before."""
@@ -52,7 +60,7 @@ class FoldedModel:
             raise RuntimeError("there are no movies to fit users against; call start first")
         with self._ledger.batch() as record:
             fresh = first_deliveries(self._ledger, record, events)
-            added = record(self._sums, self._equations(fresh, self._ledger.read(self._items)))
+            added = record(self._sums, self._equations(pair_matrix(fresh), self._ledger.read(self._items)))
             sums = self._sums.combine(self._ledger.read_matching(self._sums, added).unionByName(added))
             record(self._users, solve(sums, self._rank, self._penalty))
 
@@ -68,6 +76,6 @@ class FoldedModel:
         sides = zip(("item", "user"), self._ledger.read_together(self._items, self._users))
         return stack("side", {side: table.selectExpr(f"{side}_id AS id", *columns) for side, table in sides})
 
-    def _equations(self, ratings: DataFrame, items: DataFrame) -> DataFrame:
-        rows = lookup(ratings, items.drop("n"), "item_id", "inner").withColumn("centered", F.expr("rating - mu"))
-        return normal_equations(rows, "user_id", self._rank)
+    def _equations(self, matrix: RatingMatrix, items: DataFrame) -> DataFrame:
+        weights = items.selectExpr("item_id", "mu + w0 AS w0", *weight_columns(self._rank)[1:])
+        return normal_equations(matrix, "user_id", weights, 0.0, self._rank, repeats=True)

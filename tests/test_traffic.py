@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from halfstar.models.factors import FactorModel
+from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
-from halfstar.sources.tables import small_table
+from halfstar.sources.tables import read_stars, small_table
 from tests.support import assert_same_rows, rows_of, shuffle_bytes_written, write_tables
 from tests.test_recommendations import cells_and_cosines, greatest
 
@@ -71,3 +73,24 @@ def test_pairs_with_just_enough_raters_are_found_among_many_with_too_few(spark):
     cells, _, cosines = cells_and_cosines(spark, chance, rated)
     expected = [(i, j, cosines[i, j]) for i, j in np.argwhere(cosines).tolist()]
     assert_same_rows(ItemCosines.of(cells).pairs().drop("n_common"), expected, tolerance=2e-9)
+
+
+def test_factors_are_fitted_without_shuffling_the_ratings_as_rows(large, crowded_dir):
+    users, shuffled = rows_and_bytes(large, lambda: FactorModel.fit(read_stars(large, crowded_dir), sweeps=2).users)
+    assert len(users) == N_USERS and shuffled < ROW_BYTES * N_RATINGS
+
+
+def test_lists_that_the_front_does_not_settle_equal_a_full_scan(spark):
+    chance = np.random.default_rng(7)
+    users, items, seen = chance.normal(size=(40, 4)), chance.normal(size=(400, 4)), chance.random((40, 400)) < 0.3
+    users[::2, 1:] /= 20
+    scores = np.where(seen, -np.inf, users[:, :1] + items[:, 0] + users[:, 1:] @ items[:, 1:].T)
+    lists = np.argsort(-scores)[:, :3].tolist()
+    expected = [(u, i, scores[u, i], rank) for u, own in enumerate(lists) for rank, i in enumerate(own, 1)]
+
+    def table(side, weights):
+        rows = [(number, bias, vector) for number, (bias, *vector) in enumerate(weights.tolist())]
+        return small_table(spark, rows, f"{side}_id BIGINT, bias DOUBLE, vector ARRAY<DOUBLE>")
+
+    pairs = small_table(spark, np.argwhere(seen).tolist(), "user_id BIGINT, item_id BIGINT")
+    assert_same_rows(top_inner_products(table("user", users), table("item", items), pairs, 3, shelf_size=2), expected)
