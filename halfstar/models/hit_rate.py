@@ -12,7 +12,8 @@ from halfstar.defaults import LIST_LENGTH
 from halfstar.models.blend import Ensemble
 from halfstar.models.liking import LIKED_FROM
 from halfstar.models.toplists import recommend_unseen
-from halfstar.operators.joins import keep_known_keys, matching
+from halfstar.operators.joins import keep_known_keys, lookup
+from halfstar.operators.skew import bounded_tasks
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
@@ -27,13 +28,13 @@ def list_hits(train: DataFrame, test: DataFrame, k: int = LIST_LENGTH, liked_fro
     of their test ratings of it reaches `liked_from`. The lists take the k best candidates by item effect, by
     number of ratings and by a factor model. Lists are made only for the users who are judged.
     """
-    pairs = materialize(train.select(*PAIR).distinct())
-    praised = test.where(F.col("rating") >= liked_from).select(*PAIR).distinct().join(pairs, list(PAIR), "anti")
-    liked = materialize(keep_known_keys(materialize(praised), pairs))
-    users = materialize(liked.groupBy("user_id").agg(F.expr("count(*) AS n_liked")))
-    seen = materialize(matching(pairs, users, "user_id"))
+    fitted, seen = Ensemble.fit(train), train.select(*PAIR)
+    praised = test.where(F.col("rating") >= liked_from).select(*PAIR).distinct()
+    with bounded_tasks(train.sparkSession, fitted.bias.n):
+        praised = materialize(praised.join(seen.distinct(), list(PAIR), "anti"))
+    liked = materialize(keep_known_keys(praised, seen))
+    users = materialize(liked.select("user_id").distinct())
 
-    fitted = Ensemble.fit(train)
     bias, factors = (
         replace(model, users=materialize(model.users.join(users, "user_id", "semi")))
         for model in (fitted.bias, fitted.factors)
@@ -44,12 +45,19 @@ def list_hits(train: DataFrame, test: DataFrame, k: int = LIST_LENGTH, liked_fro
         lambda: recommend_unseen(bias, seen, k, by="item_n"),
         lambda: factors.recommend(seen, k=k),
     )
-    entries = stack("list", dict(zip(LISTS, lists))).join(liked.withColumn("liked", F.lit(True)), list(PAIR), "left")
-    hits = entries.groupBy("user_id").agg(
-        *(F.expr(f"int(count_if(liked AND list = '{name}')) AS {name}_hits") for name in LISTS),
-        F.expr("sort_array(collect_list(if(list = 'factor', struct(rank, item_id), NULL))).item_id AS factor_items"),
+    in_order = "sort_array(collect_list(if(list = '{0}', struct(rank, item_id), NULL))).item_id AS {0}_items"
+    entries = stack("list", dict(zip(LISTS, lists)))
+    with bounded_tasks(train.sparkSession, len(LISTS) * k * users.count()):
+        tops = materialize(entries.groupBy("user_id").agg(*(F.expr(in_order.format(name)) for name in LISTS)))
+    return (
+        lookup(liked, tops, "user_id", "inner")
+        .groupBy("user_id")
+        .agg(
+            F.expr("count(*) AS n_liked"),
+            *(F.expr(f"int(count_if(array_contains({name}_items, item_id))) AS {name}_hits") for name in LISTS),
+            F.expr("first(factor_items) AS factor_items"),
+        )
     )
-    return users.join(hits, "user_id")
 
 
 def hit_rates(hits: DataFrame) -> DataFrame:

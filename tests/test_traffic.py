@@ -1,11 +1,14 @@
 """How much the jobs shuffle and store for each rating, and how their tasks grow."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.models.factors import FactorModel
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
+from halfstar.queries.index import all_queries
+from halfstar.sources import scratch
 from halfstar.sources.tables import read_stars, small_table
 from tests.support import assert_same_rows, rows_of, shuffle_bytes_written, write_tables
 from tests.test_recommendations import cells_and_cosines, greatest
@@ -94,3 +97,23 @@ def test_lists_that_the_front_does_not_settle_equal_a_full_scan(spark):
 
     pairs = small_table(spark, np.argwhere(seen).tolist(), "user_id BIGINT, item_id BIGINT")
     assert_same_rows(top_inner_products(table("user", users), table("item", items), pairs, 3, shelf_size=2), expected)
+
+
+@pytest.fixture
+def scratch_tables(monkeypatch):
+    """Gets the numbers of rows and of files of each scratch table that is stored."""
+    store, sizes = scratch._store, []
+
+    def watched(*arguments):
+        stored = store(*arguments)
+        files = [name.removeprefix("file://") for name in stored.inputFiles()]
+        sizes.append((sum(pq.read_metadata(name).num_rows for name in files), len(files)))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", watched)
+    return sizes
+
+
+def test_hit_rates_store_no_list_of_all_rated_pairs(spark, crowded_dir, scratch_tables):
+    assert rows_of(all_queries()["recommendation_hit_rate"](spark, crowded_dir))
+    assert max(rows for rows, _ in scratch_tables) < N_RATINGS / 2
