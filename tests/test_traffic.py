@@ -7,10 +7,10 @@ import pytest
 from halfstar.models.factors import FactorModel
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
-from halfstar.queries.index import all_queries
+from halfstar.queries.index import all_queries, plain_sql
 from halfstar.sources import scratch
 from halfstar.sources.tables import read_stars, small_table
-from tests.support import assert_same_rows, rows_of, shuffle_bytes_written, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, shuffle_bytes_written, write_tables
 from tests.test_recommendations import cells_and_cosines, greatest
 
 N_USERS, N_ITEMS = 300, 200
@@ -117,3 +117,14 @@ def scratch_tables(monkeypatch):
 def test_hit_rates_store_no_list_of_all_rated_pairs(spark, crowded_dir, scratch_tables):
     assert rows_of(all_queries()["recommendation_hit_rate"](spark, crowded_dir))
     assert max(rows for rows, _ in scratch_tables) < N_RATINGS / 2
+
+
+def assert_shuffles_little(spark, data_dir, name, bytes_per_rating=ROW_BYTES):
+    rows, shuffled = rows_and_bytes(spark, lambda: all_queries()[name](spark, data_dir))
+    assert rows and shuffled < bytes_per_rating * N_RATINGS
+    if name in plain_sql():
+        assert_same_rows(rows, run_sql(plain_sql()[name], data_dir))
+
+
+def test_folding_in_does_not_shuffle_the_history_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "fold_in_feed_users")
