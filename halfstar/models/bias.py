@@ -7,14 +7,19 @@ twice: shrunk (`item_effect`, `user_effect`) and without a penalty (`item_raw`,
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import PENALTY
+from halfstar.functions.dates import utc_year
 from halfstar.functions.numeric import double
 from halfstar.operators.joins import KeyedRows, lookup
+from halfstar.operators.matrix import RatingMatrix
+from halfstar.operators.matrix_tiles import Rows
 from halfstar.operators.summaries import roll_up, summarize
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
@@ -75,31 +80,80 @@ def fit_user_effects(tallies: DataFrame, totals: ItemTotals, penalty: float = PE
     )
 
 
+def _fit_users_in_blocks(matrix: RatingMatrix, totals: ItemTotals, penalty: float) -> DataFrame:
+    """Like `fit_user_effects`, without shuffling a rating."""
+    mean = totals.mean
+
+    def terms(rows: Rows) -> Iterator[np.ndarray]:
+        for lam in (0.0, penalty):
+            yield rows["total"] - rows["n"] * (mean + rows["item_excess"] / (rows["item_n"] + lam))
+
+    return matrix.sums("user_id", totals.excess(), ["raw", "shrunk"], terms).selectExpr(
+        "user_id", "n AS user_n", "raw / n AS user_raw", f"shrunk / (n + {penalty}D) AS user_effect"
+    )
+
+
 @dataclass(frozen=True)
 class BiasModel:
-    """A fitted item and user model. Its two effect tables stay distributed."""
+    """A fitted item and user model. Its two effect tables stay distributed.
+
+    One that was just fitted on many ratings keeps their `matrix` for further passes over them.
+    """
 
     mean: float | None
     n: int
     penalty: float
     items: DataFrame
     users: DataFrame
+    matrix: RatingMatrix | None = None
 
     @classmethod
-    def fit(cls, ratings: DataFrame, penalty: float = PENALTY, totals: ItemTotals | None = None) -> BiasModel:
-        """Fit on valid ratings in two passes, or in one if their item totals are at hand."""
-        totals = totals or ItemTotals.of(ratings)
-        users = materialize(fit_user_effects(as_tallies(ratings), totals, penalty))
-        return cls(totals.mean, totals.n, penalty, totals.effects(penalty), users)
-
-    def predict(self, rows: DataFrame, *item_tables: DataFrame) -> DataFrame:
+    def fit(
+        cls,
+        ratings: DataFrame,
+        penalty: float = PENALTY,
+        totals: ItemTotals | None = None,
+        matrix: RatingMatrix | None = None,
+    ) -> BiasModel:
+        """Fit on valid ratings. Pass their item totals and their matrix if those are at hand."""
+        totals, matrix = totals or ItemTotals.of(ratings), matrix or RatingMatrix.if_large(ratings)
+        if matrix:
+            users = _fit_users_in_blocks(matrix, totals, penalty)
+        else:
+            users = fit_user_effects(as_tallies(ratings), totals, penalty)
+        return cls(totals.mean, totals.n, penalty, totals.effects(penalty), materialize(users), matrix)
+
+    def item_cells(self, ratings: DataFrame, *item_tables: DataFrame, by_year: bool = False) -> DataFrame:
+        """Per movie, or movie and `year`: the warm ratings' `n`, `total` and summed `user_raw` and `user_effect`.
+
+        Each cell has the `mean`, its movie's effects and the columns of further tables keyed by `item_id`.
+        """
+        items, effects, by = self.items, ("user_raw", "user_effect"), ["year"] if by_year else []
+        for table in item_tables:
+            items = items.join(table, "item_id", "left")
+
+        def terms(rows: Rows) -> Iterator[np.ndarray]:
+            yield rows["total"]
+            yield from (rows["n"] * rows[effect] for effect in effects)
+
+        if self.matrix and self.matrix.ratings.sameSemantics(ratings):
+            cells = self.matrix.sums("item_id", self.users.drop("user_n"), ["total", *effects], terms, by=by, own=items)
+        else:
+            rows = lookup(ratings, self.users, "user_id", "inner", counts=self.user_counts())
+            groups = rows.groupBy("item_id", *(utc_year().alias(name) for name in by))
+            sums = ("count(*) AS n", "sum(rating) AS total", *(f"sum({effect}) AS {effect}" for effect in effects))
+            cells = groups.agg(*map(F.expr, sums)).join(items, "item_id")
+        return cells.withColumn("mean", double(self.mean))
+
+    def predict(self, rows: DataFrame, *item_tables: DataFrame, user_tables: Sequence[DataFrame] = ()) -> DataFrame:
         """Add `mean`, both effect tables' columns and `prediction`, in which a missing effect counts as 0.
 
-        Further tables keyed by `item_id` are attached in the same shuffle.
+        Further tables keyed by `item_id` or by `user_id` are attached in the same shuffles.
         """
         with_items = KeyedRows(rows, "item_id").join(self.items, *item_tables)
         return (
-            lookup(with_items, self.users, "user_id", like=rows)
+            KeyedRows(with_items, "user_id", like=rows)
+            .join(self.users, *user_tables)
             .withColumn("mean", double(self.mean))
             .selectExpr("*", "mean + coalesce(item_effect, 0) + coalesce(user_effect, 0) AS prediction")
         )

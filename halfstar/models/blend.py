@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from halfstar.concurrency import side_by_side
 from halfstar.models.bias import BiasModel, ItemTotals
-from halfstar.models.factors import FactorModel
+from halfstar.models.factors import FactorModel, pair_matrix
 from halfstar.models.linear import LinearFit, fit_ridge
 from halfstar.sources.scratch import materialize
 
@@ -25,14 +26,19 @@ class Ensemble:
     @classmethod
     def fit(cls, ratings: DataFrame) -> Ensemble:
         """Fit both models on valid ratings."""
-        totals = ItemTotals.of(ratings)
-        fits = (lambda: BiasModel.fit(ratings, totals=totals), lambda: FactorModel.fit(ratings, totals))
+        totals, matrix = ItemTotals.of(ratings), pair_matrix(ratings)
+        fits = (partial(model.fit, ratings, totals=totals, matrix=matrix) for model in (BiasModel, FactorModel))
         return cls(*side_by_side(ratings.sparkSession, *fits))
 
     def predict_warm(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and item are known, with each model's prediction: `baseline` and `factor_prediction`."""
-        baseline = self.bias.predict_warm(materialize(rows)).selectExpr(*rows.columns, "prediction AS baseline")
-        return self.factors.predict_warm(materialize(baseline), "factor_prediction")
+        items, users = map(self.factors.named_weights, ("item", "user"))
+        return (
+            self.bias.predict(materialize(rows), items, user_tables=[users])
+            .withColumn("factor_prediction", self.factors.prediction())
+            .where("item_n IS NOT NULL AND user_n IS NOT NULL AND item_w0 IS NOT NULL AND user_w0 IS NOT NULL")
+            .selectExpr(*rows.columns, "prediction AS baseline", "factor_prediction")
+        )
 
 
 def fit_blend(pairs: DataFrame) -> LinearFit:

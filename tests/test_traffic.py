@@ -128,3 +128,7 @@ def assert_shuffles_little(spark, data_dir, name, bytes_per_rating=ROW_BYTES):
 
 def test_folding_in_does_not_shuffle_the_history_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "fold_in_feed_users")
+
+
+def test_the_blend_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "blended_model_predictions")
