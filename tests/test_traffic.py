@@ -132,3 +132,7 @@ def test_folding_in_does_not_shuffle_the_history_as_rows(large, crowded_dir):
 
 def test_the_blend_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "blended_model_predictions")
+
+
+def test_factor_predictions_do_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "factor_model_predictions")
