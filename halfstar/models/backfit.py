@@ -1,25 +1,30 @@
 """The four effects, refitted in turn so that each can correct the others.
 
-A sweep reads the ratings twice. One pass fits the users. The other takes the user effects out and sums
-what is left into cells per movie and year. The other three effects are constant within a cell, so they
+The ratings stay in the blocks of a matrix. One pass over it fits the users. Another takes the user effects out and
+sums what is left into cells per movie and year. The other three effects are constant within a cell, so they
 and both errors follow from the cells alone. A cell has `n` rows, whose residuals sum to `rest` and
-whose squared residuals sum to `squares`; test rows travel along in cells marked `held`.
+whose squared residuals sum to `squares`; test rows travel along in cells marked `held`. There are too many
+cells to store in every sweep, so they are summed once for the genres and years and again for the movies.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from halfstar.defaults import PENALTY
-from halfstar.functions.dates import utc_year
-from halfstar.functions.numeric import double, shifted_squares
+from halfstar.functions.numeric import shifted_squares
 from halfstar.models.bias import ItemTotals
-from halfstar.operators.joins import KeyedRows, lookup, pinned_both_ways
-from halfstar.operators.stacking import stack
+from halfstar.operators.joins import lookup
+from halfstar.operators.matrix import Blocked, RatingMatrix
+from halfstar.operators.matrix_tiles import Rows
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -46,6 +51,16 @@ class _YearEffects:
         arms = [f"WHEN year = {year} THEN {effect}D" for year, effect in self._effects.items() if year is not None]
         return F.expr(f"CASE WHEN year IS NULL THEN {self._effects.get(None, 0.0)}D {' '.join(arms)} ELSE 0D END")
 
+    def of_years(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Like `column`, for an array of years in which NaN stands for null."""
+        known, effects = list(self._effects), np.array([*self._effects.values(), 0.0])
+
+        def look_up(years: np.ndarray) -> np.ndarray:
+            places = pc.index_in(pa.array(years, pa.int32(), from_pandas=True), pa.array(known, pa.int32()))
+            return effects[places.fill_null(len(known)).to_numpy()]
+
+        return look_up
+
     def rows(self) -> list[tuple[int | None, int, float]]:
         """Each year with its number of training rows and its effect."""
         return [(cell.year, cell.n, self._effects[cell.year]) for cell in self._cells if not cell.held]
@@ -68,56 +83,54 @@ def backfit(
     if sweeps < 1:
         raise ValueError("backfitting needs at least one sweep")
     totals = ItemTotals.of(train)
-    centered = F.col("rating") - double(totals.mean)
-    rows = stack("held", {False: train, True: test}).select(
-        "held", "user_id", "item_id", utc_year().alias("year"), centered.alias("centered")
-    )
+    matrix = RatingMatrix(train, test)
     items = materialize(
         totals.effects(penalty)
         .join(catalog, "item_id", "left")
         .selectExpr("item_id", "genres", "item_n", "item_effect", "0D AS genre_effect")
     )
     years, progress = _YearEffects([], penalty), []
-    with pinned_both_ways(rows) as (by_item, by_user):
-        for sweep in range(1, sweeps + 1):
-            users = _fit_users(by_item, items, years, penalty)
-            movie_cells = _movie_cells(by_user, users, items)
-            genre_cells = _fit_genres(movie_cells, years, penalty)
-            genres = genre_cells.select("genres", "genre_n", "genre_effect").distinct()
-            years = _YearEffects(_take_out(genre_cells, "genre_effect", "held", "year").collect(), penalty)
-            progress.append((sweep, years.rmse(held=False), years.rmse(held=True)))
-            if sweep < sweeps:
-                items = _fit_items(movie_cells, genres, years, penalty)
+    for sweep in range(1, sweeps + 1):
+        users = _fit_users(matrix, totals.mean, items, years, penalty)
+        movie_cells = _movie_cells(matrix, totals.mean, users, items)
+        genre_cells = _fit_genres(movie_cells, years, penalty)
+        genres = genre_cells.select("genres", "genre_n", "genre_effect").distinct()
+        years = _YearEffects(_take_out(genre_cells, "genre_effect", "held", "year").collect(), penalty)
+        progress.append((sweep, years.rmse(held=False), years.rmse(held=True)))
+        if sweep < sweeps:
+            items = _fit_items(movie_cells, genres, years, penalty)
 
     spark = train.sparkSession
     effects = {
         "item_effects": items.select("item_id", "item_n", "item_effect"),
-        "user_effects": users,
+        "user_effects": users.rows,
         "genre_effects": genres,
         "year_effects": small_table(spark, years.rows(), "year INT, year_n BIGINT, year_effect DOUBLE"),
     }
     return Backfit(small_table(spark, progress, "round INT, train_rmse DOUBLE, test_rmse DOUBLE"), effects)
 
 
-def _fit_users(by_item: KeyedRows, items: DataFrame, years: _YearEffects, penalty: float) -> DataFrame:
-    rest = F.expr("centered - item_effect - genre_effect") - years.column()
-    return materialize(
-        by_item.join(items.select("item_id", "item_effect", "genre_effect"), how="inner")
-        .where("NOT held")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("user_n"), (F.sum(rest) / (F.count("*") + penalty)).alias("user_effect"))
-    )
+def _fit_users(matrix: RatingMatrix, mean: float, items: DataFrame, years: _YearEffects, penalty: float) -> Blocked:
+    year_effects = years.of_years()
 
+    def terms(rows: Rows) -> list[np.ndarray]:
+        return [rows["total"] - rows["n"] * (mean + rows["shift"] + year_effects(rows["year"]))]
 
-def _movie_cells(by_user: KeyedRows, users: DataFrame, items: DataFrame) -> DataFrame:
+    sums = matrix.sums("user_id", items.selectExpr("item_id", "item_effect + genre_effect AS shift"), ["rest"], terms)
+    users = sums.selectExpr("user_id", "n AS user_n", f"rest / (n + {penalty}D) AS user_effect")
+    return matrix.store(users, "user_id")
+
+
+def _movie_cells(matrix: RatingMatrix, mean: float, users: Blocked, items: DataFrame) -> DataFrame:
     """Cells per set, movie and year without the user effects, each with its movie's genres and effect."""
-    return materialize(
-        by_user.join(users.drop("user_n"), how="inner")
-        .withColumn("e", F.expr("centered - user_effect"))
-        .groupBy("held", "item_id", "year")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(e) AS rest"), F.expr("sum(e * e) AS squares"))
-        .join(items.select("item_id", "genres", "item_effect"), "item_id")
-    )
+
+    def terms(rows: Rows) -> list[np.ndarray]:
+        n, total = rows["n"], rows["total"]
+        rest = total - n * (mean + rows["user_effect"])
+        return [rest, rows["squares"] - total * total / n + rest * rest / n]
+
+    effects, own = users.transform(lambda table: table.drop("user_n")), items.select("item_id", "genres", "item_effect")
+    return matrix.sums("item_id", effects, ["rest", "squares"], terms, by=["held", "year"], own=own, with_held=True)
 
 
 def _take_out(cells: DataFrame, effect: str, *keys: str) -> DataFrame:

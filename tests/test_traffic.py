@@ -4,12 +4,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from halfstar.models.backfit import backfit
 from halfstar.models.factors import FactorModel
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
 from halfstar.queries.index import all_queries, plain_sql
 from halfstar.sources import scratch
-from halfstar.sources.tables import read_stars, small_table
+from halfstar.sources.tables import read_stars, read_table, small_table
 from tests.support import assert_same_rows, rows_of, run_sql, shuffle_bytes_written, write_tables
 from tests.test_recommendations import cells_and_cosines, greatest
 
@@ -136,3 +137,10 @@ def test_the_blend_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
 
 def test_factor_predictions_do_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "factor_model_predictions")
+
+
+def test_backfitting_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    train, test = read_stars(large, crowded_dir), read_stars(large, crowded_dir, "test_ratings")
+    catalog = read_table(large, crowded_dir, "movies")
+    progress, shuffled = rows_and_bytes(large, lambda: backfit(train, test, catalog, sweeps=2).progress)
+    assert len(progress) == 2 and shuffled < ROW_BYTES * N_RATINGS
