@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import PENALTY
-from halfstar.functions.numeric import double
 from halfstar.models.bias import ItemTotals
-from halfstar.operators.joins import KeyedRows, pinned_both_ways
+from halfstar.operators.matrix import Blocked, RatingMatrix
+from halfstar.operators.matrix_tiles import Rows
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize, scratch_scope
 
@@ -26,28 +27,32 @@ def joint_least_squares(ratings: DataFrame, penalty: float = PENALTY, tolerance:
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
     totals = ItemTotals.of(ratings)
-    rows = ratings.select("user_id", "item_id", (F.col("rating") - double(totals.mean)).alias("centered"))
+    mean = totals.mean
 
-    def best_given(keyed: KeyedRows, others: DataFrame, key: str, target: str) -> DataFrame:
-        """Per key, the `best` effect for explaining `target` on top of the other side's `best`."""
-        best = F.expr(f"sum({target} - best) / (count(*) + {penalty}D) AS best")
-        return keyed.join(others.drop("n")).groupBy(key).agg(F.expr("count(*) AS n"), best)
+    with scratch_scope(ratings.sparkSession) as keep:
+        matrix = RatingMatrix(ratings.drop("ts"))
 
-    with scratch_scope(ratings.sparkSession) as keep, pinned_both_ways(rows) as (by_item, by_user):
+        def best_given(others: DataFrame | Blocked, key: str, share: float, own: DataFrame | None = None) -> DataFrame:
+            """Per key, the `best` effect for explaining a `share` of the centered ratings on top of the others'."""
 
-        def respond(items: DataFrame, column: str, target: str) -> DataFrame:
+            def terms(rows: Rows) -> list[np.ndarray]:
+                return [np.nan_to_num(share * (rows["total"] - rows["n"] * mean) - rows["n"] * rows["best"])]
+
+            sums = matrix.sums(key, others, ["rest"], terms, own=own, with_unmatched=True)
+            return sums.withColumn("best", F.expr(f"rest / (n + {penalty}D)")).drop("rest")
+
+        def respond(items: DataFrame, column: str, share: float) -> DataFrame:
             """Add each item's `best` effect once the users have adapted to the item effects in `column`."""
-            users = best_given(by_item, items.selectExpr("item_id", f"{column} AS best"), "user_id", target)
-            responses = best_given(by_user, materialize(users), "item_id", target)
-            return materialize(responses.join(items.drop("n"), "item_id"))
+            users = best_given(items.selectExpr("item_id", f"{column} AS best"), "user_id", share)
+            return materialize(best_given(matrix.store(users.drop("n"), "user_id"), "item_id", share, items.drop("n")))
 
         start = totals.effects(penalty).selectExpr("item_id", "item_effect AS effect")
-        items = respond(start, "effect", "centered")
+        items = respond(start, "effect", 1.0)
         items = items.selectExpr("item_id", "n", "effect", "best - effect AS gap", "best - effect AS direction")
         largest_gap, energy = _gaps(items, penalty)
         while largest_gap >= tolerance:
             # A unit step along the direction closes each gap by `direction - best`.
-            probed = respond(items, "direction", "0")
+            probed = respond(items, "direction", 0.0)
             step = energy / probed.selectExpr(f"sum((n + {penalty}D) * direction * (direction - best))").first()[0]
             moved = {"effect": f"effect + {step}D * direction", "gap": f"gap - {step}D * (direction - best)"}
             items = probed.withColumns({name: F.expr(term) for name, term in moved.items()}).drop("best")
@@ -55,7 +60,7 @@ def joint_least_squares(ratings: DataFrame, penalty: float = PENALTY, tolerance:
             items = items.withColumn("direction", F.expr(f"gap + {energy / previous_energy}D * direction"))
 
         items = items.selectExpr("item_id", "n", "effect AS best")
-        sides = {"item": items, "user": best_given(by_item, items, "user_id", "centered")}
+        sides = {"item": items, "user": best_given(items.drop("n"), "user_id", 1.0)}
         return keep(stack("side", {side: table.toDF("id", "n", "effect") for side, table in sides.items()}))
 
 

@@ -15,8 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import side_by_side
-from halfstar.operators.skew import HotKeys, fits_broadcast, gather, shuffle_partitions
+from halfstar.operators.skew import HotKeys, fits_broadcast, shuffle_partitions
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
 
@@ -115,20 +114,6 @@ def pinned(rows: DataFrame, on: str) -> Iterator[KeyedRows]:
         keyed.release()
 
 
-@contextmanager
-def pinned_both_ways(rows: DataFrame) -> Iterator[tuple[KeyedRows, KeyedRows]]:
-    """Rows pinned by `item_id` and by `user_id`, for a job that joins on one and groups by the other in turn.
-
-    Each copy is stored in runs of the other key. While its join is a broadcast, the grouping then
-    completes inside the tasks and only one row per key is shuffled.
-    """
-    in_user_runs, in_item_runs = side_by_side(
-        rows.sparkSession, lambda: materialize(gather(rows, "user_id")), lambda: materialize(gather(rows, "item_id"))
-    )
-    with pinned(in_user_runs, "item_id") as by_item, pinned(in_item_runs, "user_id") as by_user:
-        yield by_item, by_user
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", **options: Any) -> DataFrame:
     """Join rows to one table with a row per key. The options are those of `KeyedRows`."""
     return KeyedRows(rows, on, **options).join(table, how=how)

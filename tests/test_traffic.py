@@ -144,3 +144,7 @@ def test_backfitting_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     catalog = read_table(large, crowded_dir, "movies")
     progress, shuffled = rows_and_bytes(large, lambda: backfit(train, test, catalog, sweeps=2).progress)
     assert len(progress) == 2 and shuffled < ROW_BYTES * N_RATINGS
+
+
+def test_the_joint_solve_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "joint_least_squares_effects")
