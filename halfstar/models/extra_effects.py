@@ -16,31 +16,31 @@ from halfstar.models.bias import BiasModel
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.joins import lookup
 from halfstar.operators.skew import gather
-from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize
 
 # A group's training rows and residuals, and its test rows, residuals and squared residuals. They are all
 # that is needed to fit an effect and to score any constant shift.
-_SUMS = {
-    "n": "count_if(NOT held)",
-    "fitted": "sum(if(held, 0, residual))",
-    "n_scored": "count_if(held)",
-    "tested": "sum(if(held, residual, 0))",
-    "tested_squares": "sum(if(held, residual * residual, 0))",
-}
+_SUMS = ("n", "fitted", "n_scored", "tested", "tested_squares")
 _SHIFTED_SQUARES = shifted_squares("n_scored", "tested", "tested_squares", "shift")
 
 
-def _residuals(model: BiasModel, train: DataFrame, test: DataFrame, *item_tables: DataFrame) -> DataFrame:
-    return model.residuals(stack("held", {False: train, True: test}), *item_tables)
+def _residuals(
+    model: BiasModel, train: DataFrame, test: DataFrame, *item_tables: DataFrame, by_year: bool = False
+) -> DataFrame:
+    """The terms of the sums: one row per movie, or movie and `year`, of the training set, and one per test rating."""
+    cells = model.item_cells(train, *item_tables, by_year=by_year)
+    fitted = cells.selectExpr("*", "total - n * (mean + item_effect) - user_effect AS fitted")
+    scored = model.residuals(test.withColumn("year", utc_year()) if by_year else test, *item_tables)
+    tested = scored.selectExpr("*", "1L AS n_scored", "residual AS tested", "residual * residual AS tested_squares")
+    return fitted.unionByName(tested.drop("n", "fitted"), allowMissingColumns=True)
 
 
 def _sum_by(residuals: DataFrame, *keys: Column | str) -> DataFrame:
-    return residuals.groupBy(*keys).agg(*(F.expr(f"{term} AS {name}") for name, term in _SUMS.items()))
+    return residuals.groupBy(*keys).agg(*_merged_sums())
 
 
 def _merged_sums() -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in _SUMS]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS]
 
 
 def _verdict(groups: DataFrame, penalty: float, *labels: str) -> DataFrame:
@@ -58,8 +58,9 @@ def _verdict(groups: DataFrame, penalty: float, *labels: str) -> DataFrame:
 
 def release_age_trial(model: BiasModel, train: DataFrame, test: DataFrame, catalog: DataFrame) -> DataFrame:
     """Try an effect per `age`: the year of the rating minus the release year in the title, null if either is."""
-    residuals = _residuals(model, train, test, catalog.select("item_id", release_year().alias("released")))
-    return _verdict(_sum_by(residuals, (utc_year() - F.col("released")).alias("age")), model.penalty, "age")
+    releases = catalog.select("item_id", release_year().alias("released"))
+    residuals = _residuals(model, train, test, releases, by_year=True)
+    return _verdict(_sum_by(residuals, F.expr("year - released AS age")), model.penalty, "age")
 
 
 def popularity_trial(model: BiasModel, train: DataFrame, test: DataFrame) -> DataFrame:

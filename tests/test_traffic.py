@@ -148,3 +148,7 @@ def test_backfitting_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
 
 def test_the_joint_solve_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "joint_least_squares_effects")
+
+
+def test_release_ages_do_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "release_age_effects")
