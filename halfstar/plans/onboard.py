@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stars import is_star
 from halfstar.operators.joins import lookup
+from halfstar.operators.skew import HotKeys, bounded_tasks
 from halfstar.operators.stacking import append_all, stack
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR, RATING_COLUMNS, RATING_SCHEMA, read_parquet
@@ -16,8 +17,6 @@ from halfstar.sources.versions import Version
 
 SPLITS = ("train", "test", "validation")
 
-_COPIES_PER_ROW = 1 << 16
-
 
 def store_onboarded(
     version: Version, train: str, test: str, validation: str, columns: Mapping[str, str] | None = None
@@ -44,30 +43,32 @@ def triage(train: DataFrame, test: DataFrame, validation: DataFrame) -> DataFram
     - 'kept', which no pair is twice.
     """
     rows = stack("split", dict(zip(SPLITS, (train, test, validation)))).select("split", *RATING_COLUMNS)
-    distinct = materialize(rows.where(is_star()).groupBy(*rows.columns).agg(F.expr("count(*) AS copies")))
-    newest = distinct.groupBy("split", *PAIR).agg(F.expr("max(struct(ts, rating)) AS newest"))
-    place = F.array_position(F.lit(list(SPLITS)), F.col("split"))
-    current = materialize(newest.withColumn("leaked", place > F.min(place).over(Window.partitionBy(*PAIR))))
-
-    judged = current
+    valid = rows.where(is_star())
+    hot = HotKeys.find(valid, PAIR)
+    with bounded_tasks(rows.sparkSession, rows.count()):
+        ranked = materialize(_with_standing(hot.salt(valid), *PAIR, "_salt").drop("_salt"))
+    if hot.salts:
+        # The rows of a hot pair were ranked in several lots, whose winners now meet.
+        contends = hot.is_hot() & (F.col("status") != "superseded")
+        ranked = ranked.where(~contends).unionByName(materialize(_with_standing(ranked.where(contends), *PAIR)))
+
+    may_be_cold = F.expr("status = 'kept' AND (split != 'train' OR user_id IS NULL OR item_id IS NULL)")
+    judged = doubtful = ranked.where(may_be_cold)
     for key in PAIR:
-        known = current.where("split = 'train'").select(key).distinct().withColumn(f"known_{key}", F.lit(True))
-        judged = lookup(judged, known, key, like=current)
-    status = "CASE WHEN leaked THEN 'leaked' WHEN known_user_id AND known_item_id THEN 'kept' ELSE 'cold' END AS status"
-
-    # Taking each current row away from the counts leaves the superseded copies, with no join on a hot pair.
-    taken = current.selectExpr("split", *PAIR, "newest.*", "-1L AS copies")
-    left = distinct.unionByName(taken).groupBy(*rows.columns).agg(F.expr("sum(copies) AS copies"))
+        cold = valid.groupBy(key).agg(F.expr(f"bool_and(split != 'train') AS cold_{key}")).where(f"cold_{key}")
+        judged = lookup(judged, materialize(cold), key, like=doubtful)
+    is_cold = " OR ".join(f"{key} IS NULL OR cold_{key}" for key in PAIR)
     parts = [
         rows.where(~F.coalesce(is_star(), F.lit(False))).withColumn("status", F.lit("invalid")),
-        _repeated(left.where("copies > 0")).withColumn("status", F.lit("superseded")),
-        judged.selectExpr("split", *PAIR, "newest.*", status),
+        ranked.where(~may_be_cold),
+        judged.selectExpr(*rows.columns, f"if({is_cold}, 'cold', 'kept') AS status"),
     ]
     return append_all(parts)
 
 
-def _repeated(counted: DataFrame) -> DataFrame:
-    """Each row as often as its `copies` say. Those of a very frequent row are made in many tasks."""
-    lots = counted.withColumn("first", F.expr(f"explode(sequence(1, copies, {_COPIES_PER_ROW}L))"))
-    own = F.expr(f"explode(sequence(first, least(copies, first + {_COPIES_PER_ROW - 1})))")
-    return lots.repartition(*lots.columns).withColumn("copy", own).drop("copies", "first", "copy")
+def _with_standing(rows: DataFrame, *keys: str) -> DataFrame:
+    """Set the `status` among the rows of equal keys: the newest row of the earliest split is 'kept'."""
+    place = F.array_position(F.lit(list(SPLITS)), F.col("split"))
+    before = F.lag("split").over(Window.partitionBy(*keys).orderBy(place, F.desc("ts"), F.desc("rating")))
+    status = F.when(before.isNull(), "kept").when(before == F.col("split"), "superseded").otherwise("leaked")
+    return rows.withColumn("status", status)

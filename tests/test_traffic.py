@@ -8,9 +8,10 @@ from halfstar.models.backfit import backfit
 from halfstar.models.factors import FactorModel
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
+from halfstar.plans.onboard import triage
 from halfstar.queries.index import all_queries, plain_sql
 from halfstar.sources import scratch
-from halfstar.sources.tables import read_stars, read_table, small_table
+from halfstar.sources.tables import HOLDOUTS, read_stars, read_table, small_table
 from tests.support import assert_same_rows, rows_of, run_sql, shuffle_bytes_written, write_tables
 from tests.test_recommendations import cells_and_cosines, greatest
 
@@ -152,3 +153,9 @@ def test_the_joint_solve_does_not_shuffle_the_ratings_as_rows(large, crowded_dir
 
 def test_release_ages_do_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "release_age_effects")
+
+
+def test_triage_shuffles_each_row_once(large, crowded_dir):
+    tables = [read_table(large, crowded_dir, name) for name in ("ratings", *HOLDOUTS.values())]
+    rows, shuffled = rows_and_bytes(large, lambda: triage(*tables).select("status"))
+    assert set(rows) == {("kept",)} and shuffled < 4 * ROW_BYTES * len(rows)
