@@ -10,6 +10,7 @@ from halfstar.models.blend import PARTS, Ensemble, fit_blend
 from halfstar.models.extra_effects import user_genre_affinity
 from halfstar.models.liking import LikingModel
 from halfstar.models.segments import taste_segments
+from halfstar.operators.skew import bounded_tasks
 from halfstar.operators.stacking import stack
 from halfstar.operators.summaries import summarize
 from halfstar.sources.scratch import materialize
@@ -52,4 +53,5 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the users into six segments by how single genres move their ratings."""
     train = read_stars(spark, data_dir)
     model = BiasModel.fit(train)
-    return taste_segments(model.users, user_genre_affinity(model, train, read_table(spark, data_dir, "movies")))
+    with bounded_tasks(spark, model.n):
+        return taste_segments(model.users, user_genre_affinity(model, train, read_table(spark, data_dir, "movies")))

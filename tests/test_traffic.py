@@ -6,6 +6,7 @@ import pytest
 
 from halfstar.models.backfit import backfit
 from halfstar.models.factors import FactorModel
+from halfstar.operators import skew
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
 from halfstar.plans.onboard import triage
@@ -159,3 +160,9 @@ def test_triage_shuffles_each_row_once(large, crowded_dir):
     tables = [read_table(large, crowded_dir, name) for name in ("ratings", *HOLDOUTS.values())]
     rows, shuffled = rows_and_bytes(large, lambda: triage(*tables).select("status"))
     assert set(rows) == {("kept",)} and shuffled < 4 * ROW_BYTES * len(rows)
+
+
+def test_segments_get_more_tasks_for_more_ratings(large, crowded_dir, scratch_tables, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", N_RATINGS // 6)
+    assert len(rows_of(all_queries()["user_taste_segments"](large, crowded_dir))) == N_USERS
+    assert max(scratch_tables) == (3 * N_USERS, 6) and skew.shuffle_partitions(large) == 4
