@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import support_band
 from halfstar.operators.joins import lookup
+from halfstar.operators.skew import bounded_tasks
 from halfstar.operators.stacking import stack
 from halfstar.sources.scratch import materialize, scratch_scope, successive_tables
 from halfstar.sources.tables import PAIR
@@ -83,7 +84,7 @@ def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE, pairs_per_task: in
     costs a step per range that it runs through, not one per layer. Only the last step's tables are kept.
     """
     spark = ratings.sparkSession
-    with scratch_scope(spark) as keep:
+    with scratch_scope(spark) as keep, bounded_tasks(spark, ratings.count()):
         next_pairs, next_degrees = successive_tables(spark), successive_tables(spark)
         pairs = next_pairs(ratings.select(*PAIR).distinct())
         overall = degrees = materialize(_degrees(pairs))

@@ -166,3 +166,9 @@ def test_segments_get_more_tasks_for_more_ratings(large, crowded_dir, scratch_ta
     monkeypatch.setattr(skew, "ROWS_PER_TASK", N_RATINGS // 6)
     assert len(rows_of(all_queries()["user_taste_segments"](large, crowded_dir))) == N_USERS
     assert max(scratch_tables) == (3 * N_USERS, 6) and skew.shuffle_partitions(large) == 4
+
+
+def test_the_core_gets_more_tasks_for_more_ratings(large, crowded_dir, scratch_tables, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", N_RATINGS // 6)
+    assert len(rows_of(all_queries()["dense_rating_core"](large, crowded_dir))) == N_USERS + N_ITEMS
+    assert max(scratch_tables) == (N_RATINGS, 6) and skew.shuffle_partitions(large) == 4
