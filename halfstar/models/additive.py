@@ -43,20 +43,9 @@ def residual_cells(ratings: DataFrame, catalog: DataFrame, bias: BiasModel) -> D
     This one pass serves every basis and form. Ratings meet only the user table; item effects and
     genres are attached after the ratings have shrunk to one row per movie and year.
     """
-    item_years = (
-        lookup(ratings, bias.users, "user_id", "inner", counts=bias.user_counts())
-        .groupBy("item_id", utc_year().alias("year"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(rating) AS total"),
-            *(F.expr(f"sum({user}) AS {user}") for _, user in BASES.values()),
-        )
-    )
     residuals = [f"sum(total - n * (mean + {item}) - {user}) AS {basis}" for basis, (item, user) in BASES.items()]
     return (
-        item_years.join(bias.items, "item_id")
-        .join(catalog.select("item_id", "genres"), "item_id", "left")
-        .withColumn("mean", double(bias.mean))
+        bias.item_cells(ratings, catalog.select("item_id", "genres"), by_year=True)
         .groupBy("genres", "year")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"), *map(F.expr, residuals))
     )

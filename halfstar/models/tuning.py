@@ -8,9 +8,10 @@ training and held-out rows are grouped by user together, and no user table is bu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from halfstar.functions.numeric import double, shifted_squares
 from halfstar.models.additive import genre_formula
 from halfstar.models.bias import BiasModel, ItemTotals
 from halfstar.operators.joins import lookup
+from halfstar.operators.matrix import RatingMatrix
+from halfstar.operators.matrix_tiles import Rows
 from halfstar.operators.skew import gather
 from halfstar.operators.stacking import append_all, stack
 from halfstar.operators.summaries import roll_up, summarize
@@ -31,6 +34,9 @@ FOLDS = 5
 _PENALTIES_PER_PASS = 30
 _TIE_DECIMALS = 13
 
+# The task of a block holds three sums per penalty for each of its users.
+_PENALTIES_PER_BLOCK_PASS = 7
+
 
 def _each(values: Sequence[float]) -> Column:
     return F.expr(f"explode(array({', '.join(f'{value}D' for value in values)}))")
@@ -61,10 +67,37 @@ def _error_sums(rows: DataFrame, grid: Sequence[float], by: Sequence[str] = ())
         )
         return users.where("user_n > 0 AND m > 0").selectExpr(*by, "user_n", "m", "inline(sums)")
 
+    return _over_users(one_pass, grid, _PENALTIES_PER_PASS, by)
+
+
+def _error_sums_in_blocks(matrix: RatingMatrix, totals: ItemTotals, grid: Sequence[float]) -> DataFrame:
+    """Like `_error_sums`, from a matrix of the training and held-out ratings."""
+    mean = totals.mean
+
+    def one_pass(penalties: Sequence[float]) -> DataFrame:
+        def terms(rows: Rows) -> Iterator[np.ndarray]:
+            n, total, held = rows["n"].astype(float), rows["total"], rows["held"].astype(float)
+            fitted, spread = 1 - held, rows["squares"] - total * total / n
+            yield held * n
+            for penalty in penalties:
+                e = total - n * mean - n * rows["item_excess"] / (rows["item_n"] + penalty)
+                yield from (fitted * e, held * e, held * (spread + e * e / n))
+
+        names = [f"{name}{step}" for step in range(len(penalties)) for name in "stq"]
+        sums = [f"struct({lam}D AS item_lam, s{i} AS s, t{i} AS t, q{i} AS q)" for i, lam in enumerate(penalties)]
+        users = matrix.sums("user_id", totals.excess(), ["m", *names], terms, with_held=True).where("n > m AND m > 0")
+        return users.selectExpr("n - bigint(m) AS user_n", "bigint(m) AS m", f"inline(array({', '.join(sums)}))")
+
+    return _over_users(one_pass, grid, _PENALTIES_PER_BLOCK_PASS)
+
+
+def _over_users(
+    one_pass: Callable[[Sequence[float]], DataFrame], grid: Sequence[float], per_pass: int, by: Sequence[str] = ()
+) -> DataFrame:
     if not grid or min(grid) < 0 or len(set(grid)) < len(grid):
         raise ValueError(f"a grid needs one or more different penalties, none negative, not {grid}")
     return (
-        append_all(map(one_pass, batched(grid, _PENALTIES_PER_PASS)))
+        append_all(map(one_pass, batched(grid, per_pass)))
         .groupBy(*by, "item_lam", "user_n")
         .agg(*map(F.expr, ("sum(m) AS m", "sum(q) AS q", "sum(s * t) AS st", "sum(m * s * s) AS mss")))
     )
@@ -80,7 +113,11 @@ def _scores(sums: DataFrame, points: DataFrame, user_penalty: str) -> DataFrame:
     return points.join(F.broadcast(scores), points.columns, "left").fillna(0, "n_scored")
 
 
-def _holdout_sums(train: DataFrame, test: DataFrame, totals: ItemTotals, grid: Sequence[float]) -> DataFrame:
+def _holdout_sums(
+    train: DataFrame, test: DataFrame, totals: ItemTotals, grid: Sequence[float], matrix: RatingMatrix | None = None
+) -> DataFrame:
+    if matrix := matrix or RatingMatrix.if_large(train, test):
+        return _error_sums_in_blocks(matrix, totals, grid)
     rows = stack("held", {False: train, True: test}).select(
         "held", "user_id", "item_id", (F.col("rating") - double(totals.mean)).alias("centered")
     )
@@ -96,21 +133,25 @@ def _mark_best(curve: DataFrame, *penalties: str) -> DataFrame:
 
 
 def penalty_curve(
-    train: DataFrame, test: DataFrame, grid: Sequence[float] = GRID, totals: ItemTotals | None = None
+    train: DataFrame,
+    test: DataFrame,
+    grid: Sequence[float] = GRID,
+    totals: ItemTotals | None = None,
+    matrix: RatingMatrix | None = None,
 ) -> DataFrame:
     """The test error of the item and user model per shared penalty: `lam`, `n_scored`, `rmse`, `is_best`."""
-    sums = _holdout_sums(train, test, totals or ItemTotals.of(train), grid).withColumnRenamed("item_lam", "lam")
+    sums = _holdout_sums(train, test, totals or ItemTotals.of(train), grid, matrix).withColumnRenamed("item_lam", "lam")
     points = small_table(train.sparkSession, zip(grid), "lam DOUBLE")
     return _mark_best(_scores(sums, points, "lam"), "lam")
 
 
 def fit_tuned(train: DataFrame, test: DataFrame, grid: Sequence[float] = GRID) -> tuple[BiasModel, DataFrame]:
     """The item and user model at the penalty that does best on the test set, and the curve behind that choice."""
-    totals = ItemTotals.of(train)
-    curve = penalty_curve(train, test, grid, totals)
+    totals, matrix = ItemTotals.of(train), RatingMatrix.if_large(train, test)
+    curve = penalty_curve(train, test, grid, totals, matrix)
     points = curve.collect()
     best = next(point.lam for point in points if point.is_best)
-    return BiasModel.fit(train, best, totals), small_table(train.sparkSession, points, curve.schema)
+    return BiasModel.fit(train, best, totals, matrix), small_table(train.sparkSession, points, curve.schema)
 
 
 def penalty_surface(

@@ -172,3 +172,7 @@ def test_the_core_gets_more_tasks_for_more_ratings(large, crowded_dir, scratch_t
     monkeypatch.setattr(skew, "ROWS_PER_TASK", N_RATINGS // 6)
     assert len(rows_of(all_queries()["dense_rating_core"](large, crowded_dir))) == N_USERS + N_ITEMS
     assert max(scratch_tables) == (N_RATINGS, 6) and skew.shuffle_partitions(large) == 4
+
+
+def test_an_erasure_shuffles_the_ratings_as_rows_only_to_remove_users(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "erase_users", bytes_per_rating=4 * ROW_BYTES)
