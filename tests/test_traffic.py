@@ -176,3 +176,7 @@ def test_the_core_gets_more_tasks_for_more_ratings(large, crowded_dir, scratch_t
 
 def test_an_erasure_shuffles_the_ratings_as_rows_only_to_remove_users(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "erase_users", bytes_per_rating=4 * ROW_BYTES)
+
+
+def test_comparing_bases_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "compare_residual_bases")
