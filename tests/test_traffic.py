@@ -180,3 +180,7 @@ def test_an_erasure_shuffles_the_ratings_as_rows_only_to_remove_users(large, cro
 
 def test_comparing_bases_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "compare_residual_bases")
+
+
+def test_the_leaderboard_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "model_leaderboard")
