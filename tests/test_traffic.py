@@ -188,3 +188,7 @@ def test_the_leaderboard_does_not_shuffle_the_ratings_as_rows(large, crowded_dir
 
 def test_selecting_a_model_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "select_and_publish_model")
+
+
+def test_refitting_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "refit_on_development_set")
