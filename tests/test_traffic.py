@@ -192,3 +192,7 @@ def test_selecting_a_model_does_not_shuffle_the_ratings_as_rows(large, crowded_d
 
 def test_refitting_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "refit_on_development_set")
+
+
+def test_popularity_bands_do_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "popularity_effects")
