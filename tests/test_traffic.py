@@ -196,3 +196,7 @@ def test_refitting_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
 
 def test_popularity_bands_do_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "popularity_effects")
+
+
+def test_the_final_validation_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "final_validation")
