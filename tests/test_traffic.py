@@ -200,3 +200,7 @@ def test_popularity_bands_do_not_shuffle_the_ratings_as_rows(large, crowded_dir)
 
 def test_the_final_validation_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "final_validation")
+
+
+def test_the_genre_model_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
+    assert_shuffles_little(large, crowded_dir, "model_genre")
