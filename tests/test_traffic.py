@@ -1,5 +1,7 @@
 """How much the jobs shuffle and store for each rating, and how their tasks grow."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -204,3 +206,20 @@ def test_the_final_validation_does_not_shuffle_the_ratings_as_rows(large, crowde
 
 def test_the_genre_model_does_not_shuffle_the_ratings_as_rows(large, crowded_dir):
     assert_shuffles_little(large, crowded_dir, "model_genre")
+
+
+def test_many_blocks_are_multiplied_in_waves_that_each_shuffle_a_part(spark, monkeypatch):
+    cells, _, cosines = scattered_cells(spark)
+    store, marks = scratch._store, [shuffle_bytes_written(spark)]
+
+    def watched(*arguments):
+        assert spark.conf.get(scratch._SHUFFLE_CLEANUP) == "true"
+        stored = store(*arguments)
+        marks.append(shuffle_bytes_written(spark))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", watched)
+    found = rows_of(ItemCosines.of(cells, cells_per_block=2100).nearest(3).drop("n_common", "rank"))
+    steps = [after - before for before, after in pairwise([*marks, shuffle_bytes_written(spark)])]
+    assert_same_rows(found, [(i, j, cosines[i, j]) for i in range(60) for j in greatest(cosines[i], 3)], tolerance=2e-9)
+    assert max(steps) < 0.4 * sum(steps)
