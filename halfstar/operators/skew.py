@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -41,6 +41,13 @@ def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     settings = {name: min(as_bytes(spark.conf.get(name)), ROWS_PER_TASK * _STORED_ROW_BYTES) for name in _TASK_SIZES}
     settings["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
+    with session_settings(spark, settings):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Change some settings for the steps that run inside the block."""
     before = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():

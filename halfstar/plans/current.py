@@ -49,7 +49,7 @@ class CurrentRatings:
 
     def merge(self, events: DataFrame) -> None:
         """Merge one batch of feed events."""
-        with self._ledger.batch() as record:
+        with self._ledger.batch(expected_rows=events.count()) as record:
             record(CURRENT, events.where(is_star()))
 
     def compact(self) -> None:

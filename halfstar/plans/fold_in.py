@@ -47,7 +47,8 @@ class FoldedModel:
         if self._ledger.last_notes() is not None:
             return
         valid = ratings.where(is_star())
-        with self._ledger.batch() as record:
+        n_users = valid.agg(F.approx_count_distinct("user_id")).first()[0]
+        with self._ledger.batch(expected_rows=n_users) as record:
             totals, matrix = ItemTotals.of(valid), pair_matrix(valid)
             factors = FactorModel.fit(valid, totals, self._rank, matrix=matrix).items.drop("w0")
             effects = totals.effects(self._penalty).selectExpr("item_id", "item_n AS n", "item_effect AS w0")
@@ -61,7 +62,8 @@ class FoldedModel:
         with self._ledger.batch() as record:
             fresh = first_deliveries(self._ledger, record, events)
             added = record(self._sums, self._equations(pair_matrix(fresh), self._ledger.read(self._items)))
-            sums = self._sums.combine(self._ledger.read_matching(self._sums, added).unionByName(added))
+            earlier = self._ledger.read_joined(self._sums, added.select("user_id"))
+            sums = self._sums.combine(earlier.unionByName(added))
             record(self._users, solve(sums, self._rank, self._penalty))
 
     def model(self) -> FactorModel:

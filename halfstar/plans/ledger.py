@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.functions.dates import utc_day
 from halfstar.operators.joins import KeyedRows
-from halfstar.operators.skew import fits_broadcast, shuffle_partitions
+from halfstar.operators.skew import ROWS_PER_TASK, fits_broadcast, session_settings, shuffle_partitions
 from halfstar.operators.stacking import append_all
 from halfstar.sources.buckets import MAX_BUCKETS, narrowed_to, read_bucketed
 from halfstar.sources.filesystem import matching_names, stored_bytes
@@ -36,6 +36,7 @@ BUCKET_BYTES = 128 << 20
 # How long a reader may go on with versions that a merge has replaced.
 GRACE_SECONDS = 3600.0
 
+_COLUMN_BYTES = 8
 _DAY_FOLDER = "day_number"
 _NO_DAY = -1
 
@@ -131,12 +132,13 @@ class Ledger:
         return next((version.notes for version in self._output.history()), None)
 
     @contextmanager
-    def batch(self, **notes: Any) -> Iterator[Recorder]:
+    def batch(self, expected_rows: int = 0, **notes: Any) -> Iterator[Recorder]:
         """Yield a function that records one table's changes and returns them as stored.
 
-        Readers, inside the block too, see none of the changes until the block has ended.
+        Readers, inside the block too, see none of the changes until the block has ended. A large batch should name the
+        `expected_rows` of its bucketed tables, or they are written a second time, into more buckets.
         """
-        with self._publish(notes, replacing=0, batches=1) as version:
+        with self._publish(notes, replacing=0, batches=1, expected_rows=expected_rows) as version:
 
             def record(table: KeyedTable, rows: DataFrame) -> DataFrame:
                 return _write(version, table, table.combine(rows.to(StructType.fromDDL(table.schema))))
@@ -173,6 +175,10 @@ class Ledger:
 
     def read_matching(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """The current rows of a bucketed table that agree with one of `rows` in the bucket columns."""
+        return table.combine(self.read_joined(table, rows.select(*table.bucket_by).distinct()))
+
+    def read_joined(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """Each version's rows of a bucketed table, joined to `rows` on the bucket columns and not yet combined."""
         scans = [self._bucketed(table, version) for version in _holding(table, self._live_versions())]
         if not all(fits_broadcast(scan) for scan, _ in scans):
             narrow = narrowed_to(rows.select(*table.bucket_by).to(scans[0][0].select(*table.bucket_by).schema))
@@ -183,7 +189,8 @@ class Ledger:
             _join_in_buckets(table, append_all(scan for scan, own in scans if own == buckets), buckets, rows, "inner")
             for buckets in {own for _, own in scans}
         ]
-        return table.combine(append_all([self._scan(table, []), *found]))
+        carried = (F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes if name not in table.bucket_by)
+        return append_all([self._scan(table, []).select("*", *carried), *found])
 
     def compact(self) -> None:
         """Store every table's current rows as one version."""
@@ -203,8 +210,8 @@ class Ledger:
             return self._scan(table, folders)
         changes = self._scan(table, folders[:-1])
         if table.bucket_by:
-            oldest = self._bucketed(table, versions[-1])
-            touched, rest = (_join_in_buckets(table, *oldest, changes, how) for how in ("semi", "anti"))
+            oldest, keys = self._bucketed(table, versions[-1]), changes.select(*table.bucket_by).distinct()
+            touched, rest = (_join_in_buckets(table, *oldest, keys, how) for how in ("semi", "anti"))
         elif fits_broadcast(keys := changes.select(*table.keys)):
             base = KeyedRows(self._scan(table, folders[-1:]), table.keys, null_safe=True)
             touched, rest = (base.join(keys, how=how) for how in ("semi", "anti"))
@@ -216,12 +223,13 @@ class Ledger:
         folder, buckets = f"{version.path}/{table.name}", version.notes["buckets"]
         return read_bucketed(self._spark, folder, table.schema, table.bucket_by, buckets), buckets
 
-    def _buckets_for(self, versions: Sequence[Version]) -> int:
+    def _buckets_for(self, versions: Sequence[Version], expected_rows: int = 0) -> int:
         """A bucket per core, doubled until the buckets of all these versions' rows are within their size."""
         buckets = min(shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism)
         for table in (table for table in self._tables if table.bucket_by):
             size = sum(stored_bytes(self._spark, f"{own.path}/{table.name}") for own in _holding(table, versions))
-            while size > buckets * self._bucket_bytes:
+            size += expected_rows * _COLUMN_BYTES * len(table.schema.split(","))
+            while size > buckets * self._bucket_bytes or expected_rows > buckets * ROWS_PER_TASK:
                 buckets *= 2
         return min(buckets, MAX_BUCKETS)
 
@@ -242,13 +250,15 @@ class Ledger:
                     _write(version, table, self._combined(table, merged))
 
     @contextmanager
-    def _publish(self, notes: dict[str, Any], replacing: int, batches: int) -> Iterator[Version]:
+    def _publish(
+        self, notes: dict[str, Any], replacing: int, batches: int, expected_rows: int = 0
+    ) -> Iterator[Version]:
         """Open a version that takes the place of the newest `replacing` ones, and afterwards free what is due."""
         live = self._live_versions()
         lineage = {
             "batches": batches,
             "rests_on": [version.number for version in live[replacing:]],
-            "buckets": self._buckets_for(live[:replacing]),
+            "buckets": self._buckets_for(live[:replacing], expected_rows),
         }
         with self._output.publish(**(notes | lineage)) as version:
             yield version
@@ -272,13 +282,16 @@ def _holding(table: KeyedTable, versions: Sequence[Version]) -> list[Version]:
 
 
 def _join_in_buckets(table: KeyedTable, stored: DataFrame, buckets: int, rows: DataFrame, how: str) -> DataFrame:
-    keys = rows.select(*table.bucket_by).distinct().repartition(buckets, *table.bucket_by)
-    return stored.join(keys.hint("shuffle_hash"), list(table.bucket_by), how)
+    return stored.join(rows.repartition(buckets, *table.bucket_by).hint("shuffle_hash"), list(table.bucket_by), how)
 
 
 def _write(version: Version, table: KeyedTable, rows: DataFrame) -> DataFrame:
     if table.bucket_by:
-        return version.write_bucketed(table.name, rows, table.bucket_by, version.notes["buckets"])
+        # With a partition per bucket, the shuffle that combines a key's rows also deals them into their buckets.
+        buckets = version.notes["buckets"]
+        aligned = {"spark.sql.shuffle.partitions": buckets} if list(table.keys) == list(table.bucket_by) else {}
+        with session_settings(rows.sparkSession, aligned):
+            return version.write_bucketed(table.name, rows, table.bucket_by, buckets)
     if table.by_day_of:
         filed = rows.withColumn(_DAY_FOLDER, day_number(table.by_day_of)).hint("rebalance", _DAY_FOLDER)
         return version.write(table.name, filed, partition_by=[_DAY_FOLDER]).drop(_DAY_FOLDER)

@@ -34,7 +34,7 @@ class RefreshedModel:
     def start(self, ratings: DataFrame) -> BiasModel:
         """The stored model of the rating history alone, whatever was applied since. An empty folder gets it fitted."""
         if self._sums.last_notes() is None:
-            with self._sums.batch(history_only=True) as record:
+            with self._sums.batch(expected_rows=ratings.count(), history_only=True) as record:
                 self._add(record, ratings.where(is_star()))
         if self._sums.last_notes()["history_only"]:
             return self._publish()
@@ -45,7 +45,7 @@ class RefreshedModel:
 
     def apply(self, events: DataFrame) -> BiasModel:
         """Add the valid events whose ids have not been applied before, and return the stored model."""
-        with self._sums.batch(history_only=False) as record:
+        with self._sums.batch(expected_rows=events.count(), history_only=False) as record:
             self._add(record, first_deliveries(self._sums, record, events))
         return self._publish()
 

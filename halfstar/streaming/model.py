@@ -63,7 +63,7 @@ class LiveModel(LedgerJob):
     def add_history(self, ratings: DataFrame) -> None:
         """Store the model of the ratings that predate the feed, unless the job has started already."""
         if self.ledger.last_notes() is None:
-            with self.ledger.batch() as record:
+            with self.ledger.batch(expected_rows=ratings.count()) as record:
                 self.apply(as_events(ratings), record)
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:

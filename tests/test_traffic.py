@@ -11,6 +11,7 @@ from halfstar.models.factors import FactorModel
 from halfstar.operators import skew
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
+from halfstar.plans.ledger import Ledger, Summed
 from halfstar.plans.onboard import triage
 from halfstar.queries.index import all_queries, plain_sql
 from halfstar.sources import scratch
@@ -223,3 +224,14 @@ def test_many_blocks_are_multiplied_in_waves_that_each_shuffle_a_part(spark, mon
     steps = [after - before for before, after in pairwise([*marks, shuffle_bytes_written(spark)])]
     assert_same_rows(found, [(i, j, cosines[i, j]) for i in range(60) for j in greatest(cosines[i], 3)], tolerance=2e-9)
     assert max(steps) < 0.4 * sum(steps)
+
+
+def test_a_large_batch_is_shuffled_and_written_once(large, tmp_path):
+    table, n = Summed("sums", "user_id BIGINT, n BIGINT", ["user_id"], bucket_by=["user_id"]), 20_000
+    ledger = Ledger(large, str(tmp_path), [table], bucket_bytes=30_000)
+    before = shuffle_bytes_written(large)
+    with ledger.batch(expected_rows=n) as record:
+        record(table, large.range(n).selectExpr("xxhash64(id) AS user_id", "1L AS n"))
+    assert shuffle_bytes_written(large) - before < 1.5 * ROW_BYTES * n
+    assert ledger.last_notes()["buckets"] == 16 and not ledger.superseded()
+    assert ledger.read(table).count() == n and skew.shuffle_partitions(large) == 4
