@@ -2,7 +2,8 @@
 
 Users and movies are each dealt into blocks, and the ratings of two blocks form a tile. The tiles are stored in
 buckets of either side, so no pass shuffles them again. A pass sends each tile the values of its distinct users or
-movies, and the task of a block completes all its sums. So neither ratings nor partial sums travel.
+movies, and the task of a block completes all its sums. Where an id has so many ratings in a tile that its sums are
+fewer than its partners' values, they are made where those values lie and sent in their place. No rating travels.
 
 The ratings of a hot user or movie lie in tiles of their own, spread over all blocks, and only their sums are merged.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import side_by_side
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_year
-from halfstar.operators.matrix_tiles import Terms, block_sums, parcels_for, pieces_of, tile_of
+from halfstar.operators.matrix_tiles import Summation, Terms, block_sums, parcels_for, pieces_of, tile_of
 from halfstar.operators.skew import HotKeys, fits_broadcast
 from halfstar.operators.stacking import stack
 from halfstar.sources.buckets import read_bucketed, write_bucketed
@@ -38,7 +39,7 @@ _CALENDAR = (2**31 - 1) * SECONDS_PER_DAY
 _OPPOSITE = dict(zip(PAIR, PAIR[::-1]))
 _LABELS = {"held": "BOOLEAN", "year": "INT"}
 _TILE = "tile BIGINT, user_ids BINARY, item_ids BINARY, rows BINARY"
-_PARCELS = "_block INT, _tile BIGINT, _parcel BINARY"
+_PARCELS = "_block INT, _tile BIGINT, _parcel BINARY, _ahead BINARY"
 
 # Parquet options under which only a few tiles, which are compressed already, are buffered at once.
 _LARGE_VALUES = {
@@ -119,9 +120,10 @@ class RatingMatrix:
         placed = (others.placed if isinstance(others, Blocked) else self._placed(others, other)).drop("_copy")
         types = {key: "BIGINT", **{label: _LABELS[label] for label in by}, "n": "BIGINT"}
         types |= dict.fromkeys(names, "DOUBLE")
+        job = Summation(key, other, by, names, terms, with_held, with_unmatched)
 
         def deal(tiles: pa.Table, table: pa.Table) -> pa.Table:
-            return parcels_for(tiles, table, other)
+            return parcels_for(tiles, table, job)
 
         def in_blocks(chosen: str, joined: DataFrame | None) -> DataFrame:
             carried = {} if joined is None else dict(joined.dtypes) | {key: "BIGINT"}
@@ -129,14 +131,14 @@ class RatingMatrix:
             def add_up(tiles: pa.Table, sent: pa.Table) -> pa.Table:
                 if not len(tiles):
                     return pa.table({})
-                sums = block_sums(tiles, sent, keys, names, terms, with_held, with_unmatched)
+                sums = block_sums(tiles, sent, job)
                 if not carried:
                     return sums
                 table = sent.select(list(carried)).filter(sent["_tile"].is_null())
                 return sums.join(table, key, join_type="inner", use_threads=False)
 
             asking = self._tiles[other].where(chosen)
-            asking = asking.selectExpr(f"{other}_block", f"{key}_block AS target", "tile", f"{other}s AS ids")
+            asking = asking.selectExpr(f"{other}_block", f"{key}_block AS target", "tile", f"{other}s AS ids", "rows")
             sent = asking.groupBy(f"{other}_block").cogroup(placed.groupBy("_block")).applyInArrow(deal, _PARCELS)
             if joined is not None:
                 sent = sent.unionByName(self._placed(joined, key).drop("_copy"), allowMissingColumns=True)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,30 @@ Rows = Mapping[str, np.ndarray]
 Terms = Callable[[Rows], Iterable[np.ndarray]]
 
 
+class Summation(NamedTuple):
+    """What a pass adds up: see `RatingMatrix.sums`."""
+
+    key: str
+    other: str
+    by: Sequence[str]
+    names: Sequence[str]
+    terms: Terms
+    with_held: bool
+    with_unmatched: bool
+
+    def add(self, sums: np.ndarray, rows: Rows, values: Rows, group: np.ndarray, is_due: np.ndarray) -> None:
+        """Add the `n` and the terms of a tile's due rows to their groups' sums, given their partners' values."""
+        is_matched = self.with_unmatched or ~np.isnan(next(iter(values.values())))[rows[self.other]]
+        counts = is_due & (self.with_held | ~rows["held"]) & is_matched
+        chosen = slice(None) if counts.all() else np.flatnonzero(counts)
+        partners, group = rows[self.other][chosen].astype(np.intp), group[chosen].astype(np.intp)
+        rows = {name: rows[name][chosen] for name in rows.keys() - PAIR}
+        rows |= {name: column[partners] for name, column in values.items()}
+        sums[0] += np.bincount(group, rows["n"], sums.shape[1])
+        for total, term in zip(sums[1:], self.terms(rows), strict=True):
+            total += np.bincount(group, term, len(total))
+
+
 def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tally a bounded number of rows at a time, and pack those of each `tile` into one `piece`."""
     while waiting := _next_rows(batches):
@@ -46,41 +71,60 @@ def tile_of(pieces: pa.Table) -> pa.Table:
     return pa.table({"tile": pieces["tile"][:1], **ids, "rows": [pack(rows.sort_by("user_id"))]})
 
 
-def parcels_for(tiles: pa.Table, table: pa.Table, key: str) -> pa.Table:
-    """Per tile, the table's values in the order of the tile's `ids`. They are null for an id that the table lacks."""
-    ids = [unpack(parcel)[key].combine_chunks() for parcel in tiles["ids"]]
-    places = pc.index_in(pa.chunked_array(ids, pa.int64()), table[key].combine_chunks(), skip_nulls=True)
-    values, ends = table.drop_columns([key, "_block"]).combine_chunks(), np.cumsum([0, *map(len, ids)])
-    parcels = [pack(values.take(places[first:stop])) for first, stop in pairwise(ends)]
-    return pa.table({"_block": tiles["target"], "_tile": tiles["tile"], "_parcel": pa.array(parcels, pa.binary())})
-
-
-def block_sums(
-    tiles: pa.Table,
-    parcels: pa.Table,
-    keys: Sequence[str],
-    names: Sequence[str],
-    terms: Terms,
-    with_held: bool,
-    with_unmatched: bool,
-) -> pa.Table:
-    """Per `keys` of one block, `n` and the summed terms. Only one tile is unpacked whole at a time."""
+def parcels_for(tiles: pa.Table, table: pa.Table, job: Summation) -> pa.Table:
+    """Per tile, some sums that are made `_ahead`, and in a `_parcel` the table's values that the other sums need.
+
+    The values are in the order of the tile's `ids`. They are null if the table lacks an id or no sum needs it.
+    """
+    ids = [unpack(parcel)[job.other].combine_chunks() for parcel in tiles["ids"]]
+    places = pc.index_in(pa.chunked_array(ids, pa.int64()), table[job.other].combine_chunks(), skip_nulls=True)
+    values, ends = table.drop_columns([job.other, "_block"]).combine_chunks(), np.cumsum([0, *map(len, ids)])
+    parcels, sums = [], []
+    for packed, (first, stop) in zip(tiles["rows"], pairwise(ends)):
+        ahead, is_needed = _sums_ahead(unpack(packed), values.take(places[first:stop]), job)
+        parcels.append(pack(values.take(pc.if_else(is_needed, places[first:stop], None))))
+        sums.append(ahead)
+    sent = {"_parcel": pa.array(parcels, pa.binary()), "_ahead": pa.array(sums, pa.binary())}
+    return pa.table({"_block": tiles["target"], "_tile": tiles["tile"], **sent})
+
+
+def _sums_ahead(tile: pa.Table, values: pa.Table, job: Summation) -> tuple[bytes | None, np.ndarray]:
+    """The sums of the ids whose sums are fewer than their partners' values, and which values the other ids need.
+
+    A group of sums is named by one `row` of the tile that belongs to it.
+    """
+    owners, partners = (tile[key].to_numpy() for key in (job.key, job.other))
+    shares = np.bincount(owners, values.num_columns / np.bincount(partners)[partners])
+    width = len(job.names) + 1
+    likely = np.flatnonzero((shares > width)[owners])
+    examples, group = _labelled(owners[likely], [tile[label].take(likely) for label in job.by])
+    examples = likely[examples]
+    is_ahead = shares > width * np.maximum(np.bincount(owners[examples], minlength=len(shares)), 1)
+    is_sent = is_ahead[owners[examples]]
+    is_needed = np.bincount(partners[~is_ahead[owners]], minlength=len(values)) > 0
+    if width * np.count_nonzero(is_sent) >= values.num_columns * np.count_nonzero(~is_needed):
+        return None, np.ones(len(values), bool)
+    sums = np.zeros((width, len(examples)))
+    job.add(sums, _arrays(tile.take(likely)), _arrays(values), group, is_ahead[owners[likely]])
+    return pack(pa.table([examples, *sums], names=["row", *map(str, range(width))]).filter(is_sent)), is_needed
+
+
+def block_sums(tiles: pa.Table, parcels: pa.Table, job: Summation) -> pa.Table:
+    """Per key and labels of one block, `n` and the summed terms. Only one tile is unpacked whole at a time."""
     tiles = tiles.sort_by("tile")
-    groups, places = _groups(tiles, keys[0], keys[1:])
-    (other,) = set(PAIR) - {keys[0]}
-    parcel_of = dict(zip(parcels["_tile"].to_pylist(), parcels["_parcel"]))
-    n, sums = np.zeros(len(groups)), np.zeros((len(names), len(groups)))
+    groups, places = _groups(tiles, job.key, job.by)
+    sent = dict(zip(parcels["_tile"].to_pylist(), zip(parcels["_parcel"], parcels["_ahead"])))
+    sums = np.zeros((len(job.names) + 1, len(groups)))
     for tile, packed, group in zip(tiles["tile"].to_pylist(), tiles["rows"], places):
-        rows, values = _arrays(unpack(packed)), _arrays(unpack(parcel_of[tile]))
-        partners = rows[other].astype(np.intp)
-        rows |= {name: column[partners] for name, column in values.items()}
-        counts = (with_held | ~rows["held"]) & (with_unmatched | ~np.isnan(rows[next(iter(values))]))
-        chosen = slice(None) if counts.all() else np.flatnonzero(counts)
-        rows, group = {name: rows[name][chosen] for name in rows.keys() - PAIR}, group[chosen].astype(np.intp)
-        n += np.bincount(group, rows["n"], len(groups))
-        for total, term in zip(sums, terms(rows), strict=True):
-            total += np.bincount(group, term, len(groups))
-    summed = pa.table([*groups.columns, n.astype(np.int64), *sums], names=[*groups.column_names, "n", *names])
+        rows, (values, ahead) = _arrays(unpack(packed)), sent[tile]
+        is_due = np.ones(rows[job.key].max() + 1, bool)
+        if ahead.is_valid:
+            examples, *made = _arrays(unpack(ahead)).values()
+            sums[:, group[examples]] += made
+            is_due[rows[job.key][examples]] = False
+        job.add(sums, rows, _arrays(unpack(values)), group, is_due[rows[job.key]])
+    n = sums[0].astype(np.int64)
+    summed = pa.table([*groups.columns, n, *sums[1:]], names=[*groups.column_names, "n", *job.names])
     return summed if n.all() else summed.filter(n > 0)
 
 
@@ -94,15 +138,21 @@ def _groups(tiles: pa.Table, key: str, labels: Sequence[str]) -> tuple[pa.Table,
         return pa.table({key: distinct}), places
 
     owners, labelled = np.concatenate(places), unpack_all(tiles["rows"], labels)
+    examples, numbers = _labelled(owners, labelled.columns)
+    groups = labelled.take(examples).add_column(0, key, distinct.take(owners[examples]))
+    return groups, np.split(numbers, np.cumsum([*map(len, places)])[:-1])
+
+
+def _labelled(owners: np.ndarray, labels: Sequence[pa.ChunkedArray]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each group of rows that agree in owner and labels, and the number of every row's group."""
     codes = owners.astype(np.int64)
-    for column in labelled.columns:
+    for column in labels:
         values, numbers = _numbered(column.combine_chunks())
         codes = codes * len(values) + numbers
     values, numbers = _numbered(pa.array(codes))
     examples = np.empty(len(values), np.intp)
     examples[numbers] = np.arange(len(numbers))
-    groups = labelled.take(examples).add_column(0, key, distinct.take(owners[examples]))
-    return groups, np.split(numbers, np.cumsum([*map(len, places)])[:-1])
+    return examples, numbers
 
 
 def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar.models.backfit import backfit
-from halfstar.models.factors import FactorModel
+from halfstar.models.factors import FactorModel, normal_equations, pair_matrix
 from halfstar.operators import skew
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
@@ -235,3 +235,16 @@ def test_a_large_batch_is_shuffled_and_written_once(large, tmp_path):
     assert shuffle_bytes_written(large) - before < 1.5 * ROW_BYTES * n
     assert ledger.last_notes()["buckets"] == 16 and not ledger.superseded()
     assert ledger.read(table).count() == n and skew.shuffle_partitions(large) == 4
+
+
+def test_popular_movies_get_their_sums_instead_of_their_raters_factors(large):
+    n_users = 10_000
+    movie = "if(id % 100 = 0, id + 5, id % 5) AS item_id"
+    ratings = large.range(0, 2 * n_users, 1, 2).selectExpr("id DIV 2 AS user_id", movie, "id % 4 + 1D AS rating")
+    users = large.range(3, n_users).selectExpr("id AS user_id", "sin(id) AS w0", "cos(id) AS w1")
+    matrix = pair_matrix(ratings)
+    stored = matrix.store(users, "user_id")
+    found, shuffled = rows_and_bytes(large, lambda: normal_equations(matrix, "item_id", stored, 3.0, 1))
+    terms = ("1", "1D", "w1", "w1 * w1", "rating - 3 - w0", "w1 * (rating - 3 - w0)")
+    assert_same_rows(found, ratings.join(users, "user_id").groupBy("item_id").agg(*(F.sum(F.expr(t)) for t in terms)))
+    assert shuffled < 2 * n_users
