@@ -15,7 +15,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
-from typing import Any
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +90,11 @@ class Replaced(KeyedTable):
         return rows
 
 
-Recorder = Callable[[KeyedTable, DataFrame], DataFrame]
+class Recorder(Protocol):
+    """Records one table's changes and returns them as stored."""
+
+    def __call__(self, table: KeyedTable, rows: DataFrame, few_per_key: bool = False) -> DataFrame:
+        """If there are only `few_per_key`, the rows go straight to their buckets and are combined there."""
 
 
 def day_number(column: str = "ts") -> Column:
@@ -140,8 +144,11 @@ class Ledger:
         """
         with self._publish(notes, replacing=0, batches=1, expected_rows=expected_rows) as version:
 
-            def record(table: KeyedTable, rows: DataFrame) -> DataFrame:
-                return _write(version, table, table.combine(rows.to(StructType.fromDDL(table.schema))))
+            def record(table: KeyedTable, rows: DataFrame, few_per_key: bool = False) -> DataFrame:
+                rows = rows.to(StructType.fromDDL(table.schema))
+                if few_per_key and table.bucket_by:
+                    rows = rows.repartition(version.notes["buckets"], *table.bucket_by)
+                return _write(version, table, table.combine(rows))
 
             yield record
         if self._buckets_for([version]) > version.notes["buckets"]:
@@ -282,7 +289,11 @@ def _holding(table: KeyedTable, versions: Sequence[Version]) -> list[Version]:
 
 
 def _join_in_buckets(table: KeyedTable, stored: DataFrame, buckets: int, rows: DataFrame, how: str) -> DataFrame:
-    return stored.join(rows.repartition(buckets, *table.bucket_by).hint("shuffle_hash"), list(table.bucket_by), how)
+    # Spark forgets that several scans share their buckets when it filters out null keys, unless the keys are renamed.
+    names = {key: f"_bucket_{key}" for key in table.bucket_by}
+    dealt = rows.withColumnsRenamed(names).repartition(buckets, *names.values())
+    joined = stored.withColumnsRenamed(names).join(dealt.hint("shuffle_hash"), list(names.values()), how)
+    return joined.withColumnsRenamed({name: key for key, name in names.items()})
 
 
 def _write(version: Version, table: KeyedTable, rows: DataFrame) -> DataFrame:

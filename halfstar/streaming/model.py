@@ -22,10 +22,14 @@ TOLERANCE = 0.01
 _ANCHOR_STEPS = 2**20
 
 # A movie's raters are dealt into this many lanes, so that those of a hot one fill many buckets.
+# Its `lanes` have one bit for each that is in use.
 _LANES = 64
+_ALL_LANES = -1
 
 _ITEMS = Replaced(
-    "items", "item_id BIGINT, n BIGINT, total DOUBLE, anchor DOUBLE, mu DOUBLE, effect DOUBLE", ["item_id"]
+    "items",
+    "item_id BIGINT, n BIGINT, total DOUBLE, anchor DOUBLE, mu DOUBLE, effect DOUBLE, lanes BIGINT",
+    ["item_id"],
 )
 _USERS = Ranked(
     "users",
@@ -68,9 +72,10 @@ class LiveModel(LedgerJob):
 
     def apply(self, batch: DataFrame, record: Recorder) -> None:
         changes = replace_ratings(self.ledger, record, batch)
+        changes = changes.withColumn("lane", F.expr(f"pmod(hash(user_id), {_LANES})"))
         items = materialize(self._refitted_items(changes))
         record(_ITEMS, items)
-        record(_RATERS, changes.withColumn("lane", F.expr(f"pmod(hash(user_id), {_LANES})")))
+        record(_RATERS, changes, few_per_key=True)
 
         own = lookup(changes, items.select("item_id", "anchor"), "item_id", from_files=True)
         moves = own.selectExpr("user_id", "n", "n * (rating - anchor) AS residual")
@@ -95,13 +100,16 @@ class LiveModel(LedgerJob):
 
     def _refitted_items(self, changes: DataFrame) -> DataFrame:
         """The new item table, with the `shift` by which each anchor has moved."""
-        added = changes.selectExpr("item_id", "n", "n * rating AS total")
-        sums = self.ledger.read(_ITEMS).unionByName(added, allowMissingColumns=True)
+        added = changes.selectExpr("item_id", "n", "n * rating AS total", "shiftleft(1L, lane) AS lanes")
+        # A model that was stored without its lanes may have raters in any of them.
+        stored = self.ledger.read(_ITEMS).fillna(_ALL_LANES, "lanes")
+        sums = stored.unionByName(added, allowMissingColumns=True)
+        merged = ("sum(n) AS n", "sum(total) AS total", "max(anchor) AS old_anchor", "bit_or(lanes) AS lanes")
         holds = f"abs(mu + effect - old_anchor) <= {self.tolerance}D"
         reset = f"rint((mu + effect) * {_ANCHOR_STEPS}) / {_ANCHOR_STEPS}"
         return (
             sums.groupBy("item_id")
-            .agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"), F.expr("max(anchor) AS old_anchor"))
+            .agg(*map(F.expr, merged))
             .withColumn("mu", double(roll_up(sums).first().mean_rating))
             .withColumn("effect", F.expr(f"(total - n * mu) / (n + {self.penalty}D)"))
             .withColumn("anchor", F.expr(f"if({holds}, old_anchor, {reset})"))
@@ -110,7 +118,6 @@ class LiveModel(LedgerJob):
 
     def _corrections(self, drifted: DataFrame) -> DataFrame:
         """What the moved anchors change for those who had rated their movies before this batch."""
-        lanes = drifted.selectExpr("item_id", f"explode(sequence(0, {_LANES - 1})) AS lane")
-        raters = self.ledger.read_matching(_RATERS, lanes)
-        shifted = lookup(raters, drifted.select("item_id", "shift"), "item_id", "inner", counts=drifted)
-        return shifted.selectExpr("user_id", "0L AS n", "-shift AS residual")
+        in_use = f"filter(sequence(0, {_LANES - 1}), lane -> getbit(lanes, lane) = 1)"
+        raters = self.ledger.read_joined(_RATERS, drifted.selectExpr("item_id", f"explode({in_use}) AS lane", "shift"))
+        return raters.selectExpr("user_id", "-shift * n AS residual").withColumn("n", F.lit(0))

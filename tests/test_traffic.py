@@ -5,6 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.models.backfit import backfit
 from halfstar.models.factors import FactorModel, normal_equations, pair_matrix
@@ -16,6 +17,7 @@ from halfstar.plans.onboard import triage
 from halfstar.queries.index import all_queries, plain_sql
 from halfstar.sources import scratch
 from halfstar.sources.tables import HOLDOUTS, read_stars, read_table, small_table
+from halfstar.streaming.model import _ITEMS, LiveModel
 from tests.support import assert_same_rows, rows_of, run_sql, shuffle_bytes_written, write_tables
 from tests.test_recommendations import cells_and_cosines, greatest
 
@@ -248,3 +250,24 @@ def test_popular_movies_get_their_sums_instead_of_their_raters_factors(large):
     terms = ("1", "1D", "w1", "w1 * w1", "rating - 3 - w0", "w1 * (rating - 3 - w0)")
     assert_same_rows(found, ratings.join(users, "user_id").groupBy("item_id").agg(*(F.sum(F.expr(t)) for t in terms)))
     assert shuffled < 2 * n_users
+
+
+def test_drifted_movies_reach_their_raters_without_shuffling_them_or_empty_lanes(large, tmp_path):
+    n_rare, job = 500, LiveModel(large, str(tmp_path))
+    job.add_history(large.range(5000).selectExpr("id user_id", f"least(id, {n_rare}) item_id", "3D rating", "0L ts"))
+    drifted = job.ledger.read(_ITEMS).withColumn("shift", F.col("item_id") + 0.5)
+    moves, shuffled = rows_and_bytes(large, lambda: job._corrections(drifted).select("user_id", "n", "residual"))
+    assert_same_rows(moves, [(user, 0, -0.5 - min(user, n_rare)) for user in range(5000)])
+    assert shuffled < 6 * ROW_BYTES * n_rare
+
+
+def test_several_versions_of_a_table_meet_a_batch_without_being_shuffled(large, tmp_path):
+    table, n = Summed("sums", "user_id BIGINT, n BIGINT", ["user_id"], bucket_by=["user_id"]), 50_000
+    ledger = Ledger(large, str(tmp_path), [table])
+    for size in (n, 1000):
+        with ledger.batch() as record:
+            record(table, large.range(size).selectExpr("id AS user_id", "1L AS n"))
+    batch = large.range(0, n, 100).toDF("user_id")
+    found, shuffled = rows_and_bytes(large, lambda: ledger.read_matching(table, batch))
+    assert_same_rows(found, [(user, 1 + (user < 1000)) for user in range(0, n, 100)])
+    assert shuffled < 2 * n
