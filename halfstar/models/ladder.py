@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.dates import utc_year
 from halfstar.functions.numeric import rmse
-from halfstar.models.additive import BASES, GENRE_FORMS, genre_effects, residual_cells, with_year_table, year_effects
+from halfstar.models.additive import BASES, GENRE_FORMS, genre_effects, residual_cells, year_effects
 from halfstar.models.bias import BiasModel
 from halfstar.operators.joins import lookup
 from halfstar.operators.stacking import append_all, stack
@@ -62,7 +63,10 @@ def final_score(predictions: DataFrame) -> DataFrame:
 
 
 def compare_variants(train: DataFrame, test: DataFrame, catalog: DataFrame, bias: BiasModel) -> DataFrame:
-    """The four-effect model's test `rmse` under every residual `basis` and `genre_form`, in one pass each way."""
+    """The four-effect model's test `rmse` under every residual `basis` and `genre_form`, in one pass each way.
+
+    Every variant shifts the test rows of a genre string and year alike, so only their mean and variance are scored.
+    """
     cells = materialize(residual_cells(train, catalog, bias))
     variants = list(product(BASES, GENRE_FORMS))
 
@@ -72,17 +76,23 @@ def compare_variants(train: DataFrame, test: DataFrame, catalog: DataFrame, bias
 
     genres = per_variant([genre_effects(cells, *each, bias.penalty) for each in variants], "genres", "genre_effect")
     years = per_variant([year_effects(cells, *each, bias.penalty) for each in variants], "year", "year_effect")
-    rows = bias.residuals(test, catalog.select("item_id", "genres"))
-    rows = with_year_table(lookup(rows, genres, "genres", null_safe=True, costly=True), years)
+    held = materialize(
+        bias.residuals(test, catalog.select("item_id", "genres"))
+        .groupBy("genres", utc_year().alias("year"))
+        .agg(F.expr("count(*) AS m"), F.expr("avg(residual) AS centre"), F.expr("var_pop(residual) AS spread"))
+    )
+    for key, effects in (("genres", genres), ("year", years)):
+        held = lookup(held, materialize(effects), key, null_safe=True)
+
+    def score(index: int) -> Column:
+        miss = f"(centre - genre_effect_{index} - year_effect_{index})"
+        return F.expr(f"if(count({miss}) = count(*), sqrt(sum(m * (spread + {miss} * {miss})) / sum(m)), NULL)")
+
     scores = [
-        F.struct(
-            F.lit(basis).alias("basis"),
-            F.lit(form).alias("genre_form"),
-            rmse(f"residual - genre_effect_{index} - year_effect_{index}").alias("rmse"),
-        )
+        F.struct(F.lit(basis).alias("basis"), F.lit(form).alias("genre_form"), score(index).alias("rmse"))
         for index, (basis, form) in enumerate(variants)
     ]
-    return rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    return held.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
 def paired_comparison(scored: DataFrame, methods: Sequence[str] = METHODS[:4]) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.backfit import backfit
+from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel, normal_equations, pair_matrix
+from halfstar.models.ladder import compare_variants
 from halfstar.operators import skew
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
@@ -271,3 +273,10 @@ def test_several_versions_of_a_table_meet_a_batch_without_being_shuffled(large,
     found, shuffled = rows_and_bytes(large, lambda: ledger.read_matching(table, batch))
     assert_same_rows(found, [(user, 1 + (user < 1000)) for user in range(0, n, 100)])
     assert shuffled < 2 * n
+
+
+def test_variants_are_scored_without_storing_the_held_out_rows(large, crowded_dir, scratch_tables):
+    rows = read_stars(large, crowded_dir)
+    scores = rows_of(compare_variants(rows, rows, read_table(large, crowded_dir, "movies"), BiasModel.fit(rows)))
+    assert len(scores) == 6 and all(score for *_, score in scores)
+    assert max(stored for stored, _ in scratch_tables) <= N_USERS
