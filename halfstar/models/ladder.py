@@ -29,6 +29,7 @@ PREDICTIONS = {
     "RM+U+G": "mean + item_effect + user_effect + genre_effect",
     "RM+U+G+T": "mean + item_effect + user_effect + genre_effect + year_effect",
 }
+TERMS = tuple(dict.fromkeys(term for formula in PREDICTIONS.values() for term in formula.split(" + ")))
 
 
 def score_methods(scored: DataFrame, methods: Sequence[str]) -> DataFrame:

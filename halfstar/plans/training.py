@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from halfstar.defaults import GRID
 from halfstar.functions.numeric import double, rmse, shown
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.ladder import final_score, leaderboard
+from halfstar.models.ladder import TERMS, final_score, leaderboard
 from halfstar.models.selection import CANDIDATE_SCHEMA, select_model
 from halfstar.models.tuning import best_genre_penalty, fit_tuned, genre_penalty_curve
 from halfstar.operators.stacking import stack
@@ -82,8 +82,12 @@ def store_scores(
     `form` is the genre form that the model was fitted in.
     """
     held = stack("for_tuning", {True: test, False: validation})
-    scored = materialize(model.predict_warm(held, catalog).drop("user_id", "item_id", "ts", "genres", "fallback"))
-    tested, final = scored.where("for_tuning"), final_score(scored.where("NOT for_tuning"))
+    scored = model.predict_warm(held, catalog)
+    # The test rows are scored from their terms and the validation rows from their prediction, so each keeps only those.
+    terms = (f"if(for_tuning, {term}, NULL) AS {term}" for term in (*TERMS, "genre_n"))
+    scored = materialize(scored.selectExpr("for_tuning", "rating", *terms, "if(for_tuning, NULL, prediction) AS final"))
+    tested = scored.where("for_tuning")
+    final = final_score(scored.where("NOT for_tuning").withColumnRenamed("final", "prediction"))
     curve = genre_penalty_curve(tested, model.bias.penalty, grid, fitted_form=form)
     curve = version.write("genre_penalty_curve", curve)
     scores = leaderboard(tested, curve, final).withColumn("rmse_shown", shown("rmse"))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.models.additive import AdditiveModel
 from halfstar.models.backfit import backfit
 from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel, normal_equations, pair_matrix
@@ -14,11 +15,13 @@ from halfstar.models.ladder import compare_variants
 from halfstar.operators import skew
 from halfstar.operators.inner_products import top_inner_products
 from halfstar.operators.similarity import ItemCosines
+from halfstar.plans import training
 from halfstar.plans.ledger import Ledger, Summed
 from halfstar.plans.onboard import triage
 from halfstar.queries.index import all_queries, plain_sql
 from halfstar.sources import scratch
 from halfstar.sources.tables import HOLDOUTS, read_stars, read_table, small_table
+from halfstar.sources.versions import Output
 from halfstar.streaming.model import _ITEMS, LiveModel
 from tests.support import assert_same_rows, rows_of, run_sql, shuffle_bytes_written, write_tables
 from tests.test_recommendations import cells_and_cosines, greatest
@@ -280,3 +283,18 @@ def test_variants_are_scored_without_storing_the_held_out_rows(large, crowded_di
     scores = rows_of(compare_variants(rows, rows, read_table(large, crowded_dir, "movies"), BiasModel.fit(rows)))
     assert len(scores) == 6 and all(score for *_, score in scores)
     assert max(stored for stored, _ in scratch_tables) <= N_USERS
+
+
+def test_the_leaderboard_stores_only_the_numbers_that_each_row_is_scored_by(spark, crowded_dir, tmp_path, monkeypatch):
+    train, *held = (read_stars(spark, crowded_dir, name) for name in ("ratings", *HOLDOUTS.values()))
+    catalog, widths = read_table(spark, crowded_dir, "movies"), []
+
+    def watched(table):
+        stored = scratch.materialize(table)
+        widths.extend(len(row) - row.count(None) for row in rows_of(stored))
+        return stored
+
+    monkeypatch.setattr(training, "materialize", watched)
+    with Output(spark, str(tmp_path)).publish() as version:
+        training.store_scores(version, AdditiveModel.fit(train, catalog, BiasModel.fit(train)), *held, catalog)
+    assert version.read("leaderboard").where("rmse > 0").count() == 8 and set(widths) == {3, 10}
