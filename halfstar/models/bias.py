@@ -20,7 +20,7 @@ from halfstar.functions.numeric import double
 from halfstar.operators.joins import KeyedRows, lookup
 from halfstar.operators.matrix import RatingMatrix
 from halfstar.operators.matrix_tiles import Rows
-from halfstar.operators.summaries import roll_up, summarize
+from halfstar.operators.summaries import roll_up, summarize, with_mean
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 from halfstar.sources.versions import Version
@@ -35,9 +35,10 @@ class ItemTotals:
     summary: DataFrame
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> ItemTotals:
-        """Total valid ratings in one pass."""
-        return cls.from_summary(materialize(summarize(ratings, "item_id")))
+    def of(cls, ratings: DataFrame, matrix: RatingMatrix | None = None) -> ItemTotals:
+        """Total valid ratings in one pass. With their `matrix`, no sums per movie and task have to be shuffled."""
+        summary = with_mean(matrix.totals("item_id")) if matrix else summarize(ratings, "item_id")
+        return cls.from_summary(materialize(summary))
 
     @classmethod
     def from_summary(cls, summary: DataFrame) -> ItemTotals:
@@ -116,7 +117,8 @@ class BiasModel:
         matrix: RatingMatrix | None = None,
     ) -> BiasModel:
         """Fit on valid ratings. Pass their item totals and their matrix if those are at hand."""
-        totals, matrix = totals or ItemTotals.of(ratings), matrix or RatingMatrix.if_large(ratings)
+        matrix = matrix or RatingMatrix.if_large(ratings)
+        totals = totals or ItemTotals.of(ratings, matrix)
         if matrix:
             users = _fit_users_in_blocks(matrix, totals, penalty)
         else:

@@ -26,7 +26,8 @@ class Ensemble:
     @classmethod
     def fit(cls, ratings: DataFrame) -> Ensemble:
         """Fit both models on valid ratings."""
-        totals, matrix = ItemTotals.of(ratings), pair_matrix(ratings)
+        matrix = pair_matrix(ratings)
+        totals = ItemTotals.of(ratings, matrix)
         fits = (partial(model.fit, ratings, totals=totals, matrix=matrix) for model in (BiasModel, FactorModel))
         return cls(*side_by_side(ratings.sparkSession, *fits))
 

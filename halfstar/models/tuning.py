@@ -147,7 +147,8 @@ def penalty_curve(
 
 def fit_tuned(train: DataFrame, test: DataFrame, grid: Sequence[float] = GRID) -> tuple[BiasModel, DataFrame]:
     """The item and user model at the penalty that does best on the test set, and the curve behind that choice."""
-    totals, matrix = ItemTotals.of(train), RatingMatrix.if_large(train, test)
+    matrix = RatingMatrix.if_large(train, test)
+    totals = ItemTotals.of(train, matrix)
     curve = penalty_curve(train, test, grid, totals, matrix)
     points = curve.collect()
     best = next(point.lam for point in points if point.is_best)

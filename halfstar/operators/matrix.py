@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import side_by_side
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_year
-from halfstar.operators.matrix_tiles import Summation, Terms, block_sums, parcels_for, pieces_of, tile_of
+from halfstar.operators.matrix_tiles import Summation, Terms, block_sums, block_totals, parcels_for, pieces_of, tile_of
 from halfstar.operators.skew import HotKeys, fits_broadcast
 from halfstar.operators.stacking import stack
 from halfstar.sources.buckets import read_bucketed, write_bucketed
@@ -98,6 +98,22 @@ class RatingMatrix:
         """Compute a table with one row per `key`, and store it where `sums` reads it without a shuffle."""
         return Blocked(self._bucketed(self._placed(table, key), "_block"))
 
+    def totals(self, key: str) -> DataFrame:
+        """Per `key`, the `n` ratings that are not held out and their `total`. Only hot ids' sums are shuffled."""
+
+        def add_up(tiles: pa.Table) -> pa.Table:
+            return block_totals(tiles, key)
+
+        def in_blocks(chosen: str) -> DataFrame:
+            tiles = self._tiles[key].where(chosen).selectExpr(f"{key}_block", f"{key}s AS ids", "rows")
+            return tiles.groupBy(f"{key}_block").applyInArrow(add_up, f"{key} BIGINT, n BIGINT, total DOUBLE")
+
+        totals = in_blocks(f"NOT {key}_hot")
+        if key in self._hot:
+            hot = in_blocks(f"{key}_hot").groupBy(key).agg(*(F.sum(name).alias(name) for name in ("n", "total")))
+            totals = totals.unionByName(hot)
+        return totals.withColumn(key, F.col(key).cast(self.ratings.schema[key].dataType))
+
     def sums(
         self,
         key: str,

@@ -128,6 +128,17 @@ def block_sums(tiles: pa.Table, parcels: pa.Table, job: Summation) -> pa.Table:
     return summed if n.all() else summed.filter(n > 0)
 
 
+def block_totals(tiles: pa.Table, key: str) -> pa.Table:
+    """Per `key` of one block, the `n` ratings that are not held out and their `total`."""
+    groups, places = _groups(tiles, key, ())
+    n, total = np.zeros((2, len(groups)))
+    for packed, group in zip(tiles["rows"], places):
+        rows = _arrays(unpack(packed, ["held", "n", "total"]))
+        n += np.bincount(group, rows["n"] * ~rows["held"], len(groups))
+        total += np.bincount(group, rows["total"] * ~rows["held"], len(groups))
+    return pa.table({key: groups[key], "n": n.astype(np.int64), "total": total}).filter(n > 0)
+
+
 def _groups(tiles: pa.Table, key: str, labels: Sequence[str]) -> tuple[pa.Table, list[np.ndarray]]:
     """The distinct values of the key and the labels, and per tile each row's place among them."""
     ids = [unpack(parcel)[key].combine_chunks() for parcel in tiles["ids"]]

@@ -15,15 +15,16 @@ from halfstar.functions.dates import utc_year
 
 def summarize(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     """Summarize ratings by the keys, or as a whole if there are none."""
-    return _with_mean(ratings.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
+    return with_mean(ratings.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
 
 
 def roll_up(summary: DataFrame, *keys: Column | str) -> DataFrame:
     """Merge the groups of a summary into coarser ones."""
-    return _with_mean(summary.groupBy(*keys).agg(F.expr("coalesce(sum(n), 0) AS n"), F.expr("sum(total) AS total")))
+    return with_mean(summary.groupBy(*keys).agg(F.expr("coalesce(sum(n), 0) AS n"), F.expr("sum(total) AS total")))
 
 
-def _with_mean(sums: DataFrame) -> DataFrame:
+def with_mean(sums: DataFrame) -> DataFrame:
+    """The summary that a table of `n` and `total` makes."""
     return sums.selectExpr("*", "try_divide(total, n) AS mean_rating")
 
 

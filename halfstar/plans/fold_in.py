@@ -49,7 +49,8 @@ class FoldedModel:
         valid = ratings.where(is_star())
         n_users = valid.agg(F.approx_count_distinct("user_id")).first()[0]
         with self._ledger.batch(expected_rows=n_users) as record:
-            totals, matrix = ItemTotals.of(valid), pair_matrix(valid)
+            matrix = pair_matrix(valid)
+            totals = ItemTotals.of(valid, matrix)
             factors = FactorModel.fit(valid, totals, self._rank, matrix=matrix).items.drop("w0")
             effects = totals.effects(self._penalty).selectExpr("item_id", "item_n AS n", "item_effect AS w0")
             items = record(self._items, effects.join(factors, "item_id").withColumn("mu", double(totals.mean)))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
+from halfstar.models.bias import ItemTotals
 from halfstar.models.factors import FactorModel
 from halfstar.operators.matrix import RatingMatrix
 from halfstar.operators.stacking import stack
@@ -42,3 +43,12 @@ def test_factors_are_the_same_in_one_block_and_in_several(spark):
     matrices = (RatingMatrix(ratings, ratings_per_block=size) for size in (2000, 1000))
     whole, blocked = (FactorModel.fit(ratings, sweeps=2, matrix=matrix).items.orderBy("item_id") for matrix in matrices)
     assert np.array(blocked.drop("item_id").collect()) == pytest.approx(np.array(whole.drop("item_id").collect()))
+
+
+def test_movies_are_totalled_in_their_blocks(spark):
+    train, test = lopsided(spark, 2500), lopsided(spark, 400).withColumn("item_id", F.col("item_id") + 5)
+    matrix = RatingMatrix(train, test, ratings_per_block=1000)
+    blocked, plain = ItemTotals.of(train, matrix), ItemTotals.of(train)
+    assert "Exchange hashpartitioning(item_id_block" not in physical_plan(matrix.totals("item_id"))
+    assert (blocked.mean, blocked.n) == (plain.mean, plain.n)
+    assert_same_rows(blocked.summary, plain.summary, tolerance=0)
