@@ -16,6 +16,7 @@ from halfstar.models.bias import BiasModel, ItemTotals
 from halfstar.operators.enrich import with_titles
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_per_group, top_ranked
+from halfstar.operators.skew import bounded_tasks
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
 
@@ -46,11 +47,13 @@ def cold_start_scores(model: BiasModel, ratings: DataFrame) -> DataFrame:
 
 def overall_score(model: BiasModel, ratings: DataFrame) -> DataFrame:
     """One row: the model's `n_fitted` rows, the `n_cold` ratings that lack an effect, and the `rmse` over all."""
-    return model.predict(ratings).agg(
-        F.expr(f"{model.n}L AS n_fitted"),
-        F.expr("count_if(item_n IS NULL OR user_n IS NULL) AS n_cold"),
-        rmse("rating - prediction").alias("rmse"),
-    )
+    with bounded_tasks(ratings.sparkSession, ratings.count() + max(model.items.count(), model.users.count())):
+        score = model.predict(ratings).agg(
+            F.expr(f"{model.n}L AS n_fitted"),
+            F.expr("count_if(item_n IS NULL OR user_n IS NULL) AS n_cold"),
+            rmse("rating - prediction").alias("rmse"),
+        )
+        return materialize(score)
 
 
 def error_by_support(model: BiasModel, ratings: DataFrame) -> DataFrame:

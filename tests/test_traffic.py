@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.backfit import backfit
 from halfstar.models.bias import BiasModel
+from halfstar.models.diagnostics import overall_score
 from halfstar.models.factors import FactorModel, normal_equations, pair_matrix
 from halfstar.models.ladder import compare_variants
 from halfstar.operators import skew
@@ -298,3 +299,17 @@ def test_the_leaderboard_stores_only_the_numbers_that_each_row_is_scored_by(spar
     with Output(spark, str(tmp_path)).publish() as version:
         training.store_scores(version, AdditiveModel.fit(train, catalog, BiasModel.fit(train)), *held, catalog)
     assert version.read("leaderboard").where("rmse > 0").count() == 8 and set(widths) == {3, 10}
+
+
+def test_a_score_gets_more_tasks_for_more_ratings(large, crowded_dir, monkeypatch):
+    rows, context = read_stars(large, crowded_dir), large.sparkContext
+    model, tracker = BiasModel.fit(rows), context.statusTracker()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", N_RATINGS // 12)
+    context.setLocalProperty("spark.jobGroup.id", "scoring")
+    try:
+        ((n_fitted, n_cold, _),) = rows_of(overall_score(model, rows))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("scoring") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) == 13
+    assert (n_fitted, n_cold) == (N_RATINGS, 0) and skew.shuffle_partitions(large) == 4
