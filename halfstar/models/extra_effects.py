@@ -65,8 +65,9 @@ def release_age_trial(model: BiasModel, train: DataFrame, test: DataFrame, catal
 
 def popularity_trial(model: BiasModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """Try an effect per `band` of a movie's number of ratings; `n_items` counts the band's movies."""
-    items = _sum_by(_residuals(model, train, test), "item_id", support_band("item_n").alias("band"))
-    bands = items.groupBy("band").agg(F.expr("count(*) AS n_items"), *_merged_sums())
+    groups = _residuals(model, train, test).groupBy(support_band("item_n").alias("band"))
+    # Only a movie's one row of training sums has an `n`.
+    bands = groups.agg(F.expr("count(n) AS n_items"), *_merged_sums())
     return _verdict(bands, model.penalty, "band", "n_items")
 
 

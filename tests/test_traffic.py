@@ -1,5 +1,6 @@
 """How much the jobs shuffle and store for each rating, and how their tasks grow."""
 
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,7 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.backfit import backfit
 from halfstar.models.bias import BiasModel
 from halfstar.models.diagnostics import overall_score
+from halfstar.models.extra_effects import popularity_trial
 from halfstar.models.factors import FactorModel, normal_equations, pair_matrix
 from halfstar.models.ladder import compare_variants
 from halfstar.operators import skew
@@ -24,7 +26,7 @@ from halfstar.sources import scratch
 from halfstar.sources.tables import HOLDOUTS, read_stars, read_table, small_table
 from halfstar.sources.versions import Output
 from halfstar.streaming.model import _ITEMS, LiveModel
-from tests.support import assert_same_rows, rows_of, run_sql, shuffle_bytes_written, write_tables
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, shuffle_bytes_written, write_tables
 from tests.test_recommendations import cells_and_cosines, greatest
 
 N_USERS, N_ITEMS = 300, 200
@@ -313,3 +315,10 @@ def test_a_score_gets_more_tasks_for_more_ratings(large, crowded_dir, monkeypatc
     stages = [stage for job in tracker.getJobIdsForGroup("scoring") for stage in tracker.getJobInfo(job).stageIds]
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) == 13
     assert (n_fitted, n_cold) == (N_RATINGS, 0) and skew.shuffle_partitions(large) == 4
+
+
+def test_popularity_bands_are_summed_without_regrouping_by_movie(large, crowded_dir):
+    train, test = read_stars(large, crowded_dir), read_stars(large, crowded_dir, "test_ratings")
+    bands = popularity_trial(BiasModel.fit(train), train, test)
+    assert not re.search(r"HashAggregate\(keys=\[item_id", physical_plan(bands))
+    assert_same_rows(bands, run_sql(plain_sql()["popularity_effects"], crowded_dir))
