@@ -95,8 +95,12 @@ class AdditiveModel:
         form: str = "plain",
         genre_penalty: float | None = None,
     ) -> AdditiveModel:
-        """Extend a model that was fitted on the same ratings, in one more pass over them."""
-        return cls.from_cells(materialize(residual_cells(ratings, catalog, bias)), bias, basis, form, genre_penalty)
+        """Extend a model that was fitted on the same ratings, in one more pass over them.
+
+        The genre effects are stored, so that it is their own size, not that of all cells, that decides on a broadcast.
+        """
+        model = cls.from_cells(materialize(residual_cells(ratings, catalog, bias)), bias, basis, form, genre_penalty)
+        return cls(bias, materialize(model.genres), model.years)
 
     @classmethod
     def from_cells(

@@ -322,3 +322,15 @@ def test_popularity_bands_are_summed_without_regrouping_by_movie(large, crowded_
     bands = popularity_trial(BiasModel.fit(train), train, test)
     assert not re.search(r"HashAggregate\(keys=\[item_id", physical_plan(bands))
     assert_same_rows(bands, run_sql(plain_sql()["popularity_effects"], crowded_dir))
+
+
+def test_genre_effects_that_fit_a_broadcast_spare_storing_the_scored_rows(spark, scratch_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    columns = ("id % 97 AS user_id", "id % 100 AS item_id", "pmod(hash(id), 5) + 1D AS rating", "id * 400000 AS ts")
+    rows = session.range(0, 10_000, 1, 2).selectExpr(*columns)
+    catalog = session.range(100).selectExpr("id AS item_id", "string(id) AS genres")
+    model = AdditiveModel.fit(rows, catalog, BiasModel.fit(rows))
+    scratch_tables.clear()
+    assert model.predict_warm(rows, catalog).where("prediction IS NOT NULL").count() == 10_000
+    assert not scratch_tables
