@@ -55,9 +55,10 @@ class Summation(NamedTuple):
 def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tally a bounded number of rows at a time, and pack those of each `tile` into one `piece`."""
     while waiting := _next_rows(batches):
-        rows = _tallied(pa.Table.from_batches(waiting)).sort_by("tile")
+        rows = _tallied(pa.Table.from_batches(waiting)).sort_by([("tile", "ascending"), ("item_id", "ascending")])
         tiles, firsts = np.unique(rows["tile"].to_numpy(), return_index=True)
-        pieces = [pack(rows.drop_columns("tile")[first:stop]) for first, stop in pairwise([*firsts, len(rows)])]
+        rows = rows.drop_columns("tile")
+        pieces = [pack(rows[first:stop], _TALLIES) for first, stop in pairwise([*firsts, len(rows)])]
         yield pa.record_batch({"tile": tiles, "piece": pieces})
 
 
@@ -68,7 +69,7 @@ def tile_of(pieces: pa.Table) -> pa.Table:
         distinct = pc.unique(rows[key]).sort()
         ids[f"{key}s"] = [pack(pa.table({key: distinct}))]
         rows = rows.drop_columns(key).append_column(key, pc.index_in(rows[key], distinct))
-    return pa.table({"tile": pieces["tile"][:1], **ids, "rows": [pack(rows.sort_by("user_id"))]})
+    return pa.table({"tile": pieces["tile"][:1], **ids, "rows": [pack(rows.sort_by("user_id"), _TALLIES)]})
 
 
 def parcels_for(tiles: pa.Table, table: pa.Table, job: Summation) -> pa.Table:

@@ -13,10 +13,11 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(table: pa.Table) -> bytes:
-    """The table as a compressed Parquet file."""
-    numbers = [field.name for field in table.schema if field.type in (pa.int32(), pa.int64(), pa.float64())]
-    bare = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
+def pack(table: pa.Table, repetitive: Sequence[str] = ()) -> bytes:
+    """The table as a compressed Parquet file, with a dictionary for each of the `repetitive` columns."""
+    varied = table.drop_columns(list(repetitive)).schema
+    numbers = [field.name for field in varied if field.type in (pa.int32(), pa.int64(), pa.float64())]
+    bare = {"use_dictionary": list(repetitive), "write_statistics": False, "store_schema": False}
     sink = pa.BufferOutputStream()
     pq.write_table(table, sink, compression="zstd", use_byte_stream_split=numbers, **bare)
     return sink.getvalue().to_pybytes()

@@ -1,6 +1,7 @@
 """Sums over the blocked matrix, and the models that are fitted on it, do not depend on its blocks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,8 @@ from halfstar.functions.dates import utc_year
 from halfstar.models.bias import ItemTotals
 from halfstar.models.factors import FactorModel
 from halfstar.operators.matrix import RatingMatrix
+from halfstar.operators.matrix_tiles import pieces_of
+from halfstar.operators.parcels import unpack_all
 from halfstar.operators.stacking import stack
 from tests.support import assert_same_rows, physical_plan
 
@@ -52,3 +55,13 @@ def test_movies_are_totalled_in_their_blocks(spark):
     assert "Exchange hashpartitioning(item_id_block" not in physical_plan(matrix.totals("item_id"))
     assert (blocked.mean, blocked.n) == (plain.mean, plain.n)
     assert_same_rows(blocked.summary, plain.summary, tolerance=0)
+
+
+def test_a_rating_travels_to_its_tile_in_under_six_bytes():
+    chance, n = np.random.default_rng(3), 50_000
+    stars, movies = chance.integers(1, 11, n) / 2, chance.choice(chance.integers(0, 2**40, 2000), n)
+    ids = {"tile": np.zeros(n, int), "user_id": chance.permutation(n), "item_id": movies}
+    rows = pa.table(ids | {"n": np.ones(n, int), "total": stars, "squares": stars**2})
+    pieces = pa.Table.from_batches(pieces_of(iter(rows.to_batches())))["piece"]
+    assert unpack_all(pieces).sort_by("user_id").equals(rows.drop_columns("tile").sort_by("user_id"))
+    assert pieces.nbytes < 6 * n
